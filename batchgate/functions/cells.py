@@ -10,61 +10,72 @@ from pyspark.sql import functions as F
 # Whole cells that stand for "no value". Case matters and nothing is trimmed.
 MISSING_TOKENS = ("", "NA", "NaN", "N/A", "na", "n/a", "NULL", "null")
 
-# A plain cast would also take '1d' and '0x1p3', and refuse '-nan', so spellings are checked first.
-_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_MEASURED = rf"\A *+[+-]?+(?:{_DECIMAL}|(?i:infinity|inf)) *+\z"
-_NAN = r"\A *+[+-]?+(?i:nan) *+\z"
+_IS_MISSING = f"(`{{cell}}` IS NULL OR array_contains(array{MISSING_TOKENS}, `{{cell}}`))"
+
+# A plain cast would also take '1d', '0x1p3' and tabs, and refuse '-nan'. Comparing a few bytes rules
+# those out for nearly all cells; only the rest have to go through the far slower patterns.
+_NUMBER = r"""
+CASE
+    WHEN `{cell}` BETWEEN '+' AND ':' AND contains('0123456789', substring(`{cell}`, -1))
+            AND NOT contains(`{cell}`, 'x') AND NOT contains(`{cell}`, 'X')
+        OR `{cell}` RLIKE r'(?i)\A *[+-]?((\d++\.?\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity) *\z'
+        THEN try_cast(`{cell}` AS double)
+    WHEN `{cell}` RLIKE r'\A(?!NaN\z) *[+-]?(?i:nan) *\z' THEN double('NaN')
+END
+"""
+
+# Spark's calendar has a year 0000; ours does not.
+_DATE = r"""
+try_cast(CASE
+    WHEN contains(`{cell}`, '0000') THEN NULL
+    WHEN `{cell}` RLIKE r'\A\d\d\d\d-\d\d-\d\d\z' THEN `{cell}`
+    WHEN `{cell}` RLIKE r'\A\d\d?/\d\d?/\d\d\d\d\z' THEN regexp_replace(`{cell}`, '(.+)/(.+)/(.+)', '$3-$1-$2')
+    WHEN `{cell}` RLIKE r'\A\d\d?/\d\d?/\d\d\z' THEN regexp_replace(`{cell}`, '(.+)/(.+)/(.+)', '20$3-$1-$2')
+END AS date)
+"""
 
-_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_LONG_SLASH_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
-_SHORT_SLASH_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+
+def _on(cell: str, template: str) -> Column:
+    return F.expr(template.format(cell=cell))
 
 
 def is_missing(cell: str) -> Column:
     """Whether the cell is null or one of the missing tokens."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"`{cell}` IS NULL OR `{cell}` IN ({tokens})")
+    return _on(cell, _IS_MISSING)
 
 
 def as_text(cell: str) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~is_missing(cell), F.col(cell))
+    return _on(cell, f"if({_IS_MISSING}, NULL, `{{cell}}`)")
 
 
-def is_measured(cell: str) -> Column:
-    """Whether the cell is a number other than NaN. Infinities count."""
-    return F.isnotnull(cell) & F.col(cell).rlike(_MEASURED)
-
+def as_number(cell: str) -> Column:
+    """The cell as a double, or null if it is missing or unreadable.
 
-def _spells_nan(cell: str) -> Column:
-    return ~is_missing(cell) & F.col(cell).rlike(_NAN)
+    A number is a decimal, 'inf', 'infinity' or 'nan' in any case, with an optional sign and
+    surrounding spaces. So 'NaN' is missing, while 'nan' is the number NaN.
+    """
+    return _on(cell, _NUMBER)
 
 
-def as_number(cell: str) -> Column:
-    """The cell as a double, or null if it is missing or unreadable. 'NaN' is missing; 'nan' is NaN."""
-    return F.when(is_measured(cell), F.col(cell).try_cast("double")).when(_spells_nan(cell), float("nan"))
+def is_measured(cell: str) -> Column:
+    """Whether the cell is a number other than NaN. Infinities count."""
+    return _on(cell, f"nanvl({_NUMBER}, NULL) IS NOT NULL")
 
 
 def is_unreadable_number(cell: str) -> Column:
     """Whether the cell is neither missing nor a number."""
-    return ~(is_missing(cell) | is_measured(cell) | F.col(cell).rlike(_NAN))
+    return _on(cell, f"{_NUMBER} IS NULL AND NOT {_IS_MISSING}")
 
 
 def as_date(cell: str) -> Column:
     """The real day written as yyyy-MM-dd, M/d/yyyy or M/d/yy (the year 20yy), else null."""
-    text = F.col(cell)
-    year_first = (
-        F.when(text.rlike(_ISO_DATE), text)
-        .when(text.rlike(_LONG_SLASH_DATE), F.regexp_replace(text, _LONG_SLASH_DATE, "$3-$1-$2"))
-        .when(text.rlike(_SHORT_SLASH_DATE), F.regexp_replace(text, _SHORT_SLASH_DATE, "20$3-$1-$2"))
-    )
-    # Spark's calendar has a year 0000; ours does not.
-    return F.when(~text.contains("0000"), year_first.try_cast("date"))
+    return _on(cell, _DATE)
 
 
 def is_unreadable_date(cell: str) -> Column:
     """Whether the cell is neither missing nor a date."""
-    return ~is_missing(cell) & as_date(cell).isNull()
+    return _on(cell, f"NOT {_IS_MISSING} AND {_DATE} IS NULL")
 
 
 def number_cell(value: str) -> Column:

@@ -17,7 +17,10 @@ def is_results_file(file_name: Column) -> Column:
 
 def stem(file_name: Column) -> Column:
     """The experiment id that the name of a results file claims: the name without its last '.csv'."""
-    return F.left(file_name, F.length(file_name) - len(CSV_SUFFIX))
+    # This runs for every result row. Cutting bytes saves two walks over the characters, and ruling
+    # out null saves joins from computing it a second time to test for that.
+    cut = F.substring(file_name.cast("binary"), 1, F.octet_length(file_name) - len(CSV_SUFFIX))
+    return F.coalesce(cut.cast("string"), F.lit(""))
 
 
 def results_path(experiment_id: Column | str) -> Column:

@@ -24,9 +24,11 @@ def is_ascii(text: Column | str) -> Column:
     return F.octet_length(text) == F.length(text)
 
 
-def has_variant(text: Column | str) -> Column:
-    """Whether the text holds a delta variant; false for null."""
-    return F.isnotnull(text) & F.rlike(text, F.lit(VARIANT_PATTERN))
+def has_variant(column: str) -> Column:
+    """Whether the named column holds a delta variant; false for null."""
+    # Six searches for bytes are several times faster than one regular expression.
+    patterns = ", ".join(f"'%{variant}%'" for variant in VARIANTS)
+    return F.expr(f"`{column}` IS NOT NULL AND `{column}` LIKE ANY ({patterns})")
 
 
 def count_variants(text: Column | str) -> Column:
@@ -34,9 +36,9 @@ def count_variants(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(VARIANT_PATTERN))
 
 
-def fold(text: Column | str) -> Column:
-    """The text with each variant replaced by the Greek capital delta."""
-    return F.regexp_replace(text, VARIANT_PATTERN, DELTA)
+def fold(column: str) -> Column:
+    """The named column with each variant replaced by the Greek capital delta."""
+    return F.when(has_variant(column), F.regexp_replace(column, VARIANT_PATTERN, DELTA)).otherwise(F.col(column))
 
 
 def nfc(text: Column | str) -> Column:
@@ -50,9 +52,9 @@ def nfc(text: Column | str) -> Column:
     return F.when(~is_ascii(text), composed).otherwise(text)
 
 
-def match_key(text: Column | str) -> Column:
+def match_key(column: str) -> Column:
     """The key under which look-alike spellings meet: folded, then NFC. Case and spaces still differ."""
-    return nfc(fold(text))
+    return nfc(fold(column))
 
 
 def ascii_lower(text: Column | str) -> Column:

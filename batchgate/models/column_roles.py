@@ -1,5 +1,7 @@
 """Propose what each column of a results file holds, from its cells alone, whatever its header says."""
 
+from functools import partial
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +30,7 @@ def predict_roles(results: CsvScan) -> DataFrame:
     so no file is judged by a model that has seen its own batch.
     """
     columns = materialize(_describe_columns(results), "column-features")
-    folds = concurrently(columns.sparkSession, lambda fold: _predict_fold(columns, fold), range(_FOLDS))
+    folds = concurrently(columns.sparkSession, *(partial(_predict_fold, columns, fold) for fold in range(_FOLDS)))
     return _assign_roles(union_all(*folds))
 
 
@@ -41,8 +43,8 @@ def _describe_columns(results: CsvScan) -> DataFrame:
         return F.avg(condition.cast("double"))
 
     traits = {
-        "missing": share(text.isNull()),
-        "numeric": F.try_divide(F.count("number"), F.count(text)),
+        "missing": share(text.isNull() | F.isnan("number")),
+        "wordy": share(text.isNotNull() & F.isnull("number")),
         "distinct": F.try_divide(F.approx_count_distinct(text, 0.15), F.count(text)),
         "length": F.avg(F.length(text)),
         "length_spread": F.stddev_pop(F.length(text)),
@@ -54,9 +56,11 @@ def _describe_columns(results: CsvScan) -> DataFrame:
     columns = cells.groupBy(*_FILE, "index").agg(*(trait.alias(name) for name, trait in traits.items()))
 
     # A signed test statistic looks much like a fold change, until the two are seen side by side.
-    signed_magnitude = F.when(F.col("negative") > 0, F.col("magnitude"))
-    relative_magnitude = F.col("magnitude") - F.avg(signed_magnitude).over(Window.partitionBy(*_FILE))
-    features = F.array(*(F.coalesce(trait, F.lit(-1.0)) for trait in (*traits, relative_magnitude)))
+    def beside(trait: str, is_peer: Column) -> Column:
+        return F.col(trait) - F.avg(F.when(is_peer, F.col(trait))).over(Window.partitionBy(*_FILE))
+
+    relative = beside("magnitude", F.col("negative") > 0), beside("missing", F.col("wordy") == 0)
+    features = F.array(*(F.coalesce(trait, F.lit(-1.0)) for trait in (*traits, *relative)))
 
     name = F.get("header", "index")
     known_names = F.lit(list(RESULT_COLUMNS))

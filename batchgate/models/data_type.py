@@ -1,16 +1,20 @@
 """Suggest the required ``data_type`` of an experiment from the rest of its description."""
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.cells import as_text
 from batchgate.schema import STORED_TEXT_COLUMNS
+from batchgate.sources.scratch import materialize
 
 _DESCRIPTION = [column for column in STORED_TEXT_COLUMNS if column != "data_type"]
+_VOCABULARY_SIZE = 2048
 
 
 def predict_data_types(experiments: DataFrame, manifest_rows: DataFrame) -> DataFrame:
@@ -25,7 +29,7 @@ def predict_data_types(experiments: DataFrame, manifest_rows: DataFrame) -> Data
     if experiments.isEmpty():
         predicted, confidence = F.lit(None).cast("string"), F.lit(0.0)
     else:
-        model = _train(experiments.select("data_type", words))
+        model = _train(materialize(experiments.select("data_type", words), "examples"))
         indexer, *predictor = model.stages
         rows = PipelineModel(predictor).transform(rows)
         predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
@@ -34,20 +38,22 @@ def predict_data_types(experiments: DataFrame, manifest_rows: DataFrame) -> Data
 
 
 def _words() -> Column:
-    """The lower-case words of the description, each marked with the number of its column."""
+    """The words of the description, each marked with its column. A missing cell is one empty word."""
 
     def words_of(cell: Column, column_number: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(F.coalesce(cell, F.lit(""))), F.lit(r"(?U)\w+"), 0)
+        words = F.array_distinct(F.split(F.lower(F.coalesce(cell, F.lit(""))), r"(?U)\W+"))
         return F.transform(words, lambda word: F.concat_ws(":", column_number, word))
 
     return F.flatten(F.transform(F.array(*map(as_text, _DESCRIPTION)), words_of))
 
 
 def _train(examples: DataFrame) -> PipelineModel:
-    # Without standardization the penalty bears hardest on rare words, such as one study's DOI.
+    # The experiments of a study repeat each other's words, so many words look telling by chance.
+    # A lasso penalty, which eases as evidence grows, keeps only those that hold across studies.
+    penalty = 0.1 / math.sqrt(examples.count())
     stages = [
         StringIndexer(inputCol="data_type", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 13, binary=True),
-        LogisticRegression(regParam=0.01, standardization=False, maxIter=30, tol=1e-3),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
+        LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=50, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(examples)

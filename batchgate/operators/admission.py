@@ -3,10 +3,9 @@
 A batch is admitted unless an earlier admitted batch shares an id with it. A refused batch blocks
 nothing, so each decision can hang on a chain of earlier ones of any length.
 
-Only contested claims take part. They are sorted by turn and cut into slices of bounded size. Each
-task follows the chains within its slice and leaves open what depends on another slice; decided
-batches then leave, and the rest is swept again. A chain thus costs one sweep per slice that it
-crosses, not one per link.
+Contested claims are sorted by turn and cut into slices of bounded size. Each task follows the
+chains within its slice and leaves open what depends on another slice. Decided batches then leave,
+and the rest is swept again. A chain thus costs one sweep per slice that it crosses, not one per link.
 """
 
 import math
@@ -19,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.values import set_fingerprint
-from batchgate.operators.joins import lookup, union_all, with_group_totals
+from batchgate.operators.joins import union_all, with_group_totals
 from batchgate.sources.scratch import materialize
 
-CLAIMS_PER_TASK = 500_000
+CLAIMS_PER_TASK = 250_000
 
 # What a slice knows of a batch. Where a batch spans slices, the highest value holds.
 _ADMITTED, _OPEN, _REFUSED = range(3)
@@ -33,42 +32,43 @@ def refused_batches(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -
 
     ``claims`` holds distinct ``(batch_id, turn, experiment_id)``; ``turn`` orders the batches.
     """
-    undecided = materialize(_contests(claims), "contests")
-    refused = [undecided.select("batch_id").limit(0)]
-    while n_claims := undecided.count():
-        n_slices = math.ceil(n_claims / claims_per_task)
-        states = materialize(_sweep(undecided, n_slices), "sweep")
-        if n_slices == 1:
-            refused.append(states.where(F.col("state") == _REFUSED).select("batch_id"))
-            break
-        admitted = states.where(F.col("state") == _ADMITTED)
+    undecided = claims.select("batch_id", "turn", F.col("experiment_id").alias("contest"))
+    refused = []
+    while (n_claims := undecided.count()) > claims_per_task:
+        undecided = _merge_contests(undecided)
+        admitted = _admit_by_slices(undecided, math.ceil(n_claims / claims_per_task))
         won = undecided.join(admitted, "batch_id", "left_semi").select("contest")
         others = undecided.join(admitted, "batch_id", "left_anti")
         losers = materialize(others.join(won, "contest", "left_semi").select("batch_id").distinct(), "refused")
         refused.append(losers)
-        undecided = materialize(others.join(losers, "batch_id", "left_anti"), "contests")
-    return union_all(*refused)
+        undecided = others.join(losers, "batch_id", "left_anti")
 
+    # What is left fits one slice, in which no claim has anything outside to wait for.
+    last_slice = undecided.repartition(1).withColumns({"is_first": F.lit(True), "n_contests": F.lit(0)})
+    losers = _sweep(last_slice).where(F.col("state") == _REFUSED).select("batch_id")
+    return union_all(*refused, materialize(losers, "refused"))
 
-def _contests(claims: DataFrame) -> DataFrame:
-    """One row per batch and set of rivals. Ids with the same claimants are won or lost together."""
-    by_id = claims.groupBy("experiment_id").agg(
-        set_fingerprint("batch_id").alias("contest"), F.count("*").alias("n_claimants")
-    )
-    contested = lookup(claims, by_id.where(F.col("n_claimants") > 1), ["experiment_id"])
-    return contested.select("batch_id", "turn", "contest").distinct()
 
+def _merge_contests(claims: DataFrame) -> DataFrame:
+    """Drop contests with one claimant, and merge those with the same claimants, which end alike."""
+    claims = with_group_totals(claims, ["contest"], rivals=set_fingerprint("batch_id"), n_rivals=F.count("*"))
+    contested = claims.where(F.col("n_rivals") > 1).select("batch_id", "turn", F.col("rivals").alias("contest"))
+    return materialize(contested.distinct(), "contests")
 
-def _sweep(claims: DataFrame, n_slices: int) -> DataFrame:
-    """``(batch_id, state)`` after one pass over each slice."""
+
+def _admit_by_slices(claims: DataFrame, n_slices: int) -> DataFrame:
+    """The batches that are certainly admitted. The earliest one always is."""
     claims = with_group_totals(claims, ["contest"], first_turn=F.min("turn"))
     claims = with_group_totals(claims, ["batch_id"], n_contests=F.count("*"))
-    slices = claims.repartitionByRange(n_slices, "turn", "contest").sortWithinPartitions("turn")
-    is_first = F.col("turn") == F.col("first_turn")
-    states = slices.select("batch_id", "contest", "n_contests", is_first.alias("is_first")).mapInPandas(
-        _sweep_slice, claims.select("batch_id", F.lit(_OPEN).alias("state")).schema
-    )
-    return states.groupBy("batch_id").agg(F.max("state").alias("state"))
+    claims = claims.withColumn("is_first", F.col("turn") == F.col("first_turn"))
+    states = _sweep(claims.repartitionByRange(n_slices, "turn", "contest"))
+    states = states.groupBy("batch_id").agg(F.max("state").alias("state"))
+    return materialize(states.where(F.col("state") == _ADMITTED), "admitted")
+
+
+def _sweep(slices: DataFrame) -> DataFrame:
+    in_turn = slices.sortWithinPartitions("turn").select("batch_id", "contest", "is_first", "n_contests")
+    return in_turn.mapInPandas(_sweep_slice, slices.select("batch_id", F.lit(_OPEN).alias("state")).schema)
 
 
 def _sweep_slice(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,7 +81,7 @@ def _sweep_slice(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state = max(prospects.setdefault(c.contest, _ADMITTED if c.is_first else _OPEN) for c in claims)
         states.append((batch_id, state))
         if state != _REFUSED:
-            is_certain = state == _ADMITTED and len(claims) == claims[0].n_contests
+            is_certain = state == _ADMITTED and len(claims) >= claims[0].n_contests
             prospects.update((claim.contest, _REFUSED if is_certain else _OPEN) for claim in claims)
     if states:
         yield pd.DataFrame(states, columns=["batch_id", "state"])

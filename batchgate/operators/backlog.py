@@ -1,54 +1,68 @@
-"""Batches that wait in line: what becomes of each if they are loaded one after the other."""
+"""Batches that wait in line: what becomes of each if they are loaded one after the other.
+
+A *line* is a table of ``(batch_id, turn)``, where ``turn`` is any value that orders the batches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.operators.admission import refused_batches
-from batchgate.operators.joins import lookup, union_all
+from batchgate.operators.joins import lookup, union_all, with_group_totals
 from batchgate.operators.ranking import with_rank
 from batchgate.operators.rules import ACCEPTED, Rule, first_broken_rule, rule_name
 from batchgate.operators.staging import count_manifest_ids
+from batchgate.operators.validation import Findings, check_batches
+from batchgate.session import concurrently
 from batchgate.sources.scratch import materialize
 
 
 def in_order_of_arrival(batches: DataFrame) -> DataFrame:
-    """``(batch_id, turn)``, where ``turn`` sorts by ``received_at`` and then by id."""
+    """The line of batches by ``received_at``, and then by id."""
     return batches.select("batch_id", F.struct("received_at", "batch_id").alias("turn"))
 
 
-def offences_in_line(line: DataFrame, manifest_rows: DataFrame, offences_alone: DataFrame) -> DataFrame:
-    """Add an ``already_stored`` offence for each id that an earlier accepted batch brings.
+def check_in_line(
+    line: DataFrame,
+    manifest_rows: DataFrame,
+    result_rows: DataFrame,
+    genes: DataFrame,
+    experiments: DataFrame,
+    *file_offences: DataFrame,
+) -> Findings:
+    """Judge each batch as ``check_batches`` does, with the ids of earlier accepted batches as stored.
 
-    ``line`` holds ``(batch_id, turn)`` and ``offences_alone`` the offences of each batch judged by
-    itself. The added offences name that earlier batch in ``owner``, a struct of its turn and id.
+    The offences that this adds name the earlier batch in ``owner``, a struct of its turn and id.
     """
-    claims = count_manifest_ids(manifest_rows).join(line, "batch_id")
-    claims = materialize(lookup(claims, first_broken_rule(offences_alone), ["batch_id"], "left"), "claims")
-    sound = claims.where(F.isnull("rule")).select("batch_id", "turn", "experiment_id")
+    alone, claims = concurrently(
+        line.sparkSession,
+        lambda: check_batches(manifest_rows, result_rows, genes, experiments, *file_offences),
+        lambda: _shared_claims(line, manifest_rows),
+    )
+    sound = lookup(claims, first_broken_rule(alone.offences), ["batch_id"], "left_anti")
     accepted = sound.join(refused_batches(sound), "batch_id", "left_anti")
     owners = accepted.select("experiment_id", F.struct("turn", "batch_id").alias("owner"))
-    too_late = claims.join(owners, "experiment_id").where(F.col("owner.turn") < F.col("turn"))
-    added = too_late.select(
-        "batch_id",
-        "experiment_id",
-        F.lit(Rule.ALREADY_STORED.value).alias("rule"),
-        F.col("experiment_id").alias("offender"),
-        "n_rows",
-        "owner",
-    )
-    return union_all(offences_alone, added)
+    too_late = claims.join(owners, "experiment_id").where(F.col("owner.turn") < F.col("turn")).drop("turn")
+    added = too_late.withColumns({"rule": F.lit(Rule.ALREADY_STORED.value), "offender": F.col("experiment_id")})
+    return Findings(union_all(alone.offences, added), alone.file_counts)
+
+
+def _shared_claims(line: DataFrame, manifest_rows: DataFrame) -> DataFrame:
+    """The manifest ids that more than one batch has, with each batch's turn."""
+    claims = count_manifest_ids(manifest_rows).join(line, "batch_id")
+    claims = with_group_totals(claims, ["experiment_id"], is_shared=F.count("*") > 1)
+    return materialize(claims.where("is_shared").drop("is_shared"), "shared-claims")
 
 
-def outcomes(line: DataFrame, offences: DataFrame) -> DataFrame:
-    """``(batch_id, outcome, blocked_by)`` for each batch, from ``offences_in_line``."""
-    rejected = offences.groupBy("batch_id").agg(
+def outcomes(line: DataFrame, findings: Findings) -> DataFrame:
+    """``(batch_id, outcome, blocked_by)`` for each batch, from ``check_in_line``."""
+    rejected = findings.offences.groupBy("batch_id").agg(
         F.min("rule").alias("rule"), F.min("owner")["batch_id"].alias("blocked_by")
     )
     outcome = rule_name("rule", if_null=ACCEPTED)
     return line.join(rejected, "batch_id", "left").select("batch_id", outcome.alias("outcome"), "blocked_by")
 
 
-def receipts(line: DataFrame, offences: DataFrame, file_counts: DataFrame, ingest_log: DataFrame) -> DataFrame:
+def receipts(line: DataFrame, findings: Findings, ingest_log: DataFrame) -> DataFrame:
     """For each batch the ``rule`` that rejects it, or else its ``ingest_id`` and the counts to log.
 
     Accepted batches are numbered in turn and without gaps, counting on from the end of the log.
@@ -59,11 +73,11 @@ def receipts(line: DataFrame, offences: DataFrame, file_counts: DataFrame, inges
         "n_results": F.sum("n_complete"),
         "n_results_dropped": F.sum(F.col("n_rows") - F.col("n_complete")),
     }
-    totals = file_counts.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
-    judged = line.join(first_broken_rule(offences), "batch_id", "left").withColumn("accepted", F.isnull("rule"))
-    ranked = with_rank(judged, ["accepted"], ["turn"]).join(totals, "batch_id", "left")
+    totals = findings.file_counts.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
+    judged = line.join(first_broken_rule(findings.offences), "batch_id", "left")
+    ranked = with_rank(judged.withColumn("accepted", F.isnull("rule")), ["accepted"], ["turn"])
     last_id = ingest_log.select(F.zeroifnull(F.max("ingest_id"))).scalar()
-    return ranked.select(
+    return ranked.join(totals, "batch_id", "left").select(
         "batch_id",
         "rule",
         F.when(F.col("accepted"), last_id + F.col("rank")).alias("ingest_id"),

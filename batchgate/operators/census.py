@@ -28,7 +28,7 @@ TERM_COLUMNS = (
     "lab_group",
 )
 
-_NEAR_MISS = rf"(?i)\A *+(?:{'|'.join((*MISSING_TOKENS, 'none'))}) *+\z"
+_NEAR_MISSES = sorted({"none", *map(str.lower, MISSING_TOKENS)})
 
 
 def cells_of(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -64,9 +64,10 @@ def count_missing_forms(cells: DataFrame) -> DataFrame:
     cell = F.col("cell")
     form = (
         F.when(cell.isNull(), "(absent)")
+        .when(F.length(F.trim(cell)) > max(map(len, _NEAR_MISSES)), "(value)")
         .when(cell == "", "(empty)")
         .when(is_missing("cell"), cell)
-        .when(cell.rlike(_NEAR_MISS), "(near miss)")
+        .when(ascii_lower(F.trim(cell)).isin(_NEAR_MISSES), "(near miss)")
         .otherwise("(value)")
     )
     return cells.groupBy("column_name", form.alias("form")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batchgate.operators.joins import lookup
 from batchgate.operators.screening import screen_rows
 from batchgate.operators.staging import in_results_files, kept_rows, manifest_ids, with_numbers
-from batchgate.schema import RESULT_KEY, SUBMISSION_KEY
+from batchgate.schema import RESULT_COLUMNS, RESULT_KEY, SUBMISSION_KEY
 from batchgate.sources.scratch import materialize
 
 
@@ -25,6 +25,7 @@ def compare_with_store(
     stored = de_results.join(ids, "experiment_id", "left_semi").select(
         *RESULT_KEY, F.col("log2fc").alias("stored_log2fc"), F.col("stat_value").alias("stored_stat_value")
     )
+    stored = materialize(stored, "stored-before")
     # Null for a gene that is not stored.
     is_same = F.when(
         F.isnotnull("stored_log2fc"),
@@ -53,6 +54,7 @@ def screen_corrections(
     """The raw rows of resubmitted experiments, with the ``reason``, if any, why one is no correction."""
     ids = _resubmitted_ids(manifest_rows, experiments)
     rows = in_results_files(result_rows).join(ids, list(SUBMISSION_KEY), "left_semi")
+    rows = materialize(rows.select(*SUBMISSION_KEY, *RESULT_COLUMNS), "resubmitted-rows")
     return screen_rows(rows.withColumn("in_manifest", F.lit(True)), genes)
 
 

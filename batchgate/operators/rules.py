@@ -46,12 +46,13 @@ _FILE_RULES = (Rule.BAD_LAYOUT, Rule.BAD_MANIFEST_FILE, Rule.BAD_RESULTS_FILE)
 
 def rule_name(rule: str, if_null: str | None = None) -> Column:
     """The label of the rule whose number is in the named column."""
-    return F.coalesce(F.try_element_at(F.lit([member.label for member in Rule]), rule), F.lit(if_null))
+    labels = tuple(member.label for member in Rule)
+    return F.coalesce(F.expr(f"try_element_at(array{labels}, {rule})"), F.lit(if_null))
 
 
 def _position(rule: str) -> Column:
-    numbered = F.lit([member.value for member in Rule if member not in _FILE_RULES])
-    return F.array_position(numbered, F.col(rule)).cast("int")
+    numbered = tuple(member.value for member in Rule if member not in _FILE_RULES)
+    return F.expr(f"int(array_position(array{numbered}, {rule}))")
 
 
 def offence(rule: Rule, offender: Column, n_rows: Column | int = 1) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from batchgate.functions.text import ascii_lower
 from batchgate.operators.joins import lookup
 from batchgate.operators.rules import Rule
-from batchgate.operators.staging import complete_rows, has_unreadable_number, is_complete, manifest_ids, with_gaps
+from batchgate.operators.staging import (
+    has_unreadable_number,
+    in_results_files,
+    is_complete,
+    manifest_ids,
+    with_gaps,
+    with_numbers,
+)
 from batchgate.schema import SUBMISSION_KEY
 from batchgate.sources.scratch import materialize
 
@@ -19,16 +26,20 @@ def with_known_flag(table: DataFrame, genes: DataFrame) -> DataFrame:
     return table.join(known, "gene_id", "left").withColumn("is_known", F.isnotnull("is_known"))
 
 
+def _count_pairs(rows: DataFrame) -> DataFrame:
+    """The number of complete rows per file and gene."""
+    return rows.where(is_complete()).groupBy(*_PAIR).agg(F.count("*").alias("n_rows"))
+
+
 def screen_rows(rows: DataFrame, genes: DataFrame) -> DataFrame:
     """Add the first ``reason`` why a raw result row cannot be stored, or null if there is none.
 
     ``rows`` needs ``experiment_id`` and ``in_manifest``. Every copy of a repeated gene is refused.
     """
-    pairs = rows.where(is_complete()).groupBy(*_PAIR).agg(F.count("*").alias("n_rows"))
     gene_reason = F.when(F.col("n_rows") > 1, Rule.DUPLICATE_PAIR.label).when(
         ~F.col("is_known"), Rule.UNKNOWN_GENE.label
     )
-    bad_pairs = with_known_flag(pairs, genes).select(*_PAIR, gene_reason.alias("gene_reason"))
+    bad_pairs = with_known_flag(_count_pairs(rows), genes).select(*_PAIR, gene_reason.alias("gene_reason"))
     bad_pairs = materialize(bad_pairs.where(F.isnotnull("gene_reason")), "bad-pairs")
     reason = (
         F.when(has_unreadable_number(), Rule.BAD_NUMBER.label)
@@ -37,7 +48,9 @@ def screen_rows(rows: DataFrame, genes: DataFrame) -> DataFrame:
         .when(F.col("no_log2fc"), "missing_log2fc")
         .otherwise(F.col("gene_reason"))
     )
-    return with_gaps(rows.join(bad_pairs, list(_PAIR), "left")).select(*rows.columns, reason.alias("reason"))
+    # Behind a generator the reason is worked out once, not again inside each filter on it.
+    once = F.explode(F.array(reason)).alias("reason")
+    return with_gaps(rows.join(bad_pairs, list(_PAIR), "left")).select(*rows.columns, once)
 
 
 def duplicate_conflicts(result_rows: DataFrame, manifest_rows: DataFrame) -> DataFrame:
@@ -45,14 +58,18 @@ def duplicate_conflicts(result_rows: DataFrame, manifest_rows: DataFrame) -> Dat
 
     ``n_versions`` counts the distinct pairs of numbers, so it is 1 for a harmless repeat.
     """
-    versions = complete_rows(result_rows).groupBy(*_PAIR, "log2fc", "stat_value").agg(F.count("*").alias("n_rows"))
-    pairs = versions.groupBy(*_PAIR).agg(
+    rows = in_results_files(result_rows)
+    repeated = _count_pairs(rows).where(F.col("n_rows") > 1)
+    repeated = materialize(lookup(repeated, manifest_ids(manifest_rows), SUBMISSION_KEY, "left_semi"), "repeated")
+    # Only the few rows of repeated genes carry their numbers through a shuffle.
+    repeats = with_numbers(rows.join(repeated, list(_PAIR), "left_semi").where(is_complete()))
+    versions = repeats.groupBy(*_PAIR, "log2fc", "stat_value").agg(F.count("*").alias("n_rows"))
+    return versions.groupBy(*_PAIR).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.min("log2fc").alias("min_log2fc"),
         F.max("log2fc").alias("max_log2fc"),
     )
-    return lookup(pairs.where(F.col("n_rows") > 1), manifest_ids(manifest_rows), SUBMISSION_KEY, "left_semi")
 
 
 def suggest_genes(result_rows: DataFrame, manifest_rows: DataFrame, genes: DataFrame) -> DataFrame:
@@ -61,8 +78,7 @@ def suggest_genes(result_rows: DataFrame, manifest_rows: DataFrame, genes: DataF
     Without surrounding spaces and a version suffix such as '.2', the id is looked up among the ids
     and names of the known genes, ignoring ASCII case. Only a sole candidate is suggested.
     """
-    unknown = complete_rows(result_rows).join(genes, "gene_id", "left_anti")
-    per_file = unknown.groupBy(*_PAIR).agg(F.count("*").alias("n_rows"))
+    per_file = _count_pairs(in_results_files(result_rows).join(genes, "gene_id", "left_anti"))
     blocked = (
         lookup(per_file, manifest_ids(manifest_rows), SUBMISSION_KEY, "left_semi")
         .groupBy("gene_id")

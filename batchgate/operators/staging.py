@@ -33,8 +33,8 @@ def stage_manifest(manifest_rows: DataFrame, run_date: date) -> DataFrame:
 
 def count_manifest_ids(manifest_rows: DataFrame) -> DataFrame:
     """``(batch_id, experiment_id, n_rows)`` for each distinct id that is not missing."""
-    with_id = manifest_rows.where(~cells.is_missing("experiment_id"))
-    return with_id.groupBy(*SUBMISSION_KEY).agg(F.count("*").alias("n_rows"))
+    ids = manifest_rows.select("batch_id", cells.as_text("experiment_id").alias("experiment_id"))
+    return ids.where(F.isnotnull("experiment_id")).groupBy(*SUBMISSION_KEY).agg(F.count("*").alias("n_rows"))
 
 
 def manifest_ids(manifest_rows: DataFrame) -> DataFrame:

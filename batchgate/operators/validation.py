@@ -15,6 +15,7 @@ from batchgate.operators.rules import Rule, list_offences, offence
 from batchgate.operators.screening import with_known_flag
 from batchgate.operators.staging import count_manifest_ids, in_results_files, manifest_ids, row_counts, with_gaps
 from batchgate.schema import REQUIRED_COLUMNS, SUBMISSION_KEY
+from batchgate.session import concurrently
 from batchgate.sources.scratch import materialize
 
 
@@ -34,17 +35,18 @@ def check_batches(
     result_rows: DataFrame,
     genes: DataFrame,
     experiments: DataFrame,
-    file_offences: DataFrame | None = None,
+    *file_offences: DataFrame,
 ) -> Findings:
     """Judge each batch alone against the known genes and the stored experiments.
 
     ``file_offences`` are those already found while the cells were read from files.
     """
-    results = check_results(result_rows, manifest_rows, genes)
-    offences = union_all(check_manifests(manifest_rows, experiments), results.offences)
-    if file_offences is not None:
-        offences = union_all(offences, file_offences)
-    return Findings(materialize(offences, "offences"), results.file_counts)
+    results, other_offences = concurrently(
+        genes.sparkSession,
+        lambda: check_results(result_rows, manifest_rows, genes),
+        lambda: materialize(union_all(check_manifests(manifest_rows, experiments), *file_offences), "offences"),
+    )
+    return Findings(other_offences.unionByName(results.offences), results.file_counts)
 
 
 def check_manifests(manifest_rows: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ def check_results(result_rows: DataFrame, manifest_rows: DataFrame, genes: DataF
     file_counts = by_file.groupBy(*SUBMISSION_KEY).agg(*(F.sum(count).alias(count) for count in counts))
     ids = manifest_ids(manifest_rows)
     offences = union_all(_check_numbers(by_file), _check_coverage(file_counts, ids), _check_genes(suspect_genes, ids))
-    return Findings(offences, file_counts)
+    return Findings(materialize(offences, "offences"), file_counts)
 
 
 def _summarize_rows(result_rows: DataFrame, genes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,8 @@
 """Look-alike spellings in tables: finding, explaining and folding them."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,7 @@ def fold_and_count(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def audit_experiments(experiments: DataFrame) -> DataFrame:
     """The stored experiments with a variant in any audited column, with the code points of their id."""
-    return experiments.where(has_variant(F.concat_ws("", *AUDITED_COLUMNS))).select(
+    return experiments.where(reduce(or_, map(has_variant, AUDITED_COLUMNS))).select(
         "experiment_id",
         "strain",
         "genetic_background",

@@ -63,7 +63,7 @@ def canonicalize_folders(spark: SparkSession, input_folder: str, output_folder:
 
 def _plan_paths(files: DataFrame) -> DataFrame:
     path = F.col("file_path")
-    wished = files.withColumn("wished_path", F.when(path.endswith(CSV_SUFFIX), fold(path)).otherwise(path))
+    wished = files.withColumn("wished_path", F.when(path.endswith(CSV_SUFFIX), fold("file_path")).otherwise(path))
     planned = with_group_totals(wished, ["folder", "wished_path"], name_clash=F.count("*") > 1)
     new_path = F.when(F.col("name_clash"), path).otherwise(F.col("wished_path"))
     return planned.select("folder", "file_path", new_path.alias("new_path"), "name_clash")

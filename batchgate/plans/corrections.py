@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.operators.resubmissions import latest_corrections, screen_corrections
-from batchgate.schema import RESULT_COLUMNS, RESULT_KEY
+from batchgate.schema import RESULT_KEY
 from batchgate.sources.scratch import materialize
 from batchgate.sources.store import Snapshot, Store
 
@@ -21,8 +21,6 @@ def merge_corrections(
     stored = store.snapshot()
     announced = manifest_rows.join(batches, "batch_id", "left_semi")
     screened = screen_corrections(result_rows, announced, stored["genes"], stored["experiments"])
-    screened = materialize(screened.select("batch_id", "experiment_id", *RESULT_COLUMNS, "reason"), "resubmitted")
-
     corrections = materialize(latest_corrections(screened.where(F.isnull("reason")), batches), "corrections")
     untouched = stored["de_results"].join(corrections, list(RESULT_KEY), "left_anti")
     return store.publish(

@@ -21,7 +21,6 @@ from batchgate.operators import backlog, staging
 from batchgate.operators.folder_checks import fault_offences, find_faults
 from batchgate.operators.log import log_entries
 from batchgate.operators.rules import ACCEPTED, count_offenders, rule_name
-from batchgate.operators.validation import check_batches
 from batchgate.plans.canonicalize import canonicalize_folders
 from batchgate.schema import STORED_COLUMNS
 from batchgate.sources.folders import BatchFolders
@@ -62,7 +61,7 @@ class _Delivery:
     line: DataFrame
     manifest_rows: DataFrame
     result_rows: DataFrame
-    file_offences: DataFrame | None = None
+    file_offences: tuple[DataFrame, ...] = ()
 
 
 def ingest_folder(store: Store, batch_folder: str, run_date: date) -> IngestRun:
@@ -107,9 +106,12 @@ def ingest_waiting(
         settled = before["receipts"].where(F.col("source") == source)
         batches = batches.join(settled, batches["batch_id"].cast("string") == settled["batch_id"], "left_anti")
     line = materialize(backlog.in_order_of_arrival(batches), "line")
+    lowest_id, highest_id = line.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if lowest_id is None and "receipts" in before:
+        return IngestRun(before, before)
 
     # The range reaches the Parquet scan, so a small portion need not read the whole backlog.
-    in_range = F.col("batch_id").between(*line.agg(F.min("batch_id"), F.max("batch_id")).first())
+    in_range = F.col("batch_id").between(lowest_id, highest_id)
     cells = (table.where(in_range).join(line, "batch_id", "left_semi") for table in (manifest_rows, result_rows))
     return _ingest(before, _Delivery(source, line, *cells), run_date)
 
@@ -118,7 +120,7 @@ def _read_folders(folders: BatchFolders, source: str) -> _Delivery:
     line = folders.batches()
     manifests, results = folders.scan()
     faults = find_faults(line, manifests, results)
-    return _Delivery(source, line, manifests.records, results.records, fault_offences(faults))
+    return _Delivery(source, line, manifests.records, results.records, (fault_offences(faults),))
 
 
 def _ingest(before: Snapshot, delivery: _Delivery, run_date: date) -> IngestRun:
@@ -128,18 +130,16 @@ def _ingest(before: Snapshot, delivery: _Delivery, run_date: date) -> IngestRun:
 def _additions(stored: Snapshot, delivery: _Delivery, run_date: date) -> dict[str, DataFrame]:
     """Judge the delivery, and return the rows to append to each table of the store."""
     manifest_rows, result_rows = delivery.manifest_rows, delivery.result_rows
-    findings = check_batches(
-        manifest_rows, result_rows, stored["genes"], stored["experiments"], delivery.file_offences
+    findings = backlog.check_in_line(
+        delivery.line, manifest_rows, result_rows, stored["genes"], stored["experiments"], *delivery.file_offences
     )
-    offences = backlog.offences_in_line(delivery.line, manifest_rows, findings.offences)
-    receipts = backlog.receipts(delivery.line, offences, findings.file_counts, stored["ingest_log"])
-    receipts = materialize(receipts, "receipts")
+    receipts = materialize(backlog.receipts(delivery.line, findings, stored["ingest_log"]), "receipts")
 
     accepted = receipts.where(F.isnull("rule"))
     new_manifest_rows = manifest_rows.join(accepted, "batch_id", "left_semi")
     # An accepted batch has no orphan files, so all its complete rows are kept.
     new_results = staging.complete_rows(result_rows.join(accepted, "batch_id", "left_semi"))
-    deciding = count_offenders(offences).join(receipts, ["batch_id", "rule"], "left_semi")
+    deciding = count_offenders(findings.offences).join(receipts, ["batch_id", "rule"], "left_semi")
     journal = {
         "receipts": receipts.withColumn("outcome", rule_name("rule", if_null=ACCEPTED)).drop("rule"),
         "rejections": deciding.withColumn("rule", rule_name("rule")),

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.text import fold, has_variant
+from batchgate.functions.text import fold
 from batchgate.operators.joins import with_group_totals
 from batchgate.operators.variants import AUDITED_COLUMNS, fold_columns
+from batchgate.session import concurrently
 from batchgate.sources.scratch import materialize
 from batchgate.sources.store import Snapshot, Store
 
@@ -19,8 +20,11 @@ def repair_store(store: Store) -> Snapshot:
     spelling wins. The others go unchanged to ``merged_experiments`` and ``merged_de_results``.
     """
     stored = store.snapshot()
-    experiments, lost_experiments = _merge_spellings(stored["experiments"], other_keys=[])
-    de_results, lost_results = _merge_spellings(stored["de_results"], other_keys=["gene_id"])
+    (experiments, lost_experiments), (de_results, lost_results) = concurrently(
+        store.spark,
+        lambda: _merge_spellings(stored["experiments"], other_keys=[]),
+        lambda: _merge_spellings(stored["de_results"], other_keys=["gene_id"]),
+    )
     return store.publish(
         stored,
         replace={
@@ -35,11 +39,12 @@ def repair_store(store: Store) -> Snapshot:
 def _merge_spellings(table: DataFrame, other_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split a table into the rows that survive the folding of ``experiment_id`` and those that do not.
 
-    Only ids with a variant, and their canonical twins, can collide; no other row is compared.
+    Only the rows of ids that fold to the same text are compared; the rest pass straight through.
     """
-    folded = table.withColumn("folded_id", fold("experiment_id"))
-    misspelled = materialize(folded.where(has_variant("experiment_id")).select("folded_id").distinct(), "ids")
-    rivals = folded.join(misspelled, "folded_id", "left_semi")
+    ids = table.select("experiment_id").distinct().withColumn("folded_id", fold("experiment_id"))
+    ids = with_group_totals(ids, ["folded_id"], n_spellings=F.count("*"))
+    colliding = materialize(ids.where(F.col("n_spellings") > 1), "colliding-ids")
+    rivals = materialize(table.join(colliding, "experiment_id"), "rivals")
     rivals = with_group_totals(rivals, ["folded_id", *other_keys], winner=F.min("experiment_id"))
     losers = materialize(rivals.where(F.col("experiment_id") != F.col("winner")).select(*table.columns), "losers")
     survivors = table.join(losers, ["experiment_id", *other_keys], "left_anti").select(*table.columns)

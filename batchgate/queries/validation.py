@@ -36,8 +36,7 @@ def backlog_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which waiting batches would load in order of arrival, and which earlier batch blocks which."""
     tables = Tables(spark, tables_dir)
     line = backlog.in_order_of_arrival(tables["batches"])
-    offences_alone = check_batches(*_cells_and_store(tables)).offences
-    return backlog.outcomes(line, backlog.offences_in_line(line, tables["manifest_rows"], offences_alone))
+    return backlog.outcomes(line, backlog.check_in_line(line, *_cells_and_store(tables)))
 
 
 def batch_conflict_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Creating a Spark session, and running several jobs in it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -27,11 +26,11 @@ def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("batchgate").config(map=settings).getOrCreate()
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for each of a few items side by side, so that small Spark jobs share the cluster.
+def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent jobs side by side, so that the small ones do not leave the cluster idle.
 
     The jobs inherit the caller's job group and tags, and so are cancelled along with it.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -62,8 +62,8 @@ class BatchFolders:
         """Read, or only check, the manifests and the results files, side by side."""
         manifests, results = concurrently(
             self.listing.sparkSession,
-            lambda scan: scan() if with_cells else scan(columns=()),
-            [self.scan_manifests, self.scan_results],
+            lambda: self.scan_manifests(MANIFEST_COLUMNS if with_cells else ()),
+            lambda: self.scan_results(RESULT_COLUMNS if with_cells else ()),
         )
         return manifests, results
 

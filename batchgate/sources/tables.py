@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,5 +40,5 @@ class Tables:
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write new tables side by side, and return them as read back."""
-        written = concurrently(self.spark, lambda name: write_parquet(tables[name], self.path(name)), tables)
-        return dict(zip(tables, written, strict=True))
+        writes = (partial(write_parquet, table, self.path(name)) for name, table in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))

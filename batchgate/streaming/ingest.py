@@ -4,6 +4,7 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.plans.ingest import ingest_waiting
@@ -26,7 +27,7 @@ def ingest_announced(
     def ingest_portion(announced: DataFrame, _: int) -> None:
         # Read back through the store's session: a stream's own session runs without adaptive execution.
         portion = Tables(store.spark, scratch_path(store.spark, "announced"))
-        portion.write({"batches": announced})
+        portion.write({"batches": announced.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))})
         ingest_waiting(store, portion["batches"], waiting["manifest_rows"], waiting["result_rows"], today())
 
     return feed.start(feed.read("batches"), ingest_portion)
