@@ -11,7 +11,7 @@ from batchgate.plans.audit import audit_store
 from batchgate.plans.canonicalize import canonicalize_folders
 from batchgate.plans.diagnose import diagnose_folders
 from batchgate.plans.export import export_store
-from batchgate.plans.ingest import BatchRejected, clean_and_ingest_folders, ingest_folder, ingest_folders
+from batchgate.plans.ingest import BatchRejected, check_folders, clean_and_ingest_folders, ingest_folder, ingest_folders
 from batchgate.plans.repair import repair_store
 from batchgate.session import create_session
 from batchgate.sources.folders import BatchFolders
@@ -56,7 +56,7 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFr
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     """Load one batch folder whole, or not at all."""
-    run = ingest_folder(Store(spark, args.store), args.batch, args.run_date)
+    run = ingest_folder(Store(spark, args.store), args.batch, args.run_date, args.clean)
     return {"drop_report": run["drop_report"].orderBy("experiment"), "receipt": run["receipts"]}
 
 
@@ -67,6 +67,12 @@ def _ingest_all(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, D
     return {"outcomes": run["receipts"].groupBy("outcome").count(), "rejections": run["rejections"]}
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    """List everything that is wrong with the batch folders inside a folder, and load nothing."""
+    violations = check_folders(Store(spark, args.store), args.batches)
+    return Tables(spark, args.reports).write({"violations": violations})
+
+
 def _canonicalize(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     """Copy every batch folder inside a folder, making the deltas in CSV files and their names canonical."""
     report = canonicalize_folders(spark, args.batches, args.output).report
@@ -110,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     add("adopt", _adopt, "store", "tables")
     ingest = add("ingest", _ingest, "store", "batch")
     ingest_all = add("ingest-all", _ingest_all, "store", "batches")
+    add("check", _check, "store", "batches", "reports")
     add("canonicalize", _canonicalize, "batches", "output")
     diagnose = add("diagnose", _diagnose, "batch", "reports")
     add("audit", _audit, "store", "reports")
@@ -120,6 +127,6 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="for experiments without a date"
         )
-    ingest_all.add_argument("--clean", action="store_true", help="make deltas canonical first, in a copy")
+        loader.add_argument("--clean", action="store_true", help="make deltas canonical first, in a copy")
     diagnose.add_argument("--all", action="store_true", help="diagnose every batch folder inside the folder")
     return parser

@@ -1,5 +1,7 @@
 """Look-alike characters in ids: finding, replacing and explaining them."""
 
+import re
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -8,15 +10,14 @@ from pyspark.sql import functions as F
 DELTA = "\N{GREEK CAPITAL LETTER DELTA}"
 
 # The "variants": characters that look like the capital delta, which marks a deleted gene.
-VARIANTS = (
-    "\N{INCREMENT}",
-    "\N{MATHEMATICAL BOLD CAPITAL DELTA}",
-    "\N{MATHEMATICAL ITALIC CAPITAL DELTA}",
-    "\N{MATHEMATICAL BOLD ITALIC CAPITAL DELTA}",
-    "\N{MATHEMATICAL SANS-SERIF BOLD CAPITAL DELTA}",
-    "\N{MATHEMATICAL SANS-SERIF BOLD ITALIC CAPITAL DELTA}",
-)
-VARIANT_PATTERN = f"[{''.join(VARIANTS)}]"
+DELTA_VARIANTS = {
+    "\N{INCREMENT}": DELTA,
+    "\N{MATHEMATICAL BOLD CAPITAL DELTA}": DELTA,
+    "\N{MATHEMATICAL ITALIC CAPITAL DELTA}": DELTA,
+    "\N{MATHEMATICAL BOLD ITALIC CAPITAL DELTA}": DELTA,
+    "\N{MATHEMATICAL SANS-SERIF BOLD CAPITAL DELTA}": DELTA,
+    "\N{MATHEMATICAL SANS-SERIF BOLD ITALIC CAPITAL DELTA}": DELTA,
+}
 
 
 def is_ascii(text: Column | str) -> Column:
@@ -24,21 +25,27 @@ def is_ascii(text: Column | str) -> Column:
     return F.octet_length(text) == F.length(text)
 
 
-def has_variant(column: str) -> Column:
-    """Whether the named column holds a delta variant; false for null."""
-    # Six searches for bytes are several times faster than one regular expression.
-    patterns = ", ".join(f"'%{variant}%'" for variant in VARIANTS)
-    return F.expr(f"`{column}` IS NOT NULL AND `{column}` LIKE ANY ({patterns})")
+def has_variant(column: str, mapping: Mapping[str, str] = DELTA_VARIANTS) -> Column:
+    """Whether the named column holds a character that the mapping replaces; false for null."""
+    # A few searches for bytes are several times faster than one regular expression.
+    searches = " OR ".join(f"contains(`{column}`, string(X'{variant.encode().hex()}'))" for variant in mapping)
+    return F.expr(f"`{column}` IS NOT NULL AND ({searches})")
 
 
-def count_variants(text: Column | str) -> Column:
-    """The number of delta variants in the text."""
-    return F.regexp_count(text, F.lit(VARIANT_PATTERN))
+def count_variants(text: Column | str, mapping: Mapping[str, str] = DELTA_VARIANTS) -> Column:
+    """The number of characters in the text that the mapping replaces."""
+    return F.regexp_count(text, F.lit(variant_pattern(mapping)))
 
 
-def fold(column: str) -> Column:
-    """The named column with each variant replaced by the Greek capital delta."""
-    return F.when(has_variant(column), F.regexp_replace(column, VARIANT_PATTERN, DELTA)).otherwise(F.col(column))
+def variant_pattern(mapping: Mapping[str, str] = DELTA_VARIANTS) -> str:
+    """A regular expression, for Java and Python alike, for any character that the mapping replaces."""
+    return f"[{re.escape(''.join(mapping))}]"
+
+
+def fold(column: str, mapping: Mapping[str, str] = DELTA_VARIANTS) -> Column:
+    """The named column with each variant replaced by its canonical character."""
+    replaced = F.translate(column, "".join(mapping), "".join(mapping.values()))
+    return F.when(has_variant(column, mapping), replaced).otherwise(F.col(column))
 
 
 def nfc(text: Column | str) -> Column:
@@ -52,9 +59,9 @@ def nfc(text: Column | str) -> Column:
     return F.when(~is_ascii(text), composed).otherwise(text)
 
 
-def match_key(column: str) -> Column:
+def match_key(column: str, mapping: Mapping[str, str] = DELTA_VARIANTS) -> Column:
     """The key under which look-alike spellings meet: folded, then NFC. Case and spaces still differ."""
-    return nfc(fold(column))
+    return nfc(fold(column, mapping))
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -93,8 +93,8 @@ def _assign_roles(columns: DataFrame) -> DataFrame:
     files = bids.groupBy(*_FILE).agg(F.sort_array(F.collect_list(bid), asc=False).alias("bids"))
 
     def grant_if_free(granted: Column, bid: Column) -> Column:
-        column_taken = F.array_contains(granted["column_position"], bid["column_position"])
-        role_taken = (bid["predicted_role"] != OTHER) & F.array_contains(granted["predicted_role"], bid["predicted_role"])
+        column_taken = F.array_contains(granted.column_position, bid.column_position)
+        role_taken = (bid.predicted_role != OTHER) & F.array_contains(granted.predicted_role, bid.predicted_role)
         return F.when(column_taken | role_taken, granted).otherwise(F.array_append(granted, bid))
 
     granted = F.aggregate("bids", F.slice("bids", 1, 0), grant_if_free)

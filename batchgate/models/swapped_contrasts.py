@@ -32,7 +32,8 @@ def correlate_with_signatures(signatures: DataFrame, manifest_rows: DataFrame, r
     points = lookup(rows, signatures, ["treatment", "gene_id"])
 
     x, y = "log2fc", "usual_log2fc"
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # Means that are equal on paper can differ in their last bits.
+    both_vary = (F.min(x) < F.max(x)) & (F.max(y) - F.min(y) > 1e-13 * F.abs(F.max(y)))
     correlation = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
     return (
         points.groupBy(*SUBMISSION_KEY, "treatment")

@@ -37,11 +37,13 @@ def _describe(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """The mean and variance of each trait. All traits are bounded, so no single value dominates."""
     value = F.col("log2fc")
     size = F.abs(value)
-    traits = zip(_TRAITS, (F.signum(value), F.signum(value) * F.log1p(size), F.log(size + 0.01)), strict=True)
+    traits = {"sign": F.signum(value), "centre": F.signum(value) * F.log1p(size), "magnitude": F.log(size + 0.01)}
+    moments = (
+        F.struct(F.avg(traits[name]).alias("mean"), F.var_samp(traits[name]).alias("variance")).alias(name)
+        for name in _TRAITS
+    )
     described = rows.where(is_finite(value)).groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.count_if(value < 0).alias("n_negative"),
-        *(F.struct(F.avg(trait).alias("mean"), F.var_samp(trait).alias("variance")).alias(name) for name, trait in traits),
+        F.count("*").alias("n_values"), F.count_if(value < 0).alias("n_negative"), *moments
     )
     is_linear = (F.col("n_values") >= _MIN_VALUES_TO_BE_LINEAR) & (F.col("n_negative") == 0)
     return described.withColumn("is_linear", is_linear)

@@ -45,8 +45,7 @@ def refused_batches(claims: DataFrame, claims_per_task: int = CLAIMS_PER_TASK) -
 
     # What is left fits one slice, in which no claim has anything outside to wait for.
     last_slice = undecided.repartition(1).withColumns({"is_first": F.lit(True), "n_contests": F.lit(0)})
-    losers = _sweep(last_slice).where(F.col("state") == _REFUSED).select("batch_id")
-    return union_all(*refused, materialize(losers, "refused"))
+    return union_all(*refused, _sweep(last_slice).where(F.col("state") == _REFUSED).select("batch_id"))
 
 
 def _merge_contests(claims: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def check_in_line(
     experiments: DataFrame,
     *file_offences: DataFrame,
 ) -> Findings:
-    """Judge each batch as ``check_batches`` does, with the ids of earlier accepted batches as stored.
+    """Check each batch as ``check_batches`` does, with the ids of earlier accepted batches as stored.
 
     The offences that this adds name the earlier batch in ``owner``, a struct of its turn and id.
     """
@@ -43,7 +43,7 @@ def check_in_line(
     owners = accepted.select("experiment_id", F.struct("turn", "batch_id").alias("owner"))
     too_late = claims.join(owners, "experiment_id").where(F.col("owner.turn") < F.col("turn")).drop("turn")
     added = too_late.withColumns({"rule": F.lit(Rule.ALREADY_STORED.value), "offender": F.col("experiment_id")})
-    return Findings(union_all(alone.offences, added), alone.file_counts)
+    return Findings(union_all(alone.offences, materialize(added, "offences")), alone.file_counts)
 
 
 def _shared_claims(line: DataFrame, manifest_rows: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def receipts(line: DataFrame, findings: Findings, ingest_log: DataFrame) -> Data
         "n_results_dropped": F.sum(F.col("n_rows") - F.col("n_complete")),
     }
     totals = findings.file_counts.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
-    judged = line.join(first_broken_rule(findings.offences), "batch_id", "left")
-    ranked = with_rank(judged.withColumn("accepted", F.isnull("rule")), ["accepted"], ["turn"])
+    decided = line.join(first_broken_rule(findings.offences), "batch_id", "left")
+    ranked = with_rank(decided.withColumn("accepted", F.isnull("rule")), ["accepted"], ["turn"])
     last_id = ingest_log.select(F.zeroifnull(F.max("ingest_id"))).scalar()
     return ranked.join(totals, "batch_id", "left").select(
         "batch_id",

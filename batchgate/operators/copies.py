@@ -33,13 +33,22 @@ def _members(rows: DataFrame, *owner: Column | str) -> DataFrame:
 
 
 def copied_files(result_rows: DataFrame, de_results: DataFrame) -> DataFrame:
-    """Each waiting file with each stored id, other than its own, that has exactly the same content."""
+    """Each waiting file with each stored id, other than its own, that has exactly the same content.
+
+    The least and greatest hash of a content do not change if rows repeat, so they pick out the
+    suspects without a shuffle of the rows. Only the suspects' rows are then made distinct.
+    """
     content = set_fingerprint(*_MEMBER).alias("content")
-    files = _members(complete_rows(result_rows), *SUBMISSION_KEY).distinct().groupBy(*SUBMISSION_KEY).agg(content)
-    stored = _members(de_results, F.col("experiment_id").alias("stored_id"))
-    stored = materialize(stored.groupBy("stored_id").agg(content, F.count("*").alias("n_pairs")), "contents")
+    extremes = F.array(F.min(F.xxhash64(*_MEMBER)), F.max(F.xxhash64(*_MEMBER))).alias("extremes")
+    stored = _members(de_results, F.col("experiment_id").alias("stored_id")).groupBy("stored_id")
+    stored = materialize(stored.agg(content, extremes, F.count("*").alias("n_pairs")), "contents")
+
+    file = ["batch_id", "file_name"]
+    files = _members(complete_rows(result_rows), *file).groupBy(file).agg(extremes)
+    suspects = materialize(files.join(stored, "extremes", "left_semi"), "suspect-files")
+    members = _members(complete_rows(result_rows.join(suspects, file, "left_semi")), *SUBMISSION_KEY).distinct()
     return (
-        tiled_join(files, stored, ["content"])
+        tiled_join(members.groupBy(*SUBMISSION_KEY).agg(content), stored, ["content"])
         .where(F.col("experiment_id") != F.col("stored_id"))
         .select("batch_id", F.col("experiment_id").alias("file_experiment_id"), "stored_id", "n_pairs")
     )
@@ -118,15 +127,16 @@ def _count_shared(pairs: DataFrame, contents: DataFrame, de_results: DataFrame)
     """The pairs that are similar enough, with their exact ``n_shared`` and ``similarity``."""
     members = _members_of(pairs.select(F.explode(F.array(*pairs.columns)).alias("content")), contents, de_results)
     spread = members.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *_MEMBER)
-    shared = (
+    sizes = contents.select("content", "size")
+    sized = (
         spread.toDF("content_a", *_MEMBER)
         .join(pairs, "content_a")
         .join(members.toDF("content_b", *_MEMBER), ["content_b", *_MEMBER], "left_semi")
         .groupBy("content_a", "content_b")
         .agg(F.count("*").alias("n_shared"))
+        .join(sizes.toDF("content_a", "size_a"), "content_a")
+        .join(sizes.toDF("content_b", "size_b"), "content_b")
     )
-    sizes = contents.select("content", "size")
-    sized = shared.join(sizes.toDF("content_a", "size_a"), "content_a").join(sizes.toDF("content_b", "size_b"), "content_b")
     n_shared, n_in_either = F.col("n_shared"), F.col("size_a") + F.col("size_b") - F.col("n_shared")
     return sized.where(_is_enough(n_shared, n_in_either)).select(
         "content_a", "content_b", "n_shared", (n_shared / n_in_either).alias("similarity")

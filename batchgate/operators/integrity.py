@@ -33,7 +33,9 @@ def reconcile_log(ingest_log: DataFrame, experiments: DataFrame, de_results: Dat
     return entries.select(*counts.columns, gap.alias("results_gap"), consistent.alias("consistent"))
 
 
-def audit_integrity(genes: DataFrame, experiments: DataFrame, de_results: DataFrame, ingest_log: DataFrame) -> DataFrame:
+def audit_integrity(
+    genes: DataFrame, experiments: DataFrame, de_results: DataFrame, ingest_log: DataFrame
+) -> DataFrame:
     """``(finding, offender, n_results)`` for each id or gene that breaks a guarantee of ingest."""
     ids = _tally_ids(n_stored=experiments, n_results=de_results, n_logged=listed_ids(ingest_log))
     ids = materialize(ids.withColumn("key", match_key("experiment_id")), "stored-ids")

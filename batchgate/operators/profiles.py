@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from batchgate.functions.values import is_finite
 from batchgate.operators.ranking import with_rank
 from batchgate.operators.staging import complete_rows, kept_rows, manifest_ids
+from batchgate.sources.scratch import materialize
+
+VALUES_PER_TASK = 100_000
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -16,36 +19,42 @@ _QUANTILE_ACCURACY = 500
 _SKETCH_BITS = 13
 
 
-def profile_values(experiments: DataFrame, de_results: DataFrame) -> DataFrame:
+def profile_values(experiments: DataFrame, de_results: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """Per stored experiment, counts of odd values and the spread of its finite fold changes.
 
-    The median is exact, the lower middle value of an even count, however large the experiment.
+    The median is exact: the lower middle value of an even count. An experiment of more than
+    ``values_per_task`` rows is sorted across the cluster for it, any other within its group.
     """
-    rows = de_results.select(
-        "experiment_id",
-        "gene_id",
-        "log2fc",
-        is_finite("log2fc").alias("is_finite"),
-        (F.isnull("stat_value") | F.isnan("stat_value")).alias("lacks_stat"),
-    )
-    ranked = with_rank(rows, ["experiment_id", "is_finite"], ["log2fc", "gene_id"])
-    finite = F.when(F.col("is_finite"), F.col("log2fc"))
+    sizes = de_results.groupBy("experiment_id").agg(F.count("*").alias("large_size"))
+    large = materialize(sizes.where(F.col("large_size") > values_per_task), "large-experiments")
+    rows = de_results.join(large, "experiment_id", "left")
+    rows = rows.withColumn("finite", F.when(is_finite("log2fc"), F.col("log2fc")))
+
     counts = {
         "n_results": F.count("*"),
-        "n_not_finite": F.count_if(~F.col("is_finite")),
-        "n_without_stat": F.count_if("lacks_stat"),
-        "n_negative": F.count_if(finite < 0),
+        "n_not_finite": F.count_if(F.isnull("finite")),
+        "n_without_stat": F.count_if(F.isnull("stat_value") | F.isnan("stat_value")),
+        "n_negative": F.count_if(F.col("finite") < 0),
     }
-    profiles = ranked.groupBy("experiment_id").agg(
+    few_values = F.sort_array(F.collect_list(F.when(F.isnull("large_size"), F.col("finite"))))
+    profiles = rows.groupBy("experiment_id").agg(
         *(count.alias(name) for name, count in counts.items()),
-        F.min(finite).alias("min_log2fc"),
-        F.min(F.when(F.col("rank") == F.expr("(group_size + 1) div 2"), finite)).alias("median_log2fc"),
-        F.max(finite).alias("max_log2fc"),
-        F.stddev_samp(finite).alias("stddev_log2fc"),
+        F.min("finite").alias("min_log2fc"),
+        F.get(few_values, F.shiftright(F.size(few_values) - 1, 1)).alias("median_log2fc"),
+        F.max("finite").alias("max_log2fc"),
+        F.stddev_samp("finite").alias("stddev_log2fc"),
     )
+    if not large.isEmpty():
+        profiles = profiles.join(_medians(rows.dropna(subset=["large_size", "finite"])), "experiment_id", "left")
+        profiles = profiles.withColumn("median_log2fc", F.coalesce("median_log2fc", "finite")).drop("finite")
     return experiments.select("experiment_id").join(profiles, "experiment_id", "left").fillna(0, list(counts))
 
 
+def _medians(rows: DataFrame) -> DataFrame:
+    ranked = with_rank(rows.select("experiment_id", "finite", "gene_id"), ["experiment_id"], ["finite", "gene_id"])
+    return ranked.where("rank = (group_size + 1) div 2").select("experiment_id", "finite")
+
+
 def gene_coverage(
     genes: DataFrame, experiments: DataFrame, de_results: DataFrame, manifest_rows: DataFrame, result_rows: DataFrame
 ) -> DataFrame:

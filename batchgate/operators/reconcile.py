@@ -98,6 +98,12 @@ def plan_renames(names: DataFrame) -> DataFrame:
     )
 
 
+def apply_renames(table: DataFrame, plan: DataFrame) -> DataFrame:
+    """The table with each ``file_name`` changed as ``plan_renames`` says."""
+    renamed = table.join(plan, ["batch_id", "file_name"], "left")
+    return renamed.withColumn("file_name", F.coalesce("new_file_name", "file_name")).select(*table.columns)
+
+
 def file_coverage(manifest_rows: DataFrame, result_files: DataFrame, result_rows: DataFrame) -> DataFrame:
     """Line up manifests, listings and rows, to tell an absent file from an empty or a useless one."""
     sightings = union_all(

@@ -1,10 +1,13 @@
 """Where rejections come from, and what cleaning the ids would do about them."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import fold, match_key
 from batchgate.functions.values import utc_day
+from batchgate.operators.reconcile import apply_renames, compare_names, plan_renames
 from batchgate.operators.rules import ACCEPTED, first_broken_rule, rule_name
 from batchgate.operators.validation import Findings, check_batches
 from batchgate.sources.scratch import materialize
@@ -35,6 +38,23 @@ def rejections_by_sender(batches: DataFrame, findings: Findings) -> DataFrame:
     return report.withColumn("top_rule", rule_name("top_rule"))
 
 
+def renaming_outcomes(
+    result_files: DataFrame, manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame
+) -> DataFrame:
+    """For each batch with safe renames, how many there are and its outcome once they are made.
+
+    Unlike folding, renaming leaves the manifest alone and also mends accents.
+    """
+    plan = plan_renames(compare_names(result_files, manifest_rows))
+    plan = materialize(plan.where(F.isnotnull("new_file_name")), "renames")
+    batches = materialize(plan.groupBy("batch_id").agg(F.count("*").alias("n_renamed")), "renamed-batches")
+    manifest_rows = manifest_rows.join(batches, "batch_id", "left_semi")
+    result_rows = apply_renames(result_rows.join(batches, "batch_id", "left_semi"), plan)
+    rules = first_broken_rule(check_batches(manifest_rows, result_rows, genes, experiments).offences)
+    outcome = rule_name("rule", if_null=ACCEPTED)
+    return batches.join(rules, "batch_id", "left").select("batch_id", "n_renamed", outcome.alias("outcome"))
+
+
 def respelling_outcomes(
     batches: DataFrame, manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame
 ) -> DataFrame:
@@ -44,16 +64,20 @@ def respelling_outcomes(
     changes none of a batch's names is not validated: it has the outcome of the one before.
     """
     changes = materialize(_changed_batches(manifest_rows, result_rows), "respelled-batches")
-    findings = check_batches(
-        _respell(manifest_rows, "experiment_id", changes), _respell(result_rows, "file_name", changes), genes, experiments
-    )
-    rules = findings.offences.groupBy(F.col("batch_id.batch_id").alias("batch_id")).agg(
-        *(F.min(F.when(F.col("batch_id.spelling") == name, F.col("rule"))).alias(name) for name in _SPELLINGS)
+    respelled = _respell(manifest_rows, "experiment_id", changes), _respell(result_rows, "file_name", changes)
+    rules = (
+        check_batches(*respelled, genes, experiments)
+        .offences.select("batch_id.*", "rule")
+        .groupBy("batch_id")
+        .pivot("spelling", list(_SPELLINGS))
+        .min("rule")
     )
-    judged = batches.join(rules, "batch_id", "left").join(changes, "batch_id", "left")
-    for before, name in ((_AS_SENT, _FOLDED), (_FOLDED, _NORMALIZED)):
-        judged = judged.withColumn(name, F.when(F.array_contains("spellings", name), F.col(name)).otherwise(F.col(before)))
-    return judged.select("batch_id", *(rule_name(name, if_null=ACCEPTED).alias(f"outcome_{name}") for name in _SPELLINGS))
+    rules = batches.join(rules, "batch_id", "left").join(changes, "batch_id", "left")
+    for previous, spelling in pairwise(_SPELLINGS):
+        was_checked = F.array_contains("spellings", spelling)
+        rules = rules.withColumn(spelling, F.when(was_checked, F.col(spelling)).otherwise(F.col(previous)))
+    outcomes = (rule_name(spelling, if_null=ACCEPTED).alias(f"outcome_{spelling}") for spelling in _SPELLINGS)
+    return rules.select("batch_id", *outcomes)
 
 
 def _changed_batches(manifest_rows: DataFrame, result_rows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ class Rule(IntEnum):
 
 
 # These three concern only batches that come as files. Reports number the others from 1 to 12.
-_FILE_RULES = (Rule.BAD_LAYOUT, Rule.BAD_MANIFEST_FILE, Rule.BAD_RESULTS_FILE)
+FILE_RULES = (Rule.BAD_LAYOUT, Rule.BAD_MANIFEST_FILE, Rule.BAD_RESULTS_FILE)
 
 
 def rule_name(rule: str, if_null: str | None = None) -> Column:
@@ -51,7 +51,7 @@ def rule_name(rule: str, if_null: str | None = None) -> Column:
 
 
 def _position(rule: str) -> Column:
-    numbered = tuple(member.value for member in Rule if member not in _FILE_RULES)
+    numbered = tuple(member.value for member in Rule if member not in FILE_RULES)
     return F.expr(f"int(array_position(array{numbered}, {rule}))")
 
 

@@ -37,7 +37,7 @@ def check_batches(
     experiments: DataFrame,
     *file_offences: DataFrame,
 ) -> Findings:
-    """Judge each batch alone against the known genes and the stored experiments.
+    """Check each batch alone against the known genes and the stored experiments.
 
     ``file_offences`` are those already found while the cells were read from files.
     """

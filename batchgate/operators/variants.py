@@ -1,13 +1,22 @@
 """Look-alike spellings in tables: finding, explaining and folding them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.text import codepoints, count_variants, fold, has_variant, is_ascii, match_key, nfc
+from batchgate.functions.text import (
+    DELTA_VARIANTS,
+    codepoints,
+    count_variants,
+    fold,
+    has_variant,
+    is_ascii,
+    match_key,
+    nfc,
+)
 from batchgate.operators.joins import union_all, with_group_totals
 from batchgate.operators.staging import manifest_ids
 from batchgate.schema import STORED_TEXT_COLUMNS
@@ -24,9 +33,9 @@ AUDITED_COLUMNS = (
 )
 
 
-def fold_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace each variant in the columns by the Greek capital delta, and change nothing else."""
-    return table.withColumns({column: fold(column) for column in columns})
+def fold_columns(table: DataFrame, columns: Sequence[str], mapping: Mapping[str, str] = DELTA_VARIANTS) -> DataFrame:
+    """Replace each variant in the columns by its canonical character, and change nothing else."""
+    return table.withColumns({column: fold(column, mapping) for column in columns})
 
 
 def fold_and_count(table: DataFrame, columns: Sequence[str]) -> DataFrame:

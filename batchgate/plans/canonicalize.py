@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from batchgate.functions.filenames import CSV_SUFFIX
-from batchgate.functions.text import DELTA, VARIANT_PATTERN, fold
+from batchgate.functions.text import DELTA_VARIANTS, fold, variant_pattern
 from batchgate.operators.joins import with_group_totals
-from batchgate.sources.files import READ_BYTES, Directory, task_count
+from batchgate.sources.files import READ_BYTES, Directory, Workload
 from batchgate.sources.folders import BatchFolders
 from batchgate.sources.scratch import materialize
 
+_VARIANT = re.compile(variant_pattern())
+
 _COPIED_FILE = pa.schema(
     {
         "folder": pa.string(),
@@ -34,7 +36,7 @@ _COPIED_FILE = pa.schema(
 
 @dataclass(frozen=True)
 class CleanCopy:
-    """The folders that ``canonicalize_folders`` wrote."""
+    """The folders that ``copy_canonical`` wrote."""
 
     folders: BatchFolders
 
@@ -43,16 +45,20 @@ class CleanCopy:
 
 
 def canonicalize_folders(spark: SparkSession, input_folder: str, output_folder: str) -> CleanCopy:
-    """Copy each batch folder inside ``input_folder`` to a new ``output_folder``, folding deltas.
+    """``copy_canonical`` for every batch folder inside ``input_folder``."""
+    return copy_canonical(BatchFolders.inside(spark, input_folder), output_folder)
+
+
+def copy_canonical(originals: BatchFolders, output_folder: str) -> CleanCopy:
+    """Copy batch folders into a new ``output_folder``, folding deltas.
 
     Variants are replaced in the contents and paths of CSV files. Every other byte and file stays as
     it is, invalid UTF-8 included. Files that would get the same path all keep their old ones.
     """
-    originals = BatchFolders.inside(spark, input_folder)
-    target = Directory.vacant(spark, output_folder)
+    target = Directory.vacant(originals.listing.sparkSession, output_folder)
 
     files = originals.listing.where(F.isnotnull("file_path"))
-    plan = _plan_paths(files).repartition(task_count(files), "folder", "file_path")
+    plan = _plan_paths(files).repartition(Workload.of(files).n_tasks, "folder", "file_path")
     copy = partial(_copy_files, originals.root, target)
     copied = materialize(plan.mapInArrow(copy, from_arrow_schema(_COPIED_FILE)), "copied-files")
 
@@ -83,7 +89,7 @@ def _copy_file(source: Directory, target: Directory, file: dict) -> dict:
     with reader, target.create(f"{file['folder']}/{file['new_path']}") as writer:
         while text := reader.read(READ_BYTES):
             if file["file_path"].endswith(CSV_SUFFIX):
-                text, n_found = re.subn(VARIANT_PATTERN, DELTA, text)
+                text, n_found = _VARIANT.subn(lambda found: DELTA_VARIANTS[found[0]], text)
                 n_replaced += n_found
             content = text.encode("utf-8", "surrogateescape")
             digest.update(content)

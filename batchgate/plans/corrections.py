@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.operators.joins import union_all
 from batchgate.operators.resubmissions import latest_corrections, screen_corrections
 from batchgate.schema import RESULT_KEY
 from batchgate.sources.scratch import materialize
@@ -14,19 +15,18 @@ def merge_corrections(
 ) -> Snapshot:
     """Replace or insert the results that waiting batches send again; the latest batch wins.
 
-    Nothing is deleted. ``de_results`` gains the column ``source_batch_id``, which is null for rows
-    that were never corrected. The resubmitted rows that could not be used are published with it,
-    as the table ``unusable_corrections``.
+    Nothing is deleted, and only files with a corrected experiment are rewritten. ``de_results``
+    gains the column ``source_batch_id``, which is null for rows that were never corrected. The
+    resubmitted rows that could not be used are published with it, as ``unusable_corrections``.
     """
     stored = store.snapshot()
     announced = manifest_rows.join(batches, "batch_id", "left_semi")
     screened = screen_corrections(result_rows, announced, stored["genes"], stored["experiments"])
     corrections = materialize(latest_corrections(screened.where(F.isnull("reason")), batches), "corrections")
-    untouched = stored["de_results"].join(corrections, list(RESULT_KEY), "left_anti")
+
+    affected, rest = stored.take_out("de_results", corrections.select("experiment_id"))
     return store.publish(
-        stored,
-        replace={
-            "de_results": untouched.unionByName(corrections, allowMissingColumns=True),
-            "unusable_corrections": screened.where(F.isnotnull("reason")),
-        },
+        rest,
+        append={"de_results": union_all(affected.join(corrections, list(RESULT_KEY), "left_anti"), corrections)},
+        replace={"unusable_corrections": screened.where(F.isnotnull("reason"))},
     )

@@ -9,15 +9,21 @@ from batchgate.sources.scratch import materialize
 from batchgate.sources.tables import Tables
 
 
+def compare_folder_names(folders: BatchFolders) -> tuple[DataFrame, DataFrame]:
+    """The ``batch_id`` of each folder whose manifest ids can be read, and their ``reconcile.compare_names``."""
+    batches, id_cells = read_id_cells(folders)
+    result_files = folders.result_files().join(batches, "batch_id", "left_semi")
+    return batches, reconcile.compare_names(result_files, id_cells)
+
+
 def diagnose_folders(folders: BatchFolders, report_folder: str) -> dict[str, DataFrame]:
     """Write three mismatch reports, sorted by folder and id, and a summary; return them by name.
 
     No store is needed, no results file is opened, and a mismatch is not an error. Folders whose
     manifest ids cannot be read are skipped.
     """
-    batches, id_cells = read_id_cells(folders)
-    result_files = folders.result_files().join(batches, "batch_id", "left_semi")
-    names = materialize(reconcile.compare_names(result_files, id_cells), "names")
+    batches, names = compare_folder_names(folders)
+    names = materialize(names, "names")
     reports = {
         "unmatched_files": reconcile.unmatched_files(names).orderBy("batch_id", "filename_id"),
         "unmatched_ids": reconcile.unmatched_ids(names).orderBy("batch_id", "csv_id"),

@@ -1,6 +1,6 @@
 """Validate batches and load each into the store whole or not at all.
 
-However many batches there are, a run reads their rows twice: once to judge them all, and once to
+However many batches there are, a run reads their rows twice: once to check them all, and once to
 write those that passed. It then publishes everything as one new version of the store.
 
 Besides ``experiments``, ``de_results`` and ``ingest_log``, that version extends three tables that
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from batchgate.operators import backlog, staging
 from batchgate.operators.folder_checks import fault_offences, find_faults
 from batchgate.operators.log import log_entries
-from batchgate.operators.rules import ACCEPTED, count_offenders, rule_name
-from batchgate.plans.canonicalize import canonicalize_folders
+from batchgate.operators.rules import ACCEPTED, FILE_RULES, count_offenders, rule_name
+from batchgate.operators.validation import Findings
+from batchgate.plans.canonicalize import canonicalize_folders, copy_canonical
 from batchgate.schema import STORED_COLUMNS
 from batchgate.sources.folders import BatchFolders
 from batchgate.sources.scratch import materialize, scratch_path
@@ -55,20 +56,25 @@ class BatchRejected(Exception):
 
 @dataclass(frozen=True)
 class _Delivery:
-    """Batches to load, as ``(batch_id, turn)``, with their raw cells."""
+    """A line of batches, tables that hold at least their raw cells, and what validation found in them."""
 
     source: str
     line: DataFrame
     manifest_rows: DataFrame
     result_rows: DataFrame
-    file_offences: tuple[DataFrame, ...] = ()
+    findings: Findings
 
 
-def ingest_folder(store: Store, batch_folder: str, run_date: date) -> IngestRun:
-    """Load one batch folder, or raise ``BatchRejected`` and leave the store exactly as it was."""
+def ingest_folder(store: Store, batch_folder: str, run_date: date, clean: bool = False) -> IngestRun:
+    """Load one batch folder, or raise ``BatchRejected`` and leave the store exactly as it was.
+
+    With ``clean``, what is loaded is a copy in which all deltas were made canonical.
+    """
     before = store.snapshot()
-    delivery = _read_folders(BatchFolders.single(store.spark, batch_folder), source=batch_folder)
-    additions = _additions(before, delivery, run_date)
+    folder = BatchFolders.single(store.spark, batch_folder)
+    if clean:
+        folder = copy_canonical(folder, scratch_path(store.spark, "cleaned")).folders
+    additions = _additions(before, _check_folders(before, folder, source=batch_folder), run_date)
     outcome = additions["receipts"].first().outcome
     if outcome != ACCEPTED:
         offenders = additions["rejections"].select("offender", "n_rows")
@@ -78,14 +84,29 @@ def ingest_folder(store: Store, batch_folder: str, run_date: date) -> IngestRun:
 
 def ingest_folders(store: Store, uploads_folder: str, run_date: date) -> IngestRun:
     """Load every batch folder inside a folder, in order of name. A rejected one does not stop the rest."""
-    delivery = _read_folders(BatchFolders.inside(store.spark, uploads_folder), source=uploads_folder)
-    return _ingest(store.snapshot(), delivery, run_date)
+    before = store.snapshot()
+    delivery = _check_folders(before, BatchFolders.inside(store.spark, uploads_folder), source=uploads_folder)
+    return _publish(before, delivery, run_date)
 
 
 def clean_and_ingest_folders(store: Store, uploads_folder: str, run_date: date) -> IngestRun:
     """The normal workflow: load a copy of each folder in which all deltas were made canonical."""
+    before = store.snapshot()
     cleaned = canonicalize_folders(store.spark, uploads_folder, scratch_path(store.spark, "cleaned"))
-    return _ingest(store.snapshot(), _read_folders(cleaned.folders, source=uploads_folder), run_date)
+    return _publish(before, _check_folders(before, cleaned.folders, source=uploads_folder), run_date)
+
+
+def check_folders(store: Store, uploads_folder: str) -> DataFrame:
+    """A dry run of ``ingest_folders``: every offence of every folder, not just those against its first rule.
+
+    Senders can thus correct a batch in one go. A folder that cannot be read whole shows only why,
+    since its cells would mislead. Returns ``(batch_id, rule, offender, n_rows)``.
+    """
+    delivery = _check_folders(store.snapshot(), BatchFolders.inside(store.spark, uploads_folder), uploads_folder)
+    offences = delivery.findings.offences
+    faults = offences.where(F.col("rule").isin([rule.value for rule in FILE_RULES]))
+    shown = faults.unionByName(offences.join(faults, "batch_id", "left_anti"))
+    return count_offenders(shown).withColumn("rule", rule_name("rule"))
 
 
 def ingest_waiting(
@@ -102,37 +123,37 @@ def ingest_waiting(
     together with the data, so after a stop at any point the job is simply run again.
     """
     before = store.snapshot()
-    if "receipts" in before:
-        settled = before["receipts"].where(F.col("source") == source)
-        batches = batches.join(settled, batches["batch_id"].cast("string") == settled["batch_id"], "left_anti")
-    line = materialize(backlog.in_order_of_arrival(batches), "line")
+    settled = before["receipts"].where(F.col("source") == source)
+    pending = batches.join(settled, batches["batch_id"].cast("string") == settled["batch_id"], "left_anti")
+    line = materialize(backlog.in_order_of_arrival(pending), "line")
     lowest_id, highest_id = line.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if lowest_id is None and "receipts" in before:
+    if lowest_id is None:
         return IngestRun(before, before)
 
     # The range reaches the Parquet scan, so a small portion need not read the whole backlog.
     in_range = F.col("batch_id").between(lowest_id, highest_id)
-    cells = (table.where(in_range).join(line, "batch_id", "left_semi") for table in (manifest_rows, result_rows))
-    return _ingest(before, _Delivery(source, line, *cells), run_date)
+    manifest_rows, result_rows = manifest_rows.where(in_range), result_rows.where(in_range)
+    rows_in_line = result_rows.join(line, "batch_id", "left_semi")
+    findings = backlog.check_in_line(line, manifest_rows, rows_in_line, before["genes"], before["experiments"])
+    return _publish(before, _Delivery(source, line, manifest_rows, result_rows, findings), run_date)
 
 
-def _read_folders(folders: BatchFolders, source: str) -> _Delivery:
+def _check_folders(stored: Snapshot, folders: BatchFolders, source: str) -> _Delivery:
     line = folders.batches()
     manifests, results = folders.scan()
-    faults = find_faults(line, manifests, results)
-    return _Delivery(source, line, manifests.records, results.records, (fault_offences(faults),))
+    faults = fault_offences(find_faults(line, manifests, results))
+    cells = manifests.records, results.records
+    findings = backlog.check_in_line(line, *cells, stored["genes"], stored["experiments"], faults)
+    return _Delivery(source, line, *cells, findings)
 
 
-def _ingest(before: Snapshot, delivery: _Delivery, run_date: date) -> IngestRun:
+def _publish(before: Snapshot, delivery: _Delivery, run_date: date) -> IngestRun:
     return IngestRun(before, before.store.publish(before, append=_additions(before, delivery, run_date)))
 
 
 def _additions(stored: Snapshot, delivery: _Delivery, run_date: date) -> dict[str, DataFrame]:
-    """Judge the delivery, and return the rows to append to each table of the store."""
-    manifest_rows, result_rows = delivery.manifest_rows, delivery.result_rows
-    findings = backlog.check_in_line(
-        delivery.line, manifest_rows, result_rows, stored["genes"], stored["experiments"], *delivery.file_offences
-    )
+    """The rows to append to each table of the store."""
+    manifest_rows, result_rows, findings = delivery.manifest_rows, delivery.result_rows, delivery.findings
     receipts = materialize(backlog.receipts(delivery.line, findings, stored["ingest_log"]), "receipts")
 
     accepted = receipts.where(F.isnull("rule"))

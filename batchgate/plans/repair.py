@@ -1,51 +1,41 @@
 """Make deltas canonical across a store, merging experiments that are stored under several spellings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from batchgate.functions.text import fold
-from batchgate.operators.joins import with_group_totals
+from batchgate.operators.merging import affected_ids, split_off_losers
 from batchgate.operators.variants import AUDITED_COLUMNS, fold_columns
 from batchgate.session import concurrently
-from batchgate.sources.scratch import materialize
 from batchgate.sources.store import Snapshot, Store
 
 
 def repair_store(store: Store) -> Snapshot:
     """Fold the variants that the audit finds, in all three tables at once.
 
-    Where rows then share a key, the one whose old id is smallest survives whole, so a canonical
-    spelling wins. The others go unchanged to ``merged_experiments`` and ``merged_de_results``.
+    Rows that lose a merge go unchanged to ``merged_experiments`` and ``merged_de_results``. Of the
+    results, only the files that hold an affected id are rewritten.
     """
     stored = store.snapshot()
-    (experiments, lost_experiments), (de_results, lost_results) = concurrently(
+    (experiments, lost_experiments), (results, lost_results, rest) = concurrently(
         store.spark,
-        lambda: _merge_spellings(stored["experiments"], other_keys=[]),
-        lambda: _merge_spellings(stored["de_results"], other_keys=["gene_id"]),
+        lambda: split_off_losers(stored["experiments"], affected_ids(stored["experiments"])),
+        lambda: _take_out_results(stored),
     )
     return store.publish(
-        stored,
+        rest,
         replace={
             "experiments": fold_columns(experiments, AUDITED_COLUMNS),
-            "de_results": fold_columns(de_results, ["experiment_id"]),
             "ingest_log": fold_columns(stored["ingest_log"], ["experiment_ids"]),
         },
-        append={"merged_experiments": lost_experiments, "merged_de_results": lost_results},
+        append={
+            "de_results": fold_columns(results, ["experiment_id"]),
+            "merged_experiments": lost_experiments,
+            "merged_de_results": lost_results,
+        },
     )
 
 
-def _merge_spellings(table: DataFrame, other_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a table into the rows that survive the folding of ``experiment_id`` and those that do not.
-
-    Only the rows of ids that fold to the same text are compared; the rest pass straight through.
-    """
-    ids = table.select("experiment_id").distinct().withColumn("folded_id", fold("experiment_id"))
-    ids = with_group_totals(ids, ["folded_id"], n_spellings=F.count("*"))
-    colliding = materialize(ids.where(F.col("n_spellings") > 1), "colliding-ids")
-    rivals = materialize(table.join(colliding, "experiment_id"), "rivals")
-    rivals = with_group_totals(rivals, ["folded_id", *other_keys], winner=F.min("experiment_id"))
-    losers = materialize(rivals.where(F.col("experiment_id") != F.col("winner")).select(*table.columns), "losers")
-    survivors = table.join(losers, ["experiment_id", *other_keys], "left_anti").select(*table.columns)
-    return survivors, losers
+def _take_out_results(stored: Snapshot) -> tuple[DataFrame, DataFrame, Snapshot]:
+    """The surviving and the losing rows of the affected files, and the snapshot without those files."""
+    ids = affected_ids(stored["de_results"])
+    rows, rest = stored.take_out("de_results", ids.select("experiment_id"))
+    return *split_off_losers(rows, ids, ["gene_id"]), rest

@@ -36,7 +36,7 @@ def quarantine_rows(
 def salvage_experiments(
     manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame, output_folder: str
 ) -> DataFrame:
-    """Judge each experiment by itself, so that one bad file need not hold back the rest of its batch.
+    """Check each experiment by itself, so that one bad file need not hold back the rest of its batch.
 
     The rows of sound experiments are written unchanged, under their ``batch_id``, to ``sound/`` and
     can be loaded from there with ``ingest_waiting``. All other rows go to ``held_back/``. Returns

@@ -1,5 +1,7 @@
 WITH RECURSIVE
-claims AS (SELECT batch_id, match_key FROM manifest_ids JOIN batches USING (batch_id) JOIN texts ON text = experiment_id),
+claims AS (
+    SELECT batch_id, match_key FROM manifest_ids JOIN batches USING (batch_id) JOIN texts ON text = experiment_id
+),
 links AS (SELECT DISTINCT a.batch_id AS here, b.batch_id AS there FROM claims a JOIN claims b USING (match_key)),
 reach (batch_id, reached) AS (
     SELECT batch_id, batch_id FROM batches

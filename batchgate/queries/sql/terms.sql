@@ -136,7 +136,10 @@ rivals AS (
     JOIN (judged JOIN manifest_ids USING (batch_id)) early USING (experiment_id)
     WHERE early.turn < late.turn AND early.rule IS NULL
 ),
-contested AS (SELECT batch_id, list(rival) AS rivals, row_number() OVER (ORDER BY turn) AS step FROM rivals GROUP BY batch_id, turn),
+contested AS (
+    SELECT batch_id, list(rival) AS rivals, row_number() OVER (ORDER BY turn) AS step
+    FROM rivals GROUP BY batch_id, turn
+),
 refusals (step, refused) AS (
     SELECT 0::BIGINT, []::BIGINT[]
     UNION ALL

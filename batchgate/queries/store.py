@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from batchgate.operators import integrity, variants
 from batchgate.operators.groups import studies
 from batchgate.operators.log import published_results
+from batchgate.operators.merging import preview_merges
 from batchgate.plans.audit import audit_store
 from batchgate.plans.export import export_store
 from batchgate.plans.read import read_manifests, read_results
@@ -42,6 +43,11 @@ def explain_stored_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variants.explain_cells(Tables(spark, tables_dir)["experiments"])
 
 
+def preview_delta_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids that a repair would merge, and how many results, and differing ones, each would lose."""
+    return preview_merges(Tables(spark, tables_dir)["de_results"])
+
+
 def repair_stored_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Make deltas canonical across the store, and return all its results."""
     return repair_store(scratch_store(Tables(spark, tables_dir)))["de_results"]

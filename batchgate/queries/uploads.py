@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from batchgate.operators.folder_checks import find_faults
 from batchgate.operators.joins import union_all
 from batchgate.operators.log import trace_experiments
+from batchgate.operators.reconcile import match_summary
 from batchgate.operators.staging import in_results_files
 from batchgate.plans import read
 from batchgate.plans.canonicalize import canonicalize_folders
-from batchgate.plans.diagnose import diagnose_folders
-from batchgate.plans.ingest import clean_and_ingest_folders, ingest_folders
+from batchgate.plans.diagnose import compare_folder_names, diagnose_folders
+from batchgate.plans.ingest import check_folders, clean_and_ingest_folders, ingest_folders
 from batchgate.queries.rehearsal import RUN_DATE, by_upload, scratch_store, unpacked_uploads, uploaded_folders
 from batchgate.schema import SUBMISSION_KEY
 from batchgate.sources.scratch import scratch_path
@@ -65,6 +66,17 @@ def diagnose_batch_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def upload_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload, its files, its ids, and the files that match as spelled and after normalization."""
+    return by_upload(match_summary(*compare_folder_names(uploaded_folders(Tables(spark, tables_dir)))))
+
+
+def upload_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that is wrong with each upload if they are loaded in order. Nothing is loaded."""
+    tables = Tables(spark, tables_dir)
+    return by_upload(check_folders(scratch_store(tables), unpacked_uploads(tables)))
+
+
 def canonicalize_batch_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write a copy of every upload with canonical deltas, and say what happened to each file."""
     uploads = unpacked_uploads(Tables(spark, tables_dir))

@@ -57,6 +57,12 @@ def canonicalization_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejections.respelling_outcomes(tables["batches"], *_cells_and_store(tables))
 
 
+def rename_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which waiting batches would load once their look-alike file names get the manifest's spelling."""
+    tables = Tables(spark, tables_dir)
+    return rejections.renaming_outcomes(tables["result_files"], *_cells_and_store(tables))
+
+
 def duplicate_pair_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeated genes of waiting files, telling harmless repeats from conflicting measurements."""
     tables = Tables(spark, tables_dir)
@@ -73,7 +79,8 @@ def quarantine_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside the waiting result rows that cannot be stored, and return them with their reasons."""
     tables = Tables(spark, tables_dir)
     output = scratch_path(spark, "quarantine")
-    return triage.quarantine_rows(tables["result_rows"], tables["manifest_rows"], tables["genes"], output)["quarantined"]
+    written = triage.quarantine_rows(tables["result_rows"], tables["manifest_rows"], tables["genes"], output)
+    return written["quarantined"]
 
 
 def salvage_valid_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,19 @@ STORE_SCHEMAS = {
     ),
 }
 
+# What became of each batch that was offered to the store, known by its source and its id as text.
+JOURNAL_SCHEMAS = {
+    "receipts": (
+        "source string, batch_id string, outcome string, ingest_id bigint, n_experiments bigint, "
+        "n_results bigint, n_results_dropped bigint"
+    ),
+    "rejections": "source string, batch_id string, rule string, offender string, n_rows bigint",
+    "drop_report": (
+        "source string, batch_id string, experiment string, rows_dropped bigint, missing_gene_id bigint, "
+        "missing_log2fc bigint"
+    ),
+}
+
 INCOMING_SCHEMAS = {
     "batches": "batch_id bigint, sender string, received_at timestamp",
     "manifest_rows": f"batch_id bigint, {_text(MANIFEST_COLUMNS)}",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One ingest compiles more classes than the default cache holds, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -29,8 +32,8 @@ def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run a few independent jobs side by side, so that the small ones do not leave the cluster idle.
 
-    The jobs inherit the caller's job group and tags, and so are cancelled along with it.
+    The jobs inherit the caller's context, job group and tags, and so are cancelled along with it.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

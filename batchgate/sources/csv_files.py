@@ -11,7 +11,7 @@ import math
 import re
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, islice
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from batchgate.sources.files import BYTES_PER_TASK, READ_BYTES, Directory, rows_of, task_count
+from batchgate.sources.files import READ_BYTES, ROWS_PER_BATCH, Directory, Workload, rows_of, write_files
 from batchgate.sources.scratch import materialize
 
 # Why a file is not CSV. A file is reported with the first of these that applies.
@@ -30,7 +30,7 @@ EMPTY_FILE = "empty_file"
 MALFORMED = "malformed"
 REPEATED_COLUMN = "repeated_column"
 
-_BLOCK_RECORDS = 10_000
+_FILE = ["folder", "file_path"]
 
 # Only LF and CRLF end a record. Any other CR is escaped with a character that UTF-8 cannot encode.
 _LONE_CR = re.compile(r"\r(?!\n)")
@@ -59,7 +59,7 @@ class CsvScan:
 
 
 def scan_csv(
-    files: DataFrame, root: Directory, columns: Sequence[str] | None, piece_bytes: int = BYTES_PER_TASK // 2
+    files: DataFrame, root: Directory, columns: Sequence[str] | None, workload: Workload | None = None
 ) -> CsvScan:
     """Read the ``(folder, file_path, size)`` files below ``root``. A faulty file never stops the scan.
 
@@ -70,30 +70,31 @@ def scan_csv(
     inside a quoted field, for the piece before it would have ended with an open quote. Otherwise
     the file is read again in one piece, which tells such a cut from a real fault.
     """
-    scan = _scan(files, root, columns, piece_bytes)
-    large = files.where(F.col("size") > piece_bytes)
-    if large.isEmpty():
+    workload = workload or Workload.of(files)
+    scan = _scan(files, root, columns, workload)
+    if workload.largest_file <= workload.piece_bytes:
         return scan
-    key = ["folder", "file_path"]
-    doubtful = large.join(scan.files.where(F.col("fault").isin(EMPTY_FILE, MALFORMED)), key, "left_semi")
-    whole = _scan(doubtful, root, columns, sys.maxsize)
+    unparsed = scan.files.where(F.col("fault").isin(EMPTY_FILE, MALFORMED))
+    doubtful = files.where(F.col("size") > workload.piece_bytes).join(unparsed, _FILE, "left_semi")
+    if doubtful.isEmpty():
+        return scan
+    whole = _scan(doubtful, root, columns, replace(workload, piece_bytes=workload.largest_file))
     return CsvScan(
-        scan.files.join(whole.files, key, "left_anti").unionByName(whole.files),
+        scan.files.join(whole.files, _FILE, "left_anti").unionByName(whole.files),
         scan.records.unionByName(whole.records),
     )
 
 
-def _scan(files: DataFrame, root: Directory, columns: Sequence[str] | None, piece_bytes: int) -> CsvScan:
-    key = ["folder", "file_path"]
-    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
-    pieces = files.select(*key, F.explode(starts).alias("start"))
-    read = partial(_read_pieces, root, piece_bytes, columns is None or len(columns) > 0)
-    blocks = pieces.repartition(task_count(files), *key, "start").mapInArrow(read, from_arrow_schema(_BLOCK))
+def _scan(files: DataFrame, root: Directory, columns: Sequence[str] | None, workload: Workload) -> CsvScan:
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(workload.piece_bytes))
+    pieces = files.select(*_FILE, F.explode(starts).alias("start"))
+    read = partial(_read_pieces, root, workload.piece_bytes, columns is None or len(columns) > 0)
+    blocks = pieces.repartition(workload.n_tasks, *_FILE, "start").mapInArrow(read, from_arrow_schema(_BLOCK))
 
     cells = _cells_by_name(columns)
     lines = materialize(
         blocks.withColumn("cells", F.explode_outer("records")).select(
-            *key,
+            *_FILE,
             F.isnotnull("cells").alias("is_record"),
             F.when(F.isnull("cells"), F.col("header")).alias("header"),
             "fault",
@@ -102,12 +103,12 @@ def _scan(files: DataFrame, root: Directory, columns: Sequence[str] | None, piec
         "csv-records",
     )
     # Alphabetical order is also the order of precedence among the faults of a file's pieces.
-    outcomes = lines.where(~F.col("is_record")).groupBy(key).agg(
+    outcomes = lines.where(~F.col("is_record")).groupBy(_FILE).agg(
         F.max("header").alias("header"), F.min("fault").alias("fault")
     )
     outcomes = materialize(outcomes, "csv-files")
-    records = lines.where("is_record").join(outcomes.where(F.isnotnull("fault")), key, "left_anti")
-    return CsvScan(outcomes, records.select(*key, *cells))
+    records = lines.where("is_record").join(outcomes.where(F.isnotnull("fault")), _FILE, "left_anti")
+    return CsvScan(outcomes, records.select(*_FILE, *cells))
 
 
 def _cells_by_name(columns: Sequence[str] | None) -> dict[str, Column]:
@@ -127,7 +128,7 @@ def _read_pieces(
                 if keep_records or "records" not in block:
                     blocks.append(piece | block)
                     n_lines += len(block.get("records", ())) + 1
-                if n_lines >= _BLOCK_RECORDS:
+                if n_lines >= ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
                     blocks, n_lines = [], 0
     yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
@@ -143,7 +144,7 @@ def _read_piece(stream: io.BufferedReader, start: int, stop: int) -> Iterator[di
             header = next(records, None)
             if start:
                 records = _parse(text := _text_of_lines(stream, start, stop))
-            while block := list(islice(records, _BLOCK_RECORDS)):
+            while block := list(islice(records, ROWS_PER_BATCH)):
                 if set(map(len, block)) != {len(header)}:
                     raise csv.Error("record and header differ in length")
                 yield {"header": header, "records": block}
@@ -182,8 +183,8 @@ def _parse(text: Iterator[str]) -> Iterator[list[str]]:
     return filter(None, csv.reader(lines, strict=True, escapechar=_ESCAPE))
 
 
-def csv_blocks(files: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lay text cells out as CSV, in blocks for ``write_files``.
+def write_csv(files: DataFrame, records: DataFrame, columns: Sequence[str], root: Directory) -> int:
+    """Write text cells as CSV files below ``root``, and count the files.
 
     Each ``path`` of ``files`` gets a header. Each row of ``records`` goes to the file named by its
     ``path``. Lines are formatted and joined where they lie, so that even for a huge file the task
@@ -193,7 +194,8 @@ def csv_blocks(files: DataFrame, records: DataFrame, columns: Sequence[str]) ->
     line = F.concat(F.concat_ws(",", *map(_field, columns)), F.lit("\n"))
     bodies = records.select("path", line.alias("line")).mapInArrow(_join_lines, "path string, content string")
     blocks = headers.unionByName(bodies.withColumn("position", F.lit(1)))
-    return blocks.withColumn("content", F.col("content").cast("binary"))
+    in_order = blocks.repartition("path").sortWithinPartitions("path", "position")
+    return write_files(in_order.select("path", F.col("content").cast("binary")), root)
 
 
 def _field(column: str) -> Column:

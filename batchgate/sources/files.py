@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -22,11 +22,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from batchgate.sources.locations import Location
 
-BYTES_PER_TASK = 128 << 20
 READ_BYTES = 1 << 20
+ROWS_PER_BATCH = 10_000
+
+_BYTES_PER_TASK = 128 << 20
+_PIECES_PER_TASK = 4
 
 # Opening a file takes about as long as reading this many bytes of it.
 _OPEN_COST_BYTES = 64 << 10
@@ -112,27 +116,36 @@ def list_files(folders: DataFrame, root: Directory) -> DataFrame:
     schema = pa.schema({"folder": pa.string(), "file_path": pa.string(), "size": pa.int64()})
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entries = [
-                {"folder": folder, "file_path": path, "size": size}
-                for folder in batch["folder"].to_pylist()
-                for path, size in (root.file_sizes(folder) or {None: None}).items()
-            ]
-            yield pa.RecordBatch.from_pylist(entries, schema)
+        entries = (
+            row | {"file_path": path, "size": size}
+            for row in rows_of(batches)
+            for path, size in (root.file_sizes(row["folder"]) or {None: None}).items()
+        )
+        while some := list(islice(entries, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return folders.mapInArrow(walk, from_arrow_schema(schema))
 
-    return folders.mapInArrow(walk, "folder string, file_path string, size bigint")
 
+@dataclass(frozen=True)
+class Workload:
+    """How to spread the reading of some files over the cluster."""
 
-def task_count(files: DataFrame) -> int:
-    """The number of tasks over which to spread files with the given ``size``."""
-    work = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
-    return max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(work / BYTES_PER_TASK))
+    n_tasks: int
+    piece_bytes: int
+    largest_file: int
+
+    @classmethod
+    def of(cls, files: DataFrame) -> Workload:
+        """Size the work from each file's ``size``, so that no core idles and no task runs for long."""
+        total, largest = files.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max("size")).fillna(0).first()
+        n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _BYTES_PER_TASK))
+        return cls(n_tasks, max(total // (n_tasks * _PIECES_PER_TASK), READ_BYTES), largest)
 
 
 def write_files(blocks: DataFrame, root: Directory) -> int:
-    """Write ``(path, position, content)`` blocks to files in order of position; returns how many files."""
-    in_order = blocks.repartition("path").sortWithinPartitions("path", "position")
-    written = in_order.mapInArrow(partial(_write_blocks, root), "n_files bigint")
+    """Write ``(path, content)`` rows to files and count those. The rows of a file must be adjacent."""
+    written = blocks.mapInArrow(partial(_write_blocks, root), "n_files bigint")
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from batchgate.functions.filenames import MANIFEST_PATH, RESULTS_FOLDER, is_results_file, results_path
 from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS
 from batchgate.session import concurrently
-from batchgate.sources.csv_files import CsvScan, csv_blocks, scan_csv
+from batchgate.sources.csv_files import CsvScan, scan_csv, write_csv
 from batchgate.sources.files import Directory, list_files, list_subfolders, write_files
 from batchgate.sources.locations import Location
 from batchgate.sources.scratch import materialize
@@ -88,10 +88,8 @@ def _file_name() -> Column:
 
 def unpack_uploads(upload_files: DataFrame, path: str) -> int:
     """Write ``(upload_id, file_path, content)`` rows out as one folder per upload inside a new ``path``."""
-    blocks = upload_files.select(
-        F.concat_ws("/", "upload_id", "file_path").alias("path"), F.lit(0).alias("position"), "content"
-    )
-    return write_files(blocks, Directory.vacant(upload_files.sparkSession, path))
+    files = upload_files.select(F.concat_ws("/", "upload_id", "file_path").alias("path"), "content")
+    return write_files(files, Directory.vacant(upload_files.sparkSession, path))
 
 
 def write_batch_folders(manifest_rows: DataFrame, files: DataFrame, results: DataFrame, path: str) -> int:
@@ -100,13 +98,18 @@ def write_batch_folders(manifest_rows: DataFrame, files: DataFrame, results: Dat
     ``files`` names each results file once, by ``batch_id`` and ``experiment_id``. ``results`` holds
     their records; a file without any gets just the header. Returns the number of files written.
     """
+    spark = manifest_rows.sparkSession
+    root = Directory.vacant(spark, path)
 
-    def located(table: DataFrame, file_path: Column) -> DataFrame:
-        return table.withColumn("path", F.concat_ws("/", "batch_id", file_path))
+    def write(names: DataFrame, records: DataFrame, file_path: Column, columns: Sequence[str]) -> int:
+        located = (table.withColumn("path", F.concat_ws("/", "batch_id", file_path)) for table in (names, records))
+        return write_csv(*located, columns, root)
 
     batches = manifest_rows.select("batch_id").union(files.select("batch_id")).distinct()
-    manifest, results_file = F.lit(MANIFEST_PATH), results_path("experiment_id")
-    blocks = csv_blocks(located(batches, manifest), located(manifest_rows, manifest), MANIFEST_COLUMNS).union(
-        csv_blocks(located(files, results_file), located(results, results_file), RESULT_COLUMNS)
+    return sum(
+        concurrently(
+            spark,
+            lambda: write(batches, manifest_rows, F.lit(MANIFEST_PATH), MANIFEST_COLUMNS),
+            lambda: write(files, results, results_path("experiment_id"), RESULT_COLUMNS),
+        )
     )
-    return write_files(blocks, Directory.vacant(manifest_rows.sparkSession, path))

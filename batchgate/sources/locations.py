@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -55,9 +57,18 @@ class Location:
         """Create a folder here, unless there is one."""
         self._fs.mkdirs(self._path)
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed, with its content, when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
+
+class TemporaryFolder(Location):
+    """A new folder with a random name. It is the only kind of location that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/batchgate-{uuid.uuid4().hex}")
         self.create_folder()
+
+    def remove(self) -> None:
+        """Remove the folder with its content."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder with its content when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -2,19 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.sources.locations import Location
+from batchgate.sources.locations import TemporaryFolder
 from batchgate.sources.tables import write_parquet
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. It lasts until the application ends."""
-    shared_folder = spark.conf.get("spark.checkpoint.dir", None) or _context_folder(spark.sparkContext)
-    return f"{_own_folder(spark, shared_folder)}/{label}-{uuid.uuid4().hex}"
+    """A new path that every executor can reach. It lasts as long as the application or ``scratch_scope``."""
+    return f"{_scope.get() or _session_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
@@ -26,6 +30,22 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     return write_parquet(table, scratch_path(table.sparkSession, label))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate tables of a block when it ends, for applications that never do."""
+    folder = TemporaryFolder(spark, str(_session_folder(spark)))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _session_folder(spark: SparkSession) -> TemporaryFolder:
+    return _own_folder(spark, spark.conf.get("spark.checkpoint.dir", None) or _context_folder(spark.sparkContext))
+
+
 def _context_folder(context: SparkContext) -> str:
     if context.getCheckpointDir() is None:
         if context.master.partition("[")[0] != "local":
@@ -35,7 +55,7 @@ def _context_folder(context: SparkContext) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Location(spark, f"{shared_folder}/batchgate-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
-    return str(folder)
+def _own_folder(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder)
+    folder.remove_at_exit()
+    return folder

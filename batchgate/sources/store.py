@@ -1,7 +1,7 @@
 """Several Parquet tables that change together or not at all.
 
 Data goes into new folders under ``data/`` and is never modified. A change becomes visible when
-the next numbered file appears in ``versions/``, naming the folders that make up each table. What a
+the next numbered file appears in ``versions/``, naming the paths that make up each table. What a
 stopped job leaves behind is named by no version, so no reader ever sees it.
 """
 
@@ -12,11 +12,12 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from batchgate.schema import STORE_SCHEMAS
+from batchgate.schema import JOURNAL_SCHEMAS, STORE_SCHEMAS
 from batchgate.sources.locations import Location
 from batchgate.sources.tables import Tables, read_parquet
 
@@ -32,7 +33,7 @@ class Snapshot:
     store: Store
     version: int
     schemas: Mapping[str, dict]
-    folders: Mapping[str, list[str]]
+    paths: Mapping[str, list[str]]
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
@@ -41,17 +42,36 @@ class Snapshot:
         """The whole of one table."""
         if name not in self:
             raise StoreError(f"No table {name} in a store at {self.store.location}")
-        return self._read(name, self.folders[name])
+        return self._read(name, self.paths[name])
 
     def since(self, earlier: Snapshot, name: str) -> DataFrame:
-        """The rows of one table that were written after the earlier snapshot."""
-        known = set(earlier.folders.get(name, ()))
-        return self._read(name, [folder for folder in self.folders[name] if folder not in known])
+        """The rows of one table that were appended after the earlier snapshot."""
+        known = set(earlier.paths.get(name, ()))
+        return self._read(name, [path for path in self.paths[name] if path not in known])
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        # The store's own folders are relative, so that it can be moved; adopted ones have a scheme.
-        paths = (folder if ":" in folder else f"{self.store.location}/{folder}" for folder in folders)
-        return read_parquet(self.store.spark, StructType.fromJson(self.schemas[name]), *paths)
+    def take_out(self, name: str, keys: DataFrame) -> tuple[DataFrame, Snapshot]:
+        """The rows of those files of a table that hold any of the keys, and a snapshot without these files.
+
+        Appending the changed rows to that snapshot updates the table without rewriting the rest of it.
+        """
+        table, root = self[name], f"{Location(self.store.spark, self.store.location)}/"
+        sightings = table.select(*keys.columns, "_metadata.file_path").distinct()
+        hits = sightings.join(keys.distinct(), keys.columns, "left_semi").select("file_path").distinct()
+        # At most one row per file, which is no more than Spark lists in order to plan the scan.
+        taken = {_path_of(row.file_path).removeprefix(root) for row in hits.collect()}
+        rest = {_path_of(uri).removeprefix(root) for uri in table.inputFiles()} - taken
+        paths = {**self.paths, name: sorted(rest)}
+        return self._read(name, sorted(taken)), Snapshot(self.store, self.version, self.schemas, paths)
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        # The store's own paths are relative, so that it can be moved; adopted ones have a scheme.
+        absolute = (path if ":" in path else f"{self.store.location}/{path}" for path in paths)
+        return read_parquet(self.store.spark, StructType.fromJson(self.schemas[name]), *absolute)
+
+
+def _path_of(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}:{parts.netloc and '//'}{parts.netloc}{unquote(parts.path)}"
 
 
 @dataclass(frozen=True)
@@ -65,15 +85,14 @@ class Store:
         """Start a store with the list of known genes and no experiments, results or log."""
         if "gene_id" not in genes.columns:
             raise StoreError("A store needs a gene list with a gene_id column")
-        tables = {name: read_parquet(self.spark, schema) for name, schema in STORE_SCHEMAS.items()}
-        tables["genes"] = genes.to(tables["genes"].schema).dropDuplicates(["gene_id"])
-        return self.publish(self._blank(), append=tables)
+        known = genes.to(StructType.fromDDL(STORE_SCHEMAS["genes"])).where("gene_id IS NOT NULL")
+        return self.publish(self._empty_tables(), append={"genes": known.dropDuplicates(["gene_id"])})
 
     def adopt(self, tables: Tables) -> Snapshot:
         """Start a store from existing tables. They are read in place: never copied, never changed."""
-        schemas = {name: StructType.fromDDL(schema).jsonValue() for name, schema in STORE_SCHEMAS.items()}
-        folders = {name: [str(Location(self.spark, tables.path(name)))] for name in STORE_SCHEMAS}
-        return self._commit(Snapshot(self, self._blank().version + 1, schemas, folders))
+        empty = self._empty_tables()
+        paths = {name: [str(Location(self.spark, tables.path(name)))] for name in STORE_SCHEMAS}
+        return self._commit(Snapshot(self, empty.version + 1, empty.schemas, {**empty.paths, **paths}))
 
     def snapshot(self) -> Snapshot:
         """The latest published version."""
@@ -91,18 +110,20 @@ class Store:
     ) -> Snapshot:
         """Append to some tables and replace others, all in one new version.
 
+        Appended rows may add columns, which are null for the older rows.
         ``base`` is the snapshot from which the change was worked out. If the store has moved on
         since then, nothing becomes visible and ``StoreError`` is raised.
         """
         replace = replace or {}
         changes = {**(append or {}), **replace}
         staged = self.stage(changes)
-        schemas, folders = dict(base.schemas), dict(base.folders)
+        schemas, paths = dict(base.schemas), dict(base.paths)
         for name, table in changes.items():
-            if name in replace or name not in base:
-                schemas[name], folders[name] = table.schema.jsonValue(), []
-            folders[name] = [*folders[name], staged[name]]
-        return self._commit(Snapshot(self, base.version + 1, schemas, folders))
+            is_new = name in replace or name not in base
+            if is_new or len(table.schema) > len(schemas[name]["fields"]):
+                schemas[name] = table.schema.jsonValue()
+            paths[name] = [staged[name]] if is_new else [*paths[name], staged[name]]
+        return self._commit(Snapshot(self, base.version + 1, schemas, paths))
 
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write tables where no reader looks yet, and return their folders within the store."""
@@ -112,18 +133,18 @@ class Store:
 
     def _commit(self, snapshot: Snapshot) -> Snapshot:
         draft = Location(self.spark, f"{self.location}/versions/draft-{uuid.uuid4().hex}")
-        draft.write_text(json.dumps({"schemas": snapshot.schemas, "folders": snapshot.folders}))
+        draft.write_text(json.dumps({"schemas": snapshot.schemas, "paths": snapshot.paths}))
         try:
             draft.rename(self._version_file(snapshot.version))
         except FileExistsError as error:
             raise StoreError(f"Another job changed {self.location} meanwhile; run this one again") from error
         return snapshot
 
-    def _blank(self) -> Snapshot:
-        snapshot = self.snapshot()
-        if snapshot.version:
+    def _empty_tables(self) -> Snapshot:
+        if self._latest_version():
             raise StoreError(f"There is already a store at {self.location}")
-        return snapshot
+        schemas = {name: StructType.fromDDL(ddl).jsonValue() for name, ddl in (STORE_SCHEMAS | JOURNAL_SCHEMAS).items()}
+        return Snapshot(self, 0, schemas, {name: [] for name in schemas})
 
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.location}/versions/{version:010d}.json")

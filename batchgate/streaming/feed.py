@@ -34,8 +34,8 @@ class Feed:
 
     def read(self, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of the named table."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_portion).parquet(self.inbox)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", self.max_bytes_per_portion)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, write_changes: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each portion's new or changed rows to a function, along with the portion's number.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.plans.ingest import ingest_waiting
-from batchgate.sources.scratch import scratch_path
+from batchgate.sources.scratch import scratch_path, scratch_scope
 from batchgate.sources.store import Store
 from batchgate.sources.tables import Tables
 from batchgate.streaming.feed import Feed
@@ -25,9 +25,10 @@ def ingest_announced(
     """
 
     def ingest_portion(announced: DataFrame, _: int) -> None:
-        # Read back through the store's session: a stream's own session runs without adaptive execution.
-        portion = Tables(store.spark, scratch_path(store.spark, "announced"))
-        portion.write({"batches": announced.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))})
-        ingest_waiting(store, portion["batches"], waiting["manifest_rows"], waiting["result_rows"], today())
+        with scratch_scope(store.spark):
+            # Read back through the store's session: a stream's own runs without adaptive execution.
+            portion = Tables(store.spark, scratch_path(store.spark, "announced"))
+            portion.write({"batches": announced.groupBy("batch_id").agg(F.min("received_at").alias("received_at"))})
+            ingest_waiting(store, portion["batches"], waiting["manifest_rows"], waiting["result_rows"], today())
 
     return feed.start(feed.read("batches"), ingest_portion)

@@ -16,13 +16,13 @@ _PORTION = "_portion"
 class LiveTable:
     """Each portion appends just the rows that it changed, and readers get the latest row per key.
 
-    A portion that is written twice thus counts once. Once there are ``max_folders`` appends, they
+    A portion that is written twice thus counts once. Once there are ``max_appends`` appends, they
     are compacted into one.
     """
 
     store: Store
     key: Sequence[str]
-    max_folders: int = 16
+    max_appends: int = 16
 
     def read(self) -> DataFrame:
         """The table as of the last portion that was written whole."""
@@ -37,7 +37,7 @@ class LiveTable:
     def upsert(self, rows: DataFrame, portion: int) -> None:
         """Add the rows, replacing those with the same key from earlier portions."""
         snapshot = self.store.publish(self.store.snapshot(), append={_ROWS: _stamped(rows, portion)})
-        if len(snapshot.folders[_ROWS]) > self.max_folders:
+        if len(snapshot.paths[_ROWS]) > self.max_appends:
             self.store.publish(snapshot, replace={_ROWS: self._latest(snapshot[_ROWS])})
 
     def insert_new(self, rows: DataFrame, portion: int) -> None:

@@ -102,6 +102,9 @@ class Batch:
         return len(self.manifest), n_kept, sum(map(len, self.files.values())) - n_kept
 
     def outcome(self, genes, stored_ids):
+        return next(self.broken_rules(genes, stored_ids), "accepted")
+
+    def broken_rules(self, genes, stored_ids):
         ids = self.ids
         pairs = Counter((name, row["gene_id"]) for name in set(ids) for row in self.kept(name))
         broken = {
@@ -121,7 +124,7 @@ class Batch:
             "duplicate_pair": any(n > 1 for n in pairs.values()),
             "unknown_gene": any(gene not in genes for _, gene in pairs),
         }
-        return next((rule for rule, is_broken in broken.items() if is_broken), "accepted")
+        return (rule for rule, is_broken in broken.items() if is_broken)
 
 
 def stem(path):

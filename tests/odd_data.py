@@ -12,7 +12,8 @@ GENES = [f"g{number}" for number in range(14)]
 # Deltas and their look-alikes, accents in both forms, and a Kelvin sign, whose NFC form is ASCII.
 LOOKALIKE_IDS = ["aΔ", "a\u2206", "a\U0001d6ab", "a\u03b4", "\u00e9Δ", "e\u0301\U0001d793", "e\u0301Δ"]
 LOOKALIKE_IDS += ["K1", "\u212a1"]
-AWKWARD_IDS = ["_u", ".h", "a:b", "a b", "a+b", "a%20b", "x[1]", "v1.csv", 'say "hi"', "a,b", "b\\", "two\nlines", " NA"]
+AWKWARD_IDS = ["_u", ".h", "a:b", "a b", "a+b", "a%20b", "x[1]", "v1.csv"]
+AWKWARD_IDS += ['say "hi"', "a,b", "b\\", "two\nlines", " NA"]
 BAD_IDS = ["NA", "", None, "a;b", "<null id>", "null"]
 
 TEXTS = [None, "", "NA", "n/a", "None", " na ", "heat", "Heat", " heat ", "\u2206x  y", "Δx y", "\u03b4x y"]
@@ -25,8 +26,8 @@ NO_NUMBERS = ["NA", "", None, "NaN", "nan", "-nan", " NaN"]
 BAD_NUMBERS = ["1d", "0x1p3", "1,5", "high", ".", "1e", "\t1", "1\n", "\u0663", "1 2", "--1", "None", "\u22121"]
 BAD_GENES = ["G1", " g2 ", "g3.1", "shared", "ONLY", "g1.2.3", "Δg", "x" * 600]
 
-HEADERS = [RESULT_COLUMNS, ("log2fc", "", "gene_id", "stat_value"), ("stat_value", "experiment_id", *RESULT_COLUMNS[:2])]
-HEADERS += [("log2fc", "gene_id")]
+HEADERS = [RESULT_COLUMNS, ("log2fc", "", "gene_id", "stat_value")]
+HEADERS += [("stat_value", "experiment_id", "gene_id", "log2fc"), ("log2fc", "gene_id")]
 
 DAMAGE = [
     lambda content: b"",
@@ -63,7 +64,8 @@ def _store(rng):
     ]
     values = [1.5, -0.0, 0.0, 0.5, 2.0, -1.25, 4.0, math.inf, -math.inf, math.nan]
     de_results = [
-        {"gene_id": gene, "experiment_id": name, "log2fc": rng.choice(values), "stat_value": rng.choice([None, *values])}
+        {"gene_id": gene, "experiment_id": name}
+        | {"log2fc": rng.choice(values), "stat_value": rng.choice([None, *values])}
         for name in sorted({*rng.sample(ids, 12), *LOOKALIKE_IDS[:3], "gone"})
         for gene in rng.sample([*GENES, "retired"], rng.choice([1, 2, 9, 15]))
     ]

@@ -17,7 +17,7 @@ def test_reject_diagnose_clean_load_and_export(spark, odd_dir, tmp_path, capsys)
     assert "U+2206" in capsys.readouterr().out
     assert tuple(spark.read.parquet(f"{tmp_path}/diagnosis/summary.parquet").first()) == ("first", 1, 1, 0, 1)
 
-    assert main(["ingest-all", store, f"{tmp_path}/uploads", "--clean", "--run-date", "2025-06-01"]) == 0
+    assert main(["ingest", store, batch, "--clean", "--run-date", "2025-06-01"]) == 0
     assert main(["export", store, f"{tmp_path}/export", f"{tmp_path}/skipped"]) == 0
     exported = read_folder(tmp_path / "export")
     assert exported["1/results/Δx.csv"] == results.encode()

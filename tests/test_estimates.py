@@ -29,7 +29,11 @@ def test_cardinalities_are_close(spark, tables_dir):
 
 def test_cardinalities_are_close_for_a_large_batch(spark):
     rows = spark.range(400_000).selectExpr(
-        "1 AS batch_id", "(id % 2) || '.csv' AS file_name", "'g' || (id div 4) AS gene_id", "'1' AS log2fc", "'' AS stat_value"
+        "1 AS batch_id",
+        "(id % 2) || '.csv' AS file_name",
+        "'g' || (id div 4) AS gene_id",
+        "'1' AS log2fc",
+        "'' AS stat_value",
     )
     assert tuple(estimate_cardinalities(rows).first()) == pytest.approx((1, 400_000, 100_000, 200_000), rel=0.05)
 
@@ -87,9 +91,10 @@ def test_data_types_are_predicted_better_than_from_the_method_alone(spark, sampl
 
 def test_the_stated_data_type_does_not_sway_the_prediction(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    stated = tables["manifest_rows"].withColumn("data_type", F.explode(F.lit(["proteome", "transcriptome"])))
+    kinds = ["proteome", "transcriptome"]
+    stated = tables["manifest_rows"].withColumn("data_type", F.explode(F.lit(kinds)))
     rows = predict_data_types(tables["experiments"], stated)
-    assert_same_rows(*(rows.where(F.col("stated_data_type") == kind).drop("stated_data_type") for kind in ("proteome", "transcriptome")))
+    assert_same_rows(*(rows.where(F.col("stated_data_type") == kind).drop("stated_data_type") for kind in kinds))
 
 
 @pytest.mark.parametrize("kinds", [["proteome"], []])
@@ -108,7 +113,9 @@ def test_every_column_gets_a_role_and_no_file_gets_one_twice(spark, tables_dir):
         for path in filter(brute_force.stem, files):
             _, header, records = brute_force.parse_csv(files[path])
             columns = predicted.pop((upload_id, path), [])
-            assert [(row.column_position, row.header_name) for row in columns] == list(enumerate(header if records else [], 1))
+            names = {row.column_position: row.header_name for row in columns}
+            assert names == dict(enumerate(header if records else [], start=1))
+            assert len(names) == len(columns)
             roles = [row.predicted_role for row in columns]
             assert all(roles.count(role) <= 1 for role in RESULT_COLUMNS)
     assert not predicted

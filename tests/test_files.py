@@ -1,6 +1,7 @@
 """Reading and writing files from within tasks."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PythonException
@@ -8,7 +9,7 @@ from pyspark.errors import PythonException
 from batchgate.plans.canonicalize import canonicalize_folders
 from batchgate.schema import SCHEMAS
 from batchgate.sources.csv_files import scan_csv
-from batchgate.sources.files import READ_BYTES
+from batchgate.sources.files import READ_BYTES, Workload
 from batchgate.sources.folders import BatchFolders, unpack_uploads
 from tests.brute_force import VARIANTS, parse_csv
 from tests.helpers import assert_same_rows, csv_text, read_folder, write_folder
@@ -31,7 +32,8 @@ def random_files(n_files):
 def test_scan_agrees_with_brute_force_however_files_are_cut(spark, tmp_path, piece_bytes):
     files = dict(random_files(400))
     folders = BatchFolders.single(spark, write_folder(tmp_path, files))
-    scan = scan_csv(folders.listing, folders.root, ["a", "b"], piece_bytes)
+    workload = replace(Workload.of(folders.listing), piece_bytes=piece_bytes)
+    scan = scan_csv(folders.listing, folders.root, ["a", "b"], workload)
 
     parsed = {path: parse_csv(content) for path, content in files.items()}
     assert len({fault for fault, _, _ in parsed.values()}) == 5

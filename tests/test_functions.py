@@ -65,10 +65,17 @@ def test_look_alike_functions(spark):
     assert_same_rows(evaluate(spark, [*inputs, None], *expressions), [*expected, (None, None, None, False, "-")])
 
 
+def test_the_mapping_can_be_extended(spark):
+    mapping = text.DELTA_VARIANTS | {"\N{EN DASH}": "-", "]": ")"}
+    cell = "\N{INCREMENT}a\N{EN DASH}b]"
+    actual = evaluate(spark, [cell], text.match_key("cell", mapping), text.count_variants("cell", mapping))
+    assert_same_rows(actual, [(cell, "Δa-b)", 3)])
+
+
 def test_results_file_names(spark):
     stems = {"a.csv": "a", "Δ.csv.csv": "Δ.csv", ".csv": None, "a.CSV": None, "sub/a.csv": None, "a.csv\n": None}
-    name = F.col("cell")
-    assert_same_rows(evaluate(spark, stems, F.when(filenames.is_results_file(name), filenames.stem(name))), stems.items())
+    stem = F.when(filenames.is_results_file(F.col("cell")), filenames.stem(F.col("cell")))
+    assert_same_rows(evaluate(spark, stems, stem), stems.items())
 
 
 def test_utc_day(spark):

@@ -96,7 +96,8 @@ def test_each_rule_rejects_its_batch_and_no_other(store, tmp_path):
 
     expected = [(rule, rule, offender) for rule, (_, offenders) in BROKEN.items() for offender in offenders]
     expected += [("valid again", "already_stored", name) for name in ("heat_wt", "heat_Δabc")]
-    expected += [("void", "bad_layout", why) for why in ("experiments.csv (no_manifest)", "results/ (no_results_files)")]
+    expected += [("void", "bad_layout", "experiments.csv (no_manifest)")]
+    expected += [("void", "bad_layout", "results/ (no_results_files)")]
     assert_same_rows(run["rejections"].select("batch_id", "rule", "offender"), expected)
     assert_same_rows(run["receipts"].select("batch_id", "ingest_id").dropna(), [("valid", 1)])
     assert [store.snapshot()[name].count() for name in ("experiments", "de_results", "ingest_log")] == [2, 4, 1]

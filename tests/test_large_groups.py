@@ -12,12 +12,15 @@ from batchgate.operators.admission import CLAIMS_PER_TASK, refused_batches
 from batchgate.operators.components import EDGES_PER_TASK, with_component
 from batchgate.operators.copies import SMALL_BUCKET, near_copies
 from batchgate.operators.joins import lookup, tiled_join
+from batchgate.operators.profiles import profile_values
 from batchgate.operators.ranking import with_rank
 from batchgate.operators.reconcile import compare_names
 from batchgate.operators.typos import suggest_ids
+from batchgate.queries.sql import statement
 from batchgate.schema import SCHEMAS
+from batchgate.sources.tables import Tables
 from tests.brute_force import VARIANTS, match_key
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows, run_sql, session_settings
 
 
 def test_ranks_run_on_across_slices(spark):
@@ -28,6 +31,12 @@ def test_ranks_run_on_across_slices(spark):
     assert_same_rows(ranked, [(group, value, sizes[group] + value, sizes[group]) for group, value in rows])
 
 
+def test_medians_of_large_experiments_are_exact(spark, odd_dir):
+    tables = Tables(spark, odd_dir)
+    profiles = profile_values(tables["experiments"], tables["de_results"], values_per_task=2)
+    assert_same_rows(profiles, run_sql(odd_dir, statement("stored_value_profile")))
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     facts = spark.range(20_000, numPartitions=8).select(F.greatest(F.col("id"), F.lit(19_000)).alias("key"), "id")
     settings = {
@@ -43,7 +52,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
 
 
 def test_tiled_join_equals_a_plain_join(spark):
-    left, right = (spark.range(n).select(F.greatest("id", F.lit(30)).alias("key"), F.col("id").alias(f"of_{n}")) for n in (35, 40))
+    left, right = (spark.range(n).selectExpr("greatest(id, 30) AS key", f"id AS one_of_{n}") for n in (35, 40))
     assert_same_rows(tiled_join(left, right, ["key"], tile_rows=4), left.join(right, "key"))
 
 
@@ -97,7 +106,8 @@ def test_suggestions_equal_comparing_all_pairs(spark, few_candidates):
             name = name[:place] + rng.choice(["", *alphabet[:2]]) + name[place + rng.randrange(2) :]
         return name or "x"
 
-    ids = sorted({rng.choice(["", "lab_heat_"]) + "".join(rng.choices(alphabet, k=rng.randint(1, 14))) for _ in range(70)})
+    prefixes = ["", "lab_heat_"]
+    ids = sorted({rng.choice(prefixes) + "".join(rng.choices(alphabet, k=rng.randint(1, 14))) for _ in range(70)})
     stems = {mistyped(name) for name in ids * 2}
     candidates = [name for name in ids if match_key(name) not in set(map(match_key, stems))]
     expected = []

@@ -33,7 +33,8 @@ def test_repair_loses_no_row_and_leaves_nothing_to_repair(tables, tmp_path):
         losers = bag(repaired[f"merged_{name}"])
         assert losers and losers <= bag(tables[name])
         assert repaired[name].count() + losers.total() == tables[name].count()
-    assert_same_rows(repaired["ingest_log"], [(*counts, ids and fold(ids)) for *counts, ids in bag(tables["ingest_log"])])
+    folded_log = [(*counts, ids and fold(ids)) for *counts, ids in bag(tables["ingest_log"])]
+    assert_same_rows(repaired["ingest_log"], folded_log)
 
     reports = audit_store(store, str(tmp_path))
     assert reports["experiment_variants"].isEmpty() and reports["result_variants"].isEmpty()

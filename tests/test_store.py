@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from batchgate.sources.scratch import materialize
+from batchgate.session import concurrently
+from batchgate.sources.locations import Location
+from batchgate.sources.scratch import materialize, scratch_scope
 from batchgate.sources.store import Store, StoreError
 from tests.helpers import assert_same_rows
 
@@ -53,6 +55,14 @@ def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     assert all("/copy/" in path for path in copy.inputFiles())
 
 
+def test_an_update_rewrites_only_the_files_that_it_touches(spark, store):
+    before = store.publish(store.snapshot(), append={"a": spark.range(6, numPartitions=3)})
+    rows, rest = before.take_out("a", spark.range(1))
+    after = store.publish(rest, append={"a": rows.withColumn("note", F.lit("new"))})
+    assert_same_rows(after["a"], [(number, "new" if number < 2 else None) for number in range(6)])
+    assert len(set(before["a"].inputFiles()) & set(after["a"].inputFiles())) == 2
+
+
 def test_a_new_store_needs_genes_and_a_free_location(spark, store):
     with pytest.raises(StoreError, match="gene list"):
         store.create(spark.range(1))
@@ -71,3 +81,12 @@ def test_intermediate_tables_go_to_the_checkpoint_folder_of_the_session(spark, t
     files = materialize(session.range(3), "numbers").inputFiles()
     assert files
     assert all(str(tmp_path) in path for path in files)
+
+
+def test_a_scratch_scope_discards_its_own_tables_only(spark):
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        (files,) = concurrently(spark, lambda: materialize(spark.range(3), "inside").inputFiles())
+        assert Location(spark, files[0]).exists()
+    assert not Location(spark, files[0]).exists()
+    assert outside.count() == 3

@@ -79,7 +79,8 @@ def test_a_batch_is_ready_when_its_last_expected_file_is_there(spark, feed, tmp_
         return caught_up(monitors.watch_readiness(feed, manifest_rows, str(tmp_path / "status")))
 
     assert_same_rows(status(), [(1, 2, 0, 0, None), (2, 1, 0, 0, None)])
-    deliver(feed, "result_files", [(1, "a.csv", None, MONDAY), (1, "c.csv", None, TUESDAY), (3, "NA.csv", None, MONDAY)])
+    deliver(feed, "result_files", [(1, "a.csv", None, MONDAY), (1, "c.csv", None, TUESDAY)])
+    deliver(feed, "result_files", [(3, "NA.csv", None, MONDAY)])
     assert_same_rows(status(), [(1, 2, 1, 1, None), (2, 1, 0, 0, None)])
     forget_last_commit(feed)
     deliver(feed, "result_files", [(1, "b.csv", None, LAST_YEAR)])
@@ -87,10 +88,10 @@ def test_a_batch_is_ready_when_its_last_expected_file_is_there(spark, feed, tmp_
 
 
 def test_compaction_keeps_the_latest_row_of_each_key(spark, tmp_path):
-    table = LiveTable(Store(spark, str(tmp_path)), key=["id"], max_folders=2)
+    table = LiveTable(Store(spark, str(tmp_path)), key=["id"], max_appends=2)
     for portion in range(4):
         table.upsert(spark.range(portion, 4).selectExpr("id", f"{portion} AS portion"), portion)
-    assert len(table.store.snapshot().folders["rows"]) == 2
+    assert len(table.store.snapshot().paths["rows"]) == 2
     assert_same_rows(table.read(), [(number, number) for number in range(4)])
 
 

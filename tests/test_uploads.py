@@ -1,6 +1,7 @@
 """The queries on batch folders agree with reading and loading them one by one."""
 
 import hashlib
+from collections import defaultdict
 
 from batchgate.operators.rules import Rule
 from batchgate.queries import uploads
@@ -74,6 +75,28 @@ def test_diagnose_batch_folders(spark, tables_dir):
     assert_same_rows(uploads.diagnose_batch_folders(spark, tables_dir), expected)
 
 
+def test_upload_match_summary(spark, odd_dir):
+    expected = [
+        (key, len(stems), len(cells), len(stems & cells), sum(match_key(name) in keys for name in stems))
+        for key, cells, stems in readable_ids(odd_dir)
+        for keys in [set(map(match_key, cells))]
+    ]
+    assert_same_rows(uploads.upload_match_summary(spark, odd_dir), expected)
+
+
+def test_upload_violations(spark, odd_dir):
+    genes, stored_ids = column(odd_dir, "genes", "gene_id"), column(odd_dir, "experiments", "experiment_id")
+    found = defaultdict(set)
+    for row in uploads.upload_violations(spark, odd_dir).collect():
+        found[row.upload_id].add((row.rule, row.offender))
+    for key, batch, _, ingest_id in load_one_by_one(odd_dir, batches_of(odd_dir)):
+        if batch.faults:
+            assert {offender for _, offender in found[key]} == {f"{path} ({why})" for path, why in batch.faults.items()}
+        else:
+            assert {rule for rule, _ in found[key]} == set(batch.broken_rules(genes, stored_ids))
+        stored_ids.update(batch.ids if ingest_id else ())
+
+
 def test_canonicalize_batch_folders(spark, tables_dir):
     expected = [
         (key, *report, hashlib.sha256(content).hexdigest())

@@ -1,9 +1,11 @@
-"""Queries that judge each waiting batch more than once, or against a growing store."""
+"""Queries that check each waiting batch more than once, or against a growing store."""
 
-from batchgate.queries import loading, validation
+from collections import Counter
+
+from batchgate.queries import loading, sql, validation
 from tests import brute_force
 from tests.brute_force import column
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, bag, run_sql
 
 
 def test_canonicalization_impact(spark, tables_dir):
@@ -14,6 +16,19 @@ def test_canonicalization_impact(spark, tables_dir):
     assert_same_rows(validation.canonicalization_impact(spark, tables_dir), expected)
 
 
+def test_rename_impact(spark, odd_dir):
+    batches, n_renamed = brute_force.waiting(odd_dir), Counter()
+    for batch_id, old_name, _, new_name in bag(run_sql(odd_dir, sql.statement("file_rename_plan"))):
+        if new_name and batch_id in batches:
+            files = batches[batch_id].files
+            files[new_name.removesuffix(".csv")] += files.pop(old_name.removesuffix(".csv"), [])
+            n_renamed[batch_id] += 1
+    genes, stored_ids = column(odd_dir, "genes", "gene_id"), column(odd_dir, "experiments", "experiment_id")
+    expected = [(key, count, batches[key].outcome(genes, stored_ids)) for key, count in n_renamed.items()]
+    assert "accepted" in {outcome for _, _, outcome in expected}
+    assert_same_rows((row for row in validation.rename_impact(spark, odd_dir).collect() if row[0] in batches), expected)
+
+
 def test_create_store(spark, tables_dir):
     loaded = brute_force.ingest(brute_force.waiting(tables_dir), column(tables_dir, "genes", "gene_id"))
     expected = [
