@@ -13,7 +13,8 @@ from tests.helpers import write_tables
 def spark():
     session = create_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             # Keep even tiny tables in several partitions, as they would be on a cluster.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
@@ -42,6 +43,6 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["odd", "sample"])
+@pytest.fixture(scope="module", params=["odd", "sample"])
 def tables_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

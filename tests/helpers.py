@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -93,3 +94,16 @@ def session_settings(spark, settings):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def answered_ahead(spark, tables_dir, queries):
+    """Run small queries side by side, which is far quicker; gives a function from a name to its result."""
+
+    def answer(query):
+        return query(spark, tables_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        answers = {query.__name__: pool.submit(answer, query) for query in queries}
+        yield lambda name: answers[name].result()
+        pool.shutdown(cancel_futures=True)

@@ -3,18 +3,28 @@
 import pytest
 
 from batchgate.queries import loading, names, plausibility, profiling, sql, store, uploads, validation
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import answered_ahead, assert_same_rows, run_sql
 
 MODULES = (loading, names, plausibility, profiling, store, uploads, validation)
+QUERIES = [getattr(module, name) for name in sql.statement_names() for module in MODULES if hasattr(module, name)]
+
+
+@pytest.fixture(scope="module", params=["odd", "sample", "empty"])
+def tables_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def answer(spark, tables_dir):
+    with answered_ahead(spark, tables_dir, QUERIES) as answer:
+        yield answer
 
 
-@pytest.mark.parametrize("tables_dir", ["odd", "sample", "empty"], indirect=True)
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_query_matches_its_statement(spark, tables_dir, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    actual, expected = query(spark, tables_dir), run_sql(tables_dir, sql.statement(name))
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+def test_query_matches_its_statement(answer, tables_dir, name):
+    expected = run_sql(tables_dir, sql.statement(name))
+    assert answer(name).column_names == expected.column_names
+    assert_same_rows(answer(name), expected)
 
 
 @pytest.mark.parametrize("name", sql.statement_names())

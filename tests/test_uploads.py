@@ -3,11 +3,32 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
 from batchgate.operators.rules import Rule
 from batchgate.queries import uploads
 from tests import brute_force
 from tests.brute_force import codepoints, column, match_key, number, parse_csv, read_batch, stem, text
-from tests.helpers import assert_same_rows
+from tests.helpers import answered_ahead, assert_same_rows, bag
+
+QUERIES = [
+    uploads.folder_faults,
+    uploads.read_manifest_files,
+    uploads.read_result_files,
+    uploads.read_manifest_ids,
+    uploads.diagnose_batch_folders,
+    uploads.upload_match_summary,
+    uploads.upload_violations,
+    uploads.canonicalize_batch_folders,
+    uploads.ingest_batch_folders,
+    uploads.canonicalize_then_ingest,
+]
+
+
+@pytest.fixture(scope="module")
+def answer(spark, tables_dir):
+    with answered_ahead(spark, tables_dir, QUERIES) as answer:
+        yield answer
 
 
 def batches_of(tables_dir):
@@ -35,18 +56,18 @@ def test_odd_uploads_break_every_rule(odd_dir):
     assert outcomes == {"accepted", *(rule.label for rule in Rule)}
 
 
-def test_folder_faults(spark, tables_dir):
+def test_folder_faults(answer, tables_dir):
     expected = [(key, *fault) for key, batch in batches_of(tables_dir).items() for fault in batch.faults.items()]
-    assert_same_rows(uploads.folder_faults(spark, tables_dir), expected)
+    assert_same_rows(answer("folder_faults"), expected)
 
 
-def test_read_manifest_files(spark, tables_dir):
+def test_read_manifest_files(answer, tables_dir):
     staged = {key: list(map(brute_force.stored_row, batch.manifest)) for key, batch in batches_of(tables_dir).items()}
     expected = [(key, *row) for key, rows in staged.items() if all(row[-1] for row in rows) for row in rows]
-    assert_same_rows(uploads.read_manifest_files(spark, tables_dir), expected)
+    assert_same_rows(answer("read_manifest_files"), expected)
 
 
-def test_read_result_files(spark, tables_dir):
+def test_read_result_files(answer, tables_dir):
     expected = [
         (key, name, text(row.get("gene_id")), number(row.get("log2fc")), number(row.get("stat_value")))
         for key, batch in batches_of(tables_dir).items()
@@ -54,15 +75,15 @@ def test_read_result_files(spark, tables_dir):
         if not any(map(brute_force.is_unreadable, rows))
         for row in rows
     ]
-    assert_same_rows(uploads.read_result_files(spark, tables_dir), expected)
+    assert_same_rows(answer("read_result_files"), expected)
 
 
-def test_read_manifest_ids(spark, tables_dir):
+def test_read_manifest_ids(answer, tables_dir):
     expected = [(key, cell or None) for key, cells, _ in readable_ids(tables_dir) for cell in cells]
-    assert_same_rows(uploads.read_manifest_ids(spark, tables_dir), expected)
+    assert_same_rows(answer("read_manifest_ids"), expected)
 
 
-def test_diagnose_batch_folders(spark, tables_dir):
+def test_diagnose_batch_folders(answer, tables_dir):
     expected = []
     for key, cells, stems in readable_ids(tables_dir):
         ids = cells - {""}
@@ -72,24 +93,24 @@ def test_diagnose_batch_folders(spark, tables_dir):
                 (key, section, name, codepoints(name) or "(all ASCII)", name not in typos if section == 1 else None)
                 for name in found
             ]
-    assert_same_rows(uploads.diagnose_batch_folders(spark, tables_dir), expected)
+    assert_same_rows(answer("diagnose_batch_folders"), expected)
 
 
-def test_upload_match_summary(spark, odd_dir):
+def test_upload_match_summary(answer, tables_dir):
     expected = [
         (key, len(stems), len(cells), len(stems & cells), sum(match_key(name) in keys for name in stems))
-        for key, cells, stems in readable_ids(odd_dir)
+        for key, cells, stems in readable_ids(tables_dir)
         for keys in [set(map(match_key, cells))]
     ]
-    assert_same_rows(uploads.upload_match_summary(spark, odd_dir), expected)
+    assert_same_rows(answer("upload_match_summary"), expected)
 
 
-def test_upload_violations(spark, odd_dir):
-    genes, stored_ids = column(odd_dir, "genes", "gene_id"), column(odd_dir, "experiments", "experiment_id")
+def test_upload_violations(answer, tables_dir):
+    genes, stored_ids = column(tables_dir, "genes", "gene_id"), column(tables_dir, "experiments", "experiment_id")
     found = defaultdict(set)
-    for row in uploads.upload_violations(spark, odd_dir).collect():
-        found[row.upload_id].add((row.rule, row.offender))
-    for key, batch, _, ingest_id in load_one_by_one(odd_dir, batches_of(odd_dir)):
+    for key, rule, offender, _ in bag(answer("upload_violations")):
+        found[key].add((rule, offender))
+    for key, batch, _, ingest_id in load_one_by_one(tables_dir, batches_of(tables_dir)):
         if batch.faults:
             assert {offender for _, offender in found[key]} == {f"{path} ({why})" for path, why in batch.faults.items()}
         else:
@@ -97,24 +118,24 @@ def test_upload_violations(spark, odd_dir):
         stored_ids.update(batch.ids if ingest_id else ())
 
 
-def test_canonicalize_batch_folders(spark, tables_dir):
+def test_canonicalize_batch_folders(answer, tables_dir):
     expected = [
         (key, *report, hashlib.sha256(content).hexdigest())
         for key, files in brute_force.uploads(tables_dir).items()
         for *report, content in brute_force.clean_folder(files)
     ]
-    assert_same_rows(uploads.canonicalize_batch_folders(spark, tables_dir), expected)
+    assert_same_rows(answer("canonicalize_batch_folders"), expected)
 
 
-def test_ingest_batch_folders(spark, tables_dir):
+def test_ingest_batch_folders(answer, tables_dir):
     expected = [
         (key, outcome, ingest_id, *(batch.counts() if ingest_id else [None] * 3))
         for key, batch, outcome, ingest_id in load_one_by_one(tables_dir, batches_of(tables_dir))
     ]
-    assert_same_rows(uploads.ingest_batch_folders(spark, tables_dir), expected)
+    assert_same_rows(answer("ingest_batch_folders"), expected)
 
 
-def test_canonicalize_then_ingest(spark, tables_dir):
+def test_canonicalize_then_ingest(answer, tables_dir):
     cleaned = {
         key: read_batch({new_path: content for _, new_path, _, _, content in brute_force.clean_folder(files)})
         for key, files in brute_force.uploads(tables_dir).items()
@@ -133,7 +154,7 @@ def test_canonicalize_then_ingest(spark, tables_dir):
         if ingest_id
         for row in batch.manifest
     ]
-    assert_same_rows(uploads.canonicalize_then_ingest(spark, tables_dir), expected)
+    assert_same_rows(answer("canonicalize_then_ingest"), expected)
 
 
 def test_no_uploads_load_nothing(spark, empty_dir):
