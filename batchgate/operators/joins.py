@@ -30,12 +30,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     """An inner join for keys that may be hot on both sides, so that few rows in make many rows out.
 
     Spark balances tasks by input size and would not notice. Here each key's rows on the right are
-    dealt into tiles of about ``tile_rows``, and the tiles are joined in different tasks.
+    dealt into tiles of ``tile_rows`` or more, up to a few per core, which different tasks join.
     """
-    tiles = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_n_tiles"))
+    n_tasks = left.sparkSession.sparkContext.defaultParallelism
+    n_tiles = F.least(F.ceil(F.count("*") / tile_rows), F.lit(4 * n_tasks))
+    tiles = right.groupBy(*keys).agg(n_tiles.alias("_n_tiles"))
     dealt = lookup(right, tiles, keys).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), "_n_tiles"))
     repeated = lookup(left, tiles, keys).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_n_tiles") - 1)))
-    spread = repeated.repartition(left.sparkSession.sparkContext.defaultParallelism, *keys, "_tile")
+    # A merge join keeps this spread, and finishes each tile while it is in the CPU's cache.
+    spread = repeated.repartition(n_tasks, *keys, "_tile").hint("merge")
     return spread.join(dealt, [*keys, "_tile"]).drop("_tile", "_n_tiles")
 
 

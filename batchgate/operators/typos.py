@@ -16,9 +16,10 @@ from batchgate.sources.scratch import materialize
 MAX_DISTANCE = 3
 
 # Up to this many stray ids in a batch, measuring the distance to each is cheaper than an index.
-FEW_CANDIDATES = 64
+FEW_CANDIDATES = 256
 
 _CHUNK_LENGTH = 4
+_PARITY_WORDS = 4
 
 
 def _strays(names: DataFrame) -> DataFrame:
@@ -66,10 +67,12 @@ def _search_index(files: DataFrame, candidates: DataFrame) -> list[DataFrame]:
 
     A key is cut into chunks. Of any d + 1 of them, d edits leave at least one intact and move it by
     at most d places. So a file meets only the candidates that have one of its d + 1 rarest chunks
-    near the same place. Most files are settled at d = 1, where the choice is narrowest.
+    near the same place. Most files are settled at d = 1, where the choice is narrowest. Where names
+    are so alike that even the rarest chunks are common, parities spare most of the measuring.
     """
     if files.isEmpty():
         return []
+    files, candidates = _with_parities(files, "key"), _with_parities(candidates, "candidate_key")
     entry = ["batch_id", "place", "chunk"]
     index = materialize(_chunks(candidates, "candidate_key", MAX_DISTANCE), "chunk-index")
     frequencies = index.groupBy(entry).agg(F.count("*").alias("frequency"))
@@ -81,11 +84,29 @@ def _search_index(files: DataFrame, candidates: DataFrame) -> list[DataFrame]:
     found = []
     for distance in range(1, MAX_DISTANCE + 1):
         pairs = tiled_join(probes.where(F.col("choice") <= distance + 1), index, entry)
-        found.append(materialize(_nearest(pairs, distance), "suggestions"))
+        found.append(materialize(_nearest(pairs.where(_parities_allow(distance)), distance), "suggestions"))
         probes = probes.join(found[-1], ["batch_id", "key"], "left_anti")
     return found
 
 
+def _with_parities(table: DataFrame, key: str) -> DataFrame:
+    """Add a few words of bits, of which each pair of neighbouring characters in the key flips one."""
+    hashes = F.expr(f"transform(sequence(1, length({key})), place -> hash(substr({key}, place, 2)))")
+    flip = "(bits, h) -> if(pmod(h >> 6, {n_words}) = {word}, bits ^ (1L << (h & 63)), bits)"
+    words = {
+        f"{key}_bits{word}": F.expr(f"aggregate(hashes, 0L, {flip.format(n_words=_PARITY_WORDS, word=word)})")
+        for word in range(_PARITY_WORDS)
+    }
+    spread = table.repartition(table.sparkSession.sparkContext.defaultParallelism, "batch_id", key)
+    return spread.withColumn("hashes", hashes).withColumns(words).drop("hashes")
+
+
+def _parities_allow(distance: int) -> Column:
+    """An edit removes at most two pairs of neighbours and adds at most two."""
+    differing = (F.expr(f"bit_count(key_bits{word} ^ candidate_key_bits{word})") for word in range(_PARITY_WORDS))
+    return sum(differing) <= 4 * distance
+
+
 def _chunks(table: DataFrame, key: str, max_shift: int) -> DataFrame:
     """One row per ``place`` in the key and ``chunk`` that starts within ``max_shift`` of it.
 

@@ -1,7 +1,8 @@
 """Creating a Spark session, and running several jobs in it at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -29,6 +30,22 @@ def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("batchgate").config(map=settings).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run a few independent jobs side by side, so that the small ones do not leave the cluster idle.
 

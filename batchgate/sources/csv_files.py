@@ -7,10 +7,10 @@ library's strict reader over byte ranges of the files, and Spark picks the colum
 
 import csv
 import io
-import math
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, islice
@@ -31,6 +31,7 @@ MALFORMED = "malformed"
 REPEATED_COLUMN = "repeated_column"
 
 _FILE = ["folder", "file_path"]
+_LOOKAHEAD_LINES = 1000
 
 # Only LF and CRLF end a record. Any other CR is escaped with a character that UTF-8 cannot encode.
 _LONE_CR = re.compile(r"\r(?!\n)")
@@ -66,9 +67,9 @@ def scan_csv(
     ``columns`` are found by exact header name and are null in files that lack them. With ``None``,
     each record keeps all its cells in the array ``cells``; with no names, files are only checked.
 
-    Large files are cut at line ends and read by several tasks. If every piece parses, no cut fell
-    inside a quoted field, for the piece before it would have ended with an open quote. Otherwise
-    the file is read again in one piece, which tells such a cut from a real fault.
+    Large files are read by several tasks, cut where a record seems to begin. If every piece parses,
+    no cut fell inside a quoted field, for the piece before it would have ended with an open quote.
+    Otherwise the file is read again in one piece, which tells such a cut from a real fault.
     """
     workload = workload or Workload.of(files)
     scan = _scan(files, root, columns, workload)
@@ -87,7 +88,7 @@ def scan_csv(
 
 def _scan(files: DataFrame, root: Directory, columns: Sequence[str] | None, workload: Workload) -> CsvScan:
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(workload.piece_bytes))
-    pieces = files.select(*_FILE, F.explode(starts).alias("start"))
+    pieces = files.select(*_FILE, "size", F.explode(starts).alias("start"))
     read = partial(_read_pieces, root, workload.piece_bytes, columns is None or len(columns) > 0)
     blocks = pieces.repartition(workload.n_tasks, *_FILE, "start").mapInArrow(read, from_arrow_schema(_BLOCK))
 
@@ -124,7 +125,7 @@ def _read_pieces(
     blocks, n_lines = [], 0
     for piece in rows_of(pieces):
         with io.BufferedReader(root.open(f"{piece['folder']}/{piece['file_path']}")) as stream:
-            for block in _read_piece(stream, piece["start"], piece["start"] + piece_bytes):
+            for block in _read_piece(stream, piece["size"], piece["start"], piece_bytes):
                 if keep_records or "records" not in block:
                     blocks.append(piece | block)
                     n_lines += len(block.get("records", ())) + 1
@@ -134,16 +135,19 @@ def _read_pieces(
     yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
 
 
-def _read_piece(stream: io.BufferedReader, start: int, stop: int) -> Iterator[dict]:
-    """Blocks of the records in a byte range, then one block without records that holds the verdict."""
-    header = None
+def _read_piece(stream: io.BufferedReader, size: int, start: int, piece_bytes: int) -> Iterator[dict]:
+    """Blocks of the records in one piece of a file, then a block without records that holds the verdict."""
+    header, is_whole = None, size <= piece_bytes
     try:
-        text = _text_of_lines(stream, 0, math.inf if start else stop)
+        text = _text_between(stream, 0, size)
         try:
             records = _parse(text)
             header = next(records, None)
-            if start:
-                records = _parse(text := _text_of_lines(stream, start, stop))
+            if header and not is_whole:
+                cuts = [_cut(stream, size, offset, piece_bytes, len(header)) for offset in (start, start + piece_bytes)]
+                records = _parse(_text_between(stream, *cuts))
+                if start == 0:
+                    header = next(records, None)
             while block := list(islice(records, ROWS_PER_BATCH)):
                 if set(map(len, block)) != {len(header)}:
                     raise csv.Error("record and header differ in length")
@@ -152,7 +156,7 @@ def _read_piece(stream: io.BufferedReader, start: int, stop: int) -> Iterator[di
         except csv.Error:
             fault = MALFORMED
             # Invalid UTF-8 further on takes precedence.
-            for _ in text:
+            while is_whole and next(text, None):
                 pass
     except UnicodeDecodeError:
         fault = BAD_ENCODING
@@ -165,16 +169,28 @@ def _header_fault(header: list[str] | None) -> str | None:
     return REPEATED_COLUMN if len(set(header)) < len(header) else None
 
 
-def _text_of_lines(stream: io.BufferedReader, start: int, stop: float) -> Iterator[str]:
-    """The lines that begin within a byte range, decoded in runs of about ``READ_BYTES``."""
-    stream.seek(max(start - 1, 0))
-    if start:
-        stream.readline()
-    while (position := stream.tell()) < stop:
-        run = stream.read(min(READ_BYTES, stop - position) - 1) + stream.readline()
-        if not run:
-            return
-        yield run.decode("utf-8" if position else "utf-8-sig")
+def _cut(stream: io.BufferedReader, size: int, offset: int, search_bytes: int, n_fields: int) -> int:
+    """Where the first line from ``offset`` on begins that reads as the start of a record."""
+    if not 0 < offset < size:
+        return min(offset, size)
+    position = offset - 1
+    while position < offset + search_bytes:
+        stream.seek(position)
+        position += len(stream.readline())
+        lines = (line.decode(errors="replace") for line in islice(stream, _LOOKAHEAD_LINES))
+        with suppress(csv.Error):
+            record = next(_parse(lines), None)
+            if record is None or len(record) == n_fields:
+                break
+    return position
+
+
+def _text_between(stream: io.BufferedReader, start: int, stop: int) -> Iterator[str]:
+    """The whole lines between two cuts, decoded in runs of about ``READ_BYTES``."""
+    stream.seek(start)
+    while start < stop and (run := stream.read(min(READ_BYTES, stop - start) - 1) + stream.readline()):
+        yield run.decode("utf-8" if start else "utf-8-sig")
+        start += len(run)
 
 
 def _parse(text: Iterator[str]) -> Iterator[list[str]]:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote, urlsplit
@@ -71,7 +70,8 @@ class Snapshot:
 
 def _path_of(uri: str) -> str:
     parts = urlsplit(uri)
-    return f"{parts.scheme}:{parts.netloc and '//'}{parts.netloc}{unquote(parts.path)}"
+    host = f"//{parts.netloc}" if parts.netloc else ""
+    return f"{parts.scheme}:{host}{unquote(parts.path)}"
 
 
 @dataclass(frozen=True)
@@ -110,9 +110,9 @@ class Store:
     ) -> Snapshot:
         """Append to some tables and replace others, all in one new version.
 
-        Appended rows may add columns, which are null for the older rows.
         ``base`` is the snapshot from which the change was worked out. If the store has moved on
-        since then, nothing becomes visible and ``StoreError`` is raised.
+        since then, nothing becomes visible and ``StoreError`` is raised. Appended rows may add
+        columns, which are null for the older rows.
         """
         replace = replace or {}
         changes = {**(append or {}), **replace}
@@ -143,7 +143,8 @@ class Store:
     def _empty_tables(self) -> Snapshot:
         if self._latest_version():
             raise StoreError(f"There is already a store at {self.location}")
-        schemas = {name: StructType.fromDDL(ddl).jsonValue() for name, ddl in (STORE_SCHEMAS | JOURNAL_SCHEMAS).items()}
+        declared = STORE_SCHEMAS | JOURNAL_SCHEMAS
+        schemas = {name: StructType.fromDDL(schema).jsonValue() for name, schema in declared.items()}
         return Snapshot(self, 0, schemas, {name: [] for name in schemas})
 
     def _version_file(self, version: int) -> Location:
@@ -151,7 +152,10 @@ class Store:
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing them all."""
-        beyond = 1
-        while self._version_file(beyond).exists():
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._version_file(n).exists())
+        latest, step = 0, 1
+        while step:
+            if self._version_file(latest + step).exists():
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest

@@ -1,16 +1,16 @@
 """A folder into which Parquet files keep arriving."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.schema import SCHEMAS
+from batchgate.session import session_settings
 
 # Rows count however late they come, so no watermark ever clears the state. It has to live on disk.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,6 +30,9 @@ class Feed:
     interval: str | None = None
     """How often to look for new files, such as '1 minute'. By default the job catches up and ends."""
 
+    state_partitions: int | None = None
+    """Into how many parts to split the state, for good. By default, the session's shuffle partitions."""
+
     max_bytes_per_portion: int = 64 << 30
 
     def read(self, table: str) -> DataFrame:
@@ -44,18 +47,9 @@ class Feed:
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(write_changes).trigger(**trigger)
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A stream takes a copy of the settings when it starts.
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings on which the session has no opinion of its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -84,18 +84,6 @@ def assert_same_rows(actual, expected):
     assert actual == expected, f"unexpected: {list(actual - expected)[:5]}, missing: {list(expected - actual)[:5]}"
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def answered_ahead(spark, tables_dir, queries):
     """Run small queries side by side, which is far quicker; gives a function from a name to its result."""

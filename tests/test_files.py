@@ -44,6 +44,15 @@ def test_scan_agrees_with_brute_force_however_files_are_cut(spark, tmp_path, pie
     )
 
 
+def test_quoted_line_breaks_do_not_keep_a_file_from_being_shared_out(spark, tmp_path):
+    records = [(str(number), "a note\nof several\nlines", "x") for number in range(500)]
+    folders = BatchFolders.single(spark, write_folder(tmp_path, {"notes.csv": csv_text("abc", records)}))
+    workload = replace(Workload.of(folders.listing), piece_bytes=1000)
+    scan = scan_csv(folders.listing, folders.root, ["a", "b", "c"], workload)
+    assert_same_rows(scan.records.select("a", "b", "c"), records)
+    assert scan.records.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_scan_reads_long_files_and_cells_whole(spark, tmp_path):
     long_cell = "line\n" * READ_BYTES
     files = {

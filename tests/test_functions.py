@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgate.functions import cells, filenames, text, values
+from batchgate.session import session_settings
 from tests import brute_force, odd_data
-from tests.helpers import assert_same_rows, session_settings
+from tests.helpers import assert_same_rows
 
 
 def evaluate(spark, inputs, *expressions, kind="string"):

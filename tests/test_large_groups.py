@@ -18,9 +18,10 @@ from batchgate.operators.reconcile import compare_names
 from batchgate.operators.typos import suggest_ids
 from batchgate.queries.sql import statement
 from batchgate.schema import SCHEMAS
+from batchgate.session import session_settings
 from batchgate.sources.tables import Tables
 from tests.brute_force import VARIANTS, match_key
-from tests.helpers import assert_same_rows, run_sql, session_settings
+from tests.helpers import assert_same_rows, run_sql
 
 
 def test_ranks_run_on_across_slices(spark):
