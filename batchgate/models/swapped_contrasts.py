@@ -8,6 +8,7 @@ from batchgate.functions.values import is_finite
 from batchgate.operators.joins import lookup
 from batchgate.operators.staging import complete_rows
 from batchgate.schema import SUBMISSION_KEY
+from batchgate.sources.scratch import materialize
 
 MIN_POINTS = 10
 SWAPPED_BELOW = -0.5
@@ -17,7 +18,8 @@ def treatment_signatures(experiments: DataFrame, de_results: DataFrame) -> DataF
     """``(treatment, gene_id, usual_log2fc)``: the mean finite fold change over stored experiments."""
     treated = experiments.where(~is_missing("treatment")).select("experiment_id", "treatment")
     responses = de_results.where(is_finite("log2fc")).join(treated, "experiment_id")
-    return responses.groupBy("treatment", "gene_id").agg(F.avg("log2fc").alias("usual_log2fc"))
+    signatures = responses.groupBy("treatment", "gene_id").agg(F.avg("log2fc").alias("usual_log2fc"))
+    return materialize(signatures, "signatures")
 
 
 def correlate_with_signatures(signatures: DataFrame, manifest_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def correlate_with_signatures(signatures: DataFrame, manifest_rows: DataFrame, r
     described = manifest_rows.where(~is_missing("experiment_id") & ~is_missing("treatment"))
     treatments = described.groupBy(*SUBMISSION_KEY).agg(F.min("treatment").alias("treatment"))
     rows = lookup(complete_rows(result_rows).where(is_finite("log2fc")), treatments, SUBMISSION_KEY)
-    points = lookup(rows, signatures, ["treatment", "gene_id"])
+    points = rows.join(signatures, ["treatment", "gene_id"])
 
     x, y = "log2fc", "usual_log2fc"
     # Means that are equal on paper can differ in their last bits.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.operators.joins import lookup
+from batchgate.sources.scratch import materialize
 
 ID_SEPARATOR = ";"
 
@@ -35,7 +35,8 @@ def latest_ingests(ingest_log: DataFrame) -> DataFrame:
 def published_results(de_results: DataFrame, experiments: DataFrame, ingest_log: DataFrame) -> DataFrame:
     """The results of experiments that are both stored and logged, with ``ingest_id`` and ``date_added``."""
     published = latest_ingests(ingest_log).join(experiments.select("experiment_id", "date_added"), "experiment_id")
-    return lookup(de_results, published, ["experiment_id"]).select(
+    # Spark guesses the size of a join as that of its sides multiplied, and would rather broadcast the results.
+    return de_results.join(materialize(published, "published"), "experiment_id").select(
         "gene_id", "experiment_id", "log2fc", "stat_value", "ingest_id", "date_added"
     )
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Repeated ids compress so well that file sizes would let far too large tables be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One ingest compiles more classes than the default cache holds, and a stream repeats it.

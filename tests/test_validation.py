@@ -2,34 +2,44 @@
 
 from collections import Counter
 
+import pytest
+
 from batchgate.queries import loading, sql, validation
 from tests import brute_force
 from tests.brute_force import column
-from tests.helpers import assert_same_rows, bag, run_sql
+from tests.helpers import answered_ahead, assert_same_rows, bag, run_sql
+
+QUERIES = [validation.canonicalization_impact, validation.rename_impact, loading.create_store]
+
 
+@pytest.fixture(scope="module")
+def answer(spark, tables_dir):
+    with answered_ahead(spark, tables_dir, QUERIES) as answer:
+        yield answer
 
-def test_canonicalization_impact(spark, tables_dir):
+
+def test_canonicalization_impact(answer, tables_dir):
     genes, stored_ids = column(tables_dir, "genes", "gene_id"), column(tables_dir, "experiments", "experiment_id")
     spellings = [brute_force.waiting(tables_dir, respell) for respell in (str, brute_force.fold, brute_force.match_key)]
     expected = [(key, *(batches[key].outcome(genes, stored_ids) for batches in spellings)) for key in spellings[0]]
     assert any(len(set(outcomes)) > 1 for _, *outcomes in expected)
-    assert_same_rows(validation.canonicalization_impact(spark, tables_dir), expected)
+    assert_same_rows(answer("canonicalization_impact"), expected)
 
 
-def test_rename_impact(spark, odd_dir):
-    batches, n_renamed = brute_force.waiting(odd_dir), Counter()
-    for batch_id, old_name, _, new_name in bag(run_sql(odd_dir, sql.statement("file_rename_plan"))):
+def test_rename_impact(answer, tables_dir):
+    batches, n_renamed = brute_force.waiting(tables_dir), Counter()
+    for batch_id, old_name, _, new_name in bag(run_sql(tables_dir, sql.statement("file_rename_plan"))):
         if new_name and batch_id in batches:
             files = batches[batch_id].files
             files[new_name.removesuffix(".csv")] += files.pop(old_name.removesuffix(".csv"), [])
             n_renamed[batch_id] += 1
-    genes, stored_ids = column(odd_dir, "genes", "gene_id"), column(odd_dir, "experiments", "experiment_id")
+    genes, stored_ids = column(tables_dir, "genes", "gene_id"), column(tables_dir, "experiments", "experiment_id")
     expected = [(key, count, batches[key].outcome(genes, stored_ids)) for key, count in n_renamed.items()]
     assert "accepted" in {outcome for _, _, outcome in expected}
-    assert_same_rows((row for row in validation.rename_impact(spark, odd_dir).collect() if row[0] in batches), expected)
+    assert_same_rows((row for row in bag(answer("rename_impact")).elements() if row[0] in batches), expected)
 
 
-def test_create_store(spark, tables_dir):
+def test_create_store(answer, tables_dir):
     loaded = brute_force.ingest(brute_force.waiting(tables_dir), column(tables_dir, "genes", "gene_id"))
     expected = [
         (*brute_force.stored_row(row), ingest_id)
@@ -37,4 +47,4 @@ def test_create_store(spark, tables_dir):
         if ingest_id
         for row in batch.manifest
     ]
-    assert_same_rows(loading.create_store(spark, tables_dir), expected)
+    assert_same_rows(answer("create_store"), expected)
