@@ -6,6 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 100_000
+
+
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """A written table that Spark may broadcast only if a count finds it small.
+
+    The planner judges by file size, and repeated ids compress so well that tens of millions of rows
+    would pass for small in a session with default settings.
+    """
+    return table if table.count() <= BROADCAST_ROWS else table.hint("merge")
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to a dimension that was just aggregated by those keys.

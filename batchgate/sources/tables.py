@@ -12,9 +12,14 @@ from batchgate.schema import SCHEMAS
 from batchgate.session import concurrently
 
 
+def literal_path(path: str) -> str:
+    """A path in the form that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """Read exactly these paths, never as glob patterns. Without paths the table is empty."""
-    return spark.read.schema(schema).parquet(*(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths))
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
