@@ -36,7 +36,7 @@ class Encoder:
         tokenizer = _load(definition)
         self.end_id = end_id
         self.n_ids = max(*tokenizer.get_vocab().values(), end_id) + 1
-        self._by_word = _encodes_word_by_word(tokenizer)
+        self._opens_word = _word_openers(tokenizer)
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -44,7 +44,7 @@ class Encoder:
         tokenizer = None
         for parts in _gathered(arrays.slices(batches, n_bytes=1 << 20)):
             tokenizer = tokenizer or _load(self._definition.value)
-            encoded = _encode(tokenizer, [part["text"] for part in parts], self._by_word)
+            encoded = _encode(tokenizer, [part["text"] for part in parts], self._opens_word)
             for part, (ids, offsets) in zip(parts, encoded, strict=True):
                 yield part, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -72,12 +72,18 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether cutting changes no ids on a trial text. If it does, texts are encoded in one piece."""
+def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
+    """For each byte, whether it surely begins an ordinary word, so that the blank before it may begin a piece.
+
+    If such cuts change the ids of a trial text, no byte does, and texts are encoded in one piece.
+    """
+    opens_word = np.arange(256) > ord(" ")
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
+    opens_word[[*_MAYBE_SPACE, *(token.content.encode()[0] for token in added_tokens)]] = False
     samples, gaps = ("of", "The", "it's", "12", ".", "é", "語"), (" ", "  ", "\n", " \n\n", "\r\n", "\t", "\xa0 ")
     trial = "".join(f"{before}{gap}{after} " for before, gap, after in product(samples, gaps, samples))
-    ((ids, _),) = _encode(tokenizer, [pa.array([trial])], by_word=True)
-    return ids.tolist() == tokenizer.encode(trial, add_special_tokens=False).ids
+    ((ids, _),) = _encode(tokenizer, [pa.array([trial])], opens_word)
+    return opens_word & (ids.tolist() == tokenizer.encode(trial, add_special_tokens=False).ids)
 
 
 def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -92,22 +98,22 @@ def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
         yield gathered
 
 
-def _cut(texts: Texts, by_word: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: Texts, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, followed by an empty one, and the number of pieces before each text."""
-    cuts = np.zeros(len(texts.data) - 7, bool)
-    if by_word:
-        here, following = texts.data[:-7], texts.data[1:-6]
-        cuts = ((here == ord(" ")) | (here == ord("\n"))) & (following > ord(" "))
-        for first_byte in _MAYBE_SPACE:
-            cuts &= following != first_byte
+    here, following = texts.data[:-7], texts.data[1:-6]
+    cuts = ((here == ord(" ")) | (here == ord("\n"))) & opens_word.take(following)
+    # A text's last blank comes before a word of the next text, not of its own.
+    cuts[texts.offsets - 1] = False
     cuts[texts.offsets] = True
     bounds = np.append(np.flatnonzero(cuts), texts.offsets[-1]).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)])
     return pieces, np.searchsorted(bounds, texts.offsets)
 
 
-def _encode(tokenizer: Tokenizer, columns: list[pa.Array], by_word: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    pieces, pieces_before = zip(*(_cut(Texts.of(column), by_word) for column in columns), strict=True)
+def _encode(
+    tokenizer: Tokenizer, columns: list[pa.Array], opens_word: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    pieces, pieces_before = zip(*(_cut(Texts.of(column), opens_word) for column in columns), strict=True)
     pieces = pa.chunked_array(pieces).dictionary_encode().chunks
     distinct = pieces[-1].dictionary
 
