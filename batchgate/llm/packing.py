@@ -42,7 +42,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 1024) ->
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 1024, pieces_per_group: int = 50_000, steps_per_piece: int = 50
+    pieces: DataFrame, capacity: int = 1024, pieces_per_group: int = 50_000, steps_per_piece: int = 20
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, using as few sequences as the search finds.
 

@@ -39,7 +39,7 @@ class RepetitionRule:
     min_words: int = 10
     max_word_percent: int = 20
     max_char_percent: int = 20
-    max_repeat: int = 500
+    max_repeat: int = 200
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row ``doc_id``, the measures, ``base_failed`` and ``kept``; ``repeat_spans`` counts in words."""

@@ -1,7 +1,7 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library.
 
-The library costs microseconds per word, and most words recur. So a task cuts its texts in front of the
-blank before each word, has the library encode every distinct piece once, and puts the ids together.
+The library costs microseconds per word, and most words recur. So a task cuts its texts into words, has the
+library encode those that its worker has not met yet, and puts the ids together.
 In tables, a list of ids is a binary value of little-endian unsigned 32-bit integers.
 """
 
@@ -11,6 +11,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from batchgate.llm.arrays import Texts
 
 ID = np.dtype("<u4")
 
-_SHARED_BYTES = 48 << 20
+_GATHERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 20 << 20
 _PIECES_PER_CALL = 256
 # First bytes of the UTF-8 sequences among which Unicode has more white space.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -37,14 +39,16 @@ class Encoder:
         self.end_id = end_id
         self.n_ids = max(*tokenizer.get_vocab().values(), end_id) + 1
         self._opens_word = _word_openers(tokenizer)
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Runs of rows, each with the ids of its texts end to end and their offsets. Every text gets the end id."""
-        tokenizer = None
-        for parts in _gathered(arrays.slices(batches, n_bytes=1 << 20)):
-            tokenizer = tokenizer or _load(self._definition.value)
-            encoded = _encode(tokenizer, [part["text"] for part in parts], self._opens_word)
+        for parts in _gathered(arrays.slices(batches)):
+            # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
+            shared = self._shared.value
+            if "memory" not in shared:
+                shared["memory"] = _Memory(_load(shared["definition"]), self._opens_word)
+            encoded = shared["memory"].encode([part["text"] for part in parts])
             for part, (ids, offsets) in zip(parts, encoded, strict=True):
                 yield part, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -80,9 +84,11 @@ def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
     opens_word = np.arange(256) > ord(" ")
     added_tokens = tokenizer.get_added_tokens_decoder().values()
     opens_word[[*_MAYBE_SPACE, *(token.content.encode()[0] for token in added_tokens)]] = False
-    samples, gaps = ("of", "The", "it's", "12", ".", "é", "語"), (" ", "  ", "\n", " \n\n", "\r\n", "\t", "\xa0 ")
+    samples = ("of", "The", "it's", "12", ".", "so,", "etc...", "é", "語")
+    gaps = (" ", "  ", "\n", " \n\n", "\r\n", "\t", "\xa0 ")
     trial = "".join(f"{before}{gap}{after} " for before, gap, after in product(samples, gaps, samples))
-    ((ids, _),) = _encode(tokenizer, [pa.array([trial])], opens_word)
+    trial += "".join(f"{token.content} of " for token in added_tokens)
+    ((ids, _),) = _Memory(tokenizer, opens_word).encode([pa.array([trial])])
     return opens_word & (ids.tolist() == tokenizer.encode(trial, add_special_tokens=False).ids)
 
 
@@ -91,7 +97,7 @@ def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
     for part in parts:
         gathered.append(part)
         n_bytes += part.nbytes
-        if n_bytes >= _SHARED_BYTES:
+        if n_bytes >= _GATHERED_BYTES:
             yield gathered
             gathered, n_bytes = [], 0
     if gathered:
@@ -101,32 +107,48 @@ def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
 def _cut(texts: Texts, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, followed by an empty one, and the number of pieces before each text."""
     here, following = texts.data[:-7], texts.data[1:-6]
-    cuts = ((here == ord(" ")) | (here == ord("\n"))) & opens_word.take(following)
+    blanks, stops = (np.flatnonzero((here == one) | (here == other)) for one, other in (b" \n", b".,"))
+    cuts = np.zeros(len(here), bool)
+    cuts[blanks] = opens_word[following[blanks]]
     # A text's last blank comes before a word of the next text, not of its own.
     cuts[texts.offsets - 1] = False
+    cuts[stops] = np.isin(here[stops - 1], list(ascii_letters.encode()), kind="table") & opens_word.any()
     cuts[texts.offsets] = True
     bounds = np.append(np.flatnonzero(cuts), texts.offsets[-1]).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)])
     return pieces, np.searchsorted(bounds, texts.offsets)
 
 
-def _encode(
-    tokenizer: Tokenizer, columns: list[pa.Array], opens_word: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    pieces, pieces_before = zip(*(_cut(Texts.of(column), opens_word) for column in columns), strict=True)
-    pieces = pa.chunked_array(pieces).dictionary_encode().chunks
-    distinct = pieces[-1].dictionary
-
-    ids, lengths = [], []
-    for first in range(0, len(distinct), _PIECES_PER_CALL):
-        strings = [piece.decode(errors="replace") for piece in distinct.slice(first, _PIECES_PER_CALL).to_numpy(False)]
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings)))
-    ids, lengths = np.concatenate(ids), np.concatenate(lengths)
-    starts = arrays.offsets_of(lengths)
-
-    for chunk, before in zip(pieces, pieces_before, strict=True):
-        numbers = chunk.indices.to_numpy()
-        n_ids = lengths[numbers]
-        yield ids[arrays.ranges(starts[numbers], n_ids)], arrays.offsets_of(n_ids)[before]
+class _Memory:
+    """The pieces met so far, with their ids. Once it is full, only the earlier half stays: it has the common words."""
+
+    def __init__(self, tokenizer: Tokenizer, opens_word: np.ndarray):
+        self._tokenizer, self._opens_word = tokenizer, opens_word
+        self._known = pa.array([], pa.binary()), np.empty(0, ID), np.empty(0, np.int64)
+
+    def encode(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column, the ids of its texts end to end and their offsets."""
+        pieces, pieces_before = zip(*(_cut(Texts.of(column), self._opens_word) for column in columns), strict=True)
+        pieces = pa.chunked_array([self._known[0], *pieces]).dictionary_encode().chunks[-len(columns) :]
+        ids, starts = self._learn(pieces[-1].dictionary)
+        pa.default_memory_pool().release_unused()
+        for chunk, before in zip(pieces, pieces_before, strict=True):
+            numbers = chunk.indices.to_numpy()
+            firsts = starts.take(numbers)
+            n_ids = starts.take(numbers + 1) - firsts
+            yield ids.take(arrays.ranges(firsts, n_ids)), arrays.offsets_of(n_ids)[before]
+
+    def _learn(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pieces end to end, and their offsets. The pieces begin with the known ones."""
+        known, ids, lengths = self._known[0], [self._known[1]], [self._known[2]]
+        for first in range(len(known), len(distinct), _PIECES_PER_CALL):
+            new = [piece.decode(errors="replace") for piece in distinct.slice(first, _PIECES_PER_CALL).to_numpy(False)]
+            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID))
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
+        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
+        starts, n_kept = arrays.offsets_of(lengths), len(distinct)
+        while distinct.slice(0, n_kept).nbytes > _REMEMBERED_BYTES:
+            n_kept //= 2
+        self._known = distinct.slice(0, n_kept), ids[: starts[n_kept]], lengths[:n_kept]
+        return ids, starts

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
-from batchgate.llm import queries, stream_vbyte
+from batchgate.llm import queries, stream_vbyte, tokenizing
 from batchgate.llm.token_files import decode_file, read_tokens, write_tokens
 from batchgate.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, frame, with_stray_rows
@@ -31,9 +31,9 @@ def as_bytes(ids):
 
 def assert_encodes_like_the_library(spark, path):
     rng = random.Random(1)
-    atoms = [*" \n\t\r\x0b\x1c\x85\xa0  　́'sStdaΣé1.<語😀", " ", " ", "'re", "<|endoftext|>"]
+    atoms = [*" \n\t\r\x0b\x1c\x85\xa0  　́'sStdaΣé1.,<語😀", " ", " ", "'re", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(atoms, k=rng.randint(1, 40))) for _ in range(3000))]
-    parts = Encoder(spark, path, end_id=7).encode([pa.record_batch({"text": texts})])
+    parts = Encoder(spark, path, end_id=7).encode(pa.table({"text": texts}).to_batches(500))
     found = [document.tolist() for _, ids, offsets in parts for document in np.split(ids, offsets[1:-1])]
     assert found == list(library_ids(dict(enumerate(texts)), path, 7).values())
 
@@ -43,6 +43,12 @@ def test_cutting_at_words_changes_no_id(spark, name):
     assert_encodes_like_the_library(spark, tokenizer_file(name))
 
 
+def test_remembering_and_forgetting_words_changes_no_id(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_GATHERED_BYTES", 1)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 40_000)
+    assert_encodes_like_the_library(spark, tokenizer_file(BYTE_BPE))
+
+
 def test_a_tokenizer_that_cutting_would_change_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
