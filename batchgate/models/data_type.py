@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,10 @@ from batchgate.schema import STORED_TEXT_COLUMNS
 from batchgate.sources.scratch import materialize
 
 _DESCRIPTION = [column for column in STORED_TEXT_COLUMNS if column != "data_type"]
-_VOCABULARY_SIZE = 2048
+
+# Words are hashed into features, so every word counts. Beyond this many features they share more often.
+_FEATURES_PER_WORD = 4
+_MAX_FEATURES = 1 << 20
 
 
 def predict_data_types(experiments: DataFrame, manifest_rows: DataFrame) -> DataFrame:
@@ -48,12 +51,14 @@ def _words() -> Column:
 
 
 def _train(examples: DataFrame) -> PipelineModel:
+    n_words = examples.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    n_features = min(1 << (_FEATURES_PER_WORD * n_words).bit_length(), _MAX_FEATURES)
     # The experiments of a study repeat each other's words, so many words look telling by chance.
     # A lasso penalty, which eases as evidence grows, keeps only those that hold across studies.
     penalty = 0.1 / math.sqrt(examples.count())
     stages = [
         StringIndexer(inputCol="data_type", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True),
         LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=50, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(examples)

@@ -1,16 +1,11 @@
 """Rank waiting files by how little their fold changes look like stored ones."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from batchgate.functions.values import is_finite
 from batchgate.operators.staging import complete_rows
 
-# With this many values and none below zero, a file most likely holds ratios without the logarithm.
-_MIN_VALUES_TO_BE_LINEAR = 20
-
 _TRAITS = ("sign", "centre", "magnitude")
 _NORMAL_QUARTILE_RANGE = 1.349
 _MIN_VARIANCE = 1e-6
@@ -19,17 +14,12 @@ _MIN_VARIANCE = 1e-6
 def score_files(de_results: DataFrame, result_rows: DataFrame) -> DataFrame:
     """Give each file with finite fold changes a ``score`` that is higher the more unusual they are.
 
-    The score has two parts. The first is the surprisal, among stored experiments, of being linear
-    or not, as the file is. The second, below 1, orders files of the same kind: it grows with the
-    distance of their mean sign, centre and magnitude from those of a typical stored experiment.
+    The score is the distance of their mean sign, centre and magnitude from those of a typical stored
+    experiment. Ratios without the logarithm stand out by their sign, and wrong scales by magnitude.
     """
     model = _fit(_describe(de_results, "experiment_id"))
     files = _describe(complete_rows(result_rows), "batch_id", F.col("experiment_id").alias("experiment"))
-
-    linear_share = (model.n_linear + 0.5) / (model.n_experiments + 1)
-    surprisal = F.when(F.col("is_linear"), -math.log(linear_share)).otherwise(-math.log1p(-linear_share))
-    distance = F.sqrt(sum(_squared_deviation(trait, model[trait]) for trait in _TRAITS))
-    score = surprisal + distance / (1 + distance)
+    score = F.sqrt(sum(_squared_deviation(trait, model[trait]) for trait in _TRAITS))
     return files.select("batch_id", "experiment", "n_values", "n_negative", score.alias("score"))
 
 
@@ -42,18 +32,14 @@ def _describe(rows: DataFrame, *keys: Column | str) -> DataFrame:
         F.struct(F.avg(traits[name]).alias("mean"), F.var_samp(traits[name]).alias("variance")).alias(name)
         for name in _TRAITS
     )
-    described = rows.where(is_finite(value)).groupBy(*keys).agg(
+    return rows.where(is_finite(value)).groupBy(*keys).agg(
         F.count("*").alias("n_values"), F.count_if(value < 0).alias("n_negative"), *moments
     )
-    is_linear = (F.col("n_values") >= _MIN_VALUES_TO_BE_LINEAR) & (F.col("n_negative") == 0)
-    return described.withColumn("is_linear", is_linear)
 
 
 def _fit(stored: DataFrame) -> Row:
     """Quartiles describe the typical experiment even if the store holds odd ones."""
     return stored.agg(
-        F.count("*").alias("n_experiments"),
-        F.count_if("is_linear").alias("n_linear"),
         *(
             F.struct(
                 F.percentile_approx(f"{trait}.mean", [0.25, 0.5, 0.75]).alias("quartiles"),

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from batchgate.models.data_type import predict_data_types
+from batchgate.models.unusual_files import score_files
 from batchgate.operators.profiles import QUANTILES, estimate_cardinalities
 from batchgate.queries import plausibility, profiling
 from batchgate.queries.sql import with_terms
 from batchgate.schema import RESULT_COLUMNS
 from batchgate.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import assert_same_rows, bag, read_table, run_sql
+from tests.helpers import assert_same_rows, bag, read_table, run_sql, write_tables
 
 
 def test_cardinalities_are_close(spark, tables_dir):
@@ -77,6 +78,25 @@ def test_files_without_the_logarithm_score_highest(spark, sample_dir):
     assert min(linear) > quantiles((row.score for row in files if row.n_negative), n=10)[-1]
 
 
+@pytest.mark.parametrize("factor", [10, 0.01])
+def test_files_on_a_wrong_scale_score_high(spark, sample_dir, factor):
+    stored, rows = (Tables(spark, sample_dir)[name] for name in ("de_results", "result_rows"))
+    scaled = rows.withColumn("log2fc", (F.col("log2fc").try_cast("double") * factor).cast("string"))
+    usual, wrong = (
+        [row.score for row in score_files(stored, table).where("n_values >= 20 AND n_negative > 0").collect()]
+        for table in (rows, scaled)
+    )
+    assert quantiles(wrong, n=10)[0] > quantiles(usual, n=10)[-1]
+
+
+def test_a_telling_word_counts_however_many_commoner_ones_there_are(spark, tmp_path):
+    common = " ".join(f"word{number}" for number in range(3000))
+    rows = [{"data_type": kind, "notes": f"{common} about_{kind}"} for kind in ("proteome", "transcriptome")] * 10
+    folder = write_tables(tmp_path, experiments=rows, manifest_rows=rows[:2])
+    predicted = plausibility.predict_data_type(spark, folder)
+    assert predicted.where("predicted_data_type = stated_data_type").count() == 2
+
+
 def test_data_types_are_predicted_better_than_from_the_method_alone(spark, sample_dir):
     seen = defaultdict(Counter)
     for row in read_table(sample_dir, "experiments"):
