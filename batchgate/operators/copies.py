@@ -3,13 +3,14 @@
 The *content* of an experiment or a file is the set of its ``(gene_id, log2fc)`` pairs.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.values import set_fingerprint
-from batchgate.operators.joins import lookup, tiled_join, with_group_totals
+from batchgate.operators.joins import PAIRS_PER_TASK, lookup, tiled_join, with_group_totals
 from batchgate.operators.ranking import with_rank
 from batchgate.operators.staging import complete_rows
 from batchgate.schema import SUBMISSION_KEY
@@ -25,6 +26,7 @@ _HASHES_PER_BAND = 4
 SMALL_BUCKET = 32
 
 _MEMBER = ("gene_id", "log2fc")
+_MEMBERS_PER_SLICE = 10_000
 
 
 def _members(rows: DataFrame, *owner: Column | str) -> DataFrame:
@@ -48,7 +50,7 @@ def copied_files(result_rows: DataFrame, de_results: DataFrame) -> DataFrame:
     suspects = materialize(files.join(stored, "extremes", "left_semi"), "suspect-files")
     members = _members(complete_rows(result_rows.join(suspects, file, "left_semi")), *SUBMISSION_KEY).distinct()
     return (
-        tiled_join(members.groupBy(*SUBMISSION_KEY).agg(content), stored, ["content"])
+        tiled_join(materialize(members.groupBy(*SUBMISSION_KEY).agg(content), "contents"), stored, ["content"])
         .where(F.col("experiment_id") != F.col("stored_id"))
         .select("batch_id", F.col("experiment_id").alias("file_experiment_id"), "stored_id", "n_pairs")
     )
@@ -67,10 +69,10 @@ def near_copies(de_results: DataFrame, small_bucket: int = SMALL_BUCKET) -> Data
     )
     contents = materialize(contents, "contents")
 
-    similar = _count_shared(materialize(_propose(contents, de_results, small_bucket), "proposed"), contents, de_results)
+    similar = _count_shared(_propose(contents, de_results, small_bucket), contents, de_results)
     identical = contents.where(F.col("n_copies") > 1).select("content", "content", "size", F.lit(1.0))
     ids = sketches.select("content", "experiment_id")
-    pairs = similar.union(identical).join(ids.toDF("content_a", "id_a"), "content_a")
+    pairs = materialize(similar.union(identical), "similar").join(ids.toDF("content_a", "id_a"), "content_a")
     pairs = tiled_join(pairs, ids.toDF("content_b", "id_b"), ["content_b"])
     return pairs.where((F.col("content_a") != F.col("content_b")) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("experiment_a"),
@@ -124,18 +126,32 @@ def _share_rare_member(members: DataFrame) -> DataFrame:
 
 
 def _count_shared(pairs: DataFrame, contents: DataFrame, de_results: DataFrame) -> DataFrame:
-    """The pairs that are similar enough, with their exact ``n_shared`` and ``similarity``."""
-    members = _members_of(pairs.select(F.explode(F.array(*pairs.columns)).alias("content")), contents, de_results)
-    spread = members.repartition(pairs.sparkSession.sparkContext.defaultParallelism, *_MEMBER)
+    """The pairs that are similar enough, with their exact ``n_shared`` and ``similarity``.
+
+    Pairs whose sizes alone rule them out go first. The others meet each other's members as arrays, a
+    slice of bounded size at a time, in as many tasks as the members to compare call for.
+    """
     sizes = contents.select("content", "size")
+    pairs = pairs.join(sizes.toDF("content_a", "size_a"), "content_a")
+    pairs = pairs.join(sizes.toDF("content_b", "size_b"), "content_b")
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = materialize(pairs.where(_is_enough(smaller, larger)), "proposed")
+    largest, n_compared = pairs.agg(F.max(larger), F.sum(larger)).fillna(1).first()
+    n_tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_compared / PAIRS_PER_TASK))
+
+    wanted = pairs.select(F.explode(F.array("content_a", "content_b")).alias("content"))
+    member = F.concat_ws(" ", "gene_id", F.col("log2fc").cast("string"))
+    slices = (
+        _members_of(wanted, contents, de_results)
+        .groupBy("content", F.pmod(F.xxhash64(member), math.ceil(largest / _MEMBERS_PER_SLICE)).alias("slice"))
+        .agg(F.collect_list(member))
+    )
     sized = (
-        spread.toDF("content_a", *_MEMBER)
-        .join(pairs, "content_a")
-        .join(members.toDF("content_b", *_MEMBER), ["content_b", *_MEMBER], "left_semi")
-        .groupBy("content_a", "content_b")
-        .agg(F.count("*").alias("n_shared"))
-        .join(sizes.toDF("content_a", "size_a"), "content_a")
-        .join(sizes.toDF("content_b", "size_b"), "content_b")
+        pairs.join(slices.toDF("content_a", "slice", "members_a").hint("merge"), "content_a")
+        .repartition(n_tasks, "content_b", "slice")
+        .join(slices.toDF("content_b", "slice", "members_b").hint("merge"), ["content_b", "slice"])
+        .groupBy(*pairs.columns)
+        .agg(F.sum(F.size(F.array_intersect("members_a", "members_b"))).alias("n_shared"))
     )
     n_shared, n_in_either = F.col("n_shared"), F.col("size_a") + F.col("size_b") - F.col("n_shared")
     return sized.where(_is_enough(n_shared, n_in_either)).select(

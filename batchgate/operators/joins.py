@@ -1,12 +1,18 @@
 """Joins and unions that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.sources.scratch import materialize
+
 BROADCAST_ROWS = 100_000
+PAIRS_PER_TASK = 20_000_000
+
+_TILES_PER_TASK = 4
 
 
 def sized_for_join(table: DataFrame) -> DataFrame:
@@ -37,17 +43,29 @@ def with_group_totals(table: DataFrame, keys: Sequence[str], **totals: Column) -
     return lookup(table, groups, keys)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 200) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 200, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """An inner join for keys that may be hot on both sides, so that few rows in make many rows out.
 
-    Spark balances tasks by input size and would not notice. Here each key's rows on the right are
-    dealt into tiles of ``tile_rows`` or more, up to a few per core, which different tasks join.
+    Spark balances tasks by input size and would not notice. Here both sides are counted first. Each
+    key's rows on the right are dealt into tiles of ``tile_rows`` or more, a few for every task that the
+    key can keep busy, and there are as many tasks as ``pairs_per_task`` calls for, one per core at least.
     """
-    n_tasks = left.sparkSession.sparkContext.defaultParallelism
-    n_tiles = F.least(F.ceil(F.count("*") / tile_rows), F.lit(4 * n_tasks))
-    tiles = right.groupBy(*keys).agg(n_tiles.alias("_n_tiles"))
-    dealt = lookup(right, tiles, keys).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), "_n_tiles"))
-    repeated = lookup(left, tiles, keys).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_n_tiles") - 1)))
+    n_cores = left.sparkSession.sparkContext.defaultParallelism
+    sides = union_all(left.select(*keys, F.lit(True).alias("is_left")), right.select(*keys))
+    n_left = F.count("is_left")
+    n_right = F.count("*") - n_left
+    n_pairs = n_left.cast("double") * n_right
+    n_tiles = F.least(n_right / tile_rows, _TILES_PER_TASK * F.greatest(n_pairs / pairs_per_task, F.lit(n_cores)))
+    tiles = sides.groupBy(*keys).agg(F.ceil(n_tiles).alias("_n_tiles"), n_pairs.alias("n_pairs"))
+    tiles = materialize(tiles.where("n_pairs > 0"), "tiles")
+    n_keys, total = tiles.agg(F.count("*"), F.zeroifnull(F.sum("n_pairs"))).first()
+    n_tasks = max(n_cores, math.ceil(total / pairs_per_task))
+
+    tiles = tiles.drop("n_pairs") if n_keys <= BROADCAST_ROWS else tiles.drop("n_pairs").hint("merge")
+    dealt = right.join(tiles, list(keys)).withColumn("_tile", F.pmod(F.xxhash64(*right.columns), "_n_tiles"))
+    repeated = left.join(tiles, list(keys)).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_n_tiles") - 1)))
     # A merge join keeps this spread, and finishes each tile while it is in the CPU's cache.
     spread = repeated.repartition(n_tasks, *keys, "_tile").hint("merge")
     return spread.join(dealt, [*keys, "_tile"]).drop("_tile", "_n_tiles")

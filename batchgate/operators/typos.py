@@ -5,6 +5,8 @@ its stray ids: those whose match key has no counterpart. A large batch can be mi
 so neither compares every stray file of such a batch with every stray id.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ MAX_DISTANCE = 3
 # Up to this many stray ids in a batch, measuring the distance to each is cheaper than an index.
 FEW_CANDIDATES = 256
 
+# Making and shuffling one shortened key costs about as much as ruling out this many pairs by parity.
+VARIANT_COST = 30
+
 _CHUNK_LENGTH = 4
 _PARITY_WORDS = 4
 
@@ -26,7 +31,7 @@ def _strays(names: DataFrame) -> DataFrame:
     return names.where((F.col("n_ids") == 0) | (is_written_id() & (F.col("n_files") == 0)))
 
 
-def suggest_ids(names: DataFrame, few_candidates: int = FEW_CANDIDATES) -> DataFrame:
+def suggest_ids(names: DataFrame, few_candidates: int = FEW_CANDIDATES, variant_cost: int = VARIANT_COST) -> DataFrame:
     """For each stray file the nearest stray id within ``MAX_DISTANCE`` edits, and the distance.
 
     Distances are between match keys, and ties go to the smallest id.
@@ -37,7 +42,7 @@ def suggest_ids(names: DataFrame, few_candidates: int = FEW_CANDIDATES) -> DataF
 
     files, candidates = _files_and_candidates(strays.where(is_small))
     found = [_nearest(files.join(candidates, "batch_id"), MAX_DISTANCE)]
-    found += _search_index(*_files_and_candidates(strays.where(~is_small)))
+    found += _search_index(*_files_and_candidates(strays.where(~is_small)), variant_cost)
 
     suggestions = lookup(strays.where("is_file"), union_all(*found), ["batch_id", "key"], "left")
     return suggestions.select("batch_id", F.col("name").alias("filename_id"), "suggested_id", "distance")
@@ -62,13 +67,14 @@ def _nearest(pairs: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _search_index(files: DataFrame, candidates: DataFrame) -> list[DataFrame]:
+def _search_index(files: DataFrame, candidates: DataFrame, variant_cost: int) -> list[DataFrame]:
     """Find the nearest candidates exactly, through an index of their chunks.
 
     A key is cut into chunks. Of any d + 1 of them, d edits leave at least one intact and move it by
     at most d places. So a file meets only the candidates that have one of its d + 1 rarest chunks
     near the same place. Most files are settled at d = 1, where the choice is narrowest. Where names
-    are so alike that even the rarest chunks are common, parities spare most of the measuring.
+    are so alike that even the rarest chunks are common, parities spare most of the measuring. Where
+    they are very common, as in serial numbers, a file is matched by ``_share_variant`` instead.
     """
     if files.isEmpty():
         return []
@@ -83,12 +89,38 @@ def _search_index(files: DataFrame, candidates: DataFrame) -> list[DataFrame]:
 
     found = []
     for distance in range(1, MAX_DISTANCE + 1):
-        pairs = tiled_join(probes.where(F.col("choice") <= distance + 1), index, entry)
-        found.append(materialize(_nearest(pairs.where(_parities_allow(distance)), distance), "suggestions"))
+        chosen = probes.where(F.col("choice") <= distance + 1)
+        n_met = F.sum(F.zeroifnull("frequency")).over(Window.partitionBy("batch_id", "key"))
+        n_variants = F.pow(F.length("key"), distance) / math.factorial(distance)
+        chosen = materialize(chosen.withColumn("is_crowded", n_met > variant_cost * n_variants), "probes")
+        pairs = tiled_join(chosen.where(~F.col("is_crowded")), index, entry).where(_parities_allow(distance))
+        crowded = chosen.where(F.col("is_crowded") & (F.col("choice") == 1))
+        if not crowded.isEmpty():
+            pairs = union_all(pairs, _share_variant(crowded, candidates, distance))
+        found.append(materialize(_nearest(pairs, distance), "suggestions"))
         probes = probes.join(found[-1], ["batch_id", "key"], "left_anti")
     return found
 
 
+def _share_variant(files: DataFrame, candidates: DataFrame, distance: int) -> DataFrame:
+    """The pairs that become equal when each loses at most ``distance`` characters, as all that near ones do.
+
+    How many candidates a file meets this way depends on its length, but not on the size of its batch.
+    """
+
+    def variants(table: DataFrame, key: str) -> DataFrame:
+        shortened = table.withColumns({"variant": F.col(key), "gap": F.lit(1)})
+        for _ in range(distance):
+            # Gaps go from left to right, and one past the end leaves the rest as it is.
+            shortened = shortened.withColumn("gap", F.explode(F.sequence("gap", F.length("variant") + 1)))
+            shortened = shortened.withColumn("variant", F.overlay("variant", F.lit(""), "gap", 1))
+        return shortened.drop("gap")
+
+    candidates = candidates.join(files.select("batch_id").distinct(), "batch_id", "left_semi")
+    theirs = variants(candidates.select("batch_id", "candidate_key", "suggested_id"), "candidate_key")
+    return tiled_join(variants(files.select("batch_id", "key"), "key"), theirs, ["batch_id", "variant"])
+
+
 def _with_parities(table: DataFrame, key: str) -> DataFrame:
     """Add a few words of bits, of which each pair of neighbouring characters in the key flips one."""
     hashes = F.expr(f"transform(sequence(1, length({key})), place -> hash(substr({key}, place, 2)))")
@@ -97,7 +129,7 @@ def _with_parities(table: DataFrame, key: str) -> DataFrame:
         f"{key}_bits{word}": F.expr(f"aggregate(hashes, 0L, {flip.format(n_words=_PARITY_WORDS, word=word)})")
         for word in range(_PARITY_WORDS)
     }
-    spread = table.repartition(table.sparkSession.sparkContext.defaultParallelism, "batch_id", key)
+    spread = table.repartition("batch_id", key)
     return spread.withColumn("hashes", hashes).withColumns(words).drop("hashes")
 
 

@@ -15,7 +15,7 @@ from batchgate.operators.joins import lookup, tiled_join
 from batchgate.operators.profiles import profile_values
 from batchgate.operators.ranking import with_rank
 from batchgate.operators.reconcile import compare_names
-from batchgate.operators.typos import suggest_ids
+from batchgate.operators.typos import VARIANT_COST, suggest_ids
 from batchgate.queries.sql import statement
 from batchgate.schema import SCHEMAS
 from batchgate.session import session_settings
@@ -57,6 +57,13 @@ def test_tiled_join_equals_a_plain_join(spark):
     assert_same_rows(tiled_join(left, right, ["key"], tile_rows=4), left.join(right, "key"))
 
 
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(100, 10), (200, 40)])
+def test_tiled_join_takes_more_tasks_for_more_pairs(spark, n_rows, n_tasks):
+    left, right = (spark.range(n_rows).selectExpr("id div 1000 AS key", f"id AS {name}") for name in "ab")
+    sizes = tiled_join(left, right, ["key"], tile_rows=1, pairs_per_task=1000).groupBy(F.spark_partition_id()).count()
+    assert 0.8 * n_tasks <= sizes.count() <= n_tasks
+
+
 @pytest.mark.parametrize("claims_per_task", [70, CLAIMS_PER_TASK])
 def test_admission_equals_taking_batches_one_by_one(spark, claims_per_task):
     rng = random.Random(0)
@@ -96,8 +103,8 @@ def edit_distance(a, b):
     return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-@pytest.mark.parametrize("few_candidates", [0, 1000])
-def test_suggestions_equal_comparing_all_pairs(spark, few_candidates):
+@pytest.mark.parametrize(("few_candidates", "variant_cost"), [(0, 0), (0, VARIANT_COST), (1000, VARIANT_COST)])
+def test_suggestions_equal_comparing_all_pairs(spark, few_candidates, variant_cost):
     rng = random.Random(0)
     alphabet = f"abcΔ{VARIANTS[1]}\N{DNA DOUBLE HELIX}"
 
@@ -122,7 +129,7 @@ def test_suggestions_equal_comparing_all_pairs(spark, few_candidates):
         spark.createDataFrame([(1, f"{name}.csv") for name in stems], "batch_id int, file_name string"),
         spark.createDataFrame([(1, name) for name in ids], "batch_id int, experiment_id string"),
     )
-    assert_same_rows(suggest_ids(names, few_candidates), expected)
+    assert_same_rows(suggest_ids(names, few_candidates, variant_cost), expected)
 
 
 @pytest.mark.parametrize("small_bucket", [1, SMALL_BUCKET])
