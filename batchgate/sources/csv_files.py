@@ -1,22 +1,25 @@
 """Reading and writing many CSV files, each with a header of its own.
 
 Spark's CSV source binds the columns of all files by position, and quietly mends invalid UTF-8 and
-broken quotes. Ingest has to bind by name and to refuse such files, so tasks run the standard
-library's strict reader over byte ranges of the files, and Spark picks the columns by name.
+broken quotes. Ingest has to bind by name and to refuse such files, so tasks read byte ranges of the
+files: with Arrow's reader where a run of lines has no quotes, as nearly all results have, and else with
+the standard library's strict one. Only the columns asked for are sent on to Spark.
 """
 
 import csv
 import io
 import re
 import sys
+from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -37,12 +40,12 @@ _LOOKAHEAD_LINES = 1000
 _LONE_CR = re.compile(r"\r(?!\n)")
 _ESCAPE = "\ud800"
 
-_BLOCK = pa.schema(
+_LABEL = pa.schema(
     {
         "folder": pa.string(),
         "file_path": pa.string(),
+        "is_record": pa.bool_(),
         "header": pa.list_(pa.string()),
-        "records": pa.list_(pa.list_(pa.string())),
         "fault": pa.string(),
     }
 )
@@ -89,78 +92,115 @@ def scan_csv(
 def _scan(files: DataFrame, root: Directory, columns: Sequence[str] | None, workload: Workload) -> CsvScan:
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(workload.piece_bytes))
     pieces = files.select(*_FILE, "size", F.explode(starts).alias("start"))
-    read = partial(_read_pieces, root, workload.piece_bytes, columns is None or len(columns) > 0)
-    blocks = pieces.repartition(workload.n_tasks, *_FILE, "start").mapInArrow(read, from_arrow_schema(_BLOCK))
-
-    cells = _cells_by_name(columns)
-    lines = materialize(
-        blocks.withColumn("cells", F.explode_outer("records")).select(
-            *_FILE,
-            F.isnotnull("cells").alias("is_record"),
-            F.when(F.isnull("cells"), F.col("header")).alias("header"),
-            "fault",
-            *(cell.alias(name) for name, cell in cells.items()),
-        ),
-        "csv-records",
+    reader = _PieceReader(root, workload.piece_bytes, columns)
+    lines = pieces.repartition(workload.n_tasks, *_FILE, "start").mapInArrow(
+        reader.read, from_arrow_schema(pa.unify_schemas([_LABEL, reader.cells]))
     )
+    lines = materialize(lines, "csv-records")
     # Alphabetical order is also the order of precedence among the faults of a file's pieces.
     outcomes = lines.where(~F.col("is_record")).groupBy(_FILE).agg(
         F.max("header").alias("header"), F.min("fault").alias("fault")
     )
     outcomes = materialize(outcomes, "csv-files")
     records = lines.where("is_record").join(outcomes.where(F.isnotnull("fault")), _FILE, "left_anti")
-    return CsvScan(outcomes, records.select(*_FILE, *cells))
-
-
-def _cells_by_name(columns: Sequence[str] | None) -> dict[str, Column]:
-    if columns is None:
-        return {"cells": F.col("cells")}
-    return {name: F.get("cells", (F.array_position("header", name) - 1).cast("int")) for name in columns}
-
-
-def _read_pieces(
-    root: Directory, piece_bytes: int, keep_records: bool, pieces: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(sys.maxsize)
-    blocks, n_lines = [], 0
-    for piece in rows_of(pieces):
-        with io.BufferedReader(root.open(f"{piece['folder']}/{piece['file_path']}")) as stream:
-            for block in _read_piece(stream, piece["size"], piece["start"], piece_bytes):
-                if keep_records or "records" not in block:
-                    blocks.append(piece | block)
-                    n_lines += len(block.get("records", ())) + 1
-                if n_lines >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
-                    blocks, n_lines = [], 0
-    yield pa.RecordBatch.from_pylist(blocks, _BLOCK)
-
-
-def _read_piece(stream: io.BufferedReader, size: int, start: int, piece_bytes: int) -> Iterator[dict]:
-    """Blocks of the records in one piece of a file, then a block without records that holds the verdict."""
-    header, is_whole = None, size <= piece_bytes
-    try:
-        text = _text_between(stream, 0, size)
+    return CsvScan(outcomes, records.select(*_FILE, *reader.cells.names))
+
+
+class _PieceReader:
+    """Turns pieces of files into a row for each record, and one without cells for each piece's verdict."""
+
+    def __init__(self, root: Directory, piece_bytes: int, columns: Sequence[str] | None):
+        self._root, self._piece_bytes, self._columns = root, piece_bytes, columns
+        types = {"cells": pa.list_(pa.string())} if columns is None else dict.fromkeys(columns, pa.string())
+        self.cells = pa.schema(types)
+
+    def read(self, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of a task's pieces, with the columns of ``_LABEL`` and of ``cells``."""
+        csv.field_size_limit(sys.maxsize)
+        blocks, n_rows = [], 0
+        for piece in rows_of(pieces):
+            with io.BufferedReader(self._root.open(f"{piece['folder']}/{piece['file_path']}")) as stream:
+                for label, length, cells in self._blocks(stream, piece["size"], piece["start"]):
+                    blocks.append((piece | label, length, cells))
+                    if (n_rows := n_rows + length) >= ROWS_PER_BATCH:
+                        yield self._batch(blocks)
+                        blocks, n_rows = [], 0
+        if blocks:
+            yield self._batch(blocks)
+
+    def _batch(self, blocks: list[tuple[dict, int, dict]]) -> pa.RecordBatch:
+        labels, lengths, _ = zip(*blocks, strict=True)
+        batch = pa.RecordBatch.from_pylist(labels, _LABEL).take(np.repeat(np.arange(len(blocks)), lengths))
+        for field in self.cells:
+            parts = [cells[field.name] if field.name in cells else pa.nulls(n, field.type) for _, n, cells in blocks]
+            batch = batch.append_column(field, pa.concat_arrays(parts))
+        return batch
+
+    def _blocks(self, stream: io.BufferedReader, size: int, start: int) -> Iterator[tuple[dict, int, dict]]:
+        """The label, number of rows and columns of each run of records in a piece, and then of its verdict."""
+        header, is_whole = None, size <= self._piece_bytes
         try:
-            records = _parse(text)
-            header = next(records, None)
-            if header and not is_whole:
-                cuts = [_cut(stream, size, offset, piece_bytes, len(header)) for offset in (start, start + piece_bytes)]
-                records = _parse(_text_between(stream, *cuts))
-                if start == 0:
-                    header = next(records, None)
-            while block := list(islice(records, ROWS_PER_BATCH)):
-                if set(map(len, block)) != {len(header)}:
-                    raise csv.Error("record and header differ in length")
-                yield {"header": header, "records": block}
-            fault = _header_fault(header)
-        except csv.Error:
-            fault = MALFORMED
-            # Invalid UTF-8 further on takes precedence.
-            while is_whole and next(text, None):
-                pass
-    except UnicodeDecodeError:
-        fault = BAD_ENCODING
-    yield {"header": header, "fault": fault}
+            text = _text_between(stream, 0, size)
+            try:
+                header, runs = _split_header(text)
+                if header and not is_whole:
+                    bounds = start, start + self._piece_bytes
+                    cuts = [_cut(stream, size, offset, self._piece_bytes, len(header)) for offset in bounds]
+                    runs = _text_between(stream, *cuts)
+                    if start == 0:
+                        header, runs = _split_header(runs)
+                for run in runs:
+                    is_plain = '"' not in run and ("\r" not in run or run.count("\r") == run.count("\r\n"))
+                    length, cells = self._plain(run, header) if is_plain else self._quoted(run, runs, header)
+                    if len(self.cells):
+                        yield {"is_record": True}, length, self._by_name(cells, header, length)
+                fault = _header_fault(header)
+            except csv.Error:
+                fault = MALFORMED
+                # Invalid UTF-8 further on takes precedence.
+                while is_whole and next(text, None):
+                    pass
+        except UnicodeDecodeError:
+            fault = BAD_ENCODING
+        yield {"is_record": False, "header": header, "fault": fault}, 1, {}
+
+    def _places(self, header: list[str]) -> list[int]:
+        return [place for place, name in enumerate(header) if self._columns is None or name in self._columns]
+
+    def _plain(self, run: str, header: list[str]) -> tuple[int, list[pa.Array]]:
+        names = [str(place) for place in range(len(header))]
+        wanted = [names[place] for place in self._places(header)]
+        # After an empty line, a leading U+FEFF is not taken for a byte order mark.
+        content = f"\n{run}".encode()
+        try:
+            table = arrow_csv.read_csv(
+                pa.BufferReader(content),
+                arrow_csv.ReadOptions(column_names=names, block_size=len(content) + 1, use_threads=False),
+                arrow_csv.ParseOptions(quote_char=False),
+                arrow_csv.ConvertOptions(
+                    column_types=dict.fromkeys(names, pa.string()),
+                    include_columns=wanted or names[:1],
+                    null_values=[],
+                    check_utf8=False,
+                ),
+            )
+        except pa.ArrowInvalid as error:
+            raise csv.Error("record and header differ in length") from error
+        return len(table), [table[name].combine_chunks() for name in wanted]
+
+    def _quoted(self, run: str, more: Iterator[str], header: list[str]) -> tuple[int, list[pa.Array]]:
+        records = list(_parse(deque(_lines(run)), more))
+        if any(len(record) != len(header) for record in records):
+            raise csv.Error("record and header differ in length")
+        columns = ([record[place] for record in records] for place in self._places(header))
+        return len(records), [pa.array(column, pa.string()) for column in columns]
+
+    def _by_name(self, cells: list[pa.Array], header: list[str], length: int) -> dict[str, pa.Array]:
+        if self._columns is not None:
+            return {header[place]: column for place, column in zip(self._places(header), cells, strict=True)}
+        by_record = np.arange(len(cells) * length).reshape(len(cells), length).T.ravel()
+        offsets = np.arange(length + 1, dtype=np.int32) * len(cells)
+        return {"cells": pa.ListArray.from_arrays(offsets, pa.concat_arrays(cells).take(by_record))}
 
 
 def _header_fault(header: list[str] | None) -> str | None:
@@ -179,7 +219,7 @@ def _cut(stream: io.BufferedReader, size: int, offset: int, search_bytes: int, n
         position += len(stream.readline())
         lines = (line.decode(errors="replace") for line in islice(stream, _LOOKAHEAD_LINES))
         with suppress(csv.Error):
-            record = next(_parse(lines), None)
+            record, _ = _split_header(lines)
             if record is None or len(record) == n_fields:
                 break
     return position
@@ -193,10 +233,42 @@ def _text_between(stream: io.BufferedReader, start: int, stop: int) -> Iterator[
         start += len(run)
 
 
-def _parse(text: Iterator[str]) -> Iterator[list[str]]:
-    escaped = (_LONE_CR.sub(f"{_ESCAPE}\r", run).removesuffix("\n") + "\n" for run in text)
-    lines = chain.from_iterable(io.StringIO(run, newline="\n") for run in escaped)
-    return filter(None, csv.reader(lines, strict=True, escapechar=_ESCAPE))
+def _split_header(runs: Iterator[str]) -> tuple[list[str] | None, Iterator[str]]:
+    """The first record of some runs of lines, and the runs after it."""
+    current = io.StringIO()
+
+    def single_lines() -> Iterator[str]:
+        nonlocal current
+        for run in runs:
+            current = io.StringIO(run, newline="\n")
+            yield from iter(current.readline, "")
+
+    header = next(filter(None, _strict_reader(chain.from_iterable(map(_lines, single_lines())))), None)
+    return header, chain(filter(None, [current.read()]), runs)
+
+
+def _parse(pending: deque[str], more: Iterator[str]) -> Iterator[list[str]]:
+    """The records of some lines, and of further runs for as long as a run ends within quotes."""
+
+    def lines() -> Iterator[str]:
+        while pending:
+            yield pending.popleft()
+            if not pending:
+                pending.extend(chain.from_iterable(map(_lines, islice(more, 1))))
+
+    for record in _strict_reader(lines()):
+        if record:
+            yield record
+        if not pending:
+            return
+
+
+def _lines(run: str) -> Iterator[str]:
+    return io.StringIO(_LONE_CR.sub(f"{_ESCAPE}\r", run).removesuffix("\n") + "\n", newline="\n")
+
+
+def _strict_reader(lines: Iterator[str]) -> Iterator[list[str]]:
+    return csv.reader(lines, strict=True, escapechar=_ESCAPE)
 
 
 def write_csv(files: DataFrame, records: DataFrame, columns: Sequence[str], root: Directory) -> int:

@@ -53,6 +53,17 @@ def test_quoted_line_breaks_do_not_keep_a_file_from_being_shared_out(spark, tmp_
     assert scan.records.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+@pytest.mark.parametrize("columns", [["c", "a"], None])
+def test_runs_with_and_without_quotes_read_alike(spark, tmp_path, columns):
+    cells = ["", "NA", "1.50", " x ", "\ufeff", "\0", "\\", "Δ", "null"]
+    plain = [[str(number), *random.Random(number % 97).choices(cells, k=2)] for number in range(200_000)]
+    records = [["\ufeff", "", ""], *plain, ["quoted", 'a "b"\n' * 200_000, ""], *plain]
+    folders = BatchFolders.single(spark, write_folder(tmp_path, {"mixed.csv": csv_text("abc", records, "\r\n")}))
+    workload = replace(Workload.of(folders.listing), piece_bytes=1 << 30)
+    found = scan_csv(folders.listing, folders.root, columns, workload).records.drop("folder", "file_path")
+    assert_same_rows(found, [(record[2], record[0]) if columns else (record,) for record in records])
+
+
 def test_scan_reads_long_files_and_cells_whole(spark, tmp_path):
     long_cell = "line\n" * READ_BYTES
     files = {
