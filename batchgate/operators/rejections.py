@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.text import fold, match_key
 from batchgate.functions.values import utc_day
+from batchgate.operators.joins import lookup, sized_for_join
 from batchgate.operators.reconcile import apply_renames, compare_names, plan_renames
 from batchgate.operators.rules import ACCEPTED, first_broken_rule, rule_name
 from batchgate.operators.validation import Findings, check_batches
@@ -49,7 +50,9 @@ def renaming_outcomes(
     plan = materialize(plan.where(F.isnotnull("new_file_name")), "renames")
     batches = materialize(plan.groupBy("batch_id").agg(F.count("*").alias("n_renamed")), "renamed-batches")
     manifest_rows = manifest_rows.join(batches, "batch_id", "left_semi")
-    result_rows = apply_renames(result_rows.join(batches, "batch_id", "left_semi"), plan)
+    file = ["batch_id", "file_name"]
+    files = result_rows.select(file).distinct().join(batches, "batch_id", "left_semi")
+    result_rows = apply_renames(lookup(result_rows, files, file, "left_semi"), plan)
     rules = first_broken_rule(check_batches(manifest_rows, result_rows, genes, experiments).offences)
     outcome = rule_name("rule", if_null=ACCEPTED)
     return batches.join(rules, "batch_id", "left").select("batch_id", "n_renamed", outcome.alias("outcome"))
@@ -63,8 +66,12 @@ def respelling_outcomes(
     Each spelling of a batch is validated as a batch of its own, all in one pass. A spelling that
     changes none of a batch's names is not validated: it has the outcome of the one before.
     """
-    changes = materialize(_changed_batches(manifest_rows, result_rows), "respelled-batches")
-    respelled = _respell(manifest_rows, "experiment_id", changes), _respell(result_rows, "file_name", changes)
+    # An empty id is as missing as a null one, and can be joined on.
+    manifest_rows = manifest_rows.fillna("", ["experiment_id"])
+    names = materialize(_spell_names(manifest_rows, result_rows), "spellings")
+    changes = _changed_batches(names)
+    new_names = sized_for_join(materialize(_new_names(names, changes), "new-names"))
+    respelled = _respell(manifest_rows, "experiment_id", new_names), _respell(result_rows, "file_name", new_names)
     rules = (
         check_batches(*respelled, genes, experiments)
         .offences.select("batch_id.*", "rule")
@@ -80,27 +87,30 @@ def respelling_outcomes(
     return rules.select("batch_id", *outcomes)
 
 
-def _changed_batches(manifest_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
-    """``(batch_id, spellings)`` for the batches that have more spellings than the one sent."""
-    names = manifest_rows.select("batch_id", F.col("experiment_id").alias("name"))
+def _spell_names(manifest_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
+    """Each distinct id and file name of each batch, with a column for every spelling."""
+    names = manifest_rows.select("batch_id", F.col("experiment_id").alias(_AS_SENT))
     names = names.union(result_rows.select("batch_id", "file_name")).distinct()
-    differences = names.select(
-        "batch_id",
-        (fold("name") != F.col("name")).alias(_FOLDED),
-        (match_key("name") != fold("name")).alias(_NORMALIZED),
-    )
-    spellings = F.array(F.lit(_AS_SENT), *(F.when(F.bool_or(name), name) for name in (_FOLDED, _NORMALIZED)))
-    changed = differences.where(F.col(_FOLDED) | F.col(_NORMALIZED))
-    return changed.groupBy("batch_id").agg(F.array_compact(spellings).alias("spellings"))
+    return names.withColumns({_FOLDED: fold(_AS_SENT), _NORMALIZED: match_key(_AS_SENT)})
+
+
+def _changed_batches(names: DataFrame) -> DataFrame:
+    """``(batch_id, spellings)`` for the batches that have more spellings than the one sent."""
+    further = (F.when(F.bool_or(F.col(new) != F.col(old)), new) for old, new in pairwise(_SPELLINGS))
+    spellings = F.array_compact(F.array(F.lit(_AS_SENT), *further))
+    return names.groupBy("batch_id").agg(spellings.alias("spellings")).where(F.size("spellings") > 1)
+
 
+def _new_names(names: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every name of a changed batch, with its ``new_name`` in each ``spelling`` of that batch."""
+    copies = lookup(names, changes, ["batch_id"]).withColumn("spelling", F.explode("spellings"))
+    new_name = F.coalesce(*(F.when(F.col("spelling") == spelling, F.col(spelling)) for spelling in _SPELLINGS))
+    return copies.select("batch_id", _AS_SENT, "spelling", new_name.alias("new_name"))
 
-def _respell(table: DataFrame, name: str, changes: DataFrame) -> DataFrame:
+
+def _respell(table: DataFrame, name: str, new_names: DataFrame) -> DataFrame:
     """One copy of each row per spelling of its batch, with the spelling made part of ``batch_id``."""
-    spelling = F.explode(F.coalesce("spellings", F.lit([_AS_SENT])))
-    copies = table.join(changes, "batch_id", "left").withColumn("spelling", spelling)
-    respelled = (
-        F.when(F.col("spelling") == _AS_SENT, F.col(name))
-        .when(F.col("spelling") == _FOLDED, fold(name))
-        .otherwise(match_key(name))
-    )
-    return copies.withColumns({"batch_id": F.struct("batch_id", "spelling"), name: respelled})
+    copies = table.join(new_names.withColumnRenamed(_AS_SENT, name), ["batch_id", name], "left")
+    spelling = F.coalesce("spelling", F.lit(_AS_SENT)).alias("spelling")
+    respelled = {"batch_id": F.struct("batch_id", spelling), name: F.coalesce("new_name", name)}
+    return copies.withColumns(respelled).select(*table.columns)
