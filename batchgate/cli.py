@@ -3,16 +3,27 @@
 import argparse
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.plans.audit import audit_store
 from batchgate.plans.canonicalize import canonicalize_folders
+from batchgate.plans.compact import compact
 from batchgate.plans.diagnose import diagnose_folders
 from batchgate.plans.export import export_store
-from batchgate.plans.ingest import BatchRejected, check_folders, clean_and_ingest_folders, ingest_folder, ingest_folders
+from batchgate.plans.ingest import (
+    BatchRejected,
+    IngestRun,
+    check_folders,
+    ingest_folder,
+    ingest_folders,
+    ingest_waiting,
+    retry_rejected,
+)
+from batchgate.plans.rebuild import rebuild_store
 from batchgate.plans.repair import repair_store
+from batchgate.plans.withdraw import withdraw
 from batchgate.session import create_session
 from batchgate.sources.folders import BatchFolders
 from batchgate.sources.store import Store, StoreError
@@ -22,17 +33,19 @@ Command = Callable[[SparkSession, argparse.Namespace], Mapping[str, DataFrame]]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show the start of its reports. Returns 1 if it was refused, else 0."""
+    """Run one command and show the start of the reports that it wrote. Returns 1 if it was refused, else 0."""
     args = _parser().parse_args(argv)
+    whereabouts = f"The whole report is in {args.reports}" if "reports" in args else "Done"
     try:
         _show(args.command(SparkSession.getActiveSession() or create_session(), args))
     except BatchRejected as rejection:
         _show({"drop_report": rejection.drop_report})
-        print(f"Nothing was loaded. {rejection}", file=sys.stderr)
+        print(f"Nothing was loaded. {rejection}\n{whereabouts}", file=sys.stderr)
         return 1
     except (StoreError, FileNotFoundError, FileExistsError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
+    print(whereabouts)
     return 0
 
 
@@ -42,6 +55,10 @@ def _show(reports: Mapping[str, DataFrame]) -> None:
         report.show(truncate=False)
 
 
+def _summary(run: IngestRun) -> Mapping[str, DataFrame]:
+    return {"outcomes": run["receipts"].groupBy("outcome").count(), "rejections": run["rejections"]}
+
+
 def _create(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     """Start an empty store from a Parquet table of genes."""
     Store(spark, args.store).create(spark.read.parquet(args.genes))
@@ -56,27 +73,35 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFr
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     """Load one batch folder whole, or not at all."""
-    run = ingest_folder(Store(spark, args.store), args.batch, args.run_date, args.clean)
+    report_path = Tables(spark, args.reports).path("intake")
+    run = ingest_folder(Store(spark, args.store), args.batch, args.run_date, args.clean, report_path)
     return {"drop_report": run["drop_report"].orderBy("experiment"), "receipt": run["receipts"]}
 
 
 def _ingest_all(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
-    """Load every batch folder inside a folder; rejections are recorded in the store."""
-    ingest = clean_and_ingest_folders if args.clean else ingest_folders
-    run = ingest(Store(spark, args.store), args.batches, args.run_date)
-    return {"outcomes": run["receipts"].groupBy("outcome").count(), "rejections": run["rejections"]}
+    """Load every batch folder inside a folder; rejections are also recorded in the store."""
+    report_path = Tables(spark, args.reports).path("intake")
+    return _summary(ingest_folders(Store(spark, args.store), args.batches, args.run_date, args.clean, report_path))
+
+
+def _ingest_waiting(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    """Load the batches that wait in a folder of Parquet tables; rejections are recorded in the store."""
+    ingest = retry_rejected if args.retry else ingest_waiting
+    waiting = (Tables(spark, args.tables)[name] for name in ("batches", "manifest_rows", "result_rows"))
+    return _summary(ingest(Store(spark, args.store), *waiting, args.run_date))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
-    """List everything that is wrong with the batch folders inside a folder, and load nothing."""
+    """List everything that is wrong with a batch folder, or with those inside a folder, and load nothing."""
     violations = check_folders(Store(spark, args.store), args.batches)
     return Tables(spark, args.reports).write({"violations": violations})
 
 
 def _canonicalize(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
-    """Copy every batch folder inside a folder, making the deltas in CSV files and their names canonical."""
+    """Copy a batch folder, or those inside a folder, making the deltas in CSV files and their names canonical."""
     report = canonicalize_folders(spark, args.batches, args.output).report
-    return {"changed": report.where("n_replaced > 0 OR new_path <> file_path OR name_clash")}
+    files = Tables(spark, args.reports).write({"files": report})["files"]
+    return {"changed": files.where("n_replaced > 0 OR new_path <> file_path OR name_clash")}
 
 
 def _diagnose(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -101,32 +126,63 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataF
     return {"skipped": export_store(Store(spark, args.store), args.output, args.report)}
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    """Export the store, load the export into a new store, and say what did not come back."""
+    traced = rebuild_store(Store(spark, args.store), args.output, Store(spark, args.new_store))
+    experiments = Tables(spark, args.reports).write({"experiments": traced})["experiments"]
+    return {"outcomes": experiments.groupBy("outcome").count(), "at_fault": experiments.where("at_fault")}
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    """Take ingests back out of the store, each whole."""
+    ingest_ids = spark.createDataFrame([(number,) for number in args.ingest_ids], "ingest_id bigint")
+    withdraw(Store(spark, args.store), ingest_ids)
+    return {}
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
+    """Rewrite the store's small files into few, and list the data folders that it no longer needs."""
+    store = Store(spark, args.store)
+    tables = compact(store)
+    unused = spark.createDataFrame([(folder,) for folder in store.unused_folders()], "folder string")
+    return Tables(spark, args.reports).write({"tables": tables, "unused_folders": unused})
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="batchgate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, *paths: str, reports: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for path in paths:
             subparser.add_argument(path)
+        if reports:
+            default = f"batchgate-reports/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}"
+            subparser.add_argument("reports", nargs="?", default=default, help="a new folder (default: %(default)s)")
         return subparser
 
-    add("create", _create, "store", "genes")
-    add("adopt", _adopt, "store", "tables")
+    add("create", _create, "store", "genes", reports=False)
+    add("adopt", _adopt, "store", "tables", reports=False)
     ingest = add("ingest", _ingest, "store", "batch")
     ingest_all = add("ingest-all", _ingest_all, "store", "batches")
-    add("check", _check, "store", "batches", "reports")
+    waiting = add("ingest-waiting", _ingest_waiting, "store", "tables", reports=False)
+    add("check", _check, "store", "batches")
     add("canonicalize", _canonicalize, "batches", "output")
-    diagnose = add("diagnose", _diagnose, "batch", "reports")
-    add("audit", _audit, "store", "reports")
-    add("repair", _repair, "store")
-    add("export", _export, "store", "output", "report")
-
-    for loader in (ingest, ingest_all):
+    diagnose = add("diagnose", _diagnose, "batch")
+    add("audit", _audit, "store")
+    add("repair", _repair, "store", reports=False)
+    add("export", _export, "store", "output", "report", reports=False)
+    add("rebuild", _rebuild, "store", "output", "new_store")
+    add("withdraw", _withdraw, "store", reports=False).add_argument("ingest_ids", nargs="+", type=int)
+    add("compact", _compact, "store")
+
+    for loader in (ingest, ingest_all, waiting):
         loader.add_argument(
             "--run-date", type=date.fromisoformat, default=date.today(), help="for experiments without a date"
         )
+    for loader in (ingest, ingest_all):
         loader.add_argument("--clean", action="store_true", help="make deltas canonical first, in a copy")
+    waiting.add_argument("--retry", action="store_true", help="load the rejected batches again, instead of new ones")
     diagnose.add_argument("--all", action="store_true", help="diagnose every batch folder inside the folder")
     return parser

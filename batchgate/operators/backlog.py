@@ -3,6 +3,8 @@
 A *line* is a table of ``(batch_id, turn)``, where ``turn`` is any value that orders the batches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,22 +24,18 @@ def in_order_of_arrival(batches: DataFrame) -> DataFrame:
 
 
 def check_in_line(
-    line: DataFrame,
-    manifest_rows: DataFrame,
-    result_rows: DataFrame,
-    genes: DataFrame,
-    experiments: DataFrame,
-    *file_offences: DataFrame,
+    line: DataFrame, manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame
 ) -> Findings:
-    """Check each batch as ``check_batches`` does, with the ids of earlier accepted batches as stored.
+    """Check each batch as ``check_batches`` does, with the ids of earlier accepted batches as stored."""
+    return judge_in_line(line, manifest_rows, lambda: check_batches(manifest_rows, result_rows, genes, experiments))
+
+
+def judge_in_line(line: DataFrame, manifest_rows: DataFrame, check_alone: Callable[[], Findings]) -> Findings:
+    """Add to the findings on each batch alone the ids that an earlier accepted batch has taken.
 
     The offences that this adds name the earlier batch in ``owner``, a struct of its turn and id.
     """
-    alone, claims = concurrently(
-        line.sparkSession,
-        lambda: check_batches(manifest_rows, result_rows, genes, experiments, *file_offences),
-        lambda: _shared_claims(line, manifest_rows),
-    )
+    alone, claims = concurrently(line.sparkSession, check_alone, lambda: _shared_claims(line, manifest_rows))
     sound = lookup(claims, first_broken_rule(alone.offences), ["batch_id"], "left_anti")
     accepted = sound.join(refused_batches(sound), "batch_id", "left_anti")
     owners = accepted.select("experiment_id", F.struct("turn", "batch_id").alias("owner"))

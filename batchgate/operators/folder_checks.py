@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.cells import is_unreadable_date
-from batchgate.functions.filenames import MANIFEST_PATH, RESULTS_FOLDER
+from batchgate.functions.filenames import MANIFEST_PATH, RESULTS_FOLDER, stem
 from batchgate.operators.joins import union_all
-from batchgate.operators.rules import Rule, list_offences, offence
+from batchgate.operators.rules import FILE_RULES, Rule, list_offences, offence
 from batchgate.operators.staging import has_unreadable_number
-from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS
+from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS, SUBMISSION_KEY
 from batchgate.sources.csv_files import CsvScan
 
 WRONG_HEADER = "wrong_header"
@@ -17,16 +17,23 @@ NO_RESULTS_FILES = "no_results_files"
 MISSING_COLUMN = "missing_column"
 
 
-def find_faults(batches: DataFrame, manifests: CsvScan, results: CsvScan) -> DataFrame:
-    """``(batch_id, file_path, fault)`` for every faulty file, and for every fault of a whole folder."""
+def find_early_faults(batches: DataFrame, manifests: CsvScan, result_files: DataFrame) -> DataFrame:
+    """``(batch_id, file_path, fault)`` for what shows without opening a results file: layout and manifest."""
     return union_all(
         _fault(batches.join(manifests.files, "batch_id", "left_anti"), MANIFEST_PATH, NO_MANIFEST),
         _manifest_faults(manifests),
-        _results_folder_faults(batches, results),
-        _fault(results.files, F.col("file_path"), F.col("fault")),
+        _fault(batches.select("batch_id").subtract(result_files.select("batch_id")), RESULTS_FOLDER, NO_RESULTS_FILES),
     )
 
 
+def find_results_faults(results: CsvScan) -> DataFrame:
+    """The same for results files. A single file may lack a column, but not all the sound files of a batch."""
+    seen = F.array(*(F.bool_or(F.array_contains("header", column)) for column in RESULT_COLUMNS))
+    folders = results.files.where(F.isnull("fault")).groupBy("batch_id").agg(seen.alias("seen"))
+    lacking = _fault(folders.where(F.array_contains("seen", False)), RESULTS_FOLDER, MISSING_COLUMN)
+    return lacking.union(_fault(results.files, F.col("file_path"), F.col("fault")))
+
+
 def unreadable_manifests(manifests: CsvScan) -> DataFrame:
     """``(batch_id, file_path, fault)`` for each manifest that does not fit the declared schema."""
     faulty = _manifest_faults(manifests)
@@ -51,21 +58,38 @@ def _manifest_faults(manifests: CsvScan) -> DataFrame:
     return _fault(manifests.files, MANIFEST_PATH, F.coalesce("fault", wrong_header))
 
 
-def _results_folder_faults(batches: DataFrame, results: CsvScan) -> DataFrame:
-    """A single file may lack a column, but not all the sound files of a batch together."""
-    sound_header = F.when(F.isnull("fault"), F.col("header"))
-    seen = F.array(*(F.bool_or(F.array_contains(sound_header, column)) for column in RESULT_COLUMNS))
-    folders = batches.join(results.files.groupBy("batch_id").agg(seen.alias("seen")), "batch_id", "left")
-    fault = F.when(F.isnull("seen"), NO_RESULTS_FILES).when(F.array_contains("seen", False), MISSING_COLUMN)
-    return _fault(folders, RESULTS_FOLDER, fault)
-
-
 def fault_offences(faults: DataFrame) -> DataFrame:
-    """The output of ``find_faults`` as offences, each naming the path and its fault."""
+    """Faults as offences, each naming the path and its fault."""
     offender = F.format_string("%s (%s)", "file_path", "fault")
     check = (
         F.when(F.col("fault").isin(NO_MANIFEST, NO_RESULTS_FILES), offence(Rule.BAD_LAYOUT, offender))
         .when(F.col("file_path") == MANIFEST_PATH, offence(Rule.BAD_MANIFEST_FILE, offender))
         .otherwise(offence(Rule.BAD_RESULTS_FILE, offender))
     )
-    return list_offences(faults.withColumn("experiment_id", F.lit(None).cast("string")), check)
+    file_name = F.nullif(F.split_part("file_path", F.lit("/"), F.lit(2)), F.lit(""))
+    return list_offences(faults.withColumn("experiment_id", F.when(file_name.isNotNull(), stem(file_name))), check)
+
+
+def without_consequences(offences: DataFrame) -> DataFrame:
+    """Leave out the offences that only follow from a file that is absent or cannot be read.
+
+    Without a manifest only numbers can be judged. An id whose results cannot be read is not also said to
+    have none; with a column missing throughout, none is said to have no usable rows.
+    """
+    rule, of_folder = F.col("rule"), F.isnull("experiment_id")
+    is_fault = rule.isin([member.value for member in FILE_RULES])
+    faults = offences.where(is_fault)
+    folders = faults.groupBy("batch_id").agg(
+        F.bool_or(F.col("offender").startswith(MANIFEST_PATH)).alias("no_manifest"),
+        F.bool_or(rule == Rule.BAD_LAYOUT.value).alias("no_files"),
+        F.bool_or(of_folder & (rule == Rule.BAD_RESULTS_FILE.value)).alias("no_column"),
+    )
+    files = faults.where(~of_folder).select(*SUBMISSION_KEY, F.lit(True).alias("unreadable"))
+    unread = F.col("no_files") | F.col("unreadable")
+    follows = (
+        (F.col("no_manifest") & (rule != Rule.BAD_NUMBER.value))
+        | (unread & (rule == Rule.NO_RESULTS.value))
+        | ((unread | F.col("no_column")) & (rule == Rule.NO_USABLE_ROWS.value))
+    )
+    judged = offences.join(folders, "batch_id", "left").join(files, list(SUBMISSION_KEY), "left")
+    return judged.where(is_fault | ~F.coalesce(follows, F.lit(False))).select(*offences.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import fold
-from batchgate.operators.joins import with_group_totals
+from batchgate.operators.joins import sized_for_join, with_group_totals
 from batchgate.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def affected_ids(table: DataFrame) -> DataFrame:
 
 def _with_winner(table: DataFrame, ids: DataFrame, other_keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
     """The rows of colliding ids, with the ``winner`` among those that will share their key."""
-    rivals = materialize(table.join(ids.where("collides"), "experiment_id"), "rivals")
+    rivals = sized_for_join(materialize(table.join(ids.where("collides"), "experiment_id"), "rivals"))
     return with_group_totals(rivals, ["folded_id", *other_keys], winner=F.min(F.struct("experiment_id", *values)))
 
 
@@ -35,18 +35,28 @@ def split_off_losers(table: DataFrame, ids: DataFrame, other_keys: Sequence[str]
     rivals = _with_winner(table, ids, other_keys)
     losers = rivals.where(F.col("experiment_id") != F.col("winner.experiment_id")).select(*table.columns)
     losers = materialize(losers, "losers")
-    return table.join(losers, ["experiment_id", *other_keys], "left_anti").select(*table.columns), losers
+    survivors = table.join(sized_for_join(losers), ["experiment_id", *other_keys], "left_anti")
+    return survivors.select(*table.columns), losers
 
 
-def preview_merges(de_results: DataFrame) -> DataFrame:
-    """For each id that would merge with another, its results, those it would lose, and those that disagree.
+def preview_merges(experiments: DataFrame, de_results: DataFrame) -> DataFrame:
+    """For each id of either table that would merge with another, what it has and what it would lose.
 
-    A lost row is ``conflicting`` if the row that replaces it has other values.
+    A lost result is ``conflicting`` if the row that replaces it has other values. ``loses_experiment``
+    says whether the id's row in ``experiments`` gives way to another.
     """
-    rivals = _with_winner(de_results, affected_ids(de_results), ["gene_id"], ["log2fc", "stat_value"])
+    ids = affected_ids(experiments.select("experiment_id").union(de_results.select("experiment_id")))
+    is_lost = F.col("experiment_id") != F.col("winner.experiment_id")
     agrees = F.equal_null("log2fc", "winner.log2fc") & F.equal_null("stat_value", "winner.stat_value")
-    return rivals.groupBy("experiment_id", F.col("folded_id").alias("merged_id")).agg(
-        F.count("*").alias("n_results"),
-        F.count_if(F.col("experiment_id") != F.col("winner.experiment_id")).alias("n_lost"),
-        F.count_if(~agrees).alias("n_conflicting"),
+    of_results = _with_winner(de_results, ids, ["gene_id"], ["log2fc", "stat_value"]).groupBy("experiment_id").agg(
+        F.count("*").alias("n_results"), F.count_if(is_lost).alias("n_lost"), F.count_if(~agrees).alias("n_conflicting")
+    )
+    of_experiments = _with_winner(experiments.select("experiment_id"), ids, [])
+    return (
+        ids.where("collides")
+        .select("experiment_id", F.col("folded_id").alias("merged_id"))
+        .join(of_results, "experiment_id", "left")
+        .join(of_experiments.select("experiment_id", is_lost.alias("loses_experiment")), "experiment_id", "left")
+        .fillna(0)
+        .fillna(False)
     )

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.operators.joins import lookup
+from batchgate.operators.joins import lookup, sized_for_join
 from batchgate.operators.screening import screen_rows
 from batchgate.operators.staging import in_results_files, kept_rows, manifest_ids, with_numbers
 from batchgate.schema import RESULT_COLUMNS, RESULT_KEY, SUBMISSION_KEY
 from batchgate.sources.scratch import materialize
 
+# Where a corrected result came from, in the order that decides between corrections.
+ORIGIN = ("source_received_at", "source_batch_id")
+
 
 def _resubmitted_ids(manifest_rows: DataFrame, experiments: DataFrame) -> DataFrame:
     return materialize(manifest_ids(manifest_rows).join(experiments, "experiment_id", "left_semi"), "resubmitted")
@@ -33,7 +36,7 @@ def compare_with_store(
     )
     genes = (
         kept_rows(result_rows, ids)
-        .join(stored, list(RESULT_KEY), "left")
+        .join(sized_for_join(stored), list(RESULT_KEY), "left")
         .groupBy(*SUBMISSION_KEY, "gene_id")
         .agg(F.bool_and(is_same).alias("is_same"))
     )
@@ -59,12 +62,13 @@ def screen_corrections(
 
 
 def latest_corrections(usable_rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per gene and experiment, the typed values from the batch that arrived last, as ``source_batch_id``."""
-    version = F.struct("received_at", F.col("batch_id").alias("source_batch_id"), "log2fc", "stat_value")
+    """Per gene and experiment, the typed values from the batch that arrived last, and their ``ORIGIN``."""
+    version = F.struct(*ORIGIN, "log2fc", "stat_value")
     return (
         with_numbers(usable_rows)
         .join(batches, "batch_id")
+        .withColumnsRenamed({"received_at": "source_received_at", "batch_id": "source_batch_id"})
         .groupBy(*RESULT_KEY)
         .agg(F.max(version).alias("latest"))
-        .select(*RESULT_KEY, "latest.log2fc", "latest.stat_value", "latest.source_batch_id")
+        .select(*RESULT_KEY, "latest.log2fc", "latest.stat_value", *(f"latest.{name}" for name in ORIGIN))
     )

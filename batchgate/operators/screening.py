@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import ascii_lower
-from batchgate.operators.joins import lookup
+from batchgate.operators.joins import lookup, sized_for_join
 from batchgate.operators.rules import Rule
 from batchgate.operators.staging import (
     has_unreadable_number,
@@ -50,7 +50,7 @@ def screen_rows(rows: DataFrame, genes: DataFrame) -> DataFrame:
     )
     # Behind a generator the reason is worked out once, not again inside each filter on it.
     once = F.explode(F.array(reason)).alias("reason")
-    return with_gaps(rows.join(bad_pairs, list(_PAIR), "left")).select(*rows.columns, once)
+    return with_gaps(rows.join(sized_for_join(bad_pairs), list(_PAIR), "left")).select(*rows.columns, once)
 
 
 def duplicate_conflicts(result_rows: DataFrame, manifest_rows: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def duplicate_conflicts(result_rows: DataFrame, manifest_rows: DataFrame) -> Dat
     repeated = _count_pairs(rows).where(F.col("n_rows") > 1)
     repeated = materialize(lookup(repeated, manifest_ids(manifest_rows), SUBMISSION_KEY, "left_semi"), "repeated")
     # Only the few rows of repeated genes carry their numbers through a shuffle.
-    repeats = with_numbers(rows.join(repeated, list(_PAIR), "left_semi").where(is_complete()))
+    repeats = with_numbers(rows.join(sized_for_join(repeated), list(_PAIR), "left_semi").where(is_complete()))
     versions = repeats.groupBy(*_PAIR, "log2fc", "stat_value").agg(F.count("*").alias("n_rows"))
     return versions.groupBy(*_PAIR).agg(
         F.sum("n_rows").alias("n_rows"),

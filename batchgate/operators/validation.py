@@ -31,22 +31,15 @@ class Findings:
 
 
 def check_batches(
-    manifest_rows: DataFrame,
-    result_rows: DataFrame,
-    genes: DataFrame,
-    experiments: DataFrame,
-    *file_offences: DataFrame,
+    manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame
 ) -> Findings:
-    """Check each batch alone against the known genes and the stored experiments.
-
-    ``file_offences`` are those already found while the cells were read from files.
-    """
-    results, other_offences = concurrently(
+    """Check each batch alone against the known genes and the stored experiments."""
+    results, manifest_offences = concurrently(
         genes.sparkSession,
         lambda: check_results(result_rows, manifest_rows, genes),
-        lambda: materialize(union_all(check_manifests(manifest_rows, experiments), *file_offences), "offences"),
+        lambda: materialize(check_manifests(manifest_rows, experiments), "offences"),
     )
-    return Findings(other_offences.unionByName(results.offences), results.file_counts)
+    return Findings(manifest_offences.unionByName(results.offences), results.file_counts)
 
 
 def check_manifests(manifest_rows: DataFrame, experiments: DataFrame) -> DataFrame:

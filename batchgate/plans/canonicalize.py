@@ -45,8 +45,8 @@ class CleanCopy:
 
 
 def canonicalize_folders(spark: SparkSession, input_folder: str, output_folder: str) -> CleanCopy:
-    """``copy_canonical`` for every batch folder inside ``input_folder``."""
-    return copy_canonical(BatchFolders.inside(spark, input_folder), output_folder)
+    """``copy_canonical`` for the batch folder ``input_folder``, or for every batch folder inside it."""
+    return copy_canonical(BatchFolders.at(spark, input_folder), output_folder)
 
 
 def copy_canonical(originals: BatchFolders, output_folder: str) -> CleanCopy:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.operators.joins import union_all
-from batchgate.operators.resubmissions import latest_corrections, screen_corrections
+from batchgate.operators.joins import sized_for_join, union_all
+from batchgate.operators.resubmissions import ORIGIN, latest_corrections, screen_corrections
 from batchgate.schema import RESULT_KEY
 from batchgate.sources.scratch import materialize
 from batchgate.sources.store import Snapshot, Store
@@ -16,8 +16,9 @@ def merge_corrections(
     """Replace or insert the results that waiting batches send again; the latest batch wins.
 
     Nothing is deleted, and only files with a corrected experiment are rewritten. ``de_results``
-    gains the column ``source_batch_id``, which is null for rows that were never corrected. The
-    resubmitted rows that could not be used are published with it, as ``unusable_corrections``.
+    gains ``source_received_at`` and ``source_batch_id``, which are null for rows that were never
+    corrected; by them a batch that is merged late cannot undo a newer one. The resubmitted rows that
+    could not be used are published with it, as ``unusable_corrections``.
     """
     stored = store.snapshot()
     announced = manifest_rows.join(batches, "batch_id", "left_semi")
@@ -25,8 +26,17 @@ def merge_corrections(
     corrections = materialize(latest_corrections(screened.where(F.isnull("reason")), batches), "corrections")
 
     affected, rest = stored.take_out("de_results", corrections.select("experiment_id"))
+    if set(ORIGIN) <= set(affected.columns):
+        corrections = materialize(_not_superseded(corrections, affected), "corrections")
+    untouched = affected.join(sized_for_join(corrections), list(RESULT_KEY), "left_anti")
     return store.publish(
         rest,
-        append={"de_results": union_all(affected.join(corrections, list(RESULT_KEY), "left_anti"), corrections)},
+        append={"de_results": union_all(untouched, corrections)},
         replace={"unusable_corrections": screened.where(F.isnotnull("reason"))},
     )
+
+
+def _not_superseded(corrections: DataFrame, stored: DataFrame) -> DataFrame:
+    origins = stored.where(F.isnotnull("source_batch_id")).select(*RESULT_KEY, F.struct(*ORIGIN).alias("stored"))
+    compared = corrections.join(origins.hint("merge"), list(RESULT_KEY), "left")
+    return compared.where(F.isnull("stored") | (F.struct(*ORIGIN) >= F.col("stored"))).drop("stored")

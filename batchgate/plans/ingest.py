@@ -10,7 +10,8 @@ say what became of each batch, known by its ``source`` and ``batch_id``:
 
 * ``receipts``: the outcome, and for an accepted batch its ``ingest_id`` and counts;
 * ``rejections``: one row per offender against the rule that rejected the batch;
-* ``drop_report``: per results file, how many rows were not kept and why.
+* ``drop_report``: per results file, how many rows were not kept and why, for the batches that
+  came as far as dropping rows.
 """
 
 from dataclasses import dataclass
@@ -19,16 +20,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.operators import backlog, staging
-from batchgate.operators.folder_checks import fault_offences, find_faults
+from batchgate.operators import backlog, folder_checks, staging
+from batchgate.operators.intake import intake_report
+from batchgate.operators.joins import BROADCAST_ROWS, union_all
 from batchgate.operators.log import log_entries
-from batchgate.operators.rules import ACCEPTED, FILE_RULES, count_offenders, rule_name
-from batchgate.operators.validation import Findings
-from batchgate.plans.canonicalize import canonicalize_folders, copy_canonical
-from batchgate.schema import STORED_COLUMNS
+from batchgate.operators.rules import ACCEPTED, Rule, count_offenders, rule_name
+from batchgate.operators.validation import Findings, check_manifests, check_results
+from batchgate.plans.canonicalize import copy_canonical
+from batchgate.schema import JOURNAL_SCHEMAS, STORED_COLUMNS, SUBMISSION_KEY
+from batchgate.session import concurrently
 from batchgate.sources.folders import BatchFolders
+from batchgate.sources.locations import Location
 from batchgate.sources.scratch import materialize, scratch_path
 from batchgate.sources.store import Snapshot, Store
+from batchgate.sources.tables import write_parquet
 
 WAITING = "waiting"
 
@@ -41,13 +46,15 @@ class IngestRun:
 
     before: Snapshot
     after: Snapshot
+    findings: Findings | None = None
+    """What validation found, unless there was no batch to check. It lasts as long as the scratch space."""
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.after.since(self.before, name)
 
 
 class BatchRejected(Exception):
-    """A batch broke ``rule``. The message shows the first offenders; ``offenders`` holds them all."""
+    """A batch broke ``rule``. The message shows the first offenders; ``offenders`` and the report hold them all."""
 
     def __init__(self, rule: str, offenders: DataFrame, drop_report: DataFrame):
         self.rule, self.offenders, self.drop_report = rule, offenders, drop_report
@@ -67,48 +74,48 @@ class _Delivery:
     findings: Findings
 
 
-def ingest_folder(store: Store, batch_folder: str, run_date: date, clean: bool = False) -> IngestRun:
+def ingest_folder(
+    store: Store, batch_folder: str, run_date: date, clean: bool = False, report_path: str | None = None
+) -> IngestRun:
     """Load one batch folder, or raise ``BatchRejected`` and leave the store exactly as it was.
 
-    With ``clean``, what is loaded is a copy in which all deltas were made canonical.
+    With ``clean``, what is loaded is a copy in which all deltas were made canonical. Either way the
+    whole ``intake_report`` is written to ``report_path``, which must be new. If the layout or the
+    manifest is at fault, no results file is opened for loading.
     """
     before = store.snapshot()
-    folder = BatchFolders.single(store.spark, batch_folder)
-    if clean:
-        folder = copy_canonical(folder, scratch_path(store.spark, "cleaned")).folders
-    additions = _additions(before, _check_folders(before, folder, source=batch_folder), run_date)
+    folder, cleaning = _prepare(BatchFolders.single(store.spark, batch_folder), clean, report_path)
+    delivery = _check_folders(before, folder, source=batch_folder)
+    additions = _additions(before, delivery, run_date)
     outcome = additions["receipts"].first().outcome
     if outcome != ACCEPTED:
-        offenders = additions["rejections"].select("offender", "n_rows")
-        raise BatchRejected(outcome, offenders, additions["drop_report"])
-    return IngestRun(before, store.publish(before, append=additions))
-
-
-def ingest_folders(store: Store, uploads_folder: str, run_date: date) -> IngestRun:
-    """Load every batch folder inside a folder, in order of name. A rejected one does not stop the rest."""
-    before = store.snapshot()
-    delivery = _check_folders(before, BatchFolders.inside(store.spark, uploads_folder), source=uploads_folder)
-    return _publish(before, delivery, run_date)
+        _write_report(additions, cleaning, report_path)
+        raise BatchRejected(outcome, additions["rejections"].select("offender", "n_rows"), additions["drop_report"])
+    run = IngestRun(before, store.publish(before, append=additions), delivery.findings)
+    _write_report(run, cleaning, report_path)
+    return run
 
 
-def clean_and_ingest_folders(store: Store, uploads_folder: str, run_date: date) -> IngestRun:
-    """The normal workflow: load a copy of each folder in which all deltas were made canonical."""
+def ingest_folders(
+    store: Store, uploads_folder: str, run_date: date, clean: bool = False, report_path: str | None = None
+) -> IngestRun:
+    """``ingest_folder`` for every folder inside a folder, in order of name. A rejected one does not stop the rest."""
     before = store.snapshot()
-    cleaned = canonicalize_folders(store.spark, uploads_folder, scratch_path(store.spark, "cleaned"))
-    return _publish(before, _check_folders(before, cleaned.folders, source=uploads_folder), run_date)
+    folders, cleaning = _prepare(BatchFolders.inside(store.spark, uploads_folder), clean, report_path)
+    run = _publish(before, _check_folders(before, folders, source=uploads_folder), run_date)
+    _write_report(run, cleaning, report_path)
+    return run
 
 
 def check_folders(store: Store, uploads_folder: str) -> DataFrame:
-    """A dry run of ``ingest_folders``: every offence of every folder, not just those against its first rule.
+    """A dry run for one batch folder or a folder of them: every offence, not just those against the first rule.
 
-    Senders can thus correct a batch in one go. A folder that cannot be read whole shows only why,
-    since its cells would mislead. Returns ``(batch_id, rule, offender, n_rows)``.
+    Senders can thus correct a batch in one go. Only what follows from an absent or unreadable file is
+    left out. Returns ``(batch_id, rule, offender, n_rows)``.
     """
-    delivery = _check_folders(store.snapshot(), BatchFolders.inside(store.spark, uploads_folder), uploads_folder)
-    offences = delivery.findings.offences
-    faults = offences.where(F.col("rule").isin([rule.value for rule in FILE_RULES]))
-    shown = faults.unionByName(offences.join(faults, "batch_id", "left_anti"))
-    return count_offenders(shown).withColumn("rule", rule_name("rule"))
+    folders = BatchFolders.at(store.spark, uploads_folder)
+    offences = _check_folders(store.snapshot(), folders, uploads_folder, open_all=True).findings.offences
+    return count_offenders(folder_checks.without_consequences(offences)).withColumn("rule", rule_name("rule"))
 
 
 def ingest_waiting(
@@ -121,36 +128,101 @@ def ingest_waiting(
 ) -> IngestRun:
     """Load batches that wait in tables of raw cells, in order of arrival.
 
-    Batches of this ``source`` that already have a receipt are skipped. Receipts are published
-    together with the data, so after a stop at any point the job is simply run again.
+    Batches of this ``source`` that already have a receipt are skipped, rejected ones too; those take
+    ``retry_rejected``. Receipts are published together with the data, so after a stop at any point the
+    job is simply run again.
     """
     before = store.snapshot()
-    settled = before["receipts"].where(F.col("source") == source)
-    pending = batches.join(settled, batches["batch_id"].cast("string") == settled["batch_id"], "left_anti")
-    line = materialize(backlog.in_order_of_arrival(pending), "line")
-    lowest_id, highest_id = line.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if lowest_id is None:
-        return IngestRun(before, before)
+    pending = _by_receipt(batches, before["receipts"].where(F.col("source") == source), "left_anti")
+    delivery = _check_waiting(before, pending, manifest_rows, result_rows, source)
+    return _publish(before, delivery, run_date) if delivery else IngestRun(before, before)
+
+
+def retry_rejected(
+    store: Store,
+    batches: DataFrame,
+    manifest_rows: DataFrame,
+    result_rows: DataFrame,
+    run_date: date,
+    source: str = WAITING,
+) -> IngestRun:
+    """Offer the ``batches`` that the store has rejected or withdrawn again, under their own ids.
+
+    Each is checked in full against the store as it is now. The new attempt replaces the old one in
+    the journal, so a batch always has one receipt. Accepted batches and unknown ones are left alone.
+    """
+    stored = store.snapshot()
+    refused = stored["receipts"].where((F.col("source") == source) & (F.col("outcome") != ACCEPTED))
+    delivery = _check_waiting(stored, _by_receipt(batches, refused, "left_semi"), manifest_rows, result_rows, source)
+    if not delivery:
+        return IngestRun(stored, stored)
+    attempts = delivery.line.select(F.lit(source).alias("source"), F.col("batch_id").cast("string"))
+    for name in JOURNAL_SCHEMAS:
+        stored = stored.without(name, attempts)
+    return _publish(stored, delivery, run_date)
+
+
+def _by_receipt(batches: DataFrame, receipts: DataFrame, how: str) -> DataFrame:
+    settled = receipts.select(F.col("batch_id").alias("settled_id"))
+    return batches.join(settled, F.col("batch_id").cast("string") == F.col("settled_id"), how)
+
+
+def _check_waiting(
+    stored: Snapshot, batches: DataFrame, manifest_rows: DataFrame, result_rows: DataFrame, source: str
+) -> _Delivery | None:
+    line = materialize(backlog.in_order_of_arrival(batches), "line")
+    n_batches, lowest_id, highest_id = line.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+    if not n_batches:
+        return None
 
     # The range reaches the Parquet scan, so a small portion need not read the whole backlog.
     in_range = F.col("batch_id").between(lowest_id, highest_id)
     manifest_rows, result_rows = manifest_rows.where(in_range), result_rows.where(in_range)
-    rows_in_line = result_rows.join(line, "batch_id", "left_semi")
-    findings = backlog.check_in_line(line, manifest_rows, rows_in_line, before["genes"], before["experiments"])
-    return _publish(before, _Delivery(source, line, manifest_rows, result_rows, findings), run_date)
+    # Findings on other batches are ignored, so leaving out their rows is not worth a shuffle by batch.
+    if n_batches <= BROADCAST_ROWS:
+        result_rows = result_rows.join(F.broadcast(line.select("batch_id")), "batch_id", "left_semi")
+    findings = backlog.check_in_line(line, manifest_rows, result_rows, stored["genes"], stored["experiments"])
+    return _Delivery(source, line, manifest_rows, result_rows, findings)
+
+
+def _prepare(folders: BatchFolders, clean: bool, report_path: str | None) -> tuple[BatchFolders, DataFrame | None]:
+    """The folders to load, and what cleaning did to them. A report that could not be written stops the job here."""
+    spark = folders.listing.sparkSession
+    if report_path and Location(spark, report_path).exists():
+        raise FileExistsError(report_path)
+    if not clean:
+        return folders, None
+    copy = copy_canonical(folders, scratch_path(spark, "cleaned"))
+    return copy.folders, copy.report
+
+
+def _write_report(journal: IngestRun | dict[str, DataFrame], cleaning: DataFrame | None, path: str | None) -> None:
+    if path:
+        write_parquet(intake_report(journal["receipts"], journal["rejections"], journal["drop_report"], cleaning), path)
+
+
+def _check_folders(stored: Snapshot, folders: BatchFolders, source: str, open_all: bool = False) -> _Delivery:
+    spark, genes, line = stored.store.spark, stored["genes"], folders.batches()
+    manifests = folders.scan_manifests()
+    faults = folder_checks.fault_offences(folder_checks.find_early_faults(line, manifests, folders.result_files()))
+    early = materialize(union_all(faults, check_manifests(manifests.records, stored["experiments"])), "offences")
+    results = (folders if open_all else folders.without(early)).scan_results()
 
+    def check_alone() -> Findings:
+        of_cells, of_files = concurrently(
+            spark,
+            lambda: check_results(results.records, manifests.records, genes),
+            lambda: materialize(folder_checks.fault_offences(folder_checks.find_results_faults(results)), "offences"),
+        )
+        return Findings(union_all(early, of_files, of_cells.offences), of_cells.file_counts)
 
-def _check_folders(stored: Snapshot, folders: BatchFolders, source: str) -> _Delivery:
-    line = folders.batches()
-    manifests, results = folders.scan()
-    faults = fault_offences(find_faults(line, manifests, results))
-    cells = manifests.records, results.records
-    findings = backlog.check_in_line(line, *cells, stored["genes"], stored["experiments"], faults)
-    return _Delivery(source, line, *cells, findings)
+    findings = backlog.judge_in_line(line, manifests.records, check_alone)
+    return _Delivery(source, line, manifests.records, results.records, findings)
 
 
 def _publish(before: Snapshot, delivery: _Delivery, run_date: date) -> IngestRun:
-    return IngestRun(before, before.store.publish(before, append=_additions(before, delivery, run_date)))
+    after = before.store.publish(before, append=_additions(before, delivery, run_date))
+    return IngestRun(before, after, delivery.findings)
 
 
 def _additions(stored: Snapshot, delivery: _Delivery, run_date: date) -> dict[str, DataFrame]:
@@ -160,18 +232,19 @@ def _additions(stored: Snapshot, delivery: _Delivery, run_date: date) -> dict[st
 
     accepted = receipts.where(F.isnull("rule"))
     new_manifest_rows = manifest_rows.join(accepted, "batch_id", "left_semi")
-    # An accepted batch has no orphan files, so all its complete rows are kept.
-    new_results = staging.complete_rows(result_rows.join(accepted, "batch_id", "left_semi"))
+    new_results = staging.kept_rows(result_rows, new_manifest_rows.select(*SUBMISSION_KEY))
     deciding = count_offenders(findings.offences).join(receipts, ["batch_id", "rule"], "left_semi")
+    came_to_dropping = receipts.where(F.isnull("rule") | (F.col("rule") > Rule.ORPHAN_FILE.value))
+    file_counts = findings.file_counts.join(came_to_dropping, "batch_id", "left_semi")
     journal = {
         "receipts": receipts.withColumn("outcome", rule_name("rule", if_null=ACCEPTED)).drop("rule"),
         "rejections": deciding.withColumn("rule", rule_name("rule")),
-        "drop_report": staging.drop_report(findings.file_counts, manifest_rows),
+        "drop_report": staging.drop_report(file_counts, manifest_rows),
     }
     origin = {"batch_id": F.col("batch_id").cast("string"), "source": F.lit(delivery.source)}
     return {
         "experiments": staging.stage_manifest(new_manifest_rows, run_date).select(*STORED_COLUMNS),
-        "de_results": new_results.select("gene_id", "experiment_id", "log2fc", "stat_value"),
+        "de_results": new_results.drop("batch_id"),
         "ingest_log": log_entries(accepted, new_manifest_rows),
         **{name: table.withColumns(origin) for name, table in journal.items()},
     }

@@ -22,7 +22,8 @@ def quarantine_rows(
 
     ``quarantined`` keeps the cells as they were sent and adds a ``reason``; ``passed`` is typed.
     """
-    rows = screen_rows(with_manifest_flag(in_results_files(result_rows), manifest_rows), genes)
+    screened = screen_rows(with_manifest_flag(in_results_files(result_rows), manifest_rows), genes)
+    rows = materialize(screened.select(*SUBMISSION_KEY, "file_name", *RESULT_COLUMNS, "reason"), "screened")
     quarantined = rows.where(F.isnotnull("reason"))
     passed = with_numbers(rows.where(F.isnull("reason")))
     return Tables(rows.sparkSession, output_folder).write(
@@ -34,13 +35,19 @@ def quarantine_rows(
 
 
 def salvage_experiments(
-    manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame, output_folder: str
+    batches: DataFrame,
+    manifest_rows: DataFrame,
+    result_rows: DataFrame,
+    genes: DataFrame,
+    experiments: DataFrame,
+    output_folder: str,
 ) -> DataFrame:
     """Check each experiment by itself, so that one bad file need not hold back the rest of its batch.
 
-    The rows of sound experiments are written unchanged, under their ``batch_id``, to ``sound/`` and
-    can be loaded from there with ``ingest_waiting``. All other rows go to ``held_back/``. Returns
-    each experiment's ``verdict`` and its number of kept rows.
+    The rows of sound experiments are written unchanged to ``sound/``, with the ``batches`` that have
+    any. They can be loaded from there with ``ingest_waiting``, or with ``retry_rejected`` if the store
+    has already refused their batches. All other rows go to ``held_back/``. Returns each experiment's
+    ``verdict`` and its number of kept rows.
     """
     findings = check_batches(manifest_rows, result_rows, genes, experiments)
     key = list(SUBMISSION_KEY)
@@ -53,7 +60,7 @@ def salvage_experiments(
     )
     sound = verdicts.where(F.col("verdict") == SOUND)
     sound_files = sound.select("batch_id", F.concat("experiment_id", F.lit(CSV_SUFFIX)).alias("file_name"))
-    tables = {}
+    tables = {"sound/batches": batches.join(sound, "batch_id", "left_semi")}
     for area, how in (("sound", "left_semi"), ("held_back", "left_anti")):
         tables[f"{area}/manifest_rows"] = manifest_rows.join(sound, key, how)
         tables[f"{area}/result_rows"] = result_rows.join(sound_files, sound_files.columns, how)

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from batchgate.operators import staging
 from batchgate.operators.log import latest_ingests
+from batchgate.operators.ranking import with_rank
+from batchgate.operators.reconcile import apply_renames, compare_names, plan_renames
 from batchgate.operators.resubmissions import compare_with_store
+from batchgate.plans.compact import compact
 from batchgate.plans.corrections import merge_corrections
-from batchgate.plans.ingest import ingest_waiting
+from batchgate.plans.ingest import IngestRun, ingest_waiting, retry_rejected
 from batchgate.queries.rehearsal import RUN_DATE, scratch_store
-from batchgate.sources.scratch import scratch_path
+from batchgate.sources.scratch import materialize, scratch_path
 from batchgate.sources.store import Store
 from batchgate.sources.tables import Tables
 
@@ -57,6 +60,43 @@ def create_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored["experiments"].join(latest_ingests(stored["ingest_log"]), "experiment_id")
 
 
+def retry_rejected_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the backlog, make the safe renames, retry what was rejected, and return both outcomes of each batch."""
+    tables = Tables(spark, tables_dir)
+    store, batches, manifest_rows = scratch_store(tables), tables["batches"], tables["manifest_rows"]
+    first = ingest_waiting(store, batches, manifest_rows, tables["result_rows"], RUN_DATE)
+    renames = materialize(plan_renames(compare_names(tables["result_files"], manifest_rows)), "renames")
+    retry = retry_rejected(store, batches, manifest_rows, apply_renames(tables["result_rows"], renames), RUN_DATE)
+
+    def outcomes(run: IngestRun, name: str) -> DataFrame:
+        receipts = run["receipts"].select(F.col("batch_id").cast("bigint"), "outcome", "ingest_id")
+        return receipts.toDF("batch_id", f"{name}_outcome", f"{name}_id")
+
+    return (
+        outcomes(first, "first")
+        .join(outcomes(retry, "retry"), "batch_id", "left")
+        .join(retry.after["ingest_log"], F.coalesce("first_id", "retry_id") == F.col("ingest_id"), "left")
+        .select("batch_id", "first_outcome", "retry_outcome", "ingest_id", "n_results")
+    )
+
+
+def compact_store(spark: SparkSession, tables_dir: str, n_runs: int = 3) -> DataFrame:
+    """Load the backlog in several runs, compact the store, and return all its results with their ingest and date."""
+    tables = Tables(spark, tables_dir)
+    store = scratch_store(tables)
+    in_order = with_rank(tables["batches"].withColumn("line", F.lit(0)), ["line"], ["received_at", "batch_id"])
+    for run in range(n_runs):
+        portion = in_order.where(F.floor((F.col("rank") - 1) * n_runs / F.col("group_size")) == run)
+        ingest_waiting(store, portion, tables["manifest_rows"], tables["result_rows"], RUN_DATE)
+    compact(store)
+
+    stored = store.snapshot()
+    dates = stored["experiments"].select("experiment_id", "date_added")
+    known = materialize(latest_ingests(stored["ingest_log"]).join(dates, "experiment_id", "full"), "known-ids")
+    results = stored["de_results"]
+    return results.join(known, "experiment_id", "left").select(*results.columns, "ingest_id", "date_added")
+
+
 def resubmission_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each experiment that is sent again, how its results differ from the stored ones."""
     tables = Tables(spark, tables_dir)
@@ -69,4 +109,5 @@ def upsert_resubmitted_results(spark: SparkSession, tables_dir: str) -> DataFram
     """Merge the corrected results of stored experiments into the store, and return all its results."""
     tables = Tables(spark, tables_dir)
     store = scratch_store(tables)
-    return merge_corrections(store, tables["batches"], tables["manifest_rows"], tables["result_rows"])["de_results"]
+    merged = merge_corrections(store, tables["batches"], tables["manifest_rows"], tables["result_rows"])
+    return merged["de_results"].drop("source_received_at")

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from batchgate.operators import integrity, variants
 from batchgate.operators.groups import studies
-from batchgate.operators.log import published_results
+from batchgate.operators.joins import union_all
+from batchgate.operators.log import listed_ids, published_results
 from batchgate.operators.merging import preview_merges
 from batchgate.plans.audit import audit_store
 from batchgate.plans.export import export_store
 from batchgate.plans.read import read_manifests, read_results
+from batchgate.plans.rebuild import rebuild_store
 from batchgate.plans.repair import repair_store
+from batchgate.plans.withdraw import withdraw
 from batchgate.queries.rehearsal import RUN_DATE, scratch_store
 from batchgate.sources.folders import BatchFolders
 from batchgate.sources.scratch import scratch_path
+from batchgate.sources.store import Store
 from batchgate.sources.tables import Tables
 
 
@@ -45,7 +49,8 @@ def explain_stored_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_delta_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids that a repair would merge, and how many results, and differing ones, each would lose."""
-    return preview_merges(Tables(spark, tables_dir)["de_results"])
+    tables = Tables(spark, tables_dir)
+    return preview_merges(tables["experiments"], tables["de_results"])
 
 
 def repair_stored_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +97,25 @@ def export_store_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
         "min_log2fc",
         "max_log2fc",
     )
+
+
+def rebuild_store_from_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the store, load the folders into a new one, and say which experiments do not come back and why."""
+    old, new = scratch_store(Tables(spark, tables_dir)), Store(spark, scratch_path(spark, "store"))
+    return rebuild_store(old, scratch_path(spark, "export"), new)
+
+
+def withdraw_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withdraw every ingest whose log row no longer matches the store, and return what remains under each id."""
+    damaged = reconcile_ingest_log(spark, tables_dir).where(~F.col("consistent"))
+    stored = withdraw(scratch_store(Tables(spark, tables_dir)), damaged)
+    sightings = union_all(
+        stored["experiments"].select("experiment_id", F.lit(True).alias("is_stored")),
+        stored["de_results"].select("experiment_id", F.lit(True).alias("is_result")),
+        listed_ids(stored["ingest_log"]),
+    )
+    return sightings.groupBy("experiment_id").agg(
+        (F.count("is_stored") > 0).alias("in_experiments"),
+        F.count("is_result").alias("n_results"),
+        F.max("ingest_id").alias("ingest_id"),
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchgate.operators.folder_checks import find_faults
+from batchgate.operators.folder_checks import find_early_faults, find_results_faults
 from batchgate.operators.joins import union_all
 from batchgate.operators.log import trace_experiments
 from batchgate.operators.reconcile import match_summary
@@ -11,11 +11,11 @@ from batchgate.operators.staging import in_results_files
 from batchgate.plans import read
 from batchgate.plans.canonicalize import canonicalize_folders
 from batchgate.plans.diagnose import compare_folder_names, diagnose_folders
-from batchgate.plans.ingest import check_folders, clean_and_ingest_folders, ingest_folders
+from batchgate.plans.ingest import check_folders, ingest_folders
 from batchgate.queries.rehearsal import RUN_DATE, by_upload, scratch_store, unpacked_uploads, uploaded_folders
 from batchgate.schema import SUBMISSION_KEY
 from batchgate.sources.scratch import scratch_path
-from batchgate.sources.tables import Tables
+from batchgate.sources.tables import Tables, literal_path
 
 
 def list_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +27,9 @@ def list_file_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def folder_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The uploaded folders and CSV files that cannot be read as a batch, and why."""
     folders = uploaded_folders(Tables(spark, tables_dir))
-    return by_upload(find_faults(folders.batches(), *folders.scan(with_cells=False)))
+    manifests, results = folders.check()
+    early_faults = find_early_faults(folders.batches(), manifests, folders.result_files())
+    return by_upload(early_faults.union(find_results_faults(results)))
 
 
 def read_manifest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +97,15 @@ def ingest_batch_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def canonicalize_then_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the uploads, load them, and return the experiments that the store gained."""
     tables = Tables(spark, tables_dir)
-    run = clean_and_ingest_folders(scratch_store(tables), unpacked_uploads(tables), RUN_DATE)
+    run = ingest_folders(scratch_store(tables), unpacked_uploads(tables), RUN_DATE, clean=True)
     gained = trace_experiments(run["experiments"], run["de_results"], run["ingest_log"])
     return gained.join(by_upload(run["receipts"]).select("ingest_id", "upload_id"), "ingest_id").select(
         "experiment_id", "upload_id", "ingest_id", "display_label", "genetic_background", "date_added", "n_results"
     )
+
+
+def write_intake_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean and load the uploads, and read back the whole report on each: changes, outcome, offenders, drops."""
+    tables, report_path = Tables(spark, tables_dir), scratch_path(spark, "intake-report")
+    ingest_folders(scratch_store(tables), unpacked_uploads(tables), RUN_DATE, clean=True, report_path=report_path)
+    return by_upload(spark.read.parquet(literal_path(report_path)))

@@ -85,4 +85,5 @@ def quarantine_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salvage_valid_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the waiting batches into sound and faulty experiments, and return each one's verdict."""
-    return triage.salvage_experiments(*_cells_and_store(Tables(spark, tables_dir)), scratch_path(spark, "salvage"))
+    tables = Tables(spark, tables_dir)
+    return triage.salvage_experiments(tables["batches"], *_cells_and_store(tables), scratch_path(spark, "salvage"))

@@ -29,6 +29,14 @@ class BatchFolders:
     listing: DataFrame
     """``(folder, file_path, size)`` for every file, and a row of nulls for a folder without files."""
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> BatchFolders:
+        """The folder at ``path`` if it has a manifest or results of its own, and else every folder inside it."""
+        folder, results = Location(spark, path), Location(spark, path) / RESULTS_FOLDER
+        # A results folder with a manifest is a batch that happens to have that name.
+        is_batch = (folder / MANIFEST_PATH).exists() or (results.exists() and not (results / MANIFEST_PATH).exists())
+        return cls.single(spark, path) if is_batch else cls.inside(spark, path)
+
     @classmethod
     def inside(cls, spark: SparkSession, path: str) -> BatchFolders:
         """Every folder directly inside ``path``."""
@@ -54,17 +62,19 @@ class BatchFolders:
         turn = F.struct(number.isNull().alias("is_named"), number.alias("number"), "batch_id")
         return self.listing.select(F.col("folder").alias("batch_id")).distinct().withColumn("turn", turn)
 
+    def without(self, batches: DataFrame) -> BatchFolders:
+        """The folders other than those with the given ``batch_id``."""
+        left_out = batches.select(F.col("batch_id").alias("folder")).distinct()
+        return BatchFolders(self.root, self.listing.join(left_out, "folder", "left_anti"))
+
     def result_files(self) -> DataFrame:
         """``(batch_id, file_name)`` for every results file. No file is opened."""
         return self._results_listing().select(F.col("folder").alias("batch_id"), _file_name())
 
-    def scan(self, with_cells: bool = True) -> tuple[CsvScan, CsvScan]:
-        """Read, or only check, the manifests and the results files, side by side."""
-        manifests, results = concurrently(
-            self.listing.sparkSession,
-            lambda: self.scan_manifests(MANIFEST_COLUMNS if with_cells else ()),
-            lambda: self.scan_results(RESULT_COLUMNS if with_cells else ()),
-        )
+    def check(self) -> tuple[CsvScan, CsvScan]:
+        """Check the manifests and the results files side by side, keeping none of their cells."""
+        spark = self.listing.sparkSession
+        manifests, results = concurrently(spark, lambda: self.scan_manifests(()), lambda: self.scan_results(()))
         return manifests, results
 
     def scan_manifests(self, columns: Sequence[str] = MANIFEST_COLUMNS) -> CsvScan:

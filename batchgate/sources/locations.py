@@ -31,6 +31,11 @@ class Location:
         """Whether there is nothing here, or just an empty folder."""
         return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
 
+    def names(self) -> list[str]:
+        """The sorted names in a folder of modest size; none if there is no folder."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

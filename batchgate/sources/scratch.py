@@ -24,8 +24,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(table: DataFrame, label: str) -> DataFrame:
     """Compute a table once and continue from its written copy.
 
-    The copy survives lost executors, cuts the lineage, and gives the planner a true size on which
-    to decide for or against a broadcast.
+    The copy survives lost executors and cuts the lineage. The planner knows only its compressed
+    size, so a copy that can grow with the result rows is joined through ``sized_for_join``.
     """
     return write_parquet(table, scratch_path(table.sparkSession, label))
 

@@ -9,16 +9,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchgate.schema import JOURNAL_SCHEMAS, STORE_SCHEMAS
 from batchgate.sources.locations import Location
-from batchgate.sources.tables import Tables, read_parquet
+from batchgate.sources.tables import Tables, literal_path, read_parquet
+
+# Ingest never reads these, so an adopted table may lack them.
+_OPTIONAL_COLUMNS = {"gene_name"}
 
 
 class StoreError(Exception):
@@ -33,39 +38,79 @@ class Snapshot:
     version: int
     schemas: Mapping[str, dict]
     paths: Mapping[str, list[str]]
+    """The store's own paths are relative, so that it can be moved; adopted ones have a scheme."""
+
+    adopted: Mapping[str, str] = field(default_factory=dict)
+    """Where each adopted table lies. The folders between there and its files may hold partition columns."""
 
     def __contains__(self, name: str) -> bool:
         return name in self.schemas
 
     def __getitem__(self, name: str) -> DataFrame:
         """The whole of one table."""
-        if name not in self:
-            raise StoreError(f"No table {name} in a store at {self.store.location}")
-        return self._read(name, self.paths[name])
+        return self._read(name, self.paths.get(name, []))
 
     def since(self, earlier: Snapshot, name: str) -> DataFrame:
         """The rows of one table that were appended after the earlier snapshot."""
         known = set(earlier.paths.get(name, ()))
         return self._read(name, [path for path in self.paths[name] if path not in known])
 
+    def files(self, name: str) -> set[str]:
+        """The Parquet files of a table: no more than Spark lists in order to plan a scan."""
+        return set(self._named(self[name].inputFiles()))
+
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each of ``files``; a file without rows counts as 0."""
+        located = self._read(name, self.paths[name], "_metadata.file_path", "_metadata.file_size")
+        sizes = dict(located.select("file_path", "file_size").distinct().collect())
+        return dict.fromkeys(self.files(name), 0) | dict(zip(self._named(sizes), sizes.values(), strict=True))
+
     def take_out(self, name: str, keys: DataFrame) -> tuple[DataFrame, Snapshot]:
-        """The rows of those files of a table that hold any of the keys, and a snapshot without these files.
+        """``take_files`` for those files of a table that hold any of the keys."""
+        located = self._read(name, self.paths.get(name, []), "_metadata.file_path")
+        sightings = located.select(*keys.columns, "file_path").distinct()
+        hits = sightings.join(keys.distinct().hint("merge"), keys.columns, "left_semi").select("file_path").distinct()
+        return self.take_files(name, set(self._named(row.file_path for row in hits.collect())))
+
+    def take_files(self, name: str, taken: set[str]) -> tuple[DataFrame, Snapshot]:
+        """The rows of some of a table's ``files``, and a snapshot without them.
 
         Appending the changed rows to that snapshot updates the table without rewriting the rest of it.
+        Only a folder that loses some of its files is named file by file from then on.
         """
-        table, root = self[name], f"{Location(self.store.spark, self.store.location)}/"
-        sightings = table.select(*keys.columns, "_metadata.file_path").distinct()
-        hits = sightings.join(keys.distinct(), keys.columns, "left_semi").select("file_path").distinct()
-        # At most one row per file, which is no more than Spark lists in order to plan the scan.
-        taken = {_path_of(row.file_path).removeprefix(root) for row in hits.collect()}
-        rest = {_path_of(uri).removeprefix(root) for uri in table.inputFiles()} - taken
-        paths = {**self.paths, name: sorted(rest)}
-        return self._read(name, sorted(taken)), Snapshot(self.store, self.version, self.schemas, paths)
+        touched = {folder for file in taken for folder in _with_parents(file)}.intersection(self.paths[name])
+        spared = set(self._named(self._read(name, sorted(touched)).inputFiles())) - taken
+        rest = [path for path in self.paths[name] if path not in touched] + sorted(spared)
+        return self._read(name, sorted(taken)), replace(self, paths={**self.paths, name: rest})
+
+    def without(self, name: str, keys: DataFrame) -> Snapshot:
+        """This snapshot less the rows of a table that have any of the keys. Readers see that once it is published."""
+        rows, rest = self.take_out(name, keys)
+        if rest == self:
+            return self
+        staged = self.store.stage({name: rows.join(keys.hint("merge"), keys.columns, "left_anti")})
+        return replace(rest, paths={**rest.paths, name: [*rest.paths[name], staged[name]]})
+
+    def _named(self, uris: Iterable[str]) -> list[str]:
+        root = f"{Location(self.store.spark, self.store.location)}/"
+        return [_path_of(uri).removeprefix(root) for uri in uris]
+
+    def _read(self, name: str, paths: list[str], *metadata: str) -> DataFrame:
+        if name not in self:
+            raise StoreError(f"No table {name} in a store at {self.store.location}")
+        spark, schema = self.store.spark, StructType.fromJson(self.schemas[name])
+        adopted = [path for path in paths if ":" in path]
+        own = [f"{self.store.location}/{path}" for path in paths if ":" not in path]
+        parts = [read_parquet(spark, schema, *own)] if own or not adopted else []
+        if adopted:
+            base = self.adopted.get(name)
+            parts.append(read_parquet(spark, schema, *adopted, base=None if adopted == [base] else base))
+        return reduce(DataFrame.union, (part.select(*schema.names, *metadata) for part in parts))
+
 
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        # The store's own paths are relative, so that it can be moved; adopted ones have a scheme.
-        absolute = (path if ":" in path else f"{self.store.location}/{path}" for path in paths)
-        return read_parquet(self.store.spark, StructType.fromJson(self.schemas[name]), *absolute)
+def _with_parents(path: str) -> list[str]:
+    steps = path.split("/")
+    return ["/".join(steps[: depth + 1]) for depth in range(len(steps))]
 
 
 def _path_of(uri: str) -> str:
@@ -89,10 +134,18 @@ class Store:
         return self.publish(self._empty_tables(), append={"genes": known.dropDuplicates(["gene_id"])})
 
     def adopt(self, tables: Tables) -> Snapshot:
-        """Start a store from existing tables. They are read in place: never copied, never changed."""
+        """Start a store from existing tables, partitioned or not. They are read in place, and never changed."""
         empty = self._empty_tables()
-        paths = {name: [str(Location(self.spark, tables.path(name)))] for name in STORE_SCHEMAS}
-        return self._commit(Snapshot(self, empty.version + 1, empty.schemas, {**empty.paths, **paths}))
+        adopted = {name: str(Location(self.spark, tables.path(name))) for name in STORE_SCHEMAS}
+        for name, path in adopted.items():
+            try:
+                found = {column.lower() for column in self.spark.read.parquet(literal_path(path)).columns}
+            except AnalysisException as error:
+                raise StoreError(f"There is no Parquet table at {path}") from error
+            if absent := set(StructType.fromJson(empty.schemas[name]).names) - found - _OPTIONAL_COLUMNS:
+                raise StoreError(f"{path} lacks the columns {', '.join(sorted(absent))}")
+        paths = {**empty.paths, **{name: [path] for name, path in adopted.items()}}
+        return self._commit(Snapshot(self, empty.version + 1, empty.schemas, paths, adopted))
 
     def snapshot(self) -> Snapshot:
         """The latest published version."""
@@ -123,7 +176,7 @@ class Store:
             if is_new or len(table.schema) > len(schemas[name]["fields"]):
                 schemas[name] = table.schema.jsonValue()
             paths[name] = [staged[name]] if is_new else [*paths[name], staged[name]]
-        return self._commit(Snapshot(self, base.version + 1, schemas, paths))
+        return self._commit(Snapshot(self, base.version + 1, schemas, paths, base.adopted))
 
     def stage(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write tables where no reader looks yet, and return their folders within the store."""
@@ -131,9 +184,21 @@ class Store:
         target.write(tables)
         return {name: target.path(name).removeprefix(f"{self.location}/") for name in tables}
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest version does not need: those of older versions and of stopped jobs.
+
+        The folders of a job that is still running are among them.
+        """
+        root, tables = Location(self.spark, self.location), self.snapshot().paths.values()
+        used = {folder for paths in tables for path in paths for folder in _with_parents(path)}
+        changes = (f"data/{change}" for change in (root / "data").names())
+        folders = (f"{change}/{table}" for change in changes for table in (root / change).names())
+        return [str(root / folder) for folder in folders if folder not in used]
+
     def _commit(self, snapshot: Snapshot) -> Snapshot:
         draft = Location(self.spark, f"{self.location}/versions/draft-{uuid.uuid4().hex}")
-        draft.write_text(json.dumps({"schemas": snapshot.schemas, "paths": snapshot.paths}))
+        content = {"schemas": snapshot.schemas, "paths": snapshot.paths, "adopted": snapshot.adopted}
+        draft.write_text(json.dumps(content))
         try:
             draft.rename(self._version_file(snapshot.version))
         except FileExistsError as error:

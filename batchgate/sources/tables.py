@@ -17,9 +17,13 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
-    """Read exactly these paths, never as glob patterns. Without paths the table is empty."""
-    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str, base: str | None = None) -> DataFrame:
+    """Read exactly these paths, never as glob patterns. Without paths the table is empty.
+
+    If the paths are parts of a partitioned table, ``base`` must be its folder.
+    """
+    options = {"basePath": base} if base else {}
+    return spark.read.schema(schema).options(**options).parquet(*map(literal_path, paths))
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:

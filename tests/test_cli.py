@@ -1,28 +1,66 @@
 """The command line, through the life of one misnamed batch."""
 
+import pytest
+
 from batchgate.cli import main
-from tests.helpers import manifest_csv, manifest_row, read_folder, write_folder
+from batchgate.sources.store import Store
+from tests.helpers import assert_same_rows, manifest_csv, manifest_row, read_folder, write_folder
+
 
+@pytest.fixture
+def store(spark, odd_dir, tmp_path):
+    assert main(["create", f"{tmp_path}/store", f"{odd_dir}/genes.parquet"]) == 0
+    return f"{tmp_path}/store"
 
-def test_reject_diagnose_clean_load_and_export(spark, odd_dir, tmp_path, capsys):
+
+def test_reject_diagnose_clean_load_and_export(spark, store, tmp_path, capsys):
     results = "gene_id,log2fc,stat_value\ng1,1.5,\n"
     files = {"experiments.csv": manifest_csv(manifest_row("Δx")), "results/\N{INCREMENT}x.csv": results}
-    store, batch = f"{tmp_path}/store", write_folder(tmp_path / "uploads" / "first", files)
+    batch = write_folder(tmp_path / "uploads" / "first", files)
 
-    assert main(["create", store, f"{odd_dir}/genes.parquet"]) == 0
-    assert main(["ingest", store, batch]) == 1
+    assert main(["ingest", store, batch, f"{tmp_path}/rejected"]) == 1
     assert "orphan_file" in capsys.readouterr().err
 
     assert main(["diagnose", batch, f"{tmp_path}/diagnosis"]) == 0
     assert "U+2206" in capsys.readouterr().out
     assert tuple(spark.read.parquet(f"{tmp_path}/diagnosis/summary.parquet").first()) == ("first", 1, 1, 0, 1)
 
-    assert main(["ingest", store, batch, "--clean", "--run-date", "2025-06-01"]) == 0
+    assert main(["canonicalize", batch, f"{tmp_path}/cleaned", f"{tmp_path}/cleaning"]) == 0
+    assert set(read_folder(tmp_path / "cleaned")) == {"first/experiments.csv", "first/results/Δx.csv"}
+    assert spark.read.parquet(f"{tmp_path}/cleaning/files.parquet").count() == 2
+
+    assert main(["ingest", store, batch, f"{tmp_path}/rejected", "--clean"]) == 1
+    assert "FileExistsError" in capsys.readouterr().err
+    assert main(["ingest", store, batch, f"{tmp_path}/accepted", "--clean", "--run-date", "2025-06-01"]) == 0
     assert main(["export", store, f"{tmp_path}/export", f"{tmp_path}/skipped"]) == 0
     exported = read_folder(tmp_path / "export")
     assert exported["1/results/Δx.csv"] == results.encode()
     assert exported["1/experiments.csv"].endswith(b",2025-06-01\n")
 
+    assert main(["withdraw", store, "1", "7"]) == 0
+    assert main(["compact", store, f"{tmp_path}/compaction"]) == 0
+    assert Store(spark, store).snapshot()["de_results"].isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/compaction/unused_folders.parquet").isEmpty()
+
+
+def test_a_rejection_is_written_whole_and_outside_the_store(spark, store, tmp_path, capsys):
+    ids = [f"e{number}" for number in range(30)]
+    files = {f"results/{name}.csv": f"gene_id,log2fc,stat_value\nnew-{name},1,1\nNA,1,1\n" for name in ids}
+    batch = write_folder(tmp_path / "batch", files | {"experiments.csv": manifest_csv(*map(manifest_row, ids))})
+    stored_files = read_folder(store)
+
+    assert main(["ingest", store, batch, f"{tmp_path}/reports"]) == 1
+    assert f"{tmp_path}/reports" in capsys.readouterr().err
+    assert read_folder(store) == stored_files
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/reports/intake.parquet").drop("batch_id"),
+        [
+            ("outcome", "unknown_gene", 0, None, None),
+            *(("offender", f"new-{name}", 1, None, None) for name in ids),
+            *(("dropped", name, 1, 1, 0) for name in ids),
+        ],
+    )
+
 
 def test_a_missing_store_is_an_error_message(spark, tmp_path, capsys):
     assert main(["audit", f"{tmp_path}/nowhere", f"{tmp_path}/reports"]) == 1

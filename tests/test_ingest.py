@@ -1,15 +1,20 @@
 """Loading batches: what is stored, what is refused, and what a stopped run leaves."""
 
 import math
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
-from batchgate.plans.ingest import BatchRejected, ingest_folder, ingest_folders, ingest_waiting
+from batchgate.plans.ingest import BatchRejected, ingest_folder, ingest_folders, ingest_waiting, retry_rejected
+from batchgate.plans.withdraw import withdraw
+from batchgate.queries import loading
+from batchgate.queries.sql import statement
+from batchgate.sources import folders
+from batchgate.sources.csv_files import scan_csv
 from batchgate.sources.store import Store, StoreError
 from batchgate.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import assert_same_rows, manifest_csv, manifest_row, read_folder, write_folder
+from tests.helpers import assert_same_rows, manifest_csv, manifest_row, read_folder, run_sql, write_folder, write_tables
 
 TODAY = date(2025, 1, 1)
 LOOKALIKE = "heat_\N{INCREMENT}abc"
@@ -103,6 +108,63 @@ def test_each_rule_rejects_its_batch_and_no_other(store, tmp_path):
     assert [store.snapshot()[name].count() for name in ("experiments", "de_results", "ingest_log")] == [2, 4, 1]
 
 
+def test_no_results_file_is_opened_after_a_bad_manifest(store, tmp_path, monkeypatch):
+    opened = []
+
+    def recording_scan(files, *arguments):
+        opened.extend(row.file_path for row in files.collect())
+        return scan_csv(files, *arguments)
+
+    monkeypatch.setattr(folders, "scan_csv", recording_scan)
+    with pytest.raises(BatchRejected, match="^duplicate_id") as rejection:
+        ingest_folder(store, write_folder(tmp_path / "batch", BROKEN["duplicate_id"][0]), TODAY)
+    assert opened == ["experiments.csv"]
+    assert rejection.value.drop_report.isEmpty()
+
+
+def test_rejected_and_withdrawn_batches_can_be_retried_but_accepted_ones_cannot(spark, store, tmp_path):
+    names = {1: "sound", 2: "misnamed", 3: "hopeless"}
+    arrival, cells = datetime(2024, 1, 1, tzinfo=UTC), {"gene_id": "g1", "log2fc": "1"}
+    folder = write_tables(
+        tmp_path,
+        batches=[{"batch_id": batch_id, "received_at": arrival} for batch_id in (*names, 4)],
+        manifest_rows=[manifest_row(name) | {"batch_id": batch_id} for batch_id, name in names.items()],
+        result_rows=[cells | {"batch_id": 1, "file_name": "sound.csv"}, cells | {"batch_id": 2, "file_name": "x.csv"}],
+    )
+    batches, manifests, results = (Tables(spark, folder)[name] for name in ("batches", "manifest_rows", "result_rows"))
+    ingest_waiting(store, batches, manifests, results, TODAY)
+    withdrawn = withdraw(store, spark.createDataFrame([(1,)], "ingest_id bigint"))
+    assert [withdrawn[name].count() for name in ("experiments", "de_results", "ingest_log")] == [0, 0, 1]
+
+    stored = retry_rejected(store, batches, manifests, results.replace("x.csv", "misnamed.csv"), TODAY).after
+    assert_same_rows(stored["ingest_log"], [(2, 0, 0, 0, None), (3, 1, 1, 0, "sound"), (4, 1, 1, 0, "misnamed")])
+    assert_same_rows(
+        stored["receipts"].select("batch_id", "outcome", "ingest_id"),
+        [("1", "accepted", 3), ("2", "accepted", 4), ("3", "no_results", None), ("4", "accepted", 2)],
+    )
+    assert_same_rows(stored["rejections"].select("batch_id", "offender"), [("3", "hopeless")])
+
+
+def test_retrying_after_renames_equals_loading_one_by_one(spark, odd_dir):
+    genes = brute_force.column(odd_dir, "genes", "gene_id")
+    ids = brute_force.column(odd_dir, "experiments", "experiment_id")
+    numbers, batches = brute_force.column(odd_dir, "ingest_log", "ingest_id"), brute_force.waiting(odd_dir)
+    expected = {}
+    for key, batch, outcome, number in list(brute_force.ingest(batches, genes, ids, numbers)):
+        expected[key] = (key, outcome, None, number, number and batch.counts()[1])
+        if number:
+            ids.update(batches.pop(key).ids)
+            numbers.add(number)
+    for rename in run_sql(odd_dir, statement("file_rename_plan")).to_pylist():
+        if rename["new_file_name"] and rename["batch_id"] in batches:
+            files = batches[rename["batch_id"]].files
+            files[rename["new_file_name"][:-4]] += files.pop(rename["file_name"][:-4], [])
+    for key, batch, outcome, number in brute_force.ingest(batches, genes, ids, numbers):
+        expected[key] = (*expected[key][:2], outcome, number, number and batch.counts()[1])
+    assert any(row[2] == "accepted" for row in expected.values())
+    assert_same_rows(loading.retry_rejected_batches(spark, odd_dir), expected.values())
+
+
 def test_ingest_needs_a_store(spark, tmp_path):
     with pytest.raises(StoreError, match="genes"):
         ingest_folder(Store(spark, str(tmp_path / "nowhere")), write_folder(tmp_path / "batch", BATCH), TODAY)

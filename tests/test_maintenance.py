@@ -1,22 +1,30 @@
 """What repair, corrections, export and triage write, beyond the rows that their queries return."""
 
-from datetime import date
+import shutil
+from collections import defaultdict
+from datetime import UTC, date, datetime
 
 import pytest
 
+from batchgate.operators.merging import preview_merges
 from batchgate.operators.staging import in_results_files
 from batchgate.operators.validation import check_batches
 from batchgate.plans.audit import audit_store
+from batchgate.plans.compact import compact
 from batchgate.plans.corrections import merge_corrections
 from batchgate.plans.export import export_store
-from batchgate.plans.ingest import ingest_folders, ingest_waiting
+from batchgate.plans.ingest import ingest_folders, ingest_waiting, retry_rejected
+from batchgate.plans.rebuild import rebuild_store
 from batchgate.plans.repair import repair_store
 from batchgate.plans.triage import quarantine_rows, salvage_experiments
-from batchgate.queries.rehearsal import scratch_store
-from batchgate.sources.store import Store
+from batchgate.queries.rehearsal import RUN_DATE, scratch_store
+from batchgate.sources.store import Store, StoreError
 from batchgate.sources.tables import Tables
+from tests import brute_force
 from tests.brute_force import fold
-from tests.helpers import assert_same_rows, bag, read_folder
+from tests.helpers import assert_same_rows, bag, manifest_row, read_folder, read_table, write_tables
+
+WAITING_TABLES = ("batches", "manifest_rows", "result_rows")
 
 
 @pytest.fixture
@@ -33,6 +41,9 @@ def test_repair_loses_no_row_and_leaves_nothing_to_repair(tables, tmp_path):
         losers = bag(repaired[f"merged_{name}"])
         assert losers and losers <= bag(tables[name])
         assert repaired[name].count() + losers.total() == tables[name].count()
+    preview = preview_merges(tables["experiments"], tables["de_results"])
+    removed = repaired["merged_experiments"].select("experiment_id")
+    assert_same_rows(preview.where("loses_experiment").select("experiment_id"), removed)
     folded_log = [(*counts, ids and fold(ids)) for *counts, ids in bag(tables["ingest_log"])]
     assert_same_rows(repaired["ingest_log"], folded_log)
 
@@ -42,8 +53,96 @@ def test_repair_loses_no_row_and_leaves_nothing_to_repair(tables, tmp_path):
     assert all(bag(again[name]) == bag(repaired[name]) for name in repaired.schemas)
 
 
+def test_the_preview_shows_a_merge_of_ids_without_results(spark, tmp_path):
+    spellings = ["aΔ", "a\N{INCREMENT}"]
+    tables = Tables(spark, write_tables(tmp_path, experiments=[{"experiment_id": name} for name in spellings]))
+    expected = [(name, "aΔ", 0, 0, 0, name != "aΔ") for name in spellings]
+    assert_same_rows(preview_merges(tables["experiments"], tables["de_results"]), expected)
+
+
+@pytest.mark.parametrize("key", ["gene_id", "experiment_id"])
+def test_a_partitioned_table_is_corrected_and_repaired_like_a_flat_one(spark, tables, tmp_path, key):
+    # Folder names can hold neither an empty value nor a very long one.
+    results = tables["de_results"].where("length(experiment_id) BETWEEN 1 AND 50")
+    found = []
+    for layout in ([], [key]):
+        folder = shutil.copytree(tables.folder, tmp_path / f"by {layout}", ignore=shutil.ignore_patterns("de_*"))
+        results.write.partitionBy(layout).parquet(f"{folder}/de_results.parquet")
+        store = scratch_store(Tables(spark, str(folder)))
+        repair_store(store)
+        found.append(merge_corrections(store, *(tables[name] for name in WAITING_TABLES))["de_results"])
+    assert_same_rows(*found)
+
+
+def test_adopting_needs_every_table_and_column(spark, tables, tmp_path):
+    folder = shutil.copytree(tables.folder, tmp_path / "tables", ignore=shutil.ignore_patterns("de_*"))
+    with pytest.raises(StoreError, match="no Parquet table at .*de_results"):
+        scratch_store(Tables(spark, str(folder)))
+    Tables(spark, str(folder)).write({"de_results": tables["de_results"].drop("gene_id")})
+    with pytest.raises(StoreError, match="lacks the columns gene_id"):
+        scratch_store(Tables(spark, str(folder)))
+
+
+def test_an_older_correction_never_overwrites_a_newer_one(spark, tmp_path):
+    sent = [(2, "g1"), (1, "g1"), (1, "g2")]
+    folder = write_tables(
+        tmp_path,
+        genes=[{"gene_id": "g1"}, {"gene_id": "g2"}],
+        experiments=[{"experiment_id": "e"}],
+        batches=[{"batch_id": -month, "received_at": datetime(2024, month, 1, tzinfo=UTC)} for month in (1, 2)],
+        manifest_rows=[manifest_row("e") | {"batch_id": -month} for month in (1, 2)],
+        result_rows=[{"batch_id": -n, "file_name": "e.csv", "gene_id": gene, "log2fc": str(n)} for n, gene in sent],
+    )
+    store, (batches, *cells) = scratch_store(Tables(spark, folder)), (Tables(spark, folder)[n] for n in WAITING_TABLES)
+    for month in (2, 1):
+        merged = merge_corrections(store, batches.where(f"month(received_at) = {month}"), *cells)
+    assert_same_rows(merged["de_results"].select("gene_id", "log2fc"), [("g1", 2.0), ("g2", 1.0)])
+
+
+def test_compaction_keeps_every_row_in_fewer_files_and_spares_large_ones(spark, tables):
+    store = scratch_store(tables)
+    for _ in range(3):
+        before = store.publish(store.snapshot(), append={"de_results": tables["de_results"].repartition(2)})
+    store.stage({"de_results": tables["de_results"]})
+    assert compact(store, file_bytes=100).where("files_after != files_before").isEmpty()
+    assert (store.snapshot(), len(store.unused_folders())) == (before, 1)
+
+    n_rows = 4 * tables["de_results"].count()
+    assert_same_rows(compact(store).where("files_after != files_before"), [("de_results", n_rows, 7, n_rows, 1)])
+    assert_same_rows(store.snapshot()["de_results"], before["de_results"])
+    assert len(store.unused_folders()) == 4
+
+
+def test_rebuilding_accounts_for_every_experiment(spark, tables, tmp_path):
+    traced = rebuild_store(scratch_store(tables), str(tmp_path / "export"), Store(spark, str(tmp_path / "new")))
+    exported = sorted((tmp_path / "export" / "batches").iterdir(), key=lambda path: (len(path.name), path.name))
+    batches = {path.name: brute_force.read_batch(read_folder(path)) for path in exported}
+    genes, expected = brute_force.column(tables.folder, "genes", "gene_id"), {}
+    for _, batch, outcome, ingest_id in brute_force.ingest(batches, genes):
+        for row in batch.manifest:
+            name = row["experiment_id"]
+            alike = [other for other in batch.ids if brute_force.match_key(other) == brute_force.match_key(name)]
+            own_faults = set(brute_force.Batch([row], {name: batch.files[name]}).broken_rules(genes, set()))
+            at_fault = len(alike) > 1 if outcome == "ambiguous_id" else outcome in own_faults
+            restored = ("restored", False, ingest_id, len(batch.kept(name)))
+            expected[name] = restored if ingest_id else (outcome, at_fault, None, 0)
+
+    old_ids, n_results = {}, defaultdict(int, tables["de_results"].groupBy("experiment_id").count().collect())
+    for entry in sorted(read_table(tables.folder, "ingest_log"), key=lambda entry: entry["ingest_id"]):
+        if entry["experiment_ids"] is not None:
+            old_ids |= dict.fromkeys(entry["experiment_ids"].split(";"), entry["ingest_id"])
+    assert_same_rows(
+        traced,
+        [
+            (name, old_ids.get(name), *fate, n_results[name], n_after)
+            for name in brute_force.column(tables.folder, "experiments", "experiment_id")
+            for *fate, n_after in [expected.get(name, ("not_exported", True, None, 0))]
+        ],
+    )
+
+
 def test_merging_corrections_twice_changes_nothing(tables):
-    store, waiting = scratch_store(tables), [tables[name] for name in ("batches", "manifest_rows", "result_rows")]
+    store, waiting = scratch_store(tables), [tables[name] for name in WAITING_TABLES]
     once, twice = merge_corrections(store, *waiting), merge_corrections(store, *waiting)
     assert_same_rows(twice["de_results"], once["de_results"])
     reasons = {row.reason for row in twice["unusable_corrections"].collect()}
@@ -77,11 +176,22 @@ def test_each_row_is_either_quarantined_or_fit_to_store(tables, tmp_path):
     assert passed.where("log2fc IS NULL OR isnan(log2fc)").isEmpty()
 
 
-def test_salvaged_experiments_break_no_rule_and_no_row_is_lost(spark, tables, tmp_path):
+def test_salvage_loses_no_row_and_what_it_saves_loads_after_a_backlog_run(spark, tables, tmp_path):
     known = tables["genes"], tables["experiments"]
-    salvage_experiments(tables["manifest_rows"], tables["result_rows"], *known, str(tmp_path))
+    salvage_experiments(*(tables[name] for name in WAITING_TABLES), *known, str(tmp_path))
     sound, held_back = Tables(spark, f"{tmp_path}/sound"), Tables(spark, f"{tmp_path}/held_back")
     for name in ("manifest_rows", "result_rows"):
         assert not sound[name].isEmpty()
         assert bag(sound[name]) + bag(held_back[name]) == bag(tables[name])
     assert check_batches(sound["manifest_rows"], sound["result_rows"], *known).offences.isEmpty()
+
+    store = scratch_store(tables)
+    first = ingest_waiting(store, *(tables[name] for name in WAITING_TABLES), RUN_DATE)
+    retry = retry_rejected(store, *(sound[name] for name in WAITING_TABLES), RUN_DATE)
+    stored_ids = {row.experiment_id for row in first.after["experiments"].collect()}
+    genes = brute_force.column(tables.folder, "genes", "gene_id")
+    loaded = brute_force.ingest(brute_force.waiting(sound.folder), genes, stored_ids)
+    saved = [(name,) for _, batch, _, ingest_id in loaded if ingest_id for name in batch.ids]
+    assert saved
+    assert_same_rows(retry["experiments"].select("experiment_id"), saved)
+    assert retry["ingest_log"].where("n_experiments = 0").isEmpty()

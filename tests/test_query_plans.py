@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from batchgate.queries import loading, names, plausibility, store
+from batchgate.operators.screening import screen_rows
+from batchgate.plans import ingest
+from batchgate.queries import loading, names, plausibility, store, validation
 from batchgate.session import session_settings
 
 # Each query with the columns that it may read from its table of results.
@@ -30,3 +33,53 @@ def test_results_are_scanned_once_pruned_and_never_broadcast(spark, sample_dir,
     assert [columns for columns in scans if "log2fc" in columns] == [COLUMNS_READ[query]]
     # The results are the left side of every join.
     assert not re.search("BuildLeft|CartesianProduct|NestedLoop|EvalPython", plan)
+
+
+def nodes(plan):
+    plan = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    children = plan.children()
+    return [plan, *(node for place in range(children.size()) for node in nodes(children.apply(place)))]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The plan nodes of every table that is written during the test."""
+    found, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        found.extend(nodes(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return found
+
+
+@pytest.mark.parametrize("query", [loading.ingest_backlog, validation.canonicalization_impact])
+def test_result_rows_are_never_shuffled_by_batch_alone(spark, odd_dir, written, monkeypatch, query):
+    monkeypatch.setattr(ingest, "BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query(spark, odd_dir)
+    exchanges = (node for node in written if node.nodeName() == "Exchange")
+    keys = [str(node.outputPartitioning()) for node in exchanges if "log2fc" in node.schema().fieldNames()]
+    assert keys
+    assert all("file_name" in key or "experiment_id" in key for key in keys)
+
+
+def test_quarantine_reads_the_rows_once_to_count_and_once_to_screen(spark, odd_dir, written):
+    validation.quarantine_result_rows(spark, odd_dir)
+    scans = (node.relation().inputFiles() for node in written if node.nodeName().startswith("Scan parquet"))
+    assert sum(any(file.endswith("result_rows.parquet") for file in files) for files in scans) == 2
+
+
+def test_many_bad_pairs_in_a_small_file_are_not_broadcast_under_default_settings(spark):
+    rows = spark.range(300_000).selectExpr(
+        "id % 2 AS batch_id",
+        "'e' || (id div 1000) AS experiment_id",
+        "'unknown' || (id % 1000) AS gene_id",
+        "'1' AS log2fc",
+        "'1' AS stat_value",
+        "true AS in_manifest",
+    )
+    with session_settings(spark, {"spark.sql.sources.fileCompressionFactor": "1"}):
+        screened = screen_rows(rows, spark.createDataFrame([("g1",)], "gene_id string"))
+        assert "Broadcast" not in screened._jdf.queryExecution().executedPlan().toString()

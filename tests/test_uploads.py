@@ -22,6 +22,7 @@ QUERIES = [
     uploads.canonicalize_batch_folders,
     uploads.ingest_batch_folders,
     uploads.canonicalize_then_ingest,
+    uploads.write_intake_reports,
 ]
 
 
@@ -110,11 +111,19 @@ def test_upload_violations(answer, tables_dir):
     found = defaultdict(set)
     for key, rule, offender, _ in bag(answer("upload_violations")):
         found[key].add((rule, offender))
-    for key, batch, _, ingest_id in load_one_by_one(tables_dir, batches_of(tables_dir)):
-        if batch.faults:
-            assert {offender for _, offender in found[key]} == {f"{path} ({why})" for path, why in batch.faults.items()}
-        else:
-            assert {rule for rule, _ in found[key]} == set(batch.broken_rules(genes, stored_ids))
+    for key, batch, outcome, ingest_id in load_one_by_one(tables_dir, batches_of(tables_dir)):
+        rules = set(batch.broken_rules(genes, stored_ids))
+        folder_fault = batch.faults.get("results/")
+        read = [name for name in batch.ids if f"results/{name}.csv" not in batch.faults]
+        if "experiments.csv" in batch.faults:
+            rules.discard("orphan_file")
+        if folder_fault == "no_results_files" or all(batch.files.get(name) for name in read):
+            rules.discard("no_results")
+        if folder_fault or all(map(batch.kept, read)):
+            rules.discard("no_usable_rows")
+        assert {rule for rule, _ in found[key]} == rules
+        assert outcome in {"accepted", *rules}
+        assert {offender for _, offender in found[key]} >= {f"{path} ({why})" for path, why in batch.faults.items()}
         stored_ids.update(batch.ids if ingest_id else ())
 
 
@@ -135,11 +144,34 @@ def test_ingest_batch_folders(answer, tables_dir):
     assert_same_rows(answer("ingest_batch_folders"), expected)
 
 
-def test_canonicalize_then_ingest(answer, tables_dir):
-    cleaned = {
+def cleaned_batches(tables_dir):
+    return {
         key: read_batch({new_path: content for _, new_path, _, _, content in brute_force.clean_folder(files)})
         for key, files in brute_force.uploads(tables_dir).items()
     }
+
+
+def test_write_intake_reports(answer, tables_dir):
+    expected, rejected, files = [], set(), brute_force.uploads(tables_dir)
+    for key, batch, outcome, ingest_id in load_one_by_one(tables_dir, cleaned_batches(tables_dir)):
+        expected.append((key, "outcome", outcome, batch.counts()[1] if ingest_id else 0, None, None))
+        rejected |= set() if ingest_id else {key}
+        for path, new_path, clash, n_replaced, _ in brute_force.clean_folder(files[key]):
+            sections = {"cleaned": n_replaced or new_path != path, "name_clash": clash}
+            expected += [(key, section, path, n_replaced, None, None) for section in sections if sections[section]]
+        if outcome in ("accepted", "no_results", "no_usable_rows", "duplicate_pair", "unknown_gene"):
+            for name, rows in batch.files.items():
+                no_gene = sum(text(row.get("gene_id")) is None for row in rows)
+                no_log2fc = sum(not brute_force.is_complete(row | {"gene_id": "g"}) for row in rows)
+                if n_dropped := len(rows) - len(batch.kept(name)):
+                    expected.append((key, "dropped", name, n_dropped, no_gene, no_log2fc))
+    found = list(bag(answer("write_intake_reports")).elements())
+    assert_same_rows([row for row in found if row[1] != "offender"], expected)
+    assert {row[0] for row in found if row[1] == "offender"} == rejected
+
+
+def test_canonicalize_then_ingest(answer, tables_dir):
+    cleaned = cleaned_batches(tables_dir)
     expected = [
         (
             row["experiment_id"],
