@@ -48,8 +48,8 @@ class Mixer:
         """Draw a mix. ``weigh`` gets the values of ``source`` by code point, null last, and returns their weights.
 
         A null source is a source like any other, and documents without words are never taken. Rows without
-        an id are ignored, and rows that share one are a single document. Weights are set on the driver,
-        so more than ``MAX_SOURCES`` sources are refused.
+        an id are ignored, and rows that share one are a single document. One row per source is
+        collected, so more than ``MAX_SOURCES`` sources are refused.
         """
         spark, docs = docs.sparkSession, one_per_id(docs)
         sizes = docs.select("doc_id", F.col("source").cast("string"), count_words(F.col("text")).alias("size"))

@@ -48,7 +48,7 @@ def sum_values(texts: DataFrame, keys_of: KeysOf, table: DataFrame, broadcast_ke
     """Per ``doc_id`` its ``n_keys``, how many of them the table has (``n_found``), and the ``total`` of their values.
 
     ``table`` has one row per ``key`` with a ``value`` and its frequency ``n``, and is read three times. At most
-    ``broadcast_keys`` rows, of 16 bytes each, go through the driver; the result does not depend on that number.
+    ``broadcast_keys`` rows of three numbers are collected; the result does not depend on that number.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(_most_frequent(table, broadcast_keys))
 

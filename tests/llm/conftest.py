@@ -1,5 +1,7 @@
 """Folders of documents for the corpus queries."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,3 +31,9 @@ def corpus_dir(request):
 def texts(corpus_dir):
     documents = pq.read_table(f"{corpus_dir}/documents.parquet").to_pydict()
     return dict(zip(documents["doc_id"], documents["text"], strict=True))
+
+
+@pytest.fixture
+def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files")

@@ -64,7 +64,7 @@ def test_without_steps_the_incumbent_stands():
     assert (len(pack_sizes(counts, 0)), len(pack_sizes(counts, 10**5))) == (1167, 1000)
 
 
-def test_query(spark, corpus_dir, texts):
+def test_query(spark, corpus_dir, texts, tokenizer_dir):
     rows = queries.sequence_packing(spark, corpus_dir).collect()
     assert sorted((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in rows) == [
         (*place, len(ids), zlib.crc32(as_bytes(ids)))
@@ -74,7 +74,7 @@ def test_query(spark, corpus_dir, texts):
     assert count_sequences(rows, 1024) <= len(best_fit(counts_of([row.length for row in rows], 1024)))
 
 
-def test_every_row_is_packed_in_many_groups(spark):
+def test_every_row_is_packed_in_many_groups(spark, tokenizer_dir):
     rows, path = with_stray_rows(corpus(seed=6)), tokenizer_file(BYTE_BPE)
     pieces = cut_into_pieces(frame(spark, rows), Encoder(spark, path, end_id=2), capacity=64)
     packed = pack(pieces.withColumn("row", pieces["piece"]), capacity=64, pieces_per_group=200).collect()

@@ -10,6 +10,8 @@ from batchgate.llm import queries
 from tests.llm import test_mixing, test_near_dedup, test_packing, test_repetition
 from tests.llm.corpora import corpus, frame, with_stray_rows, words
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 QUERIES = [item for item in vars(queries).values() if inspect.isfunction(item) and item.__module__ == queries.__name__]
 
 
