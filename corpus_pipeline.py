@@ -58,10 +58,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table of a folder; each is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
+    written = None
     for name, stage in STAGES:
-        docs = spread_if_small(staged(stage(spark, docs, sf_dir), name))
-    return docs
+        docs = read_documents(spark, sf_dir) if written is None else spread_if_small(written)
+        written = staged(stage(spark, docs, sf_dir), name)
+    return written
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
