@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchgate.schema import JOURNAL_SCHEMAS, STORE_SCHEMAS
+from batchgate.session import concurrently
 from batchgate.sources.locations import Location
 from batchgate.sources.tables import Tables, literal_path, read_parquet
 
@@ -108,6 +109,15 @@ class Snapshot:
         return reduce(DataFrame.union, (part.select(*schema.names, *metadata) for part in parts))
 
 
+def _require_table(spark: SparkSession, name: str, path: str) -> None:
+    try:
+        found = {column.lower() for column in spark.read.parquet(literal_path(path)).columns}
+    except AnalysisException as error:
+        raise StoreError(f"There is no Parquet table at {path}") from error
+    if absent := set(StructType.fromDDL(STORE_SCHEMAS[name]).names) - found - _OPTIONAL_COLUMNS:
+        raise StoreError(f"{path} lacks the columns {', '.join(sorted(absent))}")
+
+
 def _with_parents(path: str) -> list[str]:
     steps = path.split("/")
     return ["/".join(steps[: depth + 1]) for depth in range(len(steps))]
@@ -137,13 +147,7 @@ class Store:
         """Start a store from existing tables, partitioned or not. They are read in place, and never changed."""
         empty = self._empty_tables()
         adopted = {name: str(Location(self.spark, tables.path(name))) for name in STORE_SCHEMAS}
-        for name, path in adopted.items():
-            try:
-                found = {column.lower() for column in self.spark.read.parquet(literal_path(path)).columns}
-            except AnalysisException as error:
-                raise StoreError(f"There is no Parquet table at {path}") from error
-            if absent := set(StructType.fromJson(empty.schemas[name]).names) - found - _OPTIONAL_COLUMNS:
-                raise StoreError(f"{path} lacks the columns {', '.join(sorted(absent))}")
+        concurrently(self.spark, *(partial(_require_table, self.spark, *table) for table in adopted.items()))
         paths = {**empty.paths, **{name: [path] for name, path in adopted.items()}}
         return self._commit(Snapshot(self, empty.version + 1, empty.schemas, paths, adopted))
 

@@ -107,16 +107,17 @@ class Batch:
     def broken_rules(self, genes, stored_ids):
         ids = self.ids
         pairs = Counter((name, row["gene_id"]) for name in set(ids) for row in self.kept(name))
+        unreadable = {path for path, fault in self.faults.items() if fault not in ("no_manifest", "no_results_files")}
         broken = {
-            "bad_layout": {"no_manifest", "no_results_files"} & set(self.faults.values()),
-            "bad_manifest_file": "experiments.csv" in self.faults,
+            "bad_layout": set(self.faults) - unreadable,
+            "bad_manifest_file": "experiments.csv" in unreadable,
             "bad_date": any(day(row["date_added"]) is None for row in self.manifest),
             "missing_required": any(row[column] in MISSING for row in self.manifest for column in REQUIRED_COLUMNS),
             "duplicate_id": len(set(ids)) < len(ids),
             "semicolon_in_id": any(";" in name for name in ids),
             "already_stored": stored_ids & set(ids),
             "ambiguous_id": len(set(map(match_key, ids))) < len(set(ids)),
-            "bad_results_file": self.faults,
+            "bad_results_file": unreadable - {"experiments.csv"},
             "bad_number": any(is_unreadable(row) for rows in self.files.values() for row in rows),
             "orphan_file": any(rows and name not in ids for name, rows in self.files.items()),
             "no_results": not all(self.files.get(name) for name in ids),
