@@ -147,6 +147,15 @@ class Mix:
             "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
         )
 
+    def blocks(self) -> DataFrame:
+        """Per ``shard`` and ``slot`` the ``parts`` of its block in order, each a ``doc_id`` and a ``text``."""
+        runs = self.segments.select("doc_id", F.struct("start", "length", "shard", "slot", "offset").alias("run"))
+        parts = self._with_texts(self.docs.select("doc_id", "text"), runs, "part").select("doc_id", "part.*")
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        return parts.groupBy("shard", "slot").agg(
+            F.transform(in_order, lambda part: part.dropFields("offset")).alias("parts")
+        )
+
     def documents(self) -> DataFrame:
         """The mix as rows of the input, one for each unbroken run of a document's words in each pass.
 
@@ -160,27 +169,32 @@ class Mix:
             .withColumn("skipped", words_skipped)
             .groupBy("doc_id", "pass", "skipped")
             .agg(F.struct(F.min("start").alias("start"), F.sum("length").alias("length")).alias("run"))
-            .groupBy("doc_id")
-            .agg(F.collect_list("run").alias("runs"))
-            .join(self.sizes, "doc_id")
         )
-        taken, text = unused_name(self.docs, "taken"), F.col("text")
-        runs = runs.select("doc_id", F.struct("runs", "size").alias(taken))
+        part = unused_name(self.docs, "part")
+        mixed = self._with_texts(self.docs, runs, part).withColumn("text", F.col(part)["text"])
+        return with_columns_of(self.docs, mixed)
+
+    def _with_texts(self, docs: DataFrame, runs: DataFrame, name: str) -> DataFrame:
+        """A row of ``docs`` for each ``run`` of words, given with its ``text`` in the named column.
+
+        A document meets all its runs at once, so it is split into words once at most.
+        """
+        runs = runs.groupBy("doc_id").agg(F.collect_list("run").alias("runs")).join(self.sizes, "doc_id")
+        runs = runs.select("doc_id", F.struct("runs", "size").alias(name))
+        taken, text = F.col(name), F.col("text")
 
         def is_whole(run: Column) -> Column:
-            return run["length"] == F.col(taken)["size"]
+            return run["length"] == taken["size"]
 
         def excerpts(words: Column) -> Column:
             def excerpt(run: Column) -> Column:
-                chosen = F.slice(words, run["start"].cast("int") + 1, run["length"].cast("int"))
-                return F.when(is_whole(run), text).otherwise(strip_blanks(F.array_join(chosen, "")))
+                chosen = F.array_join(F.slice(words, run["start"].cast("int") + 1, run["length"].cast("int")), "")
+                return run.withField("text", F.when(is_whole(run), text).otherwise(strip_blanks(chosen)))
 
-            return F.transform(F.col(taken)["runs"], excerpt)
+            return F.transform(taken["runs"], excerpt)
 
-        is_cut = ~F.forall(F.col(taken)["runs"], is_whole)
-        words = F.when(is_cut, F.regexp_extract_all(text, F.lit(f"{WORD}{BLANK}*"), 0))
-        mixed = self.docs.join(runs.hint("merge"), "doc_id").withColumn("text", F.explode(let(words, excerpts)))
-        return with_columns_of(self.docs, mixed)
+        words = F.when(~F.forall(taken["runs"], is_whole), F.regexp_extract_all(text, F.lit(f"{WORD}{BLANK}*"), 0))
+        return docs.join(runs.hint("merge"), "doc_id").withColumn(name, F.explode(let(words, excerpts)))
 
 
 def weights_by_name(weights: Mapping[Source, float]) -> Callable[[Sequence[Source]], list[float]]:

@@ -12,7 +12,7 @@ SCHEMA = pa.schema(
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
     "anchor", "bucket", "count", "dropped", "Dropped_", "group", "key", "label", "length", "measures", "n", "offset",
-    "place", "position", "row", "size", "start", "taken", "kept", "a.b c",
+    "part", "place", "position", "row", "size", "start", "taken", "kept", "a.b c",
 )
 
 ODD_TEXTS = (

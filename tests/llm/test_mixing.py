@@ -86,6 +86,17 @@ def test_rows_of_the_mix_are_the_words_taken_whatever_the_partitions(spark):
     assert found == expected
 
 
+def test_blocks_hold_the_words_of_their_segments(spark):
+    texts, expected = corpus(seed=8), defaultdict(list)
+    mix = Mixer(block_words=64, blocks_per_shard=50).mix(frame(spark, texts), weights_in_turn(1, 2, 3))
+    for row in sorted(mix.segments.collect(), key=lambda row: row.offset):
+        expected[row.shard, row.slot].append((row.doc_id, words(texts[row.doc_id])[row.start : row.start + row.length]))
+    assert expected == {
+        (shard, slot): [(part.doc_id, words(part.text)) for part in parts]
+        for shard, slot, parts in mix.blocks().collect()
+    }
+
+
 def test_a_corpus_without_words(spark):
     mix = Mixer().mix(frame(spark, {1: None, 2: " "}), weights_in_turn(1))
     assert_same_rows(mix.report().drop("source"), [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)])
