@@ -10,7 +10,8 @@ group (they have the same *label*) are never compared, and no list of pairs is e
 3. A large group spans many homes. While a bucket is crowded with its parts, delegates of the parts are
    compared, which shrinks their number by the size of a home each time.
 4. The pairs that are left, with a common bucket but different homes and labels, are all screened by
-   signature, in tiles, and confirmed once per pair of homes. Nothing is capped.
+   signature, in tiles. One document of each likely pair then visits the other's home, once however many
+   partners it has there, and is compared with them. Nothing is capped.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
@@ -27,9 +28,9 @@ from batchgate.llm.arrays import Texts
 from batchgate.llm.documents import one_per_id, staged, texts_by_id, with_columns_of
 from batchgate.llm.minhash import MinHash
 from batchgate.operators.components import with_component
-from batchgate.operators.joins import lookup, with_group_totals
+from batchgate.operators.joins import lookup, union_all, with_group_totals
 
-_SHINGLES_PER_MEMBER = 8192
+_BYTES_PER_MEMBER = 64 << 10
 _HOMES_PER_TILE = 2
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
@@ -52,8 +53,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), home_size: in
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = staged(lookup(banded, shared.drop("n"), ["bucket"]), "buckets")
     pivots = members.groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
-    candidates = pivots.join(sketches.select("doc_id", "n_shingles", "signature").hint("merge"), "doc_id")
-    candidates = staged(candidates.hint("merge").join(texts, "doc_id"), "candidates")
+    candidates = pivots.join(sketches.select("doc_id", "signature").hint("merge"), "doc_id")
+    candidates = candidates.hint("merge").join(texts, "doc_id").withColumn("n_bytes", F.octet_length("text"))
+    candidates = staged(candidates, "candidates")
 
     labels = _Linker(minhash, home_size, members.drop("pivot"), candidates).labels()
     labelled = twins.join(labels.select(F.col("doc_id").alias("first"), "label").hint("merge"), "first", "left")
@@ -81,8 +83,8 @@ class _Linker:
 
     def labels(self) -> DataFrame:
         """``doc_id``, ``home`` and the final ``label`` of every candidate."""
-        homes = self._dealt(self._candidates, "pivot").withColumn("label", F.col("doc_id"))
-        nodes = staged(self._link(homes).toDF("doc_id", "home", "label"), "labels")
+        homes = self._dealt(self._candidates.select("pivot", "doc_id", F.col("doc_id").alias("label")), "pivot")
+        nodes = staged(self._link(homes, side="label").toDF("doc_id", "home", "label"), "labels")
         while True:
             entries = self._members.join(nodes.hint("merge"), "doc_id")
             parts = staged(self._parts(entries), "bucket-parts")
@@ -91,32 +93,38 @@ class _Linker:
             if crowded.isEmpty():
                 break
             delegates = parts.where("n > 1").join(crowded, "bucket", "left_semi").select("bucket", "doc_id", "label")
-            merged = self._merged(nodes, self._dealt(delegates.join(self._candidates, "doc_id"), "bucket"))
+            merged = self._merged(nodes, self._link(self._dealt(delegates, "bucket"), side="label"))
             if merged is nodes:
                 break
             nodes = merged
         if buckets.isEmpty():
             return nodes
-        return self._merged(nodes, self._suspects(entries, buckets).join(self._candidates.hint("merge"), "doc_id"))
+        guests = staged(self._dealt(staged(self._visits(entries, buckets), "visits"), "home"), "guests")
+        hosts = lookup(nodes, guests.select("home", "group").distinct(), ["home"])
+        meetings = union_all(guests.withColumn("is_guest", F.lit(True)), hosts.withColumn("is_guest", F.lit(False)))
+        return self._merged(nodes, self._link(meetings, side="is_guest"))
 
     def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``group``, which splits the rows of a key into bounded groups. A long text counts as several."""
-        load = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER))
+        rows = rows.join(self._candidates.select("doc_id", "n_bytes").hint("merge"), "doc_id")
+        load = F.sum(F.ceil(F.col("n_bytes") / _BYTES_PER_MEMBER))
         sized = with_group_totals(rows, [key], n_groups=F.ceil(load / self._home_size))
         return sized.withColumn("group", F.xxhash64(key, F.pmod(F.xxhash64(key, "doc_id"), "n_groups")))
 
-    def _link(self, grouped: DataFrame) -> DataFrame:
-        """Each row's ``label``, its ``group``, and the least label that it is linked with there."""
+    def _link(self, grouped: DataFrame, side: str) -> DataFrame:
+        """Each row's ``label``, its ``group``, and the least label there that links between sides lead it to."""
         minhash = self._minhash
         return (
-            grouped.select("group", "label", "signature", "text")
+            grouped.select("group", "doc_id", "label", F.col(side).alias("side"))
+            .join(self._candidates.select("doc_id", "signature", "text").hint("merge"), "doc_id")
             .groupBy("group")
             .applyInArrow(lambda group: _link_group(minhash, group), "label long, group long, least long")
         )
 
-    def _merged(self, nodes: DataFrame, grouped: DataFrame) -> DataFrame:
-        """The nodes with one label for all that the groups link; the very same table if they link nothing."""
-        links = staged(self._link(grouped).where("label != least").select("label", "least").distinct(), "links")
+    @staticmethod
+    def _merged(nodes: DataFrame, linked: DataFrame) -> DataFrame:
+        """The nodes with one label for all that are linked; the very same table if none are."""
+        links = staged(linked.where("label != least").select("label", "least").distinct(), "links")
         if links.isEmpty():
             return nodes
         stars = links.select(F.explode(F.array("label", "least")).alias("label"), "least")
@@ -145,8 +153,8 @@ class _Linker:
         )
         return buckets.where("spans_homes AND n_others > 0").drop("spans_homes")
 
-    def _suspects(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
-        """The documents that may have a new link into another home, with a ``group`` for that pair of homes.
+    def _visits(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``label`` of documents that may have a new link into some other ``home``.
 
         A bucket is cut into blocks, the main label's last, and a tile is a pair of blocks that are not
         both the main label's. So a large group with a few outsiders costs in proportion to its size.
@@ -160,17 +168,14 @@ class _Linker:
         tiled = (
             entries.join(buckets.hint("merge"), "bucket")
             .join(signatures, "doc_id")
-            .select("bucket", "doc_id", "home", "label", "signature", block.alias("block"), F.explode(partners))
-            .withColumn("tile", _unordered_pair("block", "col"))
+            .withColumns({"is_main": is_main, "block": block})
+            .select("bucket", "doc_id", "home", "label", "signature", "is_main", "block", F.explode(partners))
+            .withColumn("tile", F.xxhash64(F.least("block", "col"), F.greatest("block", "col")))
         )
-        screened = tiled.groupBy("bucket", "tile").applyInArrow(
-            lambda tile: _screen_tile(minhash, tile), "doc_id long, label long, home long, other_home long"
+        visits = tiled.groupBy("bucket", "tile").applyInArrow(
+            lambda tile: _screen_tile(minhash, tile), "doc_id long, label long, home long"
         )
-        return screened.select("doc_id", "label", _unordered_pair("home", "other_home").alias("group")).distinct()
-
-
-def _unordered_pair(a: str, b: str) -> Column:
-    return F.xxhash64(F.least(a, b), F.greatest(a, b))
+        return visits.distinct()
 
 
 def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,22 +198,23 @@ def _signatures(table: pa.Table) -> np.ndarray:
 
 
 def _screen_tile(minhash: MinHash, tile: pa.Table) -> pa.Table:
-    """Each member once for every other home in which the tile has a likely near copy with another label."""
-    homes, labels, blocks = (tile[name].to_numpy() for name in ("home", "label", "block"))
+    """The visits that settle a tile's likely pairs. The main label stays at home, and else the lesser home does."""
+    homes, labels, blocks, is_main = (tile[name].to_numpy() for name in ("home", "label", "block", "is_main"))
     left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
     signatures = _signatures(tile)
     ours, theirs = np.nonzero(minhash.estimates(signatures[left], signatures[right]) >= minhash.least_estimate)
-    rows, partners = np.append(left[ours], right[theirs]), np.append(right[theirs], left[ours])
-    is_new = (homes[rows] != homes[partners]) & (labels[rows] != labels[partners])
+    guests, hosts = np.append(left[ours], right[theirs]), np.append(right[theirs], left[ours])
+    is_new = (homes[guests] != homes[hosts]) & (labels[guests] != labels[hosts])
+    travels = is_new & ~is_main[guests] & (is_main[hosts] | (homes[guests] > homes[hosts]))
     distinct_homes, home_numbers = np.unique(homes, return_inverse=True)
-    rows, other_homes = np.divmod(np.unique(rows[is_new] * len(tile) + home_numbers[partners[is_new]]), len(tile))
-    suspects = tile.select(["doc_id", "label", "home"]).take(rows)
-    return suspects.append_column("other_home", pa.array(distinct_homes[other_homes]))
+    guests, visited = np.divmod(np.unique(guests[travels] * len(tile) + home_numbers[hosts[travels]]), len(tile))
+    return tile.select(["doc_id", "label"]).take(guests).append_column("home", pa.array(distinct_homes[visited]))
 
 
 def _link_group(minhash: MinHash, group: pa.Table) -> pa.Table:
-    least, signatures = group["label"].to_numpy().copy(), _signatures(group)
-    likely = np.triu(minhash.estimates(signatures, signatures) >= minhash.least_estimate, 1)
+    least, sides, signatures = group["label"].to_numpy().copy(), group["side"].to_numpy(), _signatures(group)
+    likely = (minhash.estimates(signatures, signatures) >= minhash.least_estimate) & (sides[:, None] != sides)
+    likely = np.triu(likely, 1)
     if likely.any():
         parts = arrays.slices(group.to_batches())
         sets = [shingles for part in parts for shingles in minhash.shingle_sets(part["text"])]
