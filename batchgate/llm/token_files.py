@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from batchgate.llm import arrays, stream_vbyte
 from batchgate.llm.documents import staged, texts_by_id
 from batchgate.llm.tokenizing import ID, Encoder, ids_column, ids_of
-from batchgate.sources.files import Directory, write_files
+from batchgate.sources.files import Directory
 from batchgate.sources.locations import Location
 from batchgate.sources.tables import literal_path
 
@@ -52,7 +52,7 @@ def write_tokens(docs: DataFrame, encoder: Encoder, folder: str, ids_per_file: i
         "tokens",
     )
 
-    # The driver gets one row per id of the vocabulary, and one per partition.
+    # What is collected is one row per id of the vocabulary, and one per partition.
     counts = tokens.select("ids").mapInArrow(partial(_count_ids, encoder.n_ids), "id long, n long")
     by_frequency = counts.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     id_of_rank = by_frequency.sort_by([("n", "descending"), ("id", "ascending")])["id"].to_numpy()
@@ -62,8 +62,8 @@ def write_tokens(docs: DataFrame, encoder: Encoder, folder: str, ids_per_file: i
     rank_of_id = np.zeros(encoder.n_ids, ID)
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
 
-    to_files = partial(_to_files, spark.sparkContext.broadcast((rank_of_id, part_starts)), ids_per_file)
-    n_files = write_files(tokens.mapInArrow(to_files, "path string, content binary"), target)
+    write = partial(_write_files, target, spark.sparkContext.broadcast((rank_of_id, part_starts)), ids_per_file)
+    n_files = tokens.mapInArrow(write, "start long").count()
     (Location(spark, folder) / _RANKS).write_text(json.dumps(id_of_rank.tolist()))
     return n_files
 
@@ -135,7 +135,10 @@ def _runs(
         yield start, run
 
 
-def _to_files(tables: Broadcast, ids_per_file: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    target: Directory, tables: Broadcast, ids_per_file: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task that runs again writes the same files under the same names."""
     rank_of_id, part_starts = tables.value
     for start, run in _runs(batches, part_starts, ids_per_file):
         documents = pa.Table.from_batches(run)
@@ -146,4 +149,6 @@ def _to_files(tables: Broadcast, ids_per_file: int, batches: Iterator[pa.RecordB
             documents["n_tokens"].to_numpy().astype("<u4"),
             *stream_vbyte.encode(ranks),
         )
-        yield pa.record_batch({"path": [f"{start:018d}.tokens"], "content": [b"".join(sections)]})
+        with target.create(f"{start:018d}.tokens") as stream:
+            stream.writelines(sections)
+        yield pa.record_batch({"start": [start]})
