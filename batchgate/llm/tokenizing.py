@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import product
+from itertools import chain, product
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,21 +25,26 @@ from batchgate.llm.arrays import Texts
 ID = np.dtype("<u4")
 
 _GATHERED_BYTES = 24 << 20
-_REMEMBERED_BYTES = 20 << 20
-_PIECES_PER_CALL = 256
+_REMEMBERED_BYTES = 24 << 20
+_PIECES_PER_STEP = 4096
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 # First bytes of the UTF-8 sequences among which Unicode has more white space.
 _MAYBE_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
 class Encoder:
-    """A tokenizer that travels to the tasks, so that only the driver needs its file."""
+    """A tokenizer that travels to the tasks, so that executors need no copy of its file.
+
+    It goes ``by_word`` only if that gives the library's own ids for a trial text, and else encodes whole texts.
+    """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = _load(definition)
         self.end_id = end_id
         self.n_ids = max(*tokenizer.get_vocab().values(), end_id) + 1
-        self._opens_word = _word_openers(tokenizer)
+        self.by_word = tokenizer.pre_tokenizer is not None and _ByWord(tokenizer).passes_trial()
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -46,9 +52,9 @@ class Encoder:
         for parts in _gathered(arrays.slices(batches)):
             # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
             shared = self._shared.value
-            if "memory" not in shared:
-                shared["memory"] = _Memory(_load(shared["definition"]), self._opens_word)
-            encoded = shared["memory"].encode([part["text"] for part in parts])
+            if "way" not in shared:
+                shared["way"] = (_ByWord if self.by_word else _Whole)(_load(shared["definition"]))
+            encoded = shared["way"].encode([part["text"] for part in parts])
             for part, (ids, offsets) in zip(parts, encoded, strict=True):
                 yield part, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
@@ -76,22 +82,6 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether it surely begins an ordinary word, so that the blank before it may begin a piece.
-
-    If such cuts change the ids of a trial text, no byte does, and texts are encoded in one piece.
-    """
-    opens_word = np.arange(256) > ord(" ")
-    added_tokens = tokenizer.get_added_tokens_decoder().values()
-    opens_word[[*_MAYBE_SPACE, *(token.content.encode()[0] for token in added_tokens)]] = False
-    samples = ("of", "The", "it's", "12", ".", "so,", "etc...", "é", "語")
-    gaps = (" ", "  ", "\n", " \n\n", "\r\n", "\t", "\xa0 ")
-    trial = "".join(f"{before}{gap}{after} " for before, gap, after in product(samples, gaps, samples))
-    trial += "".join(f"{token.content} of " for token in added_tokens)
-    ((ids, _),) = _Memory(tokenizer, opens_word).encode([pa.array([trial])])
-    return opens_word & (ids.tolist() == tokenizer.encode(trial, add_special_tokens=False).ids)
-
-
 def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     gathered, n_bytes = [], 0
     for part in parts:
@@ -104,31 +94,52 @@ def _gathered(parts: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
         yield gathered
 
 
-def _cut(texts: Texts, opens_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, followed by an empty one, and the number of pieces before each text."""
-    here, following = texts.data[:-7], texts.data[1:-6]
-    blanks, stops = (np.flatnonzero((here == one) | (here == other)) for one, other in (b" \n", b".,"))
-    cuts = np.zeros(len(here), bool)
-    cuts[blanks] = opens_word[following[blanks]]
-    # A text's last blank comes before a word of the next text, not of its own.
-    cuts[texts.offsets - 1] = False
-    cuts[stops] = np.isin(here[stops - 1], list(ascii_letters.encode()), kind="table") & opens_word.any()
-    cuts[texts.offsets] = True
-    bounds = np.append(np.flatnonzero(cuts), texts.offsets[-1]).astype(np.int32)
-    pieces = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)])
-    return pieces, np.searchsorted(bounds, texts.offsets)
+def _end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(id_lists), ID), np.fromiter(map(len, id_lists), np.int64)
 
 
-class _Memory:
-    """The pieces met so far, with their ids. Once it is full, only the earlier half stays: it has the common words."""
+class _Whole:
+    """Encodes each text in one call of the library."""
 
-    def __init__(self, tokenizer: Tokenizer, opens_word: np.ndarray):
-        self._tokenizer, self._opens_word = tokenizer, opens_word
-        self._known = pa.array([], pa.binary()), np.empty(0, ID), np.empty(0, np.int64)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
 
     def encode(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column, the ids of its texts end to end and their offsets."""
-        pieces, pieces_before = zip(*(_cut(Texts.of(column), self._opens_word) for column in columns), strict=True)
+        for column in columns:
+            ids, lengths = _end_to_end([self._ids(text or b"") for text in column.cast(pa.binary()).to_pylist()])
+            yield ids, arrays.offsets_of(lengths)
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
+class _ByWord(_Whole):
+    """Encodes each distinct piece once. When memory is full only the earlier half stays: it has the common words.
+
+    Most of the library's time goes into normalizing and splitting, which turn a plain word into the same
+    characters letter by letter. So plain words are respelled from a table and given straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._opens_word = np.arange(256) > ord(" ")
+        self._opens_word[[*_MAYBE_SPACE, *(token.encode()[0] for token in self._added)]] = False
+        self._spelling = {ord(character): self._prepared(character) for character in f" {_LATIN_LETTERS}"}
+        self._known = pa.array([], pa.binary()), *_end_to_end([])
+
+    def passes_trial(self) -> bool:
+        """Whether a text with every kind of cut and every letter gets the same ids as in one piece."""
+        samples = ("of", "The", "it's", "12", ".", "so,", "etc...", "é", "語", "camelCase")
+        gaps = (" ", "  ", "\n", " \n\n", "\r\n", "\t", "\xa0 ")
+        trial = "".join(f"{before}{gap}{after} " for before, gap, after in product(samples, gaps, samples))
+        trial += " ".join([*self._added, *_LATIN_LETTERS, _LATIN_LETTERS])
+        ((ids, _),) = self.encode([pa.array([trial])])
+        return ids.tolist() == self._ids(trial.encode())
+
+    def encode(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        pieces, pieces_before = zip(*(self._cut(Texts.of(column)) for column in columns), strict=True)
         pieces = pa.chunked_array([self._known[0], *pieces]).dictionary_encode().chunks[-len(columns) :]
         ids, starts = self._learn(pieces[-1].dictionary)
         pa.default_memory_pool().release_unused()
@@ -138,17 +149,45 @@ class _Memory:
             n_ids = starts.take(numbers + 1) - firsts
             yield ids.take(arrays.ranges(firsts, n_ids)), arrays.offsets_of(n_ids)[before]
 
+    def _prepared(self, character: str) -> str:
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = character if normalizer is None else normalizer.normalize_str(character)
+        return "".join(word for word, _ in pre_tokenizer.pre_tokenize_str(normalized))
+
+    def _cut(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, followed by an empty one, and the number of pieces before each text.
+
+        A word takes the space before it along, but not a line feed, nor a stop or comma after it.
+        """
+        here, following = texts.data[:-7], texts.data[1:-6].copy()
+        # A text's last blank comes before a word of the next text, not of its own.
+        following[texts.offsets - 1] = 0
+        blanks, stops = (np.flatnonzero((here == one) | (here == other)) for one, other in (b" \n", b".,"))
+        blanks = blanks[self._opens_word[following[blanks]]]
+        cuts = np.zeros(len(here), bool)
+        cuts[stops] = np.isin(here[stops - 1], list(ascii_letters.encode()), kind="table")
+        cuts[np.concatenate([blanks, blanks[here[blanks] == ord("\n")] + 1, texts.offsets])] = True
+        bounds = np.append(np.flatnonzero(cuts), texts.offsets[-1]).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)]
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers), np.searchsorted(bounds, texts.offsets)
+
     def _learn(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pieces end to end, and their offsets. The pieces begin with the known ones."""
-        known, ids, lengths = self._known[0], [self._known[1]], [self._known[2]]
-        for first in range(len(known), len(distinct), _PIECES_PER_CALL):
-            new = [piece.decode(errors="replace") for piece in distinct.slice(first, _PIECES_PER_CALL).to_numpy(False)]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
+        steps = range(len(self._known[0]), len(distinct), _PIECES_PER_STEP)
+        learned = [self._known[1:], *(self._encode_pieces(distinct.slice(first, _PIECES_PER_STEP)) for first in steps)]
+        ids, lengths = map(np.concatenate, zip(*learned, strict=True))
         starts, n_kept = arrays.offsets_of(lengths), len(distinct)
         while distinct.slice(0, n_kept).nbytes > _REMEMBERED_BYTES:
             n_kept //= 2
         self._known = distinct.slice(0, n_kept), ids[: starts[n_kept]], lengths[:n_kept]
         return ids, starts
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        plain = pc.match_substring_regex(pieces.view(pa.string()), f"^ ?[{_LATIN_LETTERS}]+$")
+        return _end_to_end(
+            [
+                [token.id for token in tokenize(piece.decode().translate(spelling))] if is_plain else self._ids(piece)
+                for piece, is_plain in zip(pieces.to_numpy(False), plain.to_numpy(False).tolist(), strict=True)
+            ]
+        )

@@ -16,6 +16,8 @@ from batchgate.llm.token_files import decode_file, read_tokens, write_tokens
 from batchgate.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, frame, with_stray_rows
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
@@ -29,11 +31,13 @@ def as_bytes(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-def assert_encodes_like_the_library(spark, path):
+def assert_encodes_like_the_library(spark, path, by_word=True):
     rng = random.Random(1)
-    atoms = [*" \n\t\r\x0b\x1c\x85\xa0  　́'sStdaΣé1.,<語😀", " ", " ", "'re", "<|endoftext|>"]
+    atoms = [*" \n\t\r\x0b\x1c\x85\xa0  　́'sStdaΣéÜßµªÿ1.,<語😀", " ", " ", "'re", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(atoms, k=rng.randint(1, 40))) for _ in range(3000))]
-    parts = Encoder(spark, path, end_id=7).encode(pa.table({"text": texts}).to_batches(500))
+    encoder = Encoder(spark, path, end_id=7)
+    assert encoder.by_word == by_word
+    parts = encoder.encode(pa.table({"text": texts}).to_batches(500))
     found = [document.tolist() for _, ids, offsets in parts for document in np.split(ids, offsets[1:-1])]
     assert found == list(library_ids(dict(enumerate(texts)), path, 7).values())
 
@@ -53,7 +57,7 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts(spark, tmp_path)
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     tokenizer.save(path := str(tmp_path / "prefixed.json"))
-    assert_encodes_like_the_library(spark, path)
+    assert_encodes_like_the_library(spark, path, by_word=False)
 
 
 @pytest.mark.parametrize("count", [0, 1, 4, 7, 1001])
