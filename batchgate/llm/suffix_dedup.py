@@ -13,6 +13,7 @@ whether two windows are equal is decided on their bytes.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,9 @@ from batchgate.llm.arrays import Texts
 from batchgate.llm.documents import staged, texts_by_id
 from batchgate.operators.joins import lookup
 
+_HASHED_BYTES = 64 << 10
 _REMEMBERED_STRETCHES = 200_000
-_STRETCHES_PER_SORT = 2048
+_STRETCHES_PER_STEP = 2048
 
 _STRETCH = pa.schema(
     {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "content": pa.binary()}
@@ -127,55 +129,67 @@ def _stretches(texts: Texts, window: int) -> _Stretches:
 
 
 def _count_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.slices(batches, n_bytes=64 << 10):
+    for batch in arrays.slices(batches, n_bytes=_HASHED_BYTES):
         anchors, rows, _, _ = _stretches(Texts.of(batch["text"]), window)
         firsts = np.flatnonzero(arrays.run_starts(anchors) | arrays.run_starts(rows))
         counts = np.diff(firsts, append=len(anchors)).astype(np.int32)
         yield pa.record_batch({"anchor": anchors[firsts], "doc_id": batch["doc_id"].take(rows[firsts]), "n": counts})
 
 
-def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of recurring anchors.
+class _Combiner:
+    """Collapses the copies within a task, so that a passage with any number of them loads no bucket.
 
     Text that the task has met at an earlier place is a repeat already. It goes on as a span without
-    content, under its document's id, so a passage with any number of copies loads no bucket.
+    content, dealt by its document's id.
     """
-    earliest: dict[bytes, tuple[int, int]] = {}
-
-    def met_earlier(content: bytes, place: tuple[int, int]) -> bool:
-        if earliest.get(content, place) < place:
-            return True
-        if len(earliest) >= _REMEMBERED_STRETCHES:
-            earliest.clear()
-        earliest[content] = place
-        return False
-
-    for batch in arrays.slices(batches, n_bytes=64 << 10):
-        texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_pylist()
-        data, bases, hot = texts.data.tobytes(), texts.offsets.tolist(), set(batch["hot"].flatten().to_pylist())
-        found = _stretches(texts, window)
-        recurs = np.isin(found.anchors, batch["recurring"].flatten().to_numpy())
-        rows, known = [], []
-        for anchor, row, start, end in np.transpose(found)[recurs].tolist():
-            doc_id, base = doc_ids[row], bases[row]
-            if met_earlier(data[start:end], (doc_id, start - base)):
-                known.append((start, end, row))
-            elif anchor not in hot:
-                rows.append((anchor, doc_id, start - base, end - base, data[start:end]))
-            else:
-                singles = np.arange(start, end - window + 1)
-                keys = texts.hashes(singles, singles + window).view(np.int64)
-                for key, at in zip(keys.tolist(), singles.tolist(), strict=True):
-                    if met_earlier(data[at : at + window], (doc_id, at - base)):
-                        known.append((at, at + window, row))
-                    else:
-                        rows.append((key, doc_id, at - base, at + window - base, data[at : at + window]))
-        if known:
-            starts, ends = arrays.union_of_spans(*np.transpose(known))
-            for start, end, row in zip(starts, ends, np.searchsorted(texts.offsets, starts, "right") - 1, strict=True):
-                rows.append((doc_ids[row], doc_ids[row], start - bases[row], end - bases[row], None))
-        if rows:
-            yield pa.record_batch(list(zip(*rows, strict=True)), schema=_STRETCH)
+
+    def __init__(self) -> None:
+        self._earliest: dict[bytes, tuple[int, int]] = {}
+        self._spans: list[list[int]] = []
+
+    def absorbs(self, doc_id: int, start: int, content: bytes) -> bool:
+        """Whether the text is such a repeat. A document's texts must come in order."""
+        if self._earliest.get(content, (doc_id, start)) >= (doc_id, start):
+            if len(self._earliest) >= _REMEMBERED_STRETCHES:
+                self._earliest.clear()
+            self._earliest[content] = doc_id, start
+            return False
+        if not self._spans or self._spans[-1][0] != doc_id or self._spans[-1][2] < start:
+            self._spans.append([doc_id, start, start])
+        self._spans[-1][2] = start + len(content)
+        return True
+
+    def take_spans(self) -> list[tuple]:
+        """The repeats since the last call, as rows of ``_STRETCH``."""
+        spans, self._spans = self._spans, []
+        return [(doc_id, doc_id, start, end, None) for doc_id, start, end in spans]
+
+
+def _cut_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    combiner = _Combiner()
+    rows = (row for batch in arrays.slices(batches, n_bytes=_HASHED_BYTES) for row in _cut(batch, window, combiner))
+    while some := list(islice(rows, _STRETCHES_PER_STEP)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=_STRETCH)
+
+
+def _cut(batch: pa.RecordBatch, window: int, combiner: _Combiner) -> Iterator[tuple]:
+    """The stretches of recurring anchors, and the single windows of hot ones."""
+    texts, doc_ids = Texts.of(batch["text"]), batch["doc_id"].to_pylist()
+    data, bases, hot = texts.data.tobytes(), texts.offsets.tolist(), set(batch["hot"].flatten().to_pylist())
+    found = _stretches(texts, window)
+    recurring = np.transpose(found)[np.isin(found.anchors, batch["recurring"].flatten().to_numpy())]
+    for anchor, row, start, end in map(np.ndarray.tolist, recurring):
+        doc_id, base, content = doc_ids[row], bases[row], data[start:end]
+        if combiner.absorbs(doc_id, start - base, content):
+            continue
+        if anchor not in hot:
+            yield anchor, doc_id, start - base, end - base, content
+            continue
+        singles = np.arange(start, end - window + 1)
+        for at, key in enumerate(texts.hashes(singles, singles + window).view(np.int64).tolist(), start):
+            if not combiner.absorbs(doc_id, at - base, data[at : at + window]):
+                yield key, doc_id, at - base, at + window - base, data[at : at + window]
+    yield from combiner.take_spans()
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -184,7 +198,7 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         table = pa.Table.from_batches([*(rest.to_batches() if rest else ()), batch])
         firsts = np.flatnonzero(arrays.run_starts(table["anchor"].to_numpy()))
-        cuts = firsts[arrays.run_starts(firsts // _STRETCHES_PER_SORT)]
+        cuts = firsts[arrays.run_starts(firsts // _STRETCHES_PER_STEP)]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield table.slice(start, end - start)
         rest = table.slice(cuts[-1])

@@ -56,6 +56,11 @@ def test_overlapping_repeats_in_a_tiny_alphabet(spark, window):
     assert by_id(remove_repeats(frame(spark, texts), window, stretches_per_bucket=50)) == brute_force(texts, window)
 
 
+def test_a_very_long_periodic_text_keeps_its_first_period(spark):
+    (row,) = remove_repeats(frame(spark, {1: "again " * 400_000})).collect()
+    assert (row.kept, row.removed) == (b"again ", [(6, 2_400_000)])
+
+
 def test_matches_do_not_cross_documents(spark):
     texts = {1: "abcdef", 2: "ghijkl", 3: "defghi"}
     assert not any(row["removed"] for row in by_id(remove_repeats(frame(spark, texts, 1), window=4)).values())
