@@ -156,12 +156,12 @@ class _Linker:
     def _visits(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``label`` of documents that may have a new link into some other ``home``.
 
-        A bucket is cut into blocks, the main label's last, and a tile is a pair of blocks that are not
-        both the main label's. So a large group with a few outsiders costs in proportion to its size.
+        A bucket is cut into blocks of whole homes, the main label's last, and a tile is a pair of blocks that
+        are not both the main label's. So a large group with a few outsiders costs in proportion to its size.
         """
         minhash, tile_size = self._minhash, _HOMES_PER_TILE * self._home_size
         n_others, n_main = (F.ceil(F.col(count) / tile_size) for count in ("n_others", "n_main"))
-        is_main, lot = F.col("label") == F.col("main"), F.xxhash64("doc_id")
+        is_main, lot = F.col("label") == F.col("main"), F.xxhash64("bucket", "home")
         block = F.when(is_main, n_others + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_others))
         partners = F.sequence(F.lit(0), F.when(is_main, n_others).otherwise(n_others + n_main) - 1)
         signatures = self._candidates.select("doc_id", "signature").hint("merge")
