@@ -85,24 +85,24 @@ class _Linker:
         """``doc_id``, ``home`` and the final ``label`` of every candidate."""
         homes = self._dealt(self._candidates.select("pivot", "doc_id", F.col("doc_id").alias("label")), "pivot")
         nodes = staged(self._link(homes, side="label").toDF("doc_id", "home", "label"), "labels")
-        while True:
-            entries = self._members.join(nodes.hint("merge"), "doc_id")
-            parts = staged(self._parts(entries), "bucket-parts")
-            buckets = staged(self._open_buckets(parts), "open-buckets")
-            crowded = buckets.where(F.col("n_others") > self._home_size)
-            if crowded.isEmpty():
-                break
+        entries = self._members.join(nodes.hint("merge"), "doc_id")
+        parts = _parts(entries.withColumns({"n": F.lit(1), "min_home": F.col("home"), "max_home": F.col("home")}))
+        buckets = _open_buckets(parts)
+        while not (crowded := buckets.where(F.col("n_in_other_groups") > self._home_size)).isEmpty():
             delegates = parts.where("n > 1").join(crowded, "bucket", "left_semi").select("bucket", "doc_id", "label")
-            merged = self._merged(nodes, self._link(self._dealt(delegates, "bucket"), side="label"))
-            if merged is nodes:
+            merges = _merges(self._link(self._dealt(delegates, "bucket"), side="label"))
+            if merges is None:
                 break
-            nodes = merged
+            nodes, parts = staged(_relabelled(nodes, merges), "labels"), _parts(_relabelled(parts, merges))
+            buckets = _open_buckets(parts)
         if buckets.isEmpty():
             return nodes
-        guests = staged(self._dealt(staged(self._visits(entries, buckets), "visits"), "home"), "guests")
+
+        guests = staged(self._dealt(staged(self._visits(nodes, buckets), "visits"), "home"), "guests")
         hosts = lookup(nodes, guests.select("home", "group").distinct(), ["home"])
         meetings = union_all(guests.withColumn("is_guest", F.lit(True)), hosts.withColumn("is_guest", F.lit(False)))
-        return self._merged(nodes, self._link(meetings, side="is_guest"))
+        merges = _merges(self._link(meetings, side="is_guest"))
+        return nodes if merges is None else _relabelled(nodes, merges)
 
     def _dealt(self, rows: DataFrame, key: str) -> DataFrame:
         """Add ``group``, which splits the rows of a key into bounded groups. A long text counts as several."""
@@ -121,39 +121,7 @@ class _Linker:
             .applyInArrow(lambda group: _link_group(minhash, group), "label long, group long, least long")
         )
 
-    @staticmethod
-    def _merged(nodes: DataFrame, linked: DataFrame) -> DataFrame:
-        """The nodes with one label for all that are linked; the very same table if none are."""
-        links = staged(linked.where("label != least").select("label", "least").distinct(), "links")
-        if links.isEmpty():
-            return nodes
-        stars = links.select(F.explode(F.array("label", "least")).alias("label"), "least")
-        merged = with_component(nodes, stars, "label")
-        return staged(merged.select("doc_id", "home", F.col("component").alias("label")), "labels")
-
-    @staticmethod
-    def _parts(entries: DataFrame) -> DataFrame:
-        """One row for each label in each bucket, with a delegate ``doc_id``."""
-        return entries.groupBy("bucket", "label").agg(
-            F.count("*").alias("n"),
-            F.min("doc_id").alias("doc_id"),
-            F.min("home").alias("min_home"),
-            F.max("home").alias("max_home"),
-        )
-
-    @staticmethod
-    def _open_buckets(parts: DataFrame) -> DataFrame:
-        """Buckets with several labels and homes: the ``main`` label, and how many members have it and do not."""
-        largest = F.max(F.struct("n", "label"))
-        buckets = parts.groupBy("bucket").agg(
-            largest["label"].alias("main"),
-            largest["n"].alias("n_main"),
-            (F.sum("n") - largest["n"]).alias("n_others"),
-            (F.min("min_home") != F.max("max_home")).alias("spans_homes"),
-        )
-        return buckets.where("spans_homes AND n_others > 0").drop("spans_homes")
-
-    def _visits(self, entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    def _visits(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``label`` of documents that may have a new link into some other ``home``.
 
         A bucket is cut into blocks of whole homes, the main label's last, and a tile is a pair of blocks that
@@ -164,10 +132,10 @@ class _Linker:
         is_main, lot = F.col("label") == F.col("main"), F.xxhash64("bucket", "home")
         block = F.when(is_main, n_others + F.pmod(lot, n_main)).otherwise(F.pmod(lot, n_others))
         partners = F.sequence(F.lit(0), F.when(is_main, n_others).otherwise(n_others + n_main) - 1)
-        signatures = self._candidates.select("doc_id", "signature").hint("merge")
+        signed = nodes.join(self._candidates.select("doc_id", "signature").hint("merge"), "doc_id")
         tiled = (
-            entries.join(buckets.hint("merge"), "bucket")
-            .join(signatures, "doc_id")
+            self._members.join(buckets.hint("merge"), "bucket")
+            .join(signed.hint("merge"), "doc_id")
             .withColumns({"is_main": is_main, "block": block})
             .select("bucket", "doc_id", "home", "label", "signature", "is_main", "block", F.explode(partners))
             .withColumn("tile", F.xxhash64(F.least("block", "col"), F.greatest("block", "col")))
@@ -178,6 +146,40 @@ class _Linker:
         return visits.distinct()
 
 
+def _parts(entries: DataFrame) -> DataFrame:
+    """One row for each label in each bucket: its ``n`` members, the range of their homes, and a delegate ``doc_id``."""
+    totals = {"n": F.sum, "min_home": F.min, "max_home": F.max, "doc_id": F.min}
+    parts = entries.groupBy("bucket", "label").agg(*(total(name).alias(name) for name, total in totals.items()))
+    return staged(parts, "bucket-parts")
+
+
+def _open_buckets(parts: DataFrame) -> DataFrame:
+    """Buckets with several labels and homes: the ``main`` label, and how many members have it and do not."""
+    largest = F.max(F.struct("n", "label"))
+    buckets = parts.groupBy("bucket").agg(
+        largest["label"].alias("main"),
+        largest["n"].alias("n_main"),
+        (F.sum("n") - largest["n"]).alias("n_others"),
+        (F.sum("n") - largest["n"] - F.count_if(F.col("n") == 1)).alias("n_in_other_groups"),
+        (F.min("min_home") != F.max("max_home")).alias("spans_homes"),
+    )
+    return staged(buckets.where("spans_homes AND n_others > 0").drop("spans_homes"), "open-buckets")
+
+
+def _merges(linked: DataFrame) -> DataFrame | None:
+    """The new ``component`` of each ``label`` that is linked with another; None if there is none."""
+    links = staged(linked.where("label != least").select("label", "least").distinct(), "links")
+    if links.isEmpty():
+        return None
+    stars = links.select(F.explode(F.array("label", "least")).alias("label"), "least")
+    return with_component(stars.select("label").distinct(), stars, "label")
+
+
+def _relabelled(table: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = lookup(table, merges, ["label"], "left")
+    return merged.withColumn("label", F.coalesce("component", "label")).drop("component")
+
+
 def _sketch(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
         sets = minhash.shingle_sets(batch["text"])
