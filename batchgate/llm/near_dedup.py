@@ -93,7 +93,8 @@ class _Linker:
             merges = _merges(self._link(self._dealt(delegates, "bucket"), side="label"))
             if merges is None:
                 break
-            nodes, parts = staged(_relabelled(nodes, merges), "labels"), _parts(_relabelled(parts, merges))
+            nodes = staged(_relabelled(nodes, merges), "labels")
+            parts = _parts(_relabelled(parts.join(buckets.hint("merge"), "bucket", "left_semi"), merges))
             buckets = _open_buckets(parts)
         if buckets.isEmpty():
             return nodes
