@@ -92,6 +92,30 @@ TEXTS = {
     "All-Rights-Reserved": "All rights reserved.",
 }
 
+# Canonical digests of long licences, as ``licenses.read_catalog`` gives them for the published texts.
+# Where a licence has two, the second is of the text that stops at "END OF TERMS AND CONDITIONS".
+DIGESTS = (
+    ("Apache-2.0", "4426a547b4264070f686c0df9978fb807565f4df7c5d752101e55e4b893dfee4"),
+    ("Apache-2.0", "2c46a310bf49ee6562249dce3315af02734b9487d52d8267c3644481cc0a67c7"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "88581b799d230d246a0c62a601b733f33c137f816ce438608f850533090ec50c"),
+    ("GFDL-1.2-only", "18d94e933da26b0fb91f4dd3c66fc85fe6cc678ea94c323fac8c676db976f506"),
+    ("GFDL-1.3-only", "64a07001d407e820e7668ba99c862894d130609a202c0c14aeea5c21dbfca83d"),
+    ("GPL-1.0-only", "b9137337ed5a8dfd98e79769ae02ed70a8204d663d26cdf8f27b98deacbea7d2"),
+    ("GPL-1.0-only", "43a2aede284c1490d2525de198f986a7a7048c28b67de3f56e8cad940e53a245"),
+    ("GPL-2.0-only", "8b138a773c38c52fde763521cd3a56b92ab109bb12bdeff577371d8becf4ca02"),
+    ("GPL-2.0-only", "d8cea4d4f2876529460ef4f8e5c5a0eec1882c02e89c8d3a55f479d427a08acc"),
+    ("GPL-3.0-only", "894e8564582e0a7f4af52c4d53f41b480ad88d73871df8041dab7962b5d160b8"),
+    ("GPL-3.0-only", "3dbd1fb3cbdab580a0e25f50ea1bbd6ee5b1de0b33602cb26462bd7342b7c14a"),
+    ("LGPL-2.0-only", "a8c68c146edace0ba39a1cfd62a515dec3b6e4463c506896efd50c0f2c513510"),
+    ("LGPL-2.0-only", "8c4c8e6b295f20556cc0d2ba4e2515eaeb128a58a932bcbe2a6ba36cbbdfcdb2"),
+    ("LGPL-2.1-only", "ee9b76cea32c902fd70e3018c492245e78f05227ed5745dc8adecb658d5e792f"),
+    ("LGPL-2.1-only", "b5b7f0e53b5d0cb31166db6eec298f0b28e1ec7da63eea32aec6d5e74df8b516"),
+    ("LGPL-3.0-only", "3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"),
+    ("MPL-1.1", "8f0d9700d538df473a9c56d834100cf62c395f066f01c2d6359b1345371aba67"),
+    ("MPL-2.0", "0b11ecc14fb234ea3fef0528c8ab0e150dc0027204d0980e90a48525f8bd757b"),
+)
+
 _GNU = {"GPL": "General Public", "LGPL": "Lesser General Public", "AGPL": "Affero General Public"}
 _GNU_VERSIONS = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}

@@ -5,6 +5,7 @@ have the same canonical form, much as in the SPDX matching guidelines. A match i
 never of a part that merely resembles a licence: the whole document, or a whole paragraph or line of it.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from batchgate.llm import known_licenses
 from batchgate.llm.documents import staged, texts_by_id
 from batchgate.llm.expressions import let, or_empty
-from batchgate.operators.joins import BROADCAST_ROWS
+from batchgate.operators.joins import BROADCAST_ROWS, union_all
+from batchgate.sources.tables import literal_path
 
 # Equivalent spellings and the one that stands for them, without spaces or punctuation.
 SPELLINGS = {
@@ -35,29 +37,47 @@ _YEAR = r"[\[<{]?(?:\d{4}|year|yyyy)"
 _COPYRIGHT = rf"(?:copyright[\h:]*+(?:\(c\)|©|{_YEAR})|©|\(c\)\h*+{_YEAR})"
 # A copyright line, with the reservation of rights that often follows on the next.
 _COPYRIGHT_LINE = rf"{_COPYRIGHT}[^\n]*+(?:\n{_DECORATION}all rights reserved{_DECORATION}(?![^\n]))?"
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)]\h"
+_LIST_MARKER = r"\(?(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)](?!\S)(?<!version\s\d[.)])"
 _AT_LINE_START = rf"\n{_DECORATION}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+# Wrapping decides which markers open a line, so those within one go too.
+_WITHIN_LINE = rf" {_LIST_MARKER}"
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """The ``license`` and ``text`` of everything in ``known_licenses``."""
-    identifiers, texts = zip(*known_licenses.wordings(), strict=True)
-    return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
+    """Everything in ``known_licenses``, as ``license`` and ``digest``."""
+
+    def table(pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*pairs, strict=True)), ["license", column]))
+
+    return union_all(license_digests(table(known_licenses.wordings(), "text")), table(known_licenses.DIGESTS, "digest"))
+
+
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``license`` and ``digest`` of each file in a folder. A file is named after its licence, ``.txt`` aside."""
+    files = spark.read.text(literal_path(folder), wholetext=True)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return license_digests(files.select(F.regexp_replace(name, r"\.txt$", ""), "value").toDF("license", "text"))
+
+
+def license_digests(texts: DataFrame) -> DataFrame:
+    """The ``digest`` of each ``license``, given its ``text``. Those without a name or any wording are left out."""
+    wordings = texts.select("license", _canonical_lines(F.col("text")).alias("wording")).hint("rebalance")
+    known = wordings.where(F.col("license").isNotNull() & F.col("wording").rlike("[^\n]"))
+    return known.select("license", _digest(F.col("wording")).alias("digest"))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Per document its canonical ``digest``, the ``license`` that it is as a whole, and all ``licenses`` it holds.
 
     ``license`` is null for other texts; ``licenses`` is sorted and also has those that a paragraph or a line
-    is. ``catalog`` has the columns of ``builtin_catalog``, its default, and is broadcast only if a count
-    finds it small. Where licences share a wording all are listed, and ``license`` is the first by name.
-    Null and empty texts match nothing. Rows without an id are ignored, rows that share one are a single
-    document, and other columns are left out. Texts are not shuffled: only digests are.
+    is. ``catalog`` has a ``license`` with its ``digest`` or else its ``text``, is ``builtin_catalog`` by default,
+    and is broadcast only if a count finds it small. Where licences share a wording all are listed, and
+    ``license`` is the first by name. Null and empty texts match nothing. Rows without an id are ignored, rows
+    that share one are a single document, and other columns are left out. Only digests are shuffled.
     """
     catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
-    wordings = catalog.select("license", _canonical_lines(F.col("text")).alias("wording")).hint("rebalance")
-    known = wordings.where(F.col("license").isNotNull() & F.col("wording").rlike("[^\n]"))
-    known = staged(known.select("license", _digest(F.col("wording")).alias("digest")).distinct(), "licenses")
+    known = catalog.select("license", "digest") if "digest" in catalog.columns else license_digests(catalog)
+    known = staged(known.distinct(), "licenses")
     known = known.hint("broadcast" if known.count() <= BROADCAST_ROWS else "shuffle_hash")
 
     def whole_then_parts(text: Column) -> Column:
@@ -83,7 +103,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 def _canonical_lines(text: Column) -> Column:
     """Only the lower-case letters, digits and inner line feeds of a text without copyright lines and list markers."""
     bare = F.regexp_replace(F.concat(F.lit("\n"), F.lower(or_empty(text))), _AT_LINE_START, "\n")
-    return F.btrim(F.regexp_replace(F.replace(bare, F.lit(" & "), F.lit("and")), r"[^\p{L}\p{N}\n]+", ""), F.lit("\n"))
+    bare = F.replace(F.regexp_replace(bare, _WITHIN_LINE, ""), F.lit(" & "), F.lit("and"))
+    return F.btrim(F.regexp_replace(bare, r"[^\p{L}\p{N}\n]+", ""), F.lit("\n"))
 
 
 def _digest(wording: Column) -> Column:

@@ -1,11 +1,13 @@
 """Licences are found in any layout, and only if the whole wording is there. The holders are made up."""
 
+import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from batchgate.llm import licenses, queries
-from batchgate.llm.known_licenses import TEXTS
+from batchgate.llm.known_licenses import DIGESTS, TEXTS
 from batchgate.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, with_stray_rows
 
@@ -77,3 +79,26 @@ def test_a_catalog_of_any_size(spark, monkeypatch, broadcast_rows):
     found = by_id(scan_licenses(frame(spark, {1: "SHARE, AND ENJOY!", 2: "", 3: "x"}), catalog).drop("digest"))
     nothing = {"license": None, "licenses": []}
     assert found == {1: {"license": "A", "licenses": ["A", "B"]}, 2: nothing, 3: nothing}
+
+
+def test_a_version_number_is_not_taken_for_a_list_marker(spark):
+    notice = "Licensed under the GNU General Public License, version"
+    found = by_id(scan_licenses(frame(spark, {2: f"{notice} 2. ", 3: f"{notice}\n3.", 4: f"{notice} 4."})))
+    assert [found[version]["license"] for version in (2, 3, 4)] == ["GPL-2.0-only", "GPL-3.0-only", None]
+
+
+def test_the_digests_are_those_of_the_published_texts_however_wrapped(spark):
+    names = {name: re.sub(r"(?<=GPL-\d)\.0-only|-only|-1\.0-Perl", "", name) for name, _ in DIGESTS}
+    files = {name: Path("/usr/share/common-licenses", file_name) for name, file_name in names.items()}
+    if not all(map(Path.exists, files.values())):
+        pytest.skip("This system does not have the texts of the common licences")
+    cases = []
+    for name, file in files.items():
+        whole = file.read_text()
+        paragraphs = whole.split("\n\n")
+        narrow = (part if re.search(r"Copyright [(\[]", part) else rewrapped(part, 55, "# ") for part in paragraphs)
+        terms = "".join(whole.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(name, whole), (name, terms), (name, "\n\n".join(narrow)), (None, whole.replace(" not ", " ", 1))]
+    found = by_id(scan_licenses(frame(spark, {number: text for number, (_, text) in enumerate(cases)})))
+    assert [found[number]["license"] for number in range(len(cases))] == [name for name, _ in cases]
+    assert {(row["license"], row["digest"]) for row in found.values() if row["license"]} == set(DIGESTS)
