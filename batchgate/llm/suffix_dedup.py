@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from batchgate.llm import arrays
 from batchgate.llm.arrays import Texts
-from batchgate.llm.documents import staged, texts_by_id
+from batchgate.llm.documents import one_per_id, staged, texts_by_id, unused_name, with_columns_of
 from batchgate.operators.joins import lookup
 
 _HASHED_BYTES = 64 << 10
@@ -47,9 +47,28 @@ def remove_repeats(docs: DataFrame, window: int = 100, stretches_per_bucket: int
     An anchor with more than ``stretches_per_bucket`` stretches is split: its windows are dealt singly,
     by a hash of all their bytes. The result does not depend on that number.
     """
+    texts = texts_by_id(docs)
+    return texts.join(_repeats(texts, window, stretches_per_bucket).hint("merge"), "doc_id", "left").mapInArrow(
+        _cut_out, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+    )
+
+
+def without_repeats(docs: DataFrame, window: int = 100, stretches_per_bucket: int = 4096) -> DataFrame:
+    """The documents less the characters that ``remove_repeats`` cuts out entirely, so that texts stay valid.
+
+    Other columns and untouched texts, null ones too, stay as they are. Every document stays, even if emptied.
+    """
+    docs = one_per_id(docs)
+    text, spans = F.col("text"), unused_name(docs, "repeats")
+    repeats = _repeats(texts_by_id(docs), window, stretches_per_bucket).toDF("doc_id", spans)
+    cleaned = F.when(text.isNotNull(), F.arrow_udf(_cut_out_characters, "string")(text, F.col(spans)))
+    return with_columns_of(docs, docs.join(repeats.hint("merge"), "doc_id", "left").withColumn("text", cleaned))
+
+
+def _repeats(texts: DataFrame, window: int, stretches_per_bucket: int) -> DataFrame:
+    """Each ``doc_id`` that has ``repeats``, as spans of bytes that may overlap."""
     if window < 1:
         raise ValueError("The window must have at least one byte.")
-    texts = texts_by_id(docs)
     anchors = texts.mapInArrow(partial(_count_anchors, window), "anchor long, doc_id long, n int")
     recurring = anchors.groupBy("anchor").agg(F.sum("n").alias("total")).where("total > 1")
     is_hot = F.col("total") > stretches_per_bucket
@@ -59,16 +78,13 @@ def remove_repeats(docs: DataFrame, window: int = 100, stretches_per_bucket: int
     stretches = texts.join(staged(suspects, "anchors").hint("merge"), "doc_id").mapInArrow(
         partial(_cut_stretches, window), "anchor long, doc_id long, start int, end int, content binary"
     )
-    repeats = (
+    return (
         stretches.repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(partial(_find_repeats, window), "doc_id long, start long, end long")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     )
-    return texts.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    )
 
 
 def equal_prefixes(texts: Texts, suffixes: np.ndarray, opens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -235,20 +251,40 @@ def _find_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, n_bytes=1 << 20):
-        texts, repeats = Texts.of(batch["text"]), batch["repeats"].flatten()
-        rows = batch["repeats"].value_parent_indices().to_numpy()
-        starts, ends = (repeats.field(name).to_numpy() + texts.offsets[rows] for name in ("start", "end"))
-        starts, ends = arrays.union_of_spans(starts, ends, rows)
-
-        edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), texts.offsets[-1:]])
-        stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-        offsets = texts.offsets - arrays.offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(texts.data[:-8][stays])]
+        texts = Texts.of(batch["text"])
+        starts, ends = _maximal_runs(texts, batch["repeats"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(texts.offsets),
                 "removed": arrays.span_lists(starts, ends, texts.offsets),
-                "kept": pa.Array.from_buffers(pa.binary(), len(batch), buffers),
+                "kept": _outside(texts, starts, ends),
             }
         )
+
+
+def _cut_out_characters(text: pa.Array, repeats: pa.Array) -> pa.Array:
+    kept = []
+    for batch in arrays.slices([pa.record_batch({"text": text, "repeats": repeats})], n_bytes=1 << 20):
+        texts = Texts.of(batch["text"])
+        starts, ends = _maximal_runs(texts, batch["repeats"])
+        # A character has up to three continuation bytes, which start with the bits 10.
+        for _ in range(3):
+            starts, ends = starts + (texts.data[starts] >> 6 == 0b10), ends - (texts.data[ends] >> 6 == 0b10)
+        kept.append(_outside(texts, starts[starts < ends], ends[starts < ends]))
+    return pa.concat_arrays(kept).cast(pa.string())
+
+
+def _maximal_runs(texts: Texts, repeats: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    spans, rows = repeats.flatten(), repeats.value_parent_indices().to_numpy()
+    starts, ends = (spans.field(name).to_numpy() + texts.offsets[rows] for name in ("start", "end"))
+    return arrays.union_of_spans(starts, ends, rows)
+
+
+def _outside(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each text that lie in none of the runs."""
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), texts.offsets[-1:]])
+    stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
+    offsets = texts.offsets - arrays.offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(texts.data[:-8][stays])]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

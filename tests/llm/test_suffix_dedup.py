@@ -10,7 +10,7 @@ import pytest
 
 from batchgate.llm import queries
 from batchgate.llm.arrays import Texts
-from batchgate.llm.suffix_dedup import equal_prefixes, remove_repeats
+from batchgate.llm.suffix_dedup import equal_prefixes, remove_repeats, without_repeats
 from tests.llm.corpora import by_id, corpus, frame, with_stray_rows
 
 
@@ -80,3 +80,30 @@ def test_texts_are_shuffled_once(spark, made_up_dir):
     result = remove_repeats(spark.read.parquet(f"{made_up_dir}/documents.parquet"))
     result.collect()
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
+def characters_left(text, removed):
+    gone, start, kept = {at for run in removed for at in range(run["start"], run["end"])}, 0, []
+    for character in text:
+        end = start + len(character.encode())
+        if not gone.issuperset(range(start, end)):
+            kept.append(character)
+        start = end
+    return "".join(kept)
+
+
+@pytest.mark.parametrize("window", [2, 9, 100])
+def test_cleaned_documents_keep_whole_characters_and_all_columns(spark, window):
+    rng = random.Random(window)
+    texts = corpus(seed=2, n_plain=8, long_words=50)
+    texts |= {doc_id: "".join(rng.choices("éè©日旦😀😁", k=60)) for doc_id in range(6000, 6010)}
+    docs, expected = frame(spark, with_stray_rows(texts)), brute_force(texts, window)
+    cleaned = without_repeats(docs, window)
+    assert cleaned.columns == docs.columns
+    assert {doc_id: row["text"] for doc_id, row in by_id(cleaned).items()} == {
+        doc_id: text and characters_left(text, expected[doc_id]["removed"]) for doc_id, text in texts.items()
+    }
+
+
+def test_no_documents_to_clean(spark):
+    assert without_repeats(frame(spark, {})).collect() == []
