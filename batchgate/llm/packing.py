@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from batchgate.llm import arrays
 from batchgate.llm.bin_completion import pack_sizes
 from batchgate.llm.documents import staged, unused_name
-from batchgate.llm.tokenizing import Encoder, ids_column
+from batchgate.llm.tokenizing import ID, Encoder, ids_column
 
 
 def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int = 1024) -> DataFrame:
@@ -81,3 +81,21 @@ def pack(
         .applyInArrow(place, "row long, sequence_id long, offset long")
     )
     return pieces.join(places.withColumnRenamed("row", row).hint("shuffle_hash"), row).drop(row)
+
+
+def assemble(packed: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
+    """The sequences as a trainer reads them, from pieces with ``ids`` that were packed to this ``capacity``.
+
+    Each has its ``sequence_id``, ``n_tokens``, binary ``ids`` filled up with ``pad_id``, and its ``pieces`` in
+    order, whose ``offset`` and ``length`` say where attention has to stop.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
+    padded = F.rpad(ids, capacity * np.dtype(ID).itemsize, F.lit(np.array(pad_id, ID).tobytes()))
+    too_long = F.raise_error(f"A sequence has more than {capacity} tokens.")
+    return (
+        packed.groupBy("sequence_id")
+        .agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
+        .withColumn("ids", F.when(F.col("n_tokens") > capacity, too_long).otherwise(padded))
+        .withColumn("pieces", F.transform("pieces", lambda piece: piece.dropFields("ids")))
+    )

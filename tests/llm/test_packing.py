@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from batchgate.llm import queries
 from batchgate.llm.bin_completion import best_fit, lower_bound, pack_sizes
-from batchgate.llm.packing import cut_into_pieces, pack
+from batchgate.llm.packing import assemble, cut_into_pieces, pack
 from batchgate.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import corpus, frame, with_stray_rows
 from tests.llm.test_tokens import BYTE_BPE, as_bytes, library_ids
@@ -90,3 +90,18 @@ def test_every_row_is_packed_in_many_groups(spark, tokenizer_dir):
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(PythonException, match="1 to 8 tokens"):
         pack(spark.createDataFrame([(1, 0, 9)], "doc_id long, piece int, length long"), capacity=8).collect()
+
+
+def test_sequences_are_their_pieces_in_order_and_then_padding(spark):
+    parts = [(7, 0, [9, 2], 3, 0), (None, 1, [70_000, 5, 2], 0, 0), (7, 0, [1] * 6, 0, 4)]
+    packed = spark.createDataFrame(
+        [(doc_id, piece, as_bytes(ids), len(ids), *place) for doc_id, piece, ids, *place in parts],
+        "doc_id long, piece int, ids binary, length long, offset long, sequence_id long",
+    )
+    assert sorted(assemble(packed, pad_id=300, capacity=6).collect()) == [
+        (0, 5, [(0, 3, None, 1), (3, 2, 7, 0)], as_bytes([70_000, 5, 2, 9, 2, 300])),
+        (4, 6, [(0, 6, 7, 0)], as_bytes([1] * 6)),
+    ]
+    assert assemble(packed.limit(0), pad_id=0).collect() == []
+    with pytest.raises(PySparkException, match="more than 5 tokens"):
+        assemble(packed, pad_id=0, capacity=5).collect()
