@@ -46,6 +46,11 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars``, if they have that column, true to their texts again."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """A name for a working column that is not one of the table's."""
     taken = {column.lower() for column in table.columns}

@@ -10,9 +10,8 @@ tables give empty results; ``batchgate.llm`` says what becomes of nulls and of r
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from batchgate.llm.documents import read_documents, spread_if_small, staged
+from batchgate.llm.documents import read_documents, recounted, spread_if_small, staged
 from batchgate.llm.line_dedup import LineDedup
 from batchgate.llm.mixing import Mixer, weights_in_turn
 from batchgate.llm.near_dedup import drop_near_duplicates
@@ -29,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines that several documents share only in the first. Every document stays, even if emptied."""
-    return _recounted(LineDedup().apply(docs))
+    return recounted(LineDedup().apply(docs))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Weigh the sources 1, 2, 3 in turn. A document comes up to three times under its id, whole or in excerpts."""
-    return _recounted(Mixer().mix(docs, weights_in_turn(1, 2, 3)).documents())
+    return recounted(Mixer().mix(docs, weights_in_turn(1, 2, 3)).documents())
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
