@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.llm.documents import recounted, spread_if_small
@@ -27,11 +27,11 @@ from batchgate.sources.tables import literal_path
 Command = Callable[[DataFrame, argparse.Namespace], DataFrame | None]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that the arguments name."""
     parser = _parser()
     args = parser.parse_args(argv)
-    spark = create_session()
+    spark = spark or create_session()
     if Location(spark, args.output).exists():
         parser.error(f"{args.output} exists already")
     result = args.command(spread_if_small(spark.read.parquet(literal_path(args.documents))), args)

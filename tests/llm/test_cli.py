@@ -24,7 +24,7 @@ def documents(tmp_path):
 @pytest.fixture
 def run(spark, documents, tmp_path):
     def output_of(command, *arguments, read=spark.read.parquet):
-        main([command, documents, str(tmp_path / command), *arguments])
+        main([command, documents, str(tmp_path / command), *arguments], spark)
         return read(str(tmp_path / command))
 
     return output_of
@@ -76,5 +76,5 @@ def test_token_files_and_sequences_hold_every_id(spark, run, tokenizer_dir):
 
 def test_an_existing_output_is_refused(spark, documents):
     with pytest.raises(SystemExit):
-        main(["drop-lines", documents, documents])
+        main(["drop-lines", documents, documents], spark)
     assert pq.read_table(documents) == table(TEXTS)
