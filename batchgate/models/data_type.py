@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ _DESCRIPTION = [column for column in STORED_TEXT_COLUMNS if column != "data_type
 _FEATURES_PER_WORD = 4
 _MAX_FEATURES = 1 << 20
 
+# Up to this many features cost the optimizer too little to be worth a pass that counts them.
+_FEW_FEATURES = 1 << 15
+
 
 def predict_data_types(experiments: DataFrame, manifest_rows: DataFrame) -> DataFrame:
     """Train on all stored experiments, and give each manifest row a predicted type and its probability.
@@ -55,10 +58,24 @@ def _train(examples: DataFrame) -> PipelineModel:
     n_features = min(1 << (_FEATURES_PER_WORD * n_words).bit_length(), _MAX_FEATURES)
     # The experiments of a study repeat each other's words, so many words look telling by chance.
     # A lasso penalty, which eases as evidence grows, keeps only those that hold across studies.
-    penalty = 0.1 / math.sqrt(examples.count())
-    stages = [
-        StringIndexer(inputCol="data_type", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True),
-        LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=50, tol=1e-3),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    n_examples = examples.count()
+    penalty = 0.1 / math.sqrt(n_examples)
+    encoders = [HashingTF(inputCol="words", outputCol="hashed", numFeatures=n_features, binary=True)]
+    if n_features > _FEW_FEATURES:
+        candidates = _candidate_features(encoders[0].transform(examples), penalty * n_examples)
+        encoders.append(VectorSlicer(inputCol="hashed", outputCol="candidates", indices=candidates))
+    lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=50, tol=1e-3)
+    lasso.setFeaturesCol(encoders[-1].getOutputCol())
+    return Pipeline(stages=[StringIndexer(inputCol="data_type", outputCol="label"), *encoders, lasso]).fit(examples)
+
+
+def _candidate_features(examples: DataFrame, total_penalty: float) -> list[int]:
+    """The ``hashed`` features to which the lasso can give a weight; one at least.
+
+    An example pulls on a weight by less than 1, and a weight leaves zero only if the pull exceeds
+    ``total_penalty``. So the best model is the same without the features that fewer examples have.
+    Those are nearly all, as ids and papers keep bringing new words, and the optimizer would hold
+    dozens of copies of their zeros in one process.
+    """
+    counts = examples.select(F.explode(F.unwrap_udt("hashed")["indices"]).alias("feature")).groupBy("feature").count()
+    return sorted(row.feature for row in counts.where(F.col("count") >= total_penalty).collect()) or [0]

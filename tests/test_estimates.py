@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from statistics import mean, quantiles
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from batchgate.models.data_type import predict_data_types
@@ -97,6 +98,23 @@ def test_a_telling_word_counts_however_many_commoner_ones_there_are(spark, tmp_p
     assert predicted.where("predicted_data_type = stated_data_type").count() == 2
 
 
+def test_one_off_words_do_not_widen_the_model_and_an_uncommon_word_still_tells(spark, tmp_path, monkeypatch):
+    models, fit = [], LogisticRegression.fit
+
+    def recording_fit(estimator, examples):
+        models.append(fit(estimator, examples))
+        return models[-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", recording_fit)
+    rows = [
+        {"data_type": kind, "notes": " ".join([f"about_{kind}", *(f"word{row}_{place}" for place in range(25))])}
+        for row, kind in enumerate(["proteome"] * 10 + ["transcriptome"] * 390)
+    ]
+    predicted = plausibility.predict_data_type(spark, write_tables(tmp_path, experiments=rows, manifest_rows=rows))
+    assert predicted.where("predicted_data_type = stated_data_type").count() == len(rows)
+    assert models[0].numFeatures < 1000
+
+
 def test_data_types_are_predicted_better_than_from_the_method_alone(spark, sample_dir):
     seen = defaultdict(Counter)
     for row in read_table(sample_dir, "experiments"):
