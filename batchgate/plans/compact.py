@@ -40,7 +40,8 @@ def compact(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
 def _gathered(rows: DataFrame, n_files: int) -> DataFrame:
     if "experiment_id" not in rows.columns:
         return rows.repartition(n_files)
-    return rows.repartition(n_files, "experiment_id").sortWithinPartitions("experiment_id")
+    # Rows stream through to the file. Sorting would hold them all, unpacked to some twenty times the file's size.
+    return rows.repartition(n_files, "experiment_id")
 
 
 def _extents(snapshot: Snapshot) -> list[tuple[int, int]]:

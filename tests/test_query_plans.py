@@ -7,8 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from batchgate.operators.screening import screen_rows
 from batchgate.plans import ingest
+from batchgate.plans.compact import compact
 from batchgate.queries import loading, names, plausibility, store, validation
+from batchgate.queries.rehearsal import scratch_store
 from batchgate.session import session_settings
+from batchgate.sources.tables import Tables
 
 # Each query with the columns that it may read from its table of results.
 COLUMNS_READ = {
@@ -83,3 +86,15 @@ def test_many_bad_pairs_in_a_small_file_are_not_broadcast_under_default_settings
     with session_settings(spark, {"spark.sql.sources.fileCompressionFactor": "1"}):
         screened = screen_rows(rows, spark.createDataFrame([("g1",)], "gene_id string"))
         assert "Broadcast" not in screened._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compaction_gathers_each_experiment_without_holding_a_file_in_memory(spark, odd_dir, written):
+    tables = Tables(spark, odd_dir)
+    target = scratch_store(tables)
+    before = target.publish(target.snapshot(), append={"de_results": tables["de_results"].repartition(8)})
+    written.clear()
+    compact(target, file_bytes=sum(before.file_sizes("de_results").values()) * 3 // 4)
+    assert written
+    assert "Sort" not in {node.nodeName() for node in written}
+    homes = target.snapshot().since(before, "de_results").selectExpr("experiment_id", "input_file_name()").distinct()
+    assert homes.count() == tables["de_results"].select("experiment_id").distinct().count()
