@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.text import fold, match_key
 from batchgate.functions.values import utc_day
-from batchgate.operators.joins import lookup, sized_for_join
+from batchgate.operators.dealing import FILE_KEY, deal_files, file_sizes
+from batchgate.operators.joins import lookup, sized_for_join, union_all
 from batchgate.operators.reconcile import apply_renames, compare_names, plan_renames
 from batchgate.operators.rules import ACCEPTED, first_broken_rule, rule_name
 from batchgate.operators.validation import Findings, check_batches
@@ -50,10 +51,10 @@ def renaming_outcomes(
     plan = materialize(plan.where(F.isnotnull("new_file_name")), "renames")
     batches = materialize(plan.groupBy("batch_id").agg(F.count("*").alias("n_renamed")), "renamed-batches")
     manifest_rows = manifest_rows.join(batches, "batch_id", "left_semi")
-    file = ["batch_id", "file_name"]
-    files = result_rows.select(file).distinct().join(batches, "batch_id", "left_semi")
-    result_rows = apply_renames(lookup(result_rows, files, file, "left_semi"), plan)
-    rules = first_broken_rule(check_batches(manifest_rows, result_rows, genes, experiments).offences)
+    sizes = file_sizes(result_rows, FILE_KEY).join(batches, "batch_id", "left_semi")
+    result_rows = apply_renames(lookup(result_rows, sizes, FILE_KEY, "left_semi"), plan)
+    findings = check_batches(manifest_rows, result_rows, genes, experiments, apply_renames(sizes, plan))
+    rules = first_broken_rule(findings.offences)
     outcome = rule_name("rule", if_null=ACCEPTED)
     return batches.join(rules, "batch_id", "left").select("batch_id", "n_renamed", outcome.alias("outcome"))
 
@@ -68,12 +69,14 @@ def respelling_outcomes(
     """
     # An empty id is as missing as a null one, and can be joined on.
     manifest_rows = manifest_rows.fillna("", ["experiment_id"])
-    names = materialize(_spell_names(manifest_rows, result_rows), "spellings")
+    sizes = file_sizes(result_rows, FILE_KEY)
+    names = materialize(_spell_names(manifest_rows, sizes), "spellings")
     changes = _changed_batches(names)
     new_names = sized_for_join(materialize(_new_names(names, changes), "new-names"))
-    respelled = _respell(manifest_rows, "experiment_id", new_names), _respell(result_rows, "file_name", new_names)
+    parts = (_respell(part, "file_name", new_names) for part in deal_files(result_rows, sizes, FILE_KEY))
+    respelled = _respell(manifest_rows, "experiment_id", new_names), union_all(*parts)
     rules = (
-        check_batches(*respelled, genes, experiments)
+        check_batches(*respelled, genes, experiments, _respell(sizes, "file_name", new_names))
         .offences.select("batch_id.*", "rule")
         .groupBy("batch_id")
         .pivot("spelling", list(_SPELLINGS))
@@ -87,10 +90,10 @@ def respelling_outcomes(
     return rules.select("batch_id", *outcomes)
 
 
-def _spell_names(manifest_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
+def _spell_names(manifest_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Each distinct id and file name of each batch, with a column for every spelling."""
     names = manifest_rows.select("batch_id", F.col("experiment_id").alias(_AS_SENT))
-    names = names.union(result_rows.select("batch_id", "file_name")).distinct()
+    names = names.union(files.select(*FILE_KEY)).distinct()
     return names.withColumns({_FOLDED: fold(_AS_SENT), _NORMALIZED: match_key(_AS_SENT)})
 
 

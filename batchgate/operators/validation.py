@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions import cells
 from batchgate.functions.text import codepoints, is_ascii, match_key
+from batchgate.operators.dealing import FILE_KEY, PAIR_KEY, file_sizes, flag_repeats
 from batchgate.operators.joins import lookup, union_all, with_group_totals
 from batchgate.operators.log import ID_SEPARATOR
 from batchgate.operators.rules import Rule, list_offences, offence
@@ -31,12 +32,19 @@ class Findings:
 
 
 def check_batches(
-    manifest_rows: DataFrame, result_rows: DataFrame, genes: DataFrame, experiments: DataFrame
+    manifest_rows: DataFrame,
+    result_rows: DataFrame,
+    genes: DataFrame,
+    experiments: DataFrame,
+    sizes: DataFrame | None = None,
 ) -> Findings:
-    """Check each batch alone against the known genes and the stored experiments."""
+    """Check each batch alone against the known genes and the stored experiments.
+
+    A caller that has the ``file_sizes`` of the rows can pass them as ``sizes``, which saves counting them.
+    """
     results, manifest_offences = concurrently(
         genes.sparkSession,
-        lambda: check_results(result_rows, manifest_rows, genes),
+        lambda: check_results(result_rows, manifest_rows, genes, sizes),
         lambda: materialize(check_manifests(manifest_rows, experiments), "offences"),
     )
     return Findings(manifest_offences.unionByName(results.offences), results.file_counts)
@@ -76,9 +84,12 @@ def _check_ids_new(ids: DataFrame, experiments: DataFrame) -> DataFrame:
     return list_offences(stored, offence(Rule.ALREADY_STORED, F.col("experiment_id"), F.col("n_rows")))
 
 
-def check_results(result_rows: DataFrame, manifest_rows: DataFrame, genes: DataFrame) -> Findings:
-    """The offences against the six results rules, from one pass over the rows."""
-    by_file, suspect_genes = _summarize_rows(result_rows, genes)
+def check_results(
+    result_rows: DataFrame, manifest_rows: DataFrame, genes: DataFrame, sizes: DataFrame | None = None
+) -> Findings:
+    """The offences against the six results rules, from the ``file_sizes`` and one pass over the cells."""
+    sizes = file_sizes(result_rows, FILE_KEY) if sizes is None else sizes
+    by_file, suspect_genes = _summarize_rows(result_rows, genes, sizes)
     counts = ("n_rows", "n_complete", "missing_gene_id", "missing_log2fc")
     file_counts = by_file.groupBy(*SUBMISSION_KEY).agg(*(F.sum(count).alias(count) for count in counts))
     ids = manifest_ids(manifest_rows)
@@ -86,11 +97,11 @@ def check_results(result_rows: DataFrame, manifest_rows: DataFrame, genes: DataF
     return Findings(materialize(offences, "offences"), file_counts)
 
 
-def _summarize_rows(result_rows: DataFrame, genes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Count the rows per file and unreadable cells, and per file and gene.
+def _summarize_rows(result_rows: DataFrame, genes: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count the rows per file and what is wrong with them, and per file and suspect gene.
 
-    Of the second grouping only repeated and unknown genes are kept, so the summary of a sound batch
-    has one row per file. Its key includes the gene, so a huge file is spread over all tasks.
+    Only repeated and unknown genes are told apart, so the summary of a sound batch has one row per
+    file, and no task keeps a counter for every row that it sees.
     """
     rows = with_gaps(in_results_files(result_rows)).withColumns(
         {
@@ -99,15 +110,15 @@ def _summarize_rows(result_rows: DataFrame, genes: DataFrame) -> tuple[DataFrame
             "bad_stat_value": F.when(cells.is_unreadable_number("stat_value"), F.col("stat_value")),
         }
     )
-    per_file = [*SUBMISSION_KEY, "bad_log2fc", "bad_stat_value"]
-    per_gene = [*SUBMISSION_KEY, "gene_id"]
-    groups = rows.groupingSets([per_file, per_gene], *per_file, "gene_id").agg(
-        (F.grouping("gene_id") == 1).alias("is_file"), *row_counts()
+    group = [*PAIR_KEY, "bad_log2fc", "bad_stat_value"]
+    parts = flag_repeats(rows.select(*group, "no_gene", "no_log2fc"), in_results_files(sizes))
+    suspect_gene = F.when(F.col("is_repeated") | ~F.col("is_known"), F.col("gene_id"))
+    rows = with_known_flag(union_all(*parts), genes).withColumns(
+        {"gene_id": suspect_gene, "is_known": F.when(suspect_gene.isNotNull(), F.col("is_known"))}
     )
-    groups = with_known_flag(groups, genes)
-    is_suspect = F.isnotnull("gene_id") & ((F.col("n_rows") > 1) | ~F.col("is_known"))
-    summary = materialize(groups.where(F.col("is_file") | is_suspect), "row-summary")
-    return summary.where("is_file"), summary.where(~F.col("is_file"))
+    summary = materialize(rows.groupBy(*group, "is_known").agg(*row_counts()), "row-summary")
+    suspects = summary.where(F.isnotnull("gene_id")).groupBy(*PAIR_KEY, "is_known")
+    return summary, suspects.agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _check_numbers(by_file: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Validate batches and load each into the store whole or not at all.
 
-However many batches there are, a run reads their rows twice: once to check them all, and once to
+However many batches there are, a run reads their cells twice: once to check them all, and once to
 write those that passed. It then publishes everything as one new version of the store. A batch is
 rejected for the first ``Rule`` that it breaks: layout comes before the manifest, and that before
 the results.

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from batchgate.operators import dealing
 from batchgate.operators.admission import CLAIMS_PER_TASK, refused_batches
 from batchgate.operators.components import EDGES_PER_TASK, with_component
 from batchgate.operators.copies import SMALL_BUCKET, near_copies
@@ -16,6 +17,7 @@ from batchgate.operators.profiles import profile_values
 from batchgate.operators.ranking import with_rank
 from batchgate.operators.reconcile import compare_names
 from batchgate.operators.typos import VARIANT_COST, suggest_ids
+from batchgate.queries import validation
 from batchgate.queries.sql import statement
 from batchgate.schema import SCHEMAS
 from batchgate.session import session_settings
@@ -38,6 +40,15 @@ def test_medians_of_large_experiments_are_exact(spark, odd_dir):
     assert_same_rows(profiles, run_sql(odd_dir, statement("stored_value_profile")))
 
 
+@pytest.mark.parametrize("query", [validation.result_violations])
+@pytest.mark.parametrize("huge_share", [0.5, 1])
+def test_huge_files_are_judged_like_ordinary_ones(spark, odd_dir, monkeypatch, query, huge_share):
+    files = Tables(spark, odd_dir)["result_rows"].groupBy(*dealing.FILE_KEY).count()
+    sizes = sorted(size for *_, size in files.collect())
+    monkeypatch.setattr(dealing, "HUGE_FILE_ROWS", sizes[int(len(sizes) * (1 - huge_share))] - 1)
+    assert_same_rows(query(spark, odd_dir), run_sql(odd_dir, statement(query.__name__)))
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     facts = spark.range(20_000, numPartitions=8).select(F.greatest(F.col("id"), F.lit(19_000)).alias("key"), "id")
     settings = {

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from batchgate.operators import dealing
 from batchgate.operators.screening import screen_rows
 from batchgate.plans import ingest
 from batchgate.plans.compact import compact
@@ -98,3 +99,14 @@ def test_compaction_gathers_each_experiment_without_holding_a_file_in_memory(spa
     assert "Sort" not in {node.nodeName() for node in written}
     homes = target.snapshot().since(before, "de_results").selectExpr("experiment_id", "input_file_name()").distinct()
     assert homes.count() == tables["de_results"].select("experiment_id").distinct().count()
+
+
+def test_validation_takes_as_many_tasks_as_its_rows_call_for(spark, odd_dir, written, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", Tables(spark, odd_dir)["result_rows"].count() // 16)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        validation.canonicalization_impact(spark, odd_dir)
+    exchanges = (node for node in written if node.nodeName() == "Exchange")
+    of_rows = (node.outputPartitioning() for node in exchanges if {"log2fc", "no_gene"} & {*node.schema().fieldNames()})
+    n_tasks = [spread.numPartitions() for spread in of_rows if "batch_id" in str(spread)]
+    assert len(n_tasks) == 2
+    assert min(n_tasks) > 12
