@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.text import ascii_lower
-from batchgate.operators.joins import lookup, sized_for_join
+from batchgate.operators.dealing import PAIR_KEY, file_sizes, flag_repeats
+from batchgate.operators.joins import lookup, union_all
 from batchgate.operators.rules import Rule
 from batchgate.operators.staging import (
     has_unreadable_number,
@@ -12,12 +13,10 @@ from batchgate.operators.staging import (
     is_complete,
     manifest_ids,
     with_gaps,
+    with_manifest_flag,
     with_numbers,
 )
 from batchgate.schema import SUBMISSION_KEY
-from batchgate.sources.scratch import materialize
-
-_PAIR = (*SUBMISSION_KEY, "gene_id")
 
 
 def with_known_flag(table: DataFrame, genes: DataFrame) -> DataFrame:
@@ -28,29 +27,29 @@ def with_known_flag(table: DataFrame, genes: DataFrame) -> DataFrame:
 
 def _count_pairs(rows: DataFrame) -> DataFrame:
     """The number of complete rows per file and gene."""
-    return rows.where(is_complete()).groupBy(*_PAIR).agg(F.count("*").alias("n_rows"))
+    return rows.where(is_complete()).groupBy(*PAIR_KEY).agg(F.count("*").alias("n_rows"))
 
 
-def screen_rows(rows: DataFrame, genes: DataFrame) -> DataFrame:
+def screen_rows(rows: DataFrame, genes: DataFrame, manifest_rows: DataFrame | None = None) -> DataFrame:
     """Add the first ``reason`` why a raw result row cannot be stored, or null if there is none.
 
-    ``rows`` needs ``experiment_id`` and ``in_manifest``. Every copy of a repeated gene is refused.
+    ``rows`` needs ``experiment_id``, and ``in_manifest`` unless ``manifest_rows`` are given. The shuffle
+    that finds repeats then serves that lookup too. Every copy of a repeated gene is refused.
     """
-    gene_reason = F.when(F.col("n_rows") > 1, Rule.DUPLICATE_PAIR.label).when(
-        ~F.col("is_known"), Rule.UNKNOWN_GENE.label
-    )
-    bad_pairs = with_known_flag(_count_pairs(rows), genes).select(*_PAIR, gene_reason.alias("gene_reason"))
-    bad_pairs = materialize(bad_pairs.where(F.isnotnull("gene_reason")), "bad-pairs")
+    parts = flag_repeats(with_gaps(rows), file_sizes(rows, SUBMISSION_KEY))
+    if manifest_rows is not None:
+        parts = [with_manifest_flag(part, manifest_rows) for part in parts]
     reason = (
         F.when(has_unreadable_number(), Rule.BAD_NUMBER.label)
         .when(~F.col("in_manifest"), Rule.ORPHAN_FILE.label)
         .when(F.col("no_gene"), "missing_gene_id")
         .when(F.col("no_log2fc"), "missing_log2fc")
-        .otherwise(F.col("gene_reason"))
+        .when(F.col("is_repeated"), Rule.DUPLICATE_PAIR.label)
+        .when(~F.col("is_known"), Rule.UNKNOWN_GENE.label)
     )
     # Behind a generator the reason is worked out once, not again inside each filter on it.
     once = F.explode(F.array(reason)).alias("reason")
-    return with_gaps(rows.join(sized_for_join(bad_pairs), list(_PAIR), "left")).select(*rows.columns, once)
+    return with_known_flag(union_all(*parts), genes).select(*rows.columns, once)
 
 
 def duplicate_conflicts(result_rows: DataFrame, manifest_rows: DataFrame) -> DataFrame:
@@ -59,12 +58,10 @@ def duplicate_conflicts(result_rows: DataFrame, manifest_rows: DataFrame) -> Dat
     ``n_versions`` counts the distinct pairs of numbers, so it is 1 for a harmless repeat.
     """
     rows = in_results_files(result_rows)
-    repeated = _count_pairs(rows).where(F.col("n_rows") > 1)
-    repeated = materialize(lookup(repeated, manifest_ids(manifest_rows), SUBMISSION_KEY, "left_semi"), "repeated")
-    # Only the few rows of repeated genes carry their numbers through a shuffle.
-    repeats = with_numbers(rows.join(sized_for_join(repeated), list(_PAIR), "left_semi").where(is_complete()))
-    versions = repeats.groupBy(*_PAIR, "log2fc", "stat_value").agg(F.count("*").alias("n_rows"))
-    return versions.groupBy(*_PAIR).agg(
+    repeats = union_all(*flag_repeats(with_gaps(rows), file_sizes(rows, SUBMISSION_KEY))).where("is_repeated")
+    repeats = with_numbers(lookup(repeats, manifest_ids(manifest_rows), SUBMISSION_KEY, "left_semi"))
+    versions = repeats.groupBy(*PAIR_KEY, "log2fc", "stat_value").agg(F.count("*").alias("n_rows"))
+    return versions.groupBy(*PAIR_KEY).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_versions"),
         F.min("log2fc").alias("min_log2fc"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batchgate.functions.filenames import CSV_SUFFIX
 from batchgate.operators.rules import first_broken_rule, rule_name
 from batchgate.operators.screening import screen_rows
-from batchgate.operators.staging import in_results_files, manifest_ids, with_manifest_flag, with_numbers
+from batchgate.operators.staging import in_results_files, manifest_ids, with_numbers
 from batchgate.operators.validation import check_batches
 from batchgate.schema import RESULT_COLUMNS, SUBMISSION_KEY
 from batchgate.sources.scratch import materialize
@@ -22,7 +22,7 @@ def quarantine_rows(
 
     ``quarantined`` keeps the cells as they were sent and adds a ``reason``; ``passed`` is typed.
     """
-    screened = screen_rows(with_manifest_flag(in_results_files(result_rows), manifest_rows), genes)
+    screened = screen_rows(in_results_files(result_rows), genes, manifest_rows)
     rows = materialize(screened.select(*SUBMISSION_KEY, "file_name", *RESULT_COLUMNS, "reason"), "screened")
     quarantined = rows.where(F.isnotnull("reason"))
     passed = with_numbers(rows.where(F.isnull("reason")))

@@ -40,7 +40,9 @@ def test_medians_of_large_experiments_are_exact(spark, odd_dir):
     assert_same_rows(profiles, run_sql(odd_dir, statement("stored_value_profile")))
 
 
-@pytest.mark.parametrize("query", [validation.result_violations])
+@pytest.mark.parametrize(
+    "query", [validation.result_violations, validation.quarantine_result_rows, validation.duplicate_pair_conflicts]
+)
 @pytest.mark.parametrize("huge_share", [0.5, 1])
 def test_huge_files_are_judged_like_ordinary_ones(spark, odd_dir, monkeypatch, query, huge_share):
     files = Tables(spark, odd_dir)["result_rows"].groupBy(*dealing.FILE_KEY).count()

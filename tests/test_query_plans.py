@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from batchgate.operators import dealing
+from batchgate.operators import dealing, joins
 from batchgate.operators.screening import screen_rows
 from batchgate.plans import ingest
 from batchgate.plans.compact import compact
+from batchgate.plans.triage import quarantine_rows
 from batchgate.queries import loading, names, plausibility, store, validation
 from batchgate.queries.rehearsal import scratch_store
 from batchgate.session import session_settings
@@ -110,3 +111,12 @@ def test_validation_takes_as_many_tasks_as_its_rows_call_for(spark, odd_dir, wri
     n_tasks = [spread.numPartitions() for spread in of_rows if "batch_id" in str(spread)]
     assert len(n_tasks) == 2
     assert min(n_tasks) > 12
+
+
+def test_quarantine_moves_the_rows_once_however_many_are_faulty(spark, odd_dir, written, monkeypatch, tmp_path):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    tables = Tables(spark, odd_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        genes = tables["genes"].hint("broadcast")
+        quarantine_rows(tables["result_rows"], tables["manifest_rows"], genes, str(tmp_path))
+    assert sum(node.nodeName() == "Exchange" and "gene_id" in node.schema().fieldNames() for node in written) == 1
