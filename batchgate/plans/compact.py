@@ -1,6 +1,7 @@
 """Rewrite the small files that many loads have left in a store into a few large ones."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -32,8 +33,8 @@ def compact(store: Store, file_bytes: int = FILE_BYTES) -> DataFrame:
             merged[name] = _gathered(rows, n_files)
     after = store.publish(rest, append=merged) if merged else before
 
-    extents = concurrently(store.spark, lambda: _extents(before), lambda: _extents(after))
-    rows = [(name, *old, *new) for name, old, new in zip(before.schemas, *extents, strict=True)]
+    old, new = concurrently(store.spark, lambda: _extents(before, before.schemas), lambda: _extents(after, merged))
+    rows = [(name, *extent, *new.get(name, extent)) for name, extent in old.items()]
     return store.spark.createDataFrame(rows, _REPORT)
 
 
@@ -44,5 +45,5 @@ def _gathered(rows: DataFrame, n_files: int) -> DataFrame:
     return rows.repartition(n_files, "experiment_id")
 
 
-def _extents(snapshot: Snapshot) -> list[tuple[int, int]]:
-    return [(snapshot[name].count(), len(snapshot.files(name))) for name in snapshot.schemas]
+def _extents(snapshot: Snapshot, names: Iterable[str]) -> dict[str, tuple[int, int]]:
+    return {name: (n_rows, len(snapshot.files(name))) for name, n_rows in snapshot.row_counts(names).items()}

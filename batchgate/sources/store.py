@@ -16,6 +16,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchgate.schema import JOURNAL_SCHEMAS, STORE_SCHEMAS
@@ -26,6 +27,9 @@ from batchgate.sources.tables import Tables, literal_path, read_parquet
 # Ingest never reads these, so an adopted table may lack them.
 _OPTIONAL_COLUMNS = {"gene_name"}
 
+# Only Spark's newer Parquet source can answer a count without stepping through the rows.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class StoreError(Exception):
     """The store is not in the state that the job needs."""
@@ -61,10 +65,32 @@ class Snapshot:
         return set(self._named(self[name].inputFiles()))
 
     def file_sizes(self, name: str) -> dict[str, int]:
-        """The bytes of each of ``files``; a file without rows counts as 0."""
-        located = self._read(name, self.paths[name], "_metadata.file_path", "_metadata.file_size")
-        sizes = dict(located.select("file_path", "file_size").distinct().collect())
-        return dict.fromkeys(self.files(name), 0) | dict(zip(self._named(sizes), sizes.values(), strict=True))
+        """The bytes of each of ``files``, as the file system lists them. No file is opened."""
+        files = self.files(name)
+        if not files:
+            return {}
+        paths = [literal_path(path if ":" in path else f"{self.store.location}/{path}") for path in self.paths[name]]
+        listing = self.store.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        listed = dict(listing.select("_metadata.file_path", "length").collect())
+        sizes = dict(zip(self._named(listed), listed.values(), strict=True))
+        return {file: sizes.get(file, 0) for file in files}
+
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows of some tables, added up in one query from the footers of their files."""
+        # A session apart keeps these settings away from other jobs that are running.
+        spark = self.store.spark.newSession()
+        for key, value in _COUNT_FROM_FOOTERS.items():
+            spark.conf.set(key, value)
+        totals = dict.fromkeys(names, 0)
+        counts = [
+            part.agg(F.count("*")).withColumn("name", F.lit(name))
+            for name in totals
+            if self.paths[name]
+            for part in self._parts(spark, name, self.paths[name])
+        ]
+        for n_rows, name in reduce(DataFrame.union, counts).collect() if counts else ():
+            totals[name] += n_rows or 0
+        return totals
 
     def take_out(self, name: str, keys: DataFrame) -> tuple[DataFrame, Snapshot]:
         """``take_files`` for those files of a table that hold any of the keys."""
@@ -97,16 +123,19 @@ class Snapshot:
         return [_path_of(uri).removeprefix(root) for uri in uris]
 
     def _read(self, name: str, paths: list[str], *metadata: str) -> DataFrame:
+        return reduce(DataFrame.union, self._parts(self.store.spark, name, paths, *metadata))
+
+    def _parts(self, spark: SparkSession, name: str, paths: list[str], *metadata: str) -> list[DataFrame]:
         if name not in self:
             raise StoreError(f"No table {name} in a store at {self.store.location}")
-        spark, schema = self.store.spark, StructType.fromJson(self.schemas[name])
+        schema = StructType.fromJson(self.schemas[name])
         adopted = [path for path in paths if ":" in path]
         own = [f"{self.store.location}/{path}" for path in paths if ":" not in path]
         parts = [read_parquet(spark, schema, *own)] if own or not adopted else []
         if adopted:
             base = self.adopted.get(name)
             parts.append(read_parquet(spark, schema, *adopted, base=None if adopted == [base] else base))
-        return reduce(DataFrame.union, (part.select(*schema.names, *metadata) for part in parts))
+        return [part.select(*schema.names, *metadata) for part in parts]
 
 
 def _require_table(spark: SparkSession, name: str, path: str) -> None:

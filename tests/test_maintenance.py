@@ -18,6 +18,7 @@ from batchgate.plans.rebuild import rebuild_store
 from batchgate.plans.repair import repair_store
 from batchgate.plans.triage import quarantine_rows, salvage_experiments
 from batchgate.queries.rehearsal import RUN_DATE, scratch_store
+from batchgate.schema import JOURNAL_SCHEMAS, SCHEMAS
 from batchgate.sources.store import Store, StoreError
 from batchgate.sources.tables import Tables
 from tests import brute_force
@@ -113,6 +114,23 @@ def test_compaction_keeps_every_row_in_fewer_files_and_spares_large_ones(spark,
     assert len(store.unused_folders()) == 4
 
 
+def test_compaction_reports_null_and_repeated_rows_in_partitioned_and_empty_files(spark, empty_dir, tmp_path):
+    rows = [("g1", "a b%41", 1.0, None)] * 2 + [(None, None, None, None), ("g2", "c", float("nan"), 0.5)]
+    results = spark.createDataFrame(rows, SCHEMAS["de_results"])
+    folder = shutil.copytree(empty_dir, tmp_path / "tables %41", ignore=shutil.ignore_patterns("de_*"))
+    results.coalesce(1).write.partitionBy("experiment_id").parquet(f"{folder}/de_results.parquet")
+    store = Store(spark, str(tmp_path / "store [1] %41"))
+    adopted = store.adopt(Tables(spark, str(folder)))
+    before = store.publish(adopted, append={"de_results": results.coalesce(1), "genes": adopted["genes"]})
+
+    on_disk = [path.stat().st_size for path in tmp_path.glob("**/de_results.parquet/**/part-*")]
+    assert sorted(before.file_sizes("de_results").values()) == sorted(on_disk)
+    changed = [("de_results", 8, 4, 8, 1), ("genes", 0, 2, 0, 1)]
+    spared = [(name, 0, 1, 0, 1) for name in ("experiments", "ingest_log")]
+    assert_same_rows(compact(store), changed + spared + [(name, 0, 0, 0, 0) for name in JOURNAL_SCHEMAS])
+    assert_same_rows(store.snapshot()["de_results"], rows * 2)
+
+
 def test_rebuilding_accounts_for_every_experiment(spark, tables, tmp_path):
     traced = rebuild_store(scratch_store(tables), str(tmp_path / "export"), Store(spark, str(tmp_path / "new")))
     exported = sorted((tmp_path / "export" / "batches").iterdir(), key=lambda path: (len(path.name), path.name))

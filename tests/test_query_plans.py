@@ -102,6 +102,25 @@ def test_compaction_gathers_each_experiment_without_holding_a_file_in_memory(spa
     assert homes.count() == tables["de_results"].select("experiment_id").distinct().count()
 
 
+def test_compaction_scans_no_rows_to_size_or_count_them(spark, odd_dir, monkeypatch):
+    tables = Tables(spark, odd_dir)
+    target = scratch_store(tables)
+    target.publish(target.snapshot(), append={"de_results": tables["de_results"].repartition(2)})
+    frame, scans = type(tables["de_results"]), []
+    collect = frame.collect
+
+    def recording_collect(table):
+        plan = table._jdf.queryExecution().executedPlan()
+        scans.extend(node.toString() for node in nodes(plan) if "Scan" in node.nodeName())
+        return collect(table)
+
+    monkeypatch.setattr(frame, "collect", recording_collect)
+    monkeypatch.setattr(frame, "count", lambda table: table.groupBy().count().collect()[0][0])
+    compact(target)
+    assert scans
+    assert all("binaryFile" in scan or "PushedAggregation: [COUNT(*)]" in scan for scan in scans)
+
+
 def test_validation_takes_as_many_tasks_as_its_rows_call_for(spark, odd_dir, written, monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", Tables(spark, odd_dir)["result_rows"].count() // 16)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
