stream_duplicate_pairs: bound each counting task's share

Symptom: The tasks that count gene pairs spill when a large delivery arrives.
Evidence: Nearly every row is a pair of its own, and a whole delivery went to a fixed number of state partitions: 1.9 million pairs to 6 tasks, at 168 MB each.
Fix: Choose the state partitions from the waiting files at first start, without reserving disk for each, and give a partition at most 4 MB of files per portion; the rest follows in further portions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1225 -> 1009 s, shuffle 0.80 -> 1.35 GB, spill 1.23 -> 1.23 GB, read 0.83 -> 0.84 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 841 -> 772 MB; at 6 GB of input CPU 5817 -> 5936 s, shuffle 4.63 -> 8.28 GB, spill 23.39 -> 6.13 GB, read 5.12 -> 5.26 GB, longest task 149 -> 21 s, peak JVM execution memory of a task 2802 -> 1040 MB; with hot keys, at 1 GB of input CPU 1180 -> 1170 s, shuffle 0.84 -> 1.39 GB, spill 1.30 -> 1.30 GB, read 0.88 -> 0.88 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 843 -> 772 MB.

@@ -1,13 +1,18 @@
 """A folder into which Parquet files keep arriving."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.schema import SCHEMAS
 from batchgate.session import session_settings
+from batchgate.sources.locations import Location
 
 # Rows count however late they come, so no watermark ever clears the state. It has to live on disk.
 _STATE_DEFAULTS = {
@@ -16,8 +21,13 @@ _STATE_DEFAULTS = {
     ),
     # Counting the keys for a metric would cost an extra read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each part of the state would reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Every part of the state keeps a database open, so an executor should not have ever more of them.
+_MAX_PARTS_PER_CORE = 8
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,6 +45,27 @@ class Feed:
 
     max_bytes_per_portion: int = 64 << 30
 
+    def spread(self, bytes_per_part: int) -> Feed:
+        """This feed, with each part of the state getting at most ``bytes_per_part`` of a portion's files.
+
+        A new job takes more parts than ``state_partitions`` if the files that wait call for it. What is
+        too much for the parts is taken in several portions, though a single file is never divided.
+        """
+        n_parts = self._existing_parts() or self._parts_for_waiting_files(bytes_per_part)
+        portion_bytes = min(self.max_bytes_per_portion, n_parts * bytes_per_part)
+        return replace(self, state_partitions=n_parts, max_bytes_per_portion=portion_bytes)
+
+    def _existing_parts(self) -> int:
+        return sum(name.isdigit() for name in (Location(self.spark, self.checkpoint) / "state/0").names())
+
+    def _parts_for_waiting_files(self, bytes_per_part: int) -> int:
+        files = self.spark.read.load(self.inbox, format="binaryFile", recursiveFileLookup=True)
+        n_bytes = files.agg(F.zeroifnull(F.sum("length"))).first()[0]
+        # Filling the parts only half leaves room for larger deliveries.
+        wanted = math.ceil(2 * n_bytes / bytes_per_part)
+        fewest = self.state_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(fewest, min(wanted, _MAX_PARTS_PER_CORE * self.spark.sparkContext.defaultParallelism))
+
     def read(self, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of the named table."""
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", self.max_bytes_per_portion)

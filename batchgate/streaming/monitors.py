@@ -17,6 +17,9 @@ from batchgate.sources.tables import read_parquet
 from batchgate.streaming.feed import Feed
 from batchgate.streaming.live_table import LiveTable
 
+# Nearly every row is a pair of its own, with a counter in memory many times the size of the row in Parquet.
+PAIR_BYTES_PER_TASK = 4 << 20
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -35,6 +38,7 @@ def watch_dropped_rows(feed: Feed, report_path: str) -> Monitor:
 
 def watch_duplicate_pairs(feed: Feed, alerts_path: str) -> Monitor:
     """Raise one alert when a gene has its second complete row in a file; the feed brings ``result_rows``."""
+    feed = feed.spread(PAIR_BYTES_PER_TASK)
     rows = complete_rows(feed.read("result_rows"))
     pairs = rows.groupBy("batch_id", F.col("experiment_id").alias("experiment"), "gene_id").count()
     repeated = pairs.where(F.col("count") > 1).drop("count")

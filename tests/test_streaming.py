@@ -1,5 +1,6 @@
 """Streams keep their tables right after every portion, also if one is handed over twice."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -60,6 +61,34 @@ def test_a_repeated_gene_raises_one_alert_with_its_second_row(feed, tmp_path):
         forget_last_commit(feed)
 
 
+def test_more_rows_take_more_tasks_and_then_more_portions_to_find_repeats(spark, feed, tmp_path, monkeypatch):
+    def deliver_files(numbers):
+        for number in numbers:
+            rows = [(1, "a.csv", "hot", "1"), (None, "a.csv", "g", "1"), (1, "a.csv", f"g{number % 6}", "1")]
+            ignored = [(1, None, "g", "1"), (1, "a.csv", None, "1"), (1, "a.csv", "", "1"), (1, "a.csv", "g", "nan")]
+            table = spark.createDataFrame([(*row, None, MONDAY) for row in rows + ignored], SCHEMAS["result_rows"])
+            table.coalesce(1).write.mode("append").parquet(feed.inbox)
+
+    def tasks_per_portion(alerted):
+        monitor = monitors.watch_duplicate_pairs(replace(feed, state_partitions=1), str(tmp_path / "alerts"))
+        assert_same_rows(caught_up(monitor), alerted)
+        appended = monitor.table.store.snapshot()["rows"].where("batch_id = 1").drop("_portion")
+        assert_same_rows(appended, [alert for alert in alerted if alert[0] == 1])
+        return [portion.stateOperators[0].numShufflePartitions for portion in monitor.query.recentProgress]
+
+    deliver_files(range(2))
+    file_bytes = max(path.stat().st_size for path in Path(feed.inbox).glob("*.parquet"))
+    monkeypatch.setattr(monitors, "PAIR_BYTES_PER_TASK", file_bytes * 3 // 2)
+    alerted = [(1, "a", "hot"), (None, "a", "g")]
+    assert tasks_per_portion(alerted) == [3]
+    deliver_files(range(2, 7))
+    assert tasks_per_portion([*alerted, (1, "a", "g0")]) == [3, 3]
+
+
+def test_repeats_can_be_watched_before_anything_has_arrived(feed, tmp_path):
+    assert caught_up(monitors.watch_duplicate_pairs(feed, str(tmp_path / "alerts"))).isEmpty()
+
+
 def test_late_rows_correct_their_own_day(spark, feed, tmp_path):
     genes, report = spark.createDataFrame([("g1",)], "gene_id string"), str(tmp_path / "report")
     deliver(feed, "result_rows", [(1, "a.csv", "g1", "1", None, LAST_YEAR), (1, "a.csv", "g9", "NA", None, MONDAY)])
