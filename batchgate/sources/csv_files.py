@@ -14,7 +14,9 @@ from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import chain, islice
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -271,29 +273,31 @@ def _strict_reader(lines: Iterator[str]) -> Iterator[list[str]]:
     return csv.reader(lines, strict=True, escapechar=_ESCAPE)
 
 
-def write_csv(files: DataFrame, records: DataFrame, columns: Sequence[str], root: Directory) -> int:
+def write_csv(
+    files: DataFrame, records: DataFrame, key: Sequence[str], path: Column, columns: Sequence[str], root: Directory
+) -> int:
     """Write text cells as CSV files below ``root``, and count the files.
 
-    Each ``path`` of ``files`` gets a header. Each row of ``records`` goes to the file named by its
-    ``path``. Lines are formatted and joined where they lie, so that even for a huge file the task
-    that writes it only has to string finished blocks together.
+    A file is known by the columns in ``key``, from which ``path`` makes its name. Each of ``files`` gets
+    a header, and each row of ``records`` goes to its file. Lines are formatted and joined where they lie,
+    so that even for a huge file the task that writes it only has to string finished blocks together.
     """
-    headers = files.select("path", F.lit(0).alias("position"), F.lit(",".join(columns) + "\n").alias("content"))
-    line = F.concat(F.concat_ws(",", *map(_field, columns)), F.lit("\n"))
-    bodies = records.select("path", line.alias("line")).mapInArrow(_join_lines, "path string, content string")
-    blocks = headers.unionByName(bodies.withColumn("position", F.lit(1)))
+    headers = files.select(*key, F.lit(0).alias("position"), F.lit(",".join(columns)).alias("text"))
+    lines = records.select(*key, F.concat_ws(",", *map(_field, columns)).alias("text"))
+    bodies = lines.mapInArrow(partial(_join_lines, list(key)), lines.schema)
+    blocks = headers.unionByName(bodies.withColumn("position", F.lit(1))).select(path.alias("path"), "position", "text")
     in_order = blocks.repartition("path").sortWithinPartitions("path", "position")
-    return write_files(in_order.select("path", F.col("content").cast("binary")), root)
+    return write_files(in_order.select("path", F.concat("text", F.lit("\n")).cast("binary").alias("content")), root)
 
 
 def _field(column: str) -> Column:
     cell = F.coalesce(column, F.lit(""))
     quoted = F.concat(F.lit('"'), F.regexp_replace(cell, '"', '""'), F.lit('"'))
-    return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+    # This runs for every cell. Searching its bytes saves decoding it for a pattern.
+    return F.when(reduce(or_, map(cell.contains, '",\r\n')), quoted).otherwise(cell)
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_lines(key: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        by_file = pa.table(batch).group_by("path", use_threads=False).aggregate([("line", "list")])
-        content = pc.binary_join(by_file["line_list"], "")
-        yield from pa.table({"path": by_file["path"], "content": content}).to_batches()
+        by_file = pa.table(batch).group_by(key, use_threads=False).aggregate([("text", "list")])
+        yield from by_file.select(key).append_column("text", pc.binary_join(by_file["text_list"], "\n")).to_batches()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.functions.filenames import MANIFEST_PATH, RESULTS_FOLDER, is_results_file, results_path
-from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS
+from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS, SUBMISSION_KEY
 from batchgate.session import concurrently
 from batchgate.sources.csv_files import CsvScan, scan_csv, write_csv
 from batchgate.sources.files import Directory, list_files, list_subfolders, write_files
@@ -112,14 +112,13 @@ def write_batch_folders(manifest_rows: DataFrame, files: DataFrame, results: Dat
     root = Directory.vacant(spark, path)
 
     def write(names: DataFrame, records: DataFrame, file_path: Column, columns: Sequence[str]) -> int:
-        located = (table.withColumn("path", F.concat_ws("/", "batch_id", file_path)) for table in (names, records))
-        return write_csv(*located, columns, root)
+        return write_csv(names, records, names.columns, F.concat_ws("/", "batch_id", file_path), columns, root)
 
     batches = manifest_rows.select("batch_id").union(files.select("batch_id")).distinct()
     return sum(
         concurrently(
             spark,
             lambda: write(batches, manifest_rows, F.lit(MANIFEST_PATH), MANIFEST_COLUMNS),
-            lambda: write(files, results, results_path("experiment_id"), RESULT_COLUMNS),
+            lambda: write(files.select(*SUBMISSION_KEY), results, results_path("experiment_id"), RESULT_COLUMNS),
         )
     )

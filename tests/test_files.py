@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import PythonException
 
 from batchgate.plans.canonicalize import canonicalize_folders
-from batchgate.schema import SCHEMAS
+from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS, SCHEMAS
 from batchgate.sources.csv_files import scan_csv
 from batchgate.sources.files import READ_BYTES, Workload
-from batchgate.sources.folders import BatchFolders, unpack_uploads
+from batchgate.sources.folders import BatchFolders, unpack_uploads, write_batch_folders
 from tests.brute_force import VARIANTS, parse_csv
 from tests.helpers import assert_same_rows, csv_text, read_folder, write_folder
 
@@ -78,6 +78,28 @@ def test_scan_reads_long_files_and_cells_whole(spark, tmp_path):
     assert_same_rows(scan.files.select("file_path", "fault").dropna(), [("late.csv", "bad_encoding")])
 
 
+def test_odd_cells_are_written_without_a_path_or_a_pattern_for_each(spark, tmp_path, monkeypatch):
+    # Made up: every kind of cell that needs quotes, and some that do not.
+    cells = {f"e{number}": cell for number, cell in enumerate([None, "", "Δ", " x", "1,5", 'q"q', "x\ny", "\r"])}
+    rows = [(7, name, cell, cell, None) for name, cell in cells.items()] * 2
+    schema = "batch_id bigint, experiment_id string, gene_id string, log2fc string, stat_value string"
+    results = spark.createDataFrame(rows, schema)
+    files = spark.createDataFrame([(7, name) for name in (*cells, "bare")], "batch_id bigint, experiment_id string")
+    plans, map_in_arrow = [], type(results).mapInArrow
+
+    def recording_map(table, *arguments):
+        if "content" not in table.columns:
+            plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(results), "mapInArrow", recording_map)
+    write_batch_folders(spark.createDataFrame([], SCHEMAS["manifest_rows"]), files, results, str(tmp_path))
+    expected = {f"results/{name}": csv_text(RESULT_COLUMNS, [(cell, cell, None)] * 2) for name, cell in cells.items()}
+    expected |= {"results/bare": csv_text(RESULT_COLUMNS, []), "experiments": csv_text(MANIFEST_COLUMNS, [])}
+    assert read_folder(tmp_path) == {f"7/{name}.csv": text.encode() for name, text in expected.items()}
+    assert plans and not any("RLIKE" in plan or "results/" in plan for plan in plans)
+
+
 def test_uploads_are_unpacked_under_their_exact_names(spark, tmp_path):
     names = ["_u.csv", ".h.csv", "a:b.csv", "a b+%20[1]#?.csv", "packed.csv.gz", "x" * 251 + ".csv", "deep/er/Δ"]
     rows = [(7, name, name.encode()) for name in names] + [(8, "empty", b"")]
