@@ -38,6 +38,10 @@ REPEATED_COLUMN = "repeated_column"
 _FILE = ["folder", "file_path"]
 _LOOKAHEAD_LINES = 1000
 
+# Setting up Arrow's reader costs more than parsing a small file, so small files share a run of lines.
+_FILES_PER_RUN = 32
+_SMALL_FILE_BYTES = READ_BYTES // _FILES_PER_RUN
+
 # Only LF and CRLF end a record. Any other CR is escaped with a character that UTF-8 cannot encode.
 _LONE_CR = re.compile(r"\r(?!\n)")
 _ESCAPE = "\ud800"
@@ -108,6 +112,26 @@ def _scan(files: DataFrame, root: Directory, columns: Sequence[str] | None, work
     return CsvScan(outcomes, records.select(*_FILE, *reader.cells.names))
 
 
+@dataclass(frozen=True)
+class _SimpleFile:
+    """A small file in which each line of ``body`` is one record, and each comma ends a cell."""
+
+    piece: dict
+    header: list[str]
+    body: str
+
+
+def _read_if_simple(stream: io.BufferedReader, piece: dict) -> _SimpleFile | None:
+    try:
+        text = "".join(_text_between(stream, 0, piece["size"])).replace("\r\n", "\n")
+    except UnicodeDecodeError:
+        return None
+    first_line, _, body = text.partition("\n")
+    if not first_line or not body or any(odd in text for odd in ('"', "\r", "\0", "\n\n")):
+        return None
+    return _SimpleFile(piece, first_line.split(","), body.removesuffix("\n") + "\n")
+
+
 class _PieceReader:
     """Turns pieces of files into a row for each record, and one without cells for each piece's verdict."""
 
@@ -120,16 +144,54 @@ class _PieceReader:
         """The rows of a task's pieces, with the columns of ``_LABEL`` and of ``cells``."""
         csv.field_size_limit(sys.maxsize)
         blocks, n_rows = [], 0
-        for piece in rows_of(pieces):
-            with io.BufferedReader(self._root.open(f"{piece['folder']}/{piece['file_path']}")) as stream:
-                for label, length, cells in self._blocks(stream, piece["size"], piece["start"]):
-                    blocks.append((piece | label, length, cells))
-                    if (n_rows := n_rows + length) >= ROWS_PER_BATCH:
-                        yield self._batch(blocks)
-                        blocks, n_rows = [], 0
+        for label, length, cells in self._all_blocks(rows_of(pieces)):
+            blocks.append((label, length, cells))
+            if (n_rows := n_rows + length) >= ROWS_PER_BATCH:
+                yield self._batch(blocks)
+                blocks, n_rows = [], 0
         if blocks:
             yield self._batch(blocks)
 
+    def _all_blocks(self, pieces: Iterator[dict]) -> Iterator[tuple[dict, int, dict]]:
+        """The blocks of all pieces in turn. Consecutive simple files with the same header are parsed together."""
+        alike: list[_SimpleFile] = []
+        for piece in pieces:
+            path = f"{piece['folder']}/{piece['file_path']}"
+            with io.BufferedReader(self._root.open(path), _SMALL_FILE_BYTES) as stream:
+                is_small = piece["size"] <= min(_SMALL_FILE_BYTES, self._piece_bytes)
+                simple = _read_if_simple(stream, piece) if is_small else None
+                if alike and (not simple or simple.header != alike[0].header or len(alike) == _FILES_PER_RUN):
+                    yield from self._together(alike)
+                    alike = []
+                if simple:
+                    alike.append(simple)
+                else:
+                    for label, length, cells in self._blocks(stream, piece["size"], piece["start"]):
+                        yield piece | label, length, cells
+        if alike:
+            yield from self._together(alike)
+
+    def _together(self, files: list[_SimpleFile]) -> Iterator[tuple[dict, int, dict]]:
+        """The blocks of simple files with one header. If a record is ragged, each file is parsed again alone."""
+        header = files[0].header
+        try:
+            n_rows, cells = self._plain("".join(file.body for file in files), header)
+        except csv.Error:
+            if len(files) == 1:
+                yield files[0].piece | {"is_record": False, "header": header, "fault": MALFORMED}, 1, {}
+            else:
+                for file in files:
+                    yield from self._together([file])
+            return
+        columns, start = self._by_name(cells, header, n_rows), 0
+        for file in files:
+            length = file.body.count("\n")
+            if len(self.cells):
+                own = {name: column.slice(start, length) for name, column in columns.items()}
+                yield file.piece | {"is_record": True}, length, own
+            yield file.piece | {"is_record": False, "header": header, "fault": _header_fault(header)}, 1, {}
+            start += length
+
     def _batch(self, blocks: list[tuple[dict, int, dict]]) -> pa.RecordBatch:
         labels, lengths, _ = zip(*blocks, strict=True)
         batch = pa.RecordBatch.from_pylist(labels, _LABEL).take(np.repeat(np.arange(len(blocks)), lengths))

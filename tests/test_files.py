@@ -2,14 +2,17 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from batchgate.plans.canonicalize import canonicalize_folders
 from batchgate.schema import MANIFEST_COLUMNS, RESULT_COLUMNS, SCHEMAS
+from batchgate.sources import csv_files
 from batchgate.sources.csv_files import scan_csv
-from batchgate.sources.files import READ_BYTES, Workload
+from batchgate.sources.files import READ_BYTES, Directory, Workload
 from batchgate.sources.folders import BatchFolders, unpack_uploads, write_batch_folders
 from tests.brute_force import VARIANTS, parse_csv
 from tests.helpers import assert_same_rows, csv_text, read_folder, write_folder
@@ -44,6 +47,38 @@ def test_scan_agrees_with_brute_force_however_files_are_cut(spark, tmp_path, pie
     )
 
 
+def read_in_one_task(folder, files, columns):
+    write_folder(folder / "b", files)
+    pieces = [{"folder": "b", "file_path": path, "size": len(content), "start": 0} for path, content in files.items()]
+    reader = csv_files._PieceReader(Directory(folder.as_uri()), READ_BYTES, columns)
+    return [row for batch in reader.read([pa.RecordBatch.from_pylist(pieces)]) for row in batch.to_pylist()]
+
+
+def test_small_files_with_one_header_share_a_parser(tmp_path):
+    files = {f"{number}.csv": f"a,b\n{number},x\n".encode() for number in range(40)}
+    with patch.object(csv_files.arrow_csv, "read_csv", wraps=csv_files.arrow_csv.read_csv) as parser:
+        rows = read_in_one_task(tmp_path, files, ["a"])
+    assert parser.call_count == 2
+    assert [(row["file_path"], f"{row['a']}.csv") for row in rows if row["is_record"]] == [(n, n) for n in files]
+
+
+@pytest.mark.parametrize("columns", [["b", "a", "absent"], None, ()])
+def test_small_files_read_the_same_together_and_alone(tmp_path, monkeypatch, columns):
+    # Made up: mostly sound lines, and a few that are blank, ragged, quoted or not UTF-8.
+    rng = random.Random(0)
+    headers = [b"a,b\n"] * 30 + [b"\xef\xbb\xbfa,b\r\n", b"b,a\n", b"a,a\n", b"a\n", b",\n", b"\na,b\n", b""]
+    sound = [b"1,2\n", b",\n", b" x,NA\r\n", b"\xef\xbb\xbf,\xce\x94\n"]
+    lines = sound * 20 + [b"\n", b"\r\n", b" \n", b"1,2,3\n", b'"q",1\n', b"\r,1\r\r\n", b"\0,1\n", b"\xce,1\n"]
+    files = {
+        f"{number}.csv": b"".join([rng.choice(headers), *rng.choices(lines, k=number % 5), rng.choice([b"", b"3,4"])])
+        for number in range(1500)
+    }
+    together = read_in_one_task(tmp_path, files, columns)
+    monkeypatch.setattr(csv_files, "_read_if_simple", lambda stream, piece: None)
+    assert together == read_in_one_task(tmp_path, files, columns)
+    assert len({row["fault"] for row in together}) == 5
+
+
 def test_quoted_line_breaks_do_not_keep_a_file_from_being_shared_out(spark, tmp_path):
     records = [(str(number), "a note\nof several\nlines", "x") for number in range(500)]
     folders = BatchFolders.single(spark, write_folder(tmp_path, {"notes.csv": csv_text("abc", records)}))
